@@ -101,7 +101,7 @@ def strong_labels(edges: DataFrame) -> DataFrame:
         if oversized is None:
             break
         open_edges = oversized.select(*EDGE)
-    return materialize(union_all(found).groupBy(*VERTEX).agg(F.max("label").alias("label")))
+    return materialize(union_all(found).groupBy(*VERTEX).agg(F.expr("coalesce(max(label), account) AS label")))
 
 
 def _lowest_upstream_and_downstream(edges: DataFrame, seed: int) -> DataFrame:

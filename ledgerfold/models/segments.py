@@ -1,16 +1,18 @@
 """Grouping accounts by how they trade."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerfold.operators.flows import drop_self_transfers
-from ledgerfold.plans.workspace import materialize_counting
+from ledgerfold.plans.ordering import number_rows
+from ledgerfold.plans.workspace import materialize, materialize_counting
 from ledgerfold.schemas import ROUTE
 
 MEASURES = ("sent", "received", "products", "counterparties")
 
+_POINT = "array({})".format(", ".join(f"log1p({measure})" for measure in MEASURES))
+_SETTLED_SHARE = 0.02
+
 
 def account_activity(flows: DataFrame) -> DataFrame:
     """Per account: flows sent and received, and the number of products and other accounts that it deals with."""
@@ -27,19 +29,61 @@ def account_activity(flows: DataFrame) -> DataFrame:
     )
 
 
-def account_segments(flows: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
+def account_segments(flows: DataFrame, segments: int = 5) -> DataFrame:
     """``account_activity`` with a ``segment`` found by k-means on its logarithms, from 0 (quietest) upwards.
 
-    Most accounts share their four counts with many others, so training uses each distinct point
-    once, weighted by its number of accounts.
+    MLlib starts k-means from random centres, which a few far-off hubs attract and which depend on
+    the partitioning. So the steps are plain aggregations here, from two fixed starts of which the
+    tighter result wins: equally large groups along the number of flows, and equally wide bands of
+    its logarithm. Accounts with the same four counts are one weighted point.
     """
     activity, accounts = materialize_counting(account_activity(flows))
     if not accounts:
         return activity.withColumn("segment", F.lit(0))
-    point = array_to_vector(F.array(*map(F.log1p, MEASURES))).alias("features")
-    points = activity.groupBy(*MEASURES).count().select(point, "count")
-    model = KMeans(k=segments, seed=seed, weightCol="count", maxIter=60, tol=0.005).fit(points)
+    placed = activity.selectExpr("*", f"{_POINT} AS point", "sent + received AS flows")
+    busiest = placed.selectExpr("max(flows)").first()[0]
+    starts = f"array((place - 1) * {segments} div {accounts}, floor({segments} * ln(flows) / ln({busiest} + 1)))"
+    grouped = number_rows(placed, [], ["flows", "account"], "place").selectExpr("point", f"{starts} AS segments")
+    points = materialize(grouped.groupBy("point", "segments").count())
+
+    centres = sorted(_fit(points), key=sum)
+    return placed.select(*activity.columns, F.expr(f"{_nearest(centres)} AS segment"))
+
+
+def _nearest(centres: list[list[float]]) -> str:
+    """SQL for the position of the centre that is nearest to ``point``."""
+    flat = "array({})".format(", ".join(f"{value!r}D" for centre in centres for value in centre))
+    gap = " + ".join(f"pow(point[{axis}] - {flat}[i * {len(MEASURES)} + {axis}], 2)" for axis in range(len(MEASURES)))
+    return f"array_min(transform(sequence(0, {len(centres) - 1}), i -> struct({gap} AS gap, i AS centre))).centre"
+
 
-    busyness = [(sum(centre), index) for index, centre in enumerate(model.clusterCenters())]
-    segment = F.lit([sorted(busyness).index(centre) for centre in busyness])[F.col("prediction")]
-    return model.transform(activity.select("*", point)).select(*activity.columns, segment.alias("segment"))
+def _fit(points: DataFrame) -> list[list[float]]:
+    """Lloyd's steps for all starts at once, until nearly every account is nearest to the mean of its own segment."""
+    earlier = [fit.means for fit in _summarise(points.selectExpr("*", "segments AS earlier"))]
+    centres = earlier
+    while True:
+        labels = {"segments": centres, "earlier": earlier}
+        labelled = {name: F.array(*(F.expr(_nearest(c)) for c in starts)) for name, starts in labels.items()}
+        fits = _summarise(points.withColumns(labelled))
+        if centres is not earlier and all(fit.moved <= _SETTLED_SHARE for fit in fits):
+            return earlier[min(fits, key=lambda fit: fit.scatter).start]
+        earlier, centres = centres, [fit.means for fit in fits]
+
+
+def _summarise(points: DataFrame) -> list[Row]:
+    """Per start: its segments' ``means``, the ``scatter`` around them and the share of accounts that ``moved``."""
+    means = [f"sum(count * point[{axis}]) / sum(count)" for axis in range(len(MEASURES))]
+    scatter = " + ".join(f"sum(count * pow(point[{axis}], 2)) - sum(count) * pow({m}, 2)" for axis, m in enumerate(means))
+    groups = points.selectExpr("*", "posexplode(segments) AS (start, segment)").groupBy("start", "segment")
+    summaries = groups.agg(
+        F.expr(f"array({', '.join(means)}) AS mean"),
+        F.expr(f"{scatter} AS scatter"),
+        F.expr("sum(if(segment = earlier[start], 0, count)) AS moved"),
+        F.expr("sum(count) AS accounts"),
+    )
+    fits = summaries.groupBy("start").agg(
+        F.expr("sort_array(collect_list(struct(segment, mean))).mean AS means"),
+        F.expr("sum(scatter) AS scatter"),
+        F.expr("sum(moved) / sum(accounts) AS moved"),
+    )
+    return sorted(fits.collect())

@@ -101,5 +101,5 @@ def top_exposures(edges: DataFrame, count: int = 3) -> DataFrame:
     """
     largest_first = Window.partitionBy("product_id").orderBy(F.round("quantity", 6).desc(), *ROUTE)
     top = edges.withColumn("exposure_rank", F.row_number().over(largest_first)).where(f"exposure_rank <= {count}")
-    volumes = edges.groupBy("product_id").agg(exact_sum("quantity").alias("volume"))
+    volumes = edges.groupBy("product_id").agg(F.sum("quantity").alias("volume"))
     return join_on(top, volumes, ["product_id"]).selectExpr(*top.columns, "quantity / volume AS volume_share")

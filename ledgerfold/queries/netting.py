@@ -59,7 +59,8 @@ def signed_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def orient_net_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Each account pair's signed surplus as a flow in the direction of its sign."""
-    return flows.orient_net_flows(flows.pair_surpluses(aggregate_routes(spark, folder)))
+    surpluses = flows.pair_surpluses(aggregate_routes(spark, folder))
+    return flows.orient_net_flows(flows.drop_dust(surpluses, signed=True))
 
 
 def net_bilateral(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -40,10 +41,14 @@ def read_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
     Zero-byte files, which Spark's readers skip, are included so that they can be reported.
     """
     any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in suffix)
-    scan = spark.read.format("binaryFile").load(path, pathGlobFilter=f"*.{any_case}", recursiveFileLookup=True)
+    nothing_there = InvalidInput(f"Expected .{suffix} files at {path}")
+    try:
+        scan = spark.read.format("binaryFile").load(path, pathGlobFilter=f"*.{any_case}", recursiveFileLookup=True)
+    except AnalysisException as error:
+        raise nothing_there from error
     listed = scan.inputFiles()
     if not listed:
-        raise InvalidInput(f"Expected .{suffix} files at {path}")
+        raise nothing_there
     files = scan.select(file_uri().alias("path"), "length", "content")
     listing = spark.createDataFrame(pa.table({"uri": listed})).select(file_uri("uri").alias("path"))
     empty = listing.join(files, "path", "anti").selectExpr("path", "0L AS length", "X'' AS content")

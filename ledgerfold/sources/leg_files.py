@@ -95,7 +95,9 @@ def _read_parts(spark: SparkSession, uris: list[str]) -> DataFrame:
                 part += 1
 
     text = spark.read.text([_literal_path(uri) for uri in uris], lineSep=_CUT.decode())
-    pieces = text.select(file_uri(), "_metadata.file_size", "_metadata.file_block_start", F.col("value").cast("binary"))
+    pieces = text.select(
+        file_uri().alias("file_id"), "_metadata.file_size", "_metadata.file_block_start", F.col("value").cast("binary")
+    )
     return with_verdicts(pieces.mapInArrow(run, schema).withColumn("first_index", F.lit(0)))
 
 
