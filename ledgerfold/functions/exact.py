@@ -6,7 +6,7 @@ Here each quantity is split into a *tally* of three whole numbers (units, millio
 10^-18ths), which add up without rounding, and only the total is rounded.
 
 Whole numbers stay exact up to 9e15, and quantities with up to six decimals up to 4e9. Beyond that
-the sums round like ordinary doubles; unlike decimals they do not overflow, and they stay
+sums are as precise as ordinary doubles; unlike decimals they do not overflow, and they stay
 primitive arithmetic inside generated code.
 
 The Spark functions take column names or SQL expressions as text.

@@ -38,8 +38,8 @@ LOADING_RULES = (*(rule for rule in PRESENCE_RULES if rule.fault == "missing"),
 def first_fault(rules: Sequence[Rule]) -> Column:
     """``(leg_index, field, fault)`` of the earliest fault in the array ``legs``, which starts at ``first_index``."""
     cases = " ".join(
-        f"WHEN {rule.broken} THEN struct(first_index + i AS leg_index, '{rule.field}' AS field, '{rule.fault}' AS fault)"
-        for rule in rules
+        f"WHEN {broken} THEN struct(first_index + i AS leg_index, '{field}' AS field, '{fault}' AS fault)"
+        for field, fault, broken in rules
     )
     return F.expr(f"array_min(transform(legs, (leg, i) -> CASE {cases} END))")
 

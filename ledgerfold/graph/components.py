@@ -46,7 +46,9 @@ def _groups_in_task(edges: list[tuple]) -> Iterator[tuple]:
     for sender, receiver, quantity in edges:
         if names[sender] == names[receiver]:
             volumes[names[sender]] += to_attos(quantity)
-    return ((account, name, sizes[name], from_attos(volumes[name])) for account, name in names.items() if sizes[name] > 1)
+    for account, name in names.items():
+        if sizes[name] > 1:
+            yield account, name, sizes[name], from_attos(volumes[name])
 
 
 def _named(labels: DataFrame, kind: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.graph.books import VERTEX, at_both_ends, ends, pack, unpack
-from ledgerfold.plans.joins import join_on, union_all
+from ledgerfold.plans.joins import join_on, union_all, union_tagged
 from ledgerfold.plans.ordering import number_rows
 from ledgerfold.plans.workspace import materialize
 from ledgerfold.schemas import BY_PRODUCT, DEFAULT_DEPTH, ROUTE
@@ -141,8 +141,8 @@ def count_cycles(edges: DataFrame, by: Sequence[str] = BY_PRODUCT) -> DataFrame:
     out = _walks(arcs, depth=3, outward=True)
     back = _walks(arcs, depth=4, outward=False)
     ways = {"one_out": out[1], "one_back": back[1], "two_out": out[2], "two_back": back[2]}
-    tagged = union_all(walks.selectExpr("book", "root", "tip", f"'{way}' AS way") for way, walks in ways.items())
-    pairs = tagged.groupBy("root", "tip", "book").agg(*(F.expr(f"count_if(way = '{way}') AS {way}") for way in ways))
+    counts = (F.expr(f"count_if(source = '{way}') AS {way}") for way in ways)
+    pairs = union_tagged(**ways).groupBy("root", "tip", "book").agg(*counts)
     books = pairs.groupBy("book").agg(
         F.expr("sum(one_out + one_back) AS edges"),
         F.expr("sum(two_out * one_back) AS cycles_3"),

@@ -19,7 +19,8 @@ _LONGEST_SHORTCUT = 1 << 29
 
 def settlement_waves(edges: DataFrame, by: Sequence[str] = BY_PRODUCT) -> DataFrame:
     """Every account's ``wave``: one after the last of those it receives from. Accounts on a cycle share a wave."""
-    return by_size(edges.select(*by, *ROUTE), by, _waves_in_task, "account string, wave int", packed(_waves_by_joins, by))
+    links = edges.select(*by, *ROUTE)
+    return by_size(links, by, _waves_in_task, "account string, wave int", packed(_waves_by_joins, by))
 
 
 def largest_deliverers(edges: DataFrame, by: Sequence[str] = BY_PRODUCT) -> DataFrame:

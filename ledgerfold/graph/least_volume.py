@@ -21,7 +21,7 @@ from ledgerfold.graph.components import strong_labels
 from ledgerfold.graph.traversal import group_names
 from ledgerfold.operators.flows import drop_dust
 from ledgerfold.plans.groups import GroupFunction, by_size
-from ledgerfold.plans.joins import join_on
+from ledgerfold.plans.joins import join_on, union_tagged
 from ledgerfold.plans.ordering import running_sums
 from ledgerfold.plans.workspace import iterate, materialize
 from ledgerfold.schemas import BY_PRODUCT, EDGE_VALUES, ROUTE
@@ -39,10 +39,8 @@ def drain_all_cycles(edges: DataFrame, by: Sequence[str] = BY_PRODUCT) -> DataFr
 
 def compare_volumes(edges: DataFrame, plan: DataFrame, by: Sequence[str] = BY_PRODUCT) -> DataFrame:
     """Per book, the ``edge_volume`` and the ``least_volume`` that the plan moves."""
-    both = edges.selectExpr("*", "false AS planned").unionByName(plan.selectExpr("*", "true AS planned"))
-    return both.groupBy(*by).agg(
-        exact_sum("quantity", "NOT planned").alias("edge_volume"), exact_sum("quantity", "planned").alias("least_volume")
-    )
+    volumes = (exact_sum("quantity", f"source = '{name}'").alias(f"{name}_volume") for name in ("edge", "least"))
+    return union_tagged(edge=edges, least=plan).groupBy(*by).agg(*volumes)
 
 
 def _solve(edges: DataFrame, by: Sequence[str], in_task: GroupFunction) -> DataFrame:
@@ -110,7 +108,10 @@ def _least_volume_in_task(edges: list[tuple]) -> Iterator[tuple]:
 
 
 def _cheapest_moves(sources: list[str], exits: dict, room: list[int], price: dict[str, int]) -> dict[str, list]:
-    """The moves on the cheapest, then shortest paths from the sources. Prices keep Dijkstra's costs from going negative."""
+    """The moves on the cheapest, then shortest paths from the sources.
+
+    The accounts' prices, which are updated here, keep the costs that Dijkstra's method sees from going negative.
+    """
     best = dict.fromkeys(sources, (0, 0))
     queue = sorted((0, 0, source) for source in sources)
     arrivals = defaultdict(list)

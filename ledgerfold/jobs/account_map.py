@@ -8,6 +8,9 @@ from ledgerfold.plans.workspace import materialize, scratch_scope
 from ledgerfold.sources.account_json import map_entries, parse_account_files
 from ledgerfold.sources.store import Batch, KeyedTable, Table
 
+_ACCOUNTS = "portfolio_number string, account string, account_file_id bigint"
+_SET_ASIDE = "account_file_id bigint, portfolio_number string, fault string"
+
 
 class AccountMap:
     """Per portfolio, the valid entry of the latest file, in whatever order the files are applied.
@@ -18,10 +21,8 @@ class AccountMap:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.accounts = KeyedTable(
-            spark, f"{path}/accounts", "portfolio_number string, account string, account_file_id bigint", ["portfolio_number"]
-        )
-        self.set_aside = Table(spark, f"{path}/set_aside", "account_file_id bigint, portfolio_number string, fault string")
+        self.accounts = KeyedTable(spark, f"{path}/accounts", _ACCOUNTS, ["portfolio_number"])
+        self.set_aside = Table(spark, f"{path}/set_aside", _SET_ASIDE)
 
     def apply(self, files: DataFrame, batch: Batch) -> None:
         """Merge a batch of ``(account_file_id, json_text)`` rows. A repeated batch changes nothing."""
@@ -30,17 +31,20 @@ class AccountMap:
         with scratch_scope(self.spark):
             parsed_maps = materialize(parse_account_files(files))
             skipped = parsed_maps.where("entries IS NULL").selectExpr("account_file_id", "status AS fault")
-            self.set_aside.append(check_account_entries(parsed_maps).unionByName(skipped, allowMissingColumns=True), batch)
-
-            offered = (
-                map_entries(parsed_maps)
-                .where("portfolio_number != '' AND account != ''")
-                .groupBy("portfolio_number")
-                .agg(F.expr("max_by(account, account_file_id) AS account"), F.expr("max(account_file_id) AS account_file_id"))
-            )
-            stored = self.accounts.read(offered.select("portfolio_number"))
-            versions = offered.join(stored.selectExpr("portfolio_number", "account_file_id AS held"), "portfolio_number", "left")
-            self.accounts.upsert(versions.where("held IS NULL OR account_file_id > held").drop("held"), batch)
+            faults = check_account_entries(parsed_maps).unionByName(skipped, allowMissingColumns=True)
+            self.set_aside.append(faults, batch)
+            self.accounts.upsert(self._newer_entries(parsed_maps), batch)
 
     def read(self) -> DataFrame:
+        """Each portfolio with its account and the file that it comes from."""
         return self.accounts.read()
+
+    def _newer_entries(self, parsed_maps: DataFrame) -> DataFrame:
+        valid = map_entries(parsed_maps).where("portfolio_number != '' AND account != ''")
+        offered = valid.groupBy("portfolio_number").agg(
+            F.max_by("account", "account_file_id").alias("account"), F.max("account_file_id").alias("account_file_id")
+        )
+        stored = self.accounts.read(offered.select("portfolio_number"))
+        held = stored.selectExpr("portfolio_number", "account_file_id AS held")
+        compared = offered.join(held, "portfolio_number", "left")
+        return compared.where("held IS NULL OR account_file_id > held").drop("held")

@@ -16,6 +16,7 @@ from ledgerfold.operators.audit import DEFAULT_TOLERANCES, Tolerances, audit
 from ledgerfold.operators.file_checks import SOUND_LEG_FILE, validate_deliveries
 from ledgerfold.operators.netting import net_transfers
 from ledgerfold.operators.pairing import cast_quantity, pair_legs
+from ledgerfold.plans.joins import union_tagged
 from ledgerfold.plans.workspace import materialize, scratch_scope
 from ledgerfold.schemas import DEFAULT_DEPTH, FLOW_COLUMNS
 from ledgerfold.sources.account_json import map_entries
@@ -63,10 +64,9 @@ def _pair_each(parsed: DataFrame, parsed_maps: DataFrame, sound: DataFrame) -> D
 
 
 def _report(faults: DataFrame, transfers: DataFrame, netted: DataFrame, tolerances: Tolerances) -> DataFrame:
-    rows = transfers.selectExpr("file_id", "true AS is_input").unionByName(netted.selectExpr("file_id", "false AS is_input"))
-    counts = rows.groupBy("file_id").agg(
-        F.expr("count_if(is_input) AS transfers_in"), F.expr("count_if(NOT is_input) AS transfers_out")
-    )
+    ledgers = {"transfers_in": transfers, "transfers_out": netted}
+    sizes = (F.expr(f"count_if(source = '{name}') AS {name}") for name in ledgers)
+    counts = union_tagged(**ledgers).groupBy("file_id").agg(*sizes)
     figures = counts.join(audit(transfers, netted, ["file_id"], tolerances), "file_id")
     status = first_label({"invalid_input": "fault IS NOT NULL", "written": "verdict = 'passed'"}, "audit_failed")
     return faults.join(figures, "file_id", "left").select(

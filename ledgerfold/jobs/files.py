@@ -80,11 +80,11 @@ def net_parsed_files(
     By default, files that cannot be loaded are set aside and the rest is netted. In pedantic mode
     any fault in the input raises ``InvalidInput``, and a changed balance ``AuditFailed``; no
     transfers are published then. The run's figures are kept in the table ``<output>/summary``.
+
+    Both inputs are read several times, so they should be materialized.
     """
     stored_summary = Table(parsed.sparkSession, f"{output}/summary")
     with scratch_scope(parsed.sparkSession):
-        parsed = materialize(parsed if pedantic else parsed.drop("first_fault"))
-        parsed_maps = materialize(parsed_maps)
         if pedantic:
             require_sound(leg_file_faults(parsed))
             require_sound(account_file_faults(parsed_maps))
@@ -117,5 +117,6 @@ def run_netting_job(
 
     Each is a file, a folder or a glob. Files count in the order of their paths.
     """
-    parsed, parsed_maps = read_leg_files(spark, transfers), read_account_files(spark, accounts)
-    return net_parsed_files(parsed, parsed_maps, output, pedantic=pedantic, depth=depth, tolerances=tolerances)
+    with scratch_scope(spark):
+        parsed, parsed_maps = read_leg_files(spark, transfers), read_account_files(spark, accounts)
+        return net_parsed_files(parsed, parsed_maps, output, pedantic=pedantic, depth=depth, tolerances=tolerances)

@@ -20,7 +20,8 @@ from ledgerfold.plans.joins import join_on
 from ledgerfold.plans.workspace import materialize
 from ledgerfold.schemas import BUY, SELL, TRANSFER_KEY
 
-_PLAIN_SPELLING = r"regexp_replace(regexp_replace(upper(portfolio_number), r'[^\p{L}\p{N}]', ''), r'(?<!\d)0+(?=\d)', '')"
+_LETTERS_AND_DIGITS = r"regexp_replace(upper(portfolio_number), r'[^\p{L}\p{N}]', '')"
+_PLAIN_SPELLING = rf"regexp_replace({_LETTERS_AND_DIGITS}, r'(?<!\d)0+(?=\d)', '')"
 
 
 def suggest_accounts(legs: DataFrame, accounts: DataFrame, base_share: float = 0.01) -> DataFrame:

@@ -37,7 +37,8 @@ def label_orphans(resolved: DataFrame) -> DataFrame:
     """The dated BUY and SELL legs that have a transfer id, with ``is_orphan`` if none of them is their opposite."""
     legs = resolved.where(f"transfer_id IS NOT NULL AND booked_at IS NOT NULL AND side IN ('{BUY}', '{SELL}')")
     one_sided = legs.groupBy(*TRANSFER_KEY).agg(F.expr(f"count_if(side = '{BUY}') IN (0, count(1)) AS is_orphan"))
-    return join_on(legs, one_sided.where("is_orphan"), TRANSFER_KEY, "left").fillna({"is_orphan": False})
+    orphans = materialize(one_sided.where("is_orphan"))
+    return join_on(legs, orphans, TRANSFER_KEY, "left").fillna({"is_orphan": False})
 
 
 def learn_orphan_rates(labelled: DataFrame) -> OrphanRates:

@@ -5,30 +5,33 @@ from pyspark.sql import functions as F
 
 from ledgerfold.operators.pairing import cast_quantity
 from ledgerfold.plans.joins import join_on
+from ledgerfold.plans.workspace import materialize
+
+
+def _sized(legs: DataFrame) -> DataFrame:
+    """Add ``size``, the logarithm of a finite, positive quantity. It is null for any other."""
+    return cast_quantity(legs).withColumn("size", F.ln("quantity"))
 
 
 def usual_quantities(legs: DataFrame, min_legs: int = 30) -> DataFrame:
-    """Per product with enough varied legs, the ``mean`` and ``deviation`` of the logarithm of their size."""
-    moments = _sized(legs).groupBy("product_id").agg(
-        F.expr("avg(ln(quantity)) AS mean"),
-        F.expr("stddev_samp(ln(quantity)) AS deviation"),
-        F.expr(f"count(1) >= {min_legs} AND min(quantity) < max(quantity) AS learnable"),
+    """Per product with enough varied legs, the ``mean`` and ``deviation`` of the logarithm of their quantity."""
+    products = _sized(legs).groupBy("product_id")
+    moments = products.agg(
+        F.avg("size").alias("mean"),
+        F.stddev_samp("size").alias("deviation"),
+        F.expr(f"count(size) >= {min_legs} AND min(size) < max(size) AS learnable"),
     )
     return moments.where("learnable").drop("learnable")
 
 
 def unusual_quantities(legs: DataFrame, usual: DataFrame | None = None, threshold: float = 4.0) -> DataFrame:
-    """The legs more than ``threshold`` deviations from the mean. By default the sizes are learned from the same legs."""
-    usual = usual_quantities(legs) if usual is None else usual
+    """The legs more than ``threshold`` deviations from the mean.
+
+    By default the sizes are learned from the same legs. They are stored first, so that Spark knows
+    how small they are before it decides whether the legs need a shuffle.
+    """
+    usual = materialize(usual_quantities(legs)) if usual is None else usual
     scored = join_on(_sized(legs), usual, ["product_id"]).selectExpr(
-        "leg_no",
-        "product_id",
-        "quantity",
-        "exp(mean) AS usual_quantity",
-        "try_divide(ln(quantity) - mean, deviation) AS score",
+        "leg_no", "product_id", "quantity", "exp(mean) AS usual_quantity", "try_divide(size - mean, deviation) AS score"
     )
     return scored.where(F.abs("score") > threshold)
-
-
-def _sized(legs: DataFrame) -> DataFrame:
-    return cast_quantity(legs).where("quantity > 0")

@@ -73,7 +73,8 @@ def _fit(points: DataFrame) -> list[list[float]]:
 def _summarise(points: DataFrame) -> list[Row]:
     """Per start: its segments' ``means``, the ``scatter`` around them and the share of accounts that ``moved``."""
     means = [f"sum(count * point[{axis}]) / sum(count)" for axis in range(len(MEASURES))]
-    scatter = " + ".join(f"sum(count * pow(point[{axis}], 2)) - sum(count) * pow({m}, 2)" for axis, m in enumerate(means))
+    squares = [f"sum(count * pow(point[{axis}], 2))" for axis in range(len(MEASURES))]
+    scatter = " + ".join(f"{square} - sum(count) * pow({mean}, 2)" for square, mean in zip(squares, means))
     groups = points.selectExpr("*", "posexplode(segments) AS (start, segment)").groupBy("start", "segment")
     summaries = groups.agg(
         F.expr(f"array({', '.join(means)}) AS mean"),

@@ -35,7 +35,8 @@ def unmapped_portfolios(legs: DataFrame, accounts: DataFrame) -> DataFrame:
             F.min("leg_no").alias("first_leg_no"),
         )
     )
-    unmapped = usage.join(accounts.selectExpr("*", "true AS listed"), "portfolio_number", "left").where("account IS NULL")
+    listed = accounts.selectExpr("*", "true AS listed")
+    unmapped = usage.join(listed, "portfolio_number", "left").where("account IS NULL")
     reason = "if(listed, 'null_account', 'no_entry') AS reason"
     return unmapped.selectExpr("portfolio_number", reason, "legs", "products", "first_leg_no")
 

@@ -15,7 +15,7 @@ from ledgerfold.functions.exact import exact_difference, exact_sum
 from ledgerfold.functions.labels import first_label
 from ledgerfold.functions.quantities import is_finite, snap_to_zero
 from ledgerfold.operators.balances import POSITION, postings
-from ledgerfold.plans.joins import join_on
+from ledgerfold.plans.joins import join_on, union_tagged
 from ledgerfold.schemas import BALANCE_TOLERANCE, EPSILON, FLOW_COLUMNS, MAGNITUDE_TOLERANCE
 
 
@@ -32,8 +32,8 @@ DEFAULT_TOLERANCES = Tolerances()
 
 def _side_by_side(before: DataFrame, after: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     columns = dict.fromkeys([*by, *FLOW_COLUMNS])
-    both = before.selectExpr(*columns, "true AS is_before").unionByName(after.selectExpr(*columns, "false AS is_before"))
-    return both.where("product_id IS NOT NULL")
+    both = union_tagged(before=before.select(*columns), after=after.select(*columns))
+    return both.where("product_id IS NOT NULL").selectExpr(*columns, "source = 'before' AS is_before")
 
 
 def _compare(before: DataFrame, after: DataFrame, by: Sequence[str], zero: float) -> DataFrame:
@@ -86,9 +86,10 @@ def require_balanced(before: DataFrame, after: DataFrame, tolerances: Tolerances
 
 def explain_breaks(before: DataFrame, after: DataFrame, tolerances: Tolerances = DEFAULT_TOLERANCES) -> DataFrame:
     """The transfers that the ledgers do not hold equally often and that touch a position whose balance differs."""
-    moving = _side_by_side(before, after).where(is_finite("quantity")).where("quantity != 0 AND NOT acc_from <=> acc_to")
     uneven = (
-        moving.groupBy(*FLOW_COLUMNS)
+        _side_by_side(before, after)
+        .where(is_finite("quantity") & F.expr("quantity != 0 AND NOT acc_from <=> acc_to"))
+        .groupBy(*FLOW_COLUMNS)
         .agg(F.expr("count_if(is_before) AS copies_before"), F.expr("count_if(NOT is_before) AS copies_after"))
         .where("copies_before != copies_after")
     )

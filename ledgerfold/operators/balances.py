@@ -22,8 +22,9 @@ _KNOWN_POSITION = "product_id IS NOT NULL AND account IS NOT NULL"
 
 def postings(flows: DataFrame) -> DataFrame:
     """Each flow twice, once per end, with its ``account``, whether that ``receives``, and the signed ``change``."""
-    ends = flows.selectExpr("*", "explode(array(false, true)) AS receives")
-    return ends.selectExpr("*", "if(receives, acc_to, acc_from) AS account", "if(receives, quantity, -quantity) AS change")
+    return flows.selectExpr("*", "explode(array(false, true)) AS receives").selectExpr(
+        "*", "if(receives, acc_to, acc_from) AS account", "if(receives, quantity, -quantity) AS change"
+    )
 
 
 def known_postings(flows: DataFrame) -> DataFrame:

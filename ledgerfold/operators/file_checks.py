@@ -48,7 +48,11 @@ def check_account_entries(parsed_maps: DataFrame) -> DataFrame:
 
 def leg_file_faults(parsed: DataFrame, *keep: str) -> DataFrame:
     """Each XML file's first pedantic ``fault``, null if it is sound, with the leg and field concerned."""
-    fault = "CASE WHEN error IS NOT NULL THEN 'xml_malformed' WHEN leg_count = 0 THEN 'no_legs' ELSE first_fault.fault END"
+    fault = """CASE
+        WHEN error IS NOT NULL THEN 'xml_malformed'
+        WHEN leg_count = 0 THEN 'no_legs'
+        ELSE first_fault.fault
+    END"""
     files = one_row_per_file(parsed)
     return files.selectExpr("file_id", *keep, f"{fault} AS fault", "first_fault.leg_index", "first_fault.field")
 

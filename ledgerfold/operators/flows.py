@@ -34,7 +34,9 @@ def drop_self_transfers(flows: DataFrame) -> DataFrame:
     return flows.where("acc_from != acc_to")
 
 
-def drop_dust(rows: DataFrame, column: str = "quantity", epsilon: float = EPSILON, *, signed: bool = False) -> DataFrame:
+def drop_dust(
+    rows: DataFrame, column: str = "quantity", epsilon: float = EPSILON, *, signed: bool = False
+) -> DataFrame:
     """Keep rows whose value is above ``epsilon``, or with ``signed``, that far from zero either way."""
     size = f"abs({column})" if signed else column
     return rows.where(f"{size} > {epsilon!r}D AND NOT isnan({column})")

@@ -10,7 +10,7 @@ from ledgerfold.functions.labels import first_label
 from ledgerfold.graph.drain import drain_cycles
 from ledgerfold.operators.balances import book_balances
 from ledgerfold.operators.flows import aggregate_routes, drop_dust, drop_self_transfers, net_bilateral, route_totals
-from ledgerfold.plans.joins import join_on, union_all
+from ledgerfold.plans.joins import join_on, union_all, union_tagged
 from ledgerfold.plans.workspace import materialize
 from ledgerfold.schemas import BY_PRODUCT, DEFAULT_DEPTH, EPSILON, ROUTE
 
@@ -64,10 +64,10 @@ def netting_efficiency(flows: DataFrame, depth: int = DEFAULT_DEPTH) -> DataFram
     }
     counts = {"flows": "input", "routes": "routes", "edges": "edges", "transfers_out": "output"}
     volumes = {"route_volume": "routes", "edge_volume": "edges", "volume_out": "output", "floor_volume": "floor"}
-    tagged = union_all(rows.selectExpr("*", f"'{name}' AS stage") for name, rows in passes.items())
-    return tagged.groupBy("product_id").agg(
-        *(F.expr(f"sum(if(stage = '{stage}', transfers, 0)) AS {name}") for name, stage in counts.items()),
-        *(exact_sum("quantity", f"stage = '{stage}'").alias(name) for name, stage in volumes.items()),
+    products = union_tagged(**passes).groupBy("product_id")
+    return products.agg(
+        *(F.expr(f"sum(if(source = '{source}', transfers, 0)) AS {name}") for name, source in counts.items()),
+        *(exact_sum("quantity", f"source = '{source}'").alias(name) for name, source in volumes.items()),
     )
 
 

@@ -84,7 +84,8 @@ def pair_legs_strict(resolved: DataFrame) -> DataFrame:
         "unmapped": "acc_from IS NULL OR acc_to IS NULL",
     }
     fields = (f"if(status = 'paired', {name}, NULL) AS {name}" for name in FLOW_COLUMNS)
-    return groups.withColumn("status", first_label(rejects, "paired")).selectExpr("transfer_id", "legs", "status", *fields)
+    checked = groups.withColumn("status", first_label(rejects, "paired"))
+    return checked.selectExpr("transfer_id", "legs", "status", *fields)
 
 
 def broken_pairs(resolved: DataFrame) -> DataFrame:

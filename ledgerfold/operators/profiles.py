@@ -38,7 +38,8 @@ def quantity_quantiles(
     estimates = F.percentile_approx("quantity", list(quantiles.values()), round(1 / rank_error))
     sizes = flows.where(is_finite("quantity")).where("quantity > 0")
     products = sizes.groupBy("product_id").agg(F.count("*").alias("flows"), estimates.alias("estimates"))
-    return products.selectExpr("product_id", "flows", *(f"estimates[{i}] AS {name}" for i, name in enumerate(quantiles)))
+    named = (f"estimates[{place}] AS {name}" for place, name in enumerate(quantiles))
+    return products.selectExpr("product_id", "flows", *named)
 
 
 def busiest_routes(flows: DataFrame, min_share: float = 0.00025) -> DataFrame:

@@ -6,22 +6,30 @@ The functions take *balances*: the book columns, ``account`` and a ``balance`` t
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.exact import EXACT_DECIMAL, from_attos, to_attos
-from ledgerfold.graph.books import packed
+from ledgerfold.graph.books import VERTEX, ends, packed
 from ledgerfold.operators.flows import drop_dust
-from ledgerfold.plans.groups import by_size
+from ledgerfold.plans.groups import by_size, map_groups, max_group_rows
+from ledgerfold.plans.joins import union_all
 from ledgerfold.plans.ordering import number_rows, running_sums
 from ledgerfold.plans.workspace import materialize
-from ledgerfold.schemas import BY_PRODUCT, EDGE_VALUES
+from ledgerfold.schemas import BY_PRODUCT, EDGE_VALUES, ROUTE
 
 # Up to this many open accounts, every way of grouping them is considered: 2 ** n subsets.
 EXHAUSTIVE_ACCOUNTS = 14
 
+# Size of a zero-sum group -> accounts searched together for it. Each costs a few hundred sums per account.
+SEARCH_POOLS = {3: 600, 4: 300, 5: 40, 6: 36}
+
+# The accounts of a book too large for a task are searched in slices of this many.
+_SEARCH_SLICE = 20_000
+
 
 def multilateral_settlement(balances: DataFrame, by: Sequence[str] = BY_PRODUCT) -> DataFrame:
     """Transfers from deliverers to receivers that produce the balances, fewer in each book than it has accounts.
@@ -34,34 +42,40 @@ def multilateral_settlement(balances: DataFrame, by: Sequence[str] = BY_PRODUCT)
 
 
 def fewest_transfers(balances: DataFrame, by: Sequence[str] = BY_PRODUCT) -> DataFrame:
-    """Like ``multilateral_settlement``, but one transfer shorter for each extra group of accounts that sums to zero.
+    """Like ``multilateral_settlement``, but a transfer shorter for each extra group of accounts that sums to zero.
 
     Finding the most such groups is NP-hard. Equal and opposite balances are always paired, which
-    never costs a transfer. If ``EXHAUSTIVE_ACCOUNTS`` or fewer remain in a book, its result is the
-    true minimum. Otherwise the rest is settled as one group.
+    never costs a transfer. If no more than ``EXHAUSTIVE_ACCOUNTS`` then remain in a book, its result
+    is the true minimum. In larger books, small groups are searched for and taken out greedily, and
+    the accounts that are left settle as one group.
     """
+    balances = balances.select(*by, "account", "balance")
+    return drop_dust(by_size(balances, by, _fewest_in_task, EDGE_VALUES, packed(_fewest_by_joins, by)))
 
-    def in_task_or_by_line(rest: DataFrame) -> DataFrame:
-        return by_size(rest, ["book"], _fewest_in_task, EDGE_VALUES, _overlaps_by_joins)
 
-    def by_joins(books: DataFrame) -> DataFrame:
-        couples = materialize(_couples(books))
-        single = couples.where("acc_from IS NULL OR acc_to IS NULL").selectExpr(
-            "book", "coalesce(acc_from, acc_to) AS account", "if(acc_to IS NULL, -quantity, quantity) AS balance"
-        )
-        return couples.dropna(subset=["acc_from", "acc_to"]).unionByName(in_task_or_by_line(single))
+def _fewest_by_joins(balances: DataFrame) -> DataFrame:
+    def without(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
+        return accounts.join(ends(transfers), VERTEX, "anti")
 
-    balances = balances.select(*by, "account", "balance")
-    return drop_dust(by_size(balances, by, _fewest_in_task, EDGE_VALUES, packed(by_joins, by)))
+    paired = materialize(_couples(balances))
+    single = without(balances, paired)
+    slice_size = min(max_group_rows(balances.sparkSession), _SEARCH_SLICE)
+    slices = number_rows(single, ["book"], ["account"], "place").selectExpr(
+        "book", f"(place - 1) div {slice_size} AS slice", "account", "balance"
+    )
+    grouped = materialize(map_groups(slices, ["book", "slice"], _settle_small_groups, EDGE_VALUES).drop("slice"))
+    rest = by_size(without(single, grouped), ["book"], _fewest_in_task, EDGE_VALUES, _overlaps_by_joins)
+    return union_all([paired, grouped, rest])
 
 
 def _couples(balances: DataFrame) -> DataFrame:
-    """The n-th deliverer of each amount next to the n-th receiver of it; either may be missing."""
+    """A transfer from the n-th deliverer of each amount to the n-th receiver of it."""
     numbered = number_rows(balances, ["book", "balance"], ["account"], "turn")
     couples = numbered.groupBy("book", F.abs("balance").alias("quantity"), "turn").agg(
-        F.expr("max(if(balance < 0, account, NULL)) AS acc_from"), F.expr("max(if(balance > 0, account, NULL)) AS acc_to")
+        F.expr("max(if(balance < 0, account, NULL)) AS acc_from"),
+        F.expr("max(if(balance > 0, account, NULL)) AS acc_to"),
     )
-    return couples.drop("turn")
+    return couples.dropna(subset=ROUTE).drop("turn")
 
 
 def _overlaps_by_joins(balances: DataFrame) -> DataFrame:
@@ -71,11 +85,12 @@ def _overlaps_by_joins(balances: DataFrame) -> DataFrame:
     )
     laid_out = running_sums(sides, ["book", "receives"], ["amount", "account"], {"finish": "amount", "turn": "1L"})
     stretches = materialize(laid_out.selectExpr("*", f"cast(finish - amount AS {EXACT_DECIMAL}) AS start"))
-    ends = number_rows(stretches, ["book"], ["finish", "receives"], "place").selectExpr("*", "place - turn + 1 AS facing")
+    in_line = number_rows(stretches, ["book"], ["finish", "receives"], "place")
+    finishes = in_line.selectExpr("*", "place - turn + 1 AS facing")
     partners = stretches.selectExpr(
         "book", "NOT receives AS receives", "turn AS facing", "account AS partner", "start AS partner_start"
     )
-    return ends.join(partners, ["book", "receives", "facing"]).selectExpr(
+    return finishes.join(partners, ["book", "receives", "facing"]).selectExpr(
         "book",
         "if(receives, partner, account) AS acc_from",
         "if(receives, account, partner) AS acc_to",
@@ -102,11 +117,45 @@ def _fewest_in_task(balances: list[tuple]) -> Iterator[tuple]:
             yield from _overlaps_in_task([(account, balance), (waiting[-balance].pop(), -balance)])
         else:
             waiting[balance].append(account)
-    rest = [(account, balance) for balance, accounts in waiting.items() for account in accounts]
+    single = [(account, balance) for balance, accounts in waiting.items() for account in accounts]
+    grouped = list(_settle_small_groups(single))
+    yield from grouped
+    settled = {account for transfer in grouped for account in transfer[:2]}
+    rest = [row for row in single if row[0] not in settled]
     for group in _most_zero_sum_groups(rest) if len(rest) <= EXHAUSTIVE_ACCOUNTS else [rest]:
         yield from _overlaps_in_task(group)
 
 
+def _settle_small_groups(balances: list[tuple]) -> Iterator[tuple]:
+    """Settle groups that sum to zero, smallest first, until the accounts left could be searched exhaustively."""
+    unsettled = dict(balances)
+    for size, pool_size in SEARCH_POOLS.items():
+        rows = list(unsettled.items()) if len(unsettled) > EXHAUSTIVE_ACCOUNTS else []
+        for start in range(0, len(rows), pool_size):
+            for group in _zero_sum_groups(rows[start : start + pool_size], size):
+                if len(unsettled) <= EXHAUSTIVE_ACCOUNTS:
+                    return
+                yield from _overlaps_in_task([(account, unsettled.pop(account)) for account in group])
+
+
+def _zero_sum_groups(balances: list[tuple], size: int) -> Iterator[tuple[str, ...]]:
+    """Disjoint groups of ``size`` accounts that sum to zero, found by looking one half's sum up for the other."""
+    accounts, amounts = [row[0] for row in balances], [to_attos(row[1]) for row in balances]
+
+    def subsets(count: int) -> Iterator[tuple[tuple[str, ...], int]]:
+        return zip(combinations(accounts, count), map(sum, combinations(amounts, count)))
+
+    offsetting, taken = defaultdict(list), set()
+    for half, total in subsets(size // 2):
+        offsetting[-total].append(half)
+    for half, total in subsets(size - size // 2):
+        if total in offsetting and taken.isdisjoint(half):
+            offsetting[total] = [other for other in offsetting[total] if taken.isdisjoint(other)]
+            if other := next(filter(set(half).isdisjoint, offsetting[total]), None):
+                taken.update(half, other)
+                yield half + other
+
+
 def _most_zero_sum_groups(balances: list[tuple]) -> Iterator[list[tuple]]:
     """Cut the balances along the longest chain of zero-sum subsets, each a bit mask inside the next."""
     sums = np.zeros(1, dtype=object)

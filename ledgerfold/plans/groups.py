@@ -28,7 +28,7 @@ GroupFunction = Callable[[list[tuple]], Iterable[tuple]]
 
 
 def max_group_rows(spark: SparkSession) -> int:
-    """The most rows of one group that a task may hold. It changes how results are computed, not what they are."""
+    """The most rows of one group that a task may hold."""
     limit = int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
     if limit < 1:
         raise ValueError(f"{MAX_GROUP_ROWS} must be at least 1, not {limit}")

@@ -22,3 +22,8 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more tables with the same column names."""
     return reduce(DataFrame.unionByName, tables)
+
+
+def union_tagged(**tables: DataFrame) -> DataFrame:
+    """``union_all`` with each table's name in the column ``source``. Aggregating this replaces outer joins."""
+    return union_all(table.selectExpr("*", f"'{name}' AS source") for name, table in tables.items())

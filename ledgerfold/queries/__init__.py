@@ -1,4 +1,4 @@
-"""Ready-made queries over a ledger folder (see ``LedgerFolder``). Each takes ``(spark, folder)`` and returns a DataFrame.
+"""Ready-made queries over a ledger folder: each takes ``(spark, folder)`` and returns a DataFrame.
 
 Queries that store something write to a new folder under ``spark.checkpoint.dir``; call the jobs
 directly to choose the place. The ``*_sql`` modules state the same results in plain DuckDB SQL,

@@ -14,7 +14,8 @@ def _both_books(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]
 
 
 def _as_own_and_custodian(comparison: DataFrame, figure: str) -> DataFrame:
-    return comparison.withColumnsRenamed({f"{figure}_before": f"own_{figure}", f"{figure}_after": f"custodian_{figure}"})
+    names = {f"{figure}_before": f"own_{figure}", f"{figure}_after": f"custodian_{figure}"}
+    return comparison.withColumnsRenamed(names)
 
 
 def _before_and_after_netting(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -75,7 +76,8 @@ def check_balances(spark: SparkSession, folder: str) -> DataFrame:
 def check_magnitude(spark: SparkSession, folder: str) -> DataFrame:
     """Whether netting keeps the sum of absolute balances."""
     passed = f"abs(magnitude_before - magnitude_after) <= {MAGNITUDE_TOLERANCE!r}D AS passed"
-    return audit.audit(*_before_and_after_netting(spark, folder)).selectExpr(passed, "magnitude_before", "magnitude_after")
+    figures = audit.audit(*_before_and_after_netting(spark, folder))
+    return figures.selectExpr(passed, "magnitude_before", "magnitude_after")
 
 
 def reconcile_ledgers(spark: SparkSession, folder: str) -> DataFrame:

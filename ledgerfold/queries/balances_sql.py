@@ -30,7 +30,8 @@ WITH days AS (
     FROM {_POSTINGS} AND isfinite(quantity) AND booked_at IS NOT NULL GROUP BY ALL
 ),
 running AS (SELECT *, fsum(change) OVER (PARTITION BY product_id, account ORDER BY booked_on) AS total FROM days)
-SELECT product_id, account, booked_on, {snap("change")} AS net_change, {snap("total")} AS closing_balance FROM running"""
+SELECT product_id, account, booked_on, {snap("change")} AS net_change, {snap("total")} AS closing_balance
+FROM running"""
 
 
 def _compared_with(table: str) -> str:

@@ -22,6 +22,18 @@ def _parsed_maps(spark: SparkSession, folder: str) -> DataFrame:
     return parse_account_files(LedgerFolder(spark, folder).account_files())
 
 
+def _parsed_once(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Both kinds of files, stored for a job in default mode, which has no use for pedantic faults."""
+    return materialize(_parsed(spark, folder).drop("first_fault")), materialize(_parsed_maps(spark, folder))
+
+
+def _net_all_files(spark: SparkSession, folder: str) -> str:
+    output = new_folder(spark, "netted")
+    with scratch_scope(spark):
+        file_jobs.net_parsed_files(*_parsed_once(spark, folder), output)
+    return output
+
+
 def read_legs_xml(spark: SparkSession, folder: str) -> DataFrame:
     """The legs of every well-formed XML file as text, with their file and position. Other files are reported."""
     parsed = materialize(_parsed(spark, folder).drop("first_fault"))
@@ -87,8 +99,7 @@ def load_transfers(spark: SparkSession, folder: str) -> DataFrame:
     output = new_folder(spark, "transfers")
     transfers = Table(spark, output)
     with scratch_scope(spark):
-        parsed = materialize(_parsed(spark, folder).drop("first_fault"))
-        parsed_maps = materialize(_parsed_maps(spark, folder))
+        parsed, parsed_maps = _parsed_once(spark, folder)
         file_jobs.set_aside_unloadable(parsed, parsed_maps, output)
         transfers.overwrite(file_jobs.load_transfers(parsed, parsed_maps))
     return transfers.read()
@@ -96,16 +107,12 @@ def load_transfers(spark: SparkSession, folder: str) -> DataFrame:
 
 def netting_job(spark: SparkSession, folder: str) -> DataFrame:
     """Net all files as one ledger, and return the transfers as they read back from the XML output."""
-    output = new_folder(spark, "netted")
-    file_jobs.net_parsed_files(_parsed(spark, folder), _parsed_maps(spark, folder), output)
-    return read_transfers_xml(spark, output)
+    return read_transfers_xml(spark, _net_all_files(spark, folder))
 
 
 def netting_job_report(spark: SparkSession, folder: str) -> DataFrame:
     """Run the same job as ``netting_job``, and return the one row of figures that it stores with its output."""
-    output = new_folder(spark, "netted")
-    file_jobs.net_parsed_files(_parsed(spark, folder), _parsed_maps(spark, folder), output)
-    return Table(spark, f"{output}/summary").read()
+    return Table(spark, f"{_net_all_files(spark, folder)}/summary").read()
 
 
 def netting_job_pedantic(spark: SparkSession, folder: str) -> DataFrame:

@@ -111,7 +111,9 @@ FROM trades GROUP BY ALL"""
 
 REMAP_IMPACT = f"""
 WITH {LEGS}, {_TRADES},
-originals AS (SELECT portfolio_number, first(account ORDER BY entry_no) AS old_account FROM portfolio_accounts GROUP BY ALL)
+originals AS (
+    SELECT portfolio_number, first(account ORDER BY entry_no) AS old_account FROM portfolio_accounts GROUP BY ALL
+)
 SELECT product_id, old_account, account AS new_account, count(DISTINCT portfolio_number) AS portfolios,
     count(*) AS legs, {snap("fsum(received - sent)")} AS net_quantity
 FROM trades JOIN originals USING (portfolio_number) WHERE old_account IS DISTINCT FROM account GROUP BY ALL"""

@@ -13,6 +13,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerfold.plans.workspace import materialize
 from ledgerfold.sources.documents import parse_documents, read_files
 
 _PARSED = "status string, entries array<struct<portfolio_number: string, account: string>>"
@@ -38,7 +39,7 @@ def parse_map(document: str | bytes) -> tuple[str, list[tuple] | None]:
     entries = {key: account if isinstance(account, str) else None for key, account in value.items()}
     if _SURROGATE_ESCAPE.search(text):
         entries = {
-            _SURROGATE.sub("�", key): account and _SURROGATE.sub("�", account)
+            _SURROGATE.sub("\ufffd", key): account and _SURROGATE.sub("\ufffd", account)
             for key, account in entries.items()
         }
     return "ok" if entries else "empty", list(entries.items())
@@ -50,9 +51,9 @@ def parse_account_files(files: DataFrame) -> DataFrame:
 
 
 def read_account_files(spark: SparkSession, path: str) -> DataFrame:
-    """The parsed maps of every ``.json`` file at the path. A file's URI is its ``account_file_id``."""
+    """Parse every ``.json`` file at the path, once, into parsed maps. A file's URI is its ``account_file_id``."""
     files = read_files(spark, path, "json")
-    return parse_account_files(files.selectExpr("path AS account_file_id", "content AS json_text"))
+    return materialize(parse_account_files(files.selectExpr("path AS account_file_id", "content AS json_text")))
 
 
 def map_entries(parsed_maps: DataFrame) -> DataFrame:

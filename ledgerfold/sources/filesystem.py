@@ -13,9 +13,6 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def is_file(self) -> bool:
-        return self._files.isFile(self._path)
-
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():

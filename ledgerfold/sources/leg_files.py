@@ -8,12 +8,14 @@ whole to find out which.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import groupby, islice
+from itertools import chain, count, pairwise
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -38,11 +40,12 @@ _PLAIN_START = re.compile(
 )
 _ROOT_END = re.compile(rb"[ \t\r\n]*</([\w.-]+)[ \t\r\n]*>[ \t\r\n]*")
 
-_PART = f"file_id string, file_size bigint, block bigint, part int, bytes bigint, opens binary, closes binary, {PARSED}"
+_PART = f"""file_id string, file_size bigint, block bigint, part int,
+    bytes bigint, opens binary, closes binary, {PARSED}"""
 
 
 def read_leg_files(spark: SparkSession, path: str, split_above: int = SPLIT_ABOVE_BYTES) -> DataFrame:
-    """The parsed files of every ``.xml`` file at the path. A file's URI is its ``file_id``."""
+    """Parse every ``.xml`` file at the path, once, into parsed files. A file's URI is its ``file_id``."""
     files = read_files(spark, path, "xml")
     small = _read_whole(files.where(f"length <= {split_above}"))
     large = [row.path for row in files.where(f"length > {split_above}").select("path").collect()]
@@ -68,7 +71,7 @@ def _read_whole(files: DataFrame) -> DataFrame:
     refused = files.where(f"length > {MAX_WHOLE_BYTES}").selectExpr(
         "path AS file_id", "'not well-formed in parts, and too large to read whole' AS error", "0 AS first_index"
     )
-    return parse_leg_files(fitting).unionByName(refused, allowMissingColumns=True)
+    return materialize(parse_leg_files(fitting).unionByName(refused, allowMissingColumns=True))
 
 
 def _parse_part(pieces: list[bytes], first: bool) -> tuple:
@@ -81,24 +84,31 @@ def _parse_part(pieces: list[bytes], first: bool) -> tuple:
     return size, start and start[1], ending and ending[1], *parse_legs(document)
 
 
+def _cut_into_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Runs of consecutive pieces that come from one block of one file."""
+    changes = (pc.run_end_encode(batch[name]).run_ends.to_pylist() for name in ("file_path", "file_block_start"))
+    cuts = sorted(set(range(0, batch.num_rows, _PIECES_PER_PART)).union(*changes))
+    return (batch[start:end] for start, end in pairwise(cuts))
+
+
 def _read_parts(spark: SparkSession, uris: list[str]) -> DataFrame:
     schema = StructType.fromDDL(_PART)
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for (file_id, file_size, block), group in groupby(rows, lambda row: row[:-1]):
-            part = 0
-            while pieces := [row[-1] for row in islice(group, _PIECES_PER_PART)]:
-                values = (file_id, file_size, block, part, *_parse_part(pieces, first=block == part == 0))
-                yield pa.record_batch([[value] for value in values], schema=arrow_schema)
-                part += 1
+        numbers = defaultdict(count)
+        for pieces in chain.from_iterable(map(_cut_into_parts, batches)):
+            path, size, block = (column[0].as_py() for column in pieces.columns[:3])
+            part = next(numbers[path, block])
+            values = (path, size, block, part, *_parse_part(pieces["value"].to_pylist(), first=block == part == 0))
+            yield pa.record_batch([[value] for value in values], schema=arrow_schema)
 
     text = spark.read.text([_literal_path(uri) for uri in uris], lineSep=_CUT.decode())
-    pieces = text.select(
-        file_uri().alias("file_id"), "_metadata.file_size", "_metadata.file_block_start", F.col("value").cast("binary")
+    located = text.selectExpr(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start", "binary(value) AS value"
     )
-    return with_verdicts(pieces.mapInArrow(run, schema).withColumn("first_index", F.lit(0)))
+    parts = located.mapInArrow(run, schema).withColumns({"file_id": file_uri("file_id"), "first_index": F.lit(0)})
+    return with_verdicts(parts)
 
 
 def _layout_of_sound_files(parts: DataFrame) -> DataFrame:
@@ -116,7 +126,7 @@ def _layout_of_sound_files(parts: DataFrame) -> DataFrame:
         & unread.isin(0, _BYTE_ORDER_MARK_SIZE)
     )
 
-    def earliest(fault: str):
+    def earliest(fault: str) -> Column:
         in_file = F.col(fault).withField("leg_index", F.expr(f"first_index + {fault}.leg_index"))
         return F.min(in_file).over(file).alias(fault)
 

@@ -1,6 +1,6 @@
 """Legs from XML documents.
 
-Spark's own XML reader cannot judge a delivery: it accepts a file that was cut off between two
+Spark's own XML reader cannot check a delivery: it accepts a file that was cut off between two
 records, reads ``Transfer`` elements at any depth and ignores the case of names. So documents are
 parsed by expat inside the tasks, and everything after that is built-in Spark.
 

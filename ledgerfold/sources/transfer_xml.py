@@ -20,7 +20,7 @@ _FORBIDDEN = r"[^\t\n\r\x{20}-\x{D7FF}\x{E000}-\x{FFFD}\x{10000}-\x{10FFFF}]"
 def _element_value(column: str) -> Column:
     if column == "quantity":
         return F.when(is_finite(column), F.col(column))
-    return F.regexp_replace(column, _FORBIDDEN, "�")
+    return F.regexp_replace(column, _FORBIDDEN, "\ufffd")
 
 
 def write_transfers_xml(transfers: DataFrame, path: str, folder_by: Sequence[str] = ()) -> str:

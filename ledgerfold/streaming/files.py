@@ -10,15 +10,16 @@ from ledgerfold.streaming.job import StreamingJob
 
 _LEGS = """file_id bigint, leg_index int, product_id string, portfolio_number string, side string,
     transfer_id string, quantity double"""
+_FAULTS = "file_id bigint, fault string, leg_index int, field string"
 
 
 class LegFileIngestion(StreamingJob):
-    """From ``(file_id, xml_text)``: appends the legs of sound files, and quarantines the others with their first fault."""
+    """Appends the legs of sound ``(file_id, xml_text)`` rows and quarantines the others with their first fault."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.legs = Table(spark, f"{path}/legs", _LEGS)
-        self.quarantine = Table(spark, f"{path}/quarantine", "file_id bigint, fault string, leg_index int, field string")
+        self.quarantine = Table(spark, f"{path}/quarantine", _FAULTS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return parse_leg_files(stream.select("file_id", "xml_text")).drop("first_blocker")

@@ -85,7 +85,7 @@ class LegPairing(_PairingJob):
 
 
 class LiveObligations(_PairingJob):
-    """Keeps who owes whom, after bilateral netting, current. Only the account pairs that a batch touches are rewritten."""
+    """Keeps who owes whom after bilateral netting. A batch rewrites only the account pairs that it touches."""
 
     def __init__(self, spark: SparkSession, path: str, accounts: DataFrame):
         super().__init__(spark, path, accounts)

@@ -1,4 +1,7 @@
-"""A small ledger folder in which odd rows are the rule. All of it, broken documents included, is made up for the tests."""
+"""A small ledger folder in which odd rows are the rule.
+
+All of it, broken documents included, is made up for the tests.
+"""
 
 import json
 import random
@@ -12,14 +15,15 @@ from ledgerfold import schemas
 
 PRODUCTS = ["HOT"] * 4 + [None, "", "P1", "p1", "P1 ", "007"]
 # U+FF21 sorts before U+1F600 by code point, but after it by UTF-16 unit.
-ACCOUNTS = ["HUB", "HUB", "AC10", "AC2", "ac2", " AC2", "", "R&D <1>", "Ａ", "\U0001f600", "Dépôt", None]
+ACCOUNTS = ["HUB", "HUB", "AC10", "AC2", "ac2", " AC2", "", "R&D <1>", "\uff21", "\U0001f600", "Dépôt", None]
 PORTFOLIOS = ["F0"] * 6 + [f"F{number}" for number in range(1, 18)] + ["", " F1", "001", "1"]
 SIDES = ["buy", "HOLD", " BUY", "", None]
 QUANTITY_TEXTS = ["5.0", " 5\n", "+8", ".5", "5.", "2.5E+02", "0", "-0.0", "-25", "3e-11", "1e999", "NaN", "-Infinity"]
-NOT_NUMBERS = ["12,5", "1d", "0x1p3", "1_000", "٥", "e5", ".", " ", "", None]
+NOT_NUMBERS = ["12,5", "1d", "0x1p3", "1_000", "\u0665", "e5", ".", " ", "", None]
 QUANTITIES = [0.1, 0.7, 2.55, 0.125, 0.0, -0.0, -40.0, 6e-11, float("nan"), float("inf"), float("-inf"), None]
 
 _LEG = "<ProductId>P1</ProductId><PortfolioNumber>F1</PortfolioNumber><Quantity>5</Quantity><Side>BUY</Side>"
+_MIXED_TEXT = " a<![CDATA[<&]]>&#66;<!-- c -->d<b/>e"
 _SOUND = f"<Transfer>{_LEG}<TransferId>x</TransferId></Transfer>"
 
 XML_DOCUMENTS = [
@@ -40,7 +44,7 @@ XML_DOCUMENTS = [
     f"<Transfers><Transfer>{_LEG}<transferid>x</transferid></Transfer></Transfers>",
     f"<Transfers><Transfer>{_LEG}<TransferId/><TransferId>x</TransferId></Transfer></Transfers>",
     f"<Transfers><Transfer>{_LEG}<TransferId><b>x</b>y</TransferId></Transfer></Transfers>",
-    f"<Transfers><Transfer><TransferId> a<![CDATA[<&]]>&#66;<!-- c -->d<b/>e</TransferId>{_LEG}{_SOUND}</Transfer></Transfers>",
+    f"<Transfers><Transfer><TransferId>{_MIXED_TEXT}</TransferId>{_LEG}{_SOUND}</Transfer></Transfers>",
     f"<Transfers>{_SOUND.replace('BUY', 'buy').replace('>5<', '>five<')}</Transfers>",
     f"<Transfers>{_SOUND * 700}{_SOUND.replace('BUY', 'BUY ')}</Transfers>",
 ]

@@ -7,7 +7,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.exact import exact_difference, exact_sum, from_attos, merge_tallies, tally, tally_value, to_attos
+from ledgerfold.functions.exact import (
+    exact_difference,
+    exact_sum,
+    from_attos,
+    merge_tallies,
+    tally,
+    tally_value,
+    to_attos,
+)
 from ledgerfold.functions.quantities import is_number, to_finite_number, to_number
 from ledgerfold.functions.times import utc_date, utc_hour
 from tests import brute_force
@@ -22,8 +30,11 @@ def test_numbers_are_read_as_python_reads_them(spark):
     parsed = table(spark, "text string", [(text,) for text in texts]).select(
         "text", is_number("text"), to_number("text"), to_finite_number("text")
     )
-    values = [(text, brute_force.number(text), brute_force.finite_number(text)) for text in texts]
-    assert_same_rows(parsed, [(text, None if text is None else any_ is not None, any_, finite) for text, any_, finite in values])
+    expected = [
+        (text, None if text is None else value is not None, value, brute_force.finite_number(text))
+        for text, value in zip(texts, map(brute_force.number, texts))
+    ]
+    assert_same_rows(parsed, expected)
 
 
 def test_a_long_text_that_is_no_number_is_rejected_quickly(spark):

@@ -55,8 +55,8 @@ def test_settlement_waves(edges):
 
 
 def test_failure_reach(edges):
-    owing = sorted(((balance, a, p) for (p, a), balance in brute_force.balances(EDGES).items()), key=lambda row: row[:2])
-    failing = {product: account for _, account, product in reversed(owing)}
+    balances = brute_force.balances(EDGES)
+    failing = dict(sorted(balances, key=lambda position: (balances[position], position[1]), reverse=True))
     expected = [(p, b, a, hops) for p, a in failing.items() for b, hops in REACH[p, a].items() if hops]
     assert_same_rows(failure_reach(edges), expected)
 

@@ -61,13 +61,14 @@ def test_command_line_nets_two_transfers_into_one(spark, paths, capsys):
 
 
 def test_default_mode_sets_bad_files_aside_and_pairs_across_the_others(spark, paths):
-    extra = {"2": "<Transfers>", "3": document("t4 SELL F1 many"), "4": document("t3 SELL F2 4"), "5": document("t3 BUY F1 9")}
-    for name, text in extra.items():
+    extra = ["<Transfers>", document("t4 SELL F1 many"), document("t3 SELL F2 4"), document("t3 BUY F1 9")]
+    for name, text in enumerate(extra, 2):
         Path(paths[0], f"{name}.xml").write_text(text)
     report = run_netting_job(spark, *paths)
     assert rows_of(read_transfers_xml(spark, paths[2])) == [("P", "A", "B", 30.0, report.batch_id)]
-    refused = sorted((Path(file).name, reason) for _, file, reason in rows_of(Table(spark, f"{paths[2]}/refused").read()))
-    assert [(name, reason.split(":")[0]) for name, reason in refused] == [("2.xml", "malformed"), ("3.xml", "not_number")]
+    refused = rows_of(Table(spark, f"{paths[2]}/refused").read())
+    reasons = {Path(file).name: reason.split(":")[0] for _, file, reason in refused}
+    assert reasons == {"2.xml": "malformed", "3.xml": "not_number"}
     assert report.refused_files == 2
 
 
@@ -87,14 +88,17 @@ def test_pedantic_mode_writes_nothing_after_a_fault(spark, paths, legs, error, m
 
 @pytest.mark.parametrize("folder_per_delivery", [False, True])
 def test_only_passing_deliveries_are_written_each_under_its_own_id(spark, tmp_path, folder_per_delivery):
-    delivered = [(1, 7, TWO_TRANSFERS), (2, 8, TWO_TRANSFERS), (3, 7, document("t SELL F1 1")), (4, None, TWO_TRANSFERS)]
+    delivered = [(1, 7, TWO_TRANSFERS), (2, 8, TWO_TRANSFERS)]
+    delivered += [(3, 7, document("t SELL F1 1")), (4, None, TWO_TRANSFERS)]
     parsed = parse_leg_files(table(spark, schemas.LEG_FILES, delivered))
-    parsed_maps = parse_account_files(table(spark, schemas.ACCOUNT_FILES, [(7, ACCOUNTS), (8, ACCOUNTS.replace("A", "C"))]))
+    maps = [(7, ACCOUNTS), (8, ACCOUNTS.replace("A", "C"))]
+    parsed_maps = parse_account_files(table(spark, schemas.ACCOUNT_FILES, maps))
     report = net_deliveries(parsed, parsed_maps, str(tmp_path), folder_per_delivery=folder_per_delivery)
     statuses, ids = zip(*rows_of(report.orderBy("file_id").select("status", "transfer_id")))
     assert statuses == ("written", "written", "audit_failed", "invalid_input")
     assert uuid.UUID(ids[0]) != uuid.UUID(ids[1])
-    assert_same_rows(read_transfers_xml(spark, str(tmp_path)), [("P", "A", "B", 34.0, ids[0]), ("P", "C", "B", 34.0, ids[1])])
+    written = read_transfers_xml(spark, str(tmp_path))
+    assert_same_rows(written, [("P", "A", "B", 34.0, ids[0]), ("P", "C", "B", 34.0, ids[1])])
     with pytest.raises(InvalidInput, match="File 4: map_absent"):
         require_sound(validate_deliveries(parsed, parsed_maps))
 
@@ -121,10 +125,11 @@ def test_resumed_query_equals_an_unbroken_run(spark, sample_ledger):
 
 
 def test_incremental_ledger_equals_a_full_run_after_every_batch(spark, tmp_path, monkeypatch):
-    batches = [
-        parse_flows("A>B 10, B>D 4, D>A 4, X>Y -5, U>V 6e-11") + parse_flows("A>B 1", "GONE") + parse_flows("A>B 1", "IDLE"),
-        parse_flows("B>C 10, C>A 10, X>Y 7, U>V 6e-11") + parse_flows("B>A 1", "GONE") + parse_flows("A>B 1", None),
+    by_product = [
+        {"P": "A>B 10, B>D 4, D>A 4, X>Y -5, U>V 6e-11", "GONE": "A>B 1", "IDLE": "A>B 1"},
+        {"P": "B>C 10, C>A 10, X>Y 7, U>V 6e-11", "GONE": "B>A 1", None: "A>B 1"},
     ]
+    batches = [[flow for product, text in batch.items() for flow in parse_flows(text, product)] for batch in by_product]
     ledger = IncrementalLedger(spark, str(tmp_path))
     ledger.apply(flows(spark, batches[0]), 0)
     assert_same_rows(ledger.read(), brute_force.net(batches[0]))
@@ -142,7 +147,10 @@ def test_incremental_ledger_equals_a_full_run_after_every_batch(spark, tmp_path,
 
 
 def test_account_map_does_not_depend_on_the_order_of_batches(spark, tmp_path):
-    batches = {"late": [(3, '{"F1": "C", "F2": ""}'), (4, "{")], "early": [(1, '{"F1": "A", "F2": "A"}'), (2, '{"F2": "B"}')]}
+    batches = {
+        "late": [(3, '{"F1": "C", "F2": ""}'), (4, "{")],
+        "early": [(1, '{"F1": "A", "F2": "A"}'), (2, '{"F2": "B"}')],
+    }
     accounts = AccountMap(spark, str(tmp_path))
     for name in ("late", "early", "late"):
         accounts.apply(table(spark, schemas.ACCOUNT_FILES, batches[name]), name)

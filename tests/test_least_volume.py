@@ -16,6 +16,10 @@ def random_edges(**shape) -> list[tuple]:
     return brute_force.as_rows(brute_force.edges(brute_force.random_flows(17, **shape)))
 
 
+def volume(rows, product) -> float:
+    return float(sum(brute_force.exact(row[3]) for row in rows if row[0] == product))
+
+
 def assert_least_volume(edges, plan) -> None:
     laws.assert_only_cycles_were_lowered(edges, plan)
     laws.assert_no_cycle(plan)
@@ -30,9 +34,9 @@ def test_the_longer_cycle_wins_a_shared_edge(spark):
     assert_same_rows(least_volume_plan(flows(spark, TRAP)), parse_flows("B>C 1, C>A 1", "TRAP"))
 
 
-@pytest.mark.parametrize("shape", [{"books": 150, "accounts": 8, "rows": 22}, {"books": 3, "accounts": 80, "rows": 300}])
-def test_random_books(spark, shape):
-    edges = random_edges(**shape)
+@pytest.mark.parametrize(("books", "accounts", "rows"), [(150, 8, 22), (3, 80, 300)])
+def test_random_books(spark, books, accounts, rows):
+    edges = random_edges(books=books, accounts=accounts, rows=rows)
     assert_least_volume(edges, rows_of(least_volume_plan(flows(spark, edges))))
     drained = rows_of(drain_all_cycles(flows(spark, edges)))
     laws.assert_only_cycles_were_lowered(edges, drained)
@@ -55,8 +59,5 @@ def test_queries(spark, ledger):
     edges = brute_force.as_rows(brute_force.edges(stored))
     plan = rows_of(least_volume_plan(flows(spark, edges)))
     assert_least_volume(edges, plan)
-    volumes = [
-        (product, *(float(sum(brute_force.exact(row[3]) for row in rows if row[0] == product)) for rows in (edges, plan)))
-        for product in {edge[0] for edge in edges}
-    ]
+    volumes = [(product, volume(edges, product), volume(plan, product)) for product in {edge[0] for edge in edges}]
     assert_same_rows(graph.least_volume_netting(spark, ledger), volumes)

@@ -115,7 +115,8 @@ def test_audit_sees_many_small_changes_in_the_magnitude(spark):
 def test_ledger_job_reports_the_balances_that_netting_had_to_change(spark, tmp_path):
     flows(spark, [("P", "A", "B", -5.0), ("P", "B", "A", 3.0), ("P", "C", None, 1.0)]).write.parquet(f"{tmp_path}/in")
     result = net_ledger(spark, f"{tmp_path}/in")
-    assert (rows_of(result.transfers), result.verdict, result.mismatches) == (parse_flows("B>A 3"), "balances_differ", 3)
+    assert rows_of(result.transfers) == parse_flows("B>A 3")
+    assert (result.verdict, result.mismatches) == ("balances_differ", 3)
 
 
 def test_ledger_without_a_flow_column_is_refused(spark, tmp_path):

@@ -38,7 +38,8 @@ def test_running_sums_carry_over_partitions(spark, group_limit):
 
 
 def test_no_task_receives_a_group_above_the_limit(spark, group_limit):
-    rows = table(spark, "key string, n int", [(key, n) for key, size in [(None, 4), ("a", 3), ("b", 1)] for n in range(size)])
+    sizes = {None: 4, "a": 3, "b": 1}
+    rows = table(spark, "key string, n int", [(key, n) for key, size in sizes.items() for n in range(size)])
     with group_limit(3):
         fitting, oversized = split_by_size(rows, ["key"])
         assert_same_rows(map_groups(fitting, ["key"], lambda group: [(len(group),)], "size int"), [("a", 3), ("b", 1)])
@@ -49,7 +50,8 @@ def test_no_task_receives_a_group_above_the_limit(spark, group_limit):
 
 def test_a_cluster_must_name_its_shared_folder():
     def session(master, settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     assert shared_folder(session("local[2]", {})).startswith("file://")

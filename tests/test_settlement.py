@@ -1,5 +1,6 @@
 """Direct settlement between net deliverers and net receivers."""
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -39,16 +40,30 @@ def test_small_books_get_the_true_minimum(spark):
 
 @pytest.mark.parametrize("limit", [2, 10, 10_000])
 def test_equal_balances_are_paired_in_books_of_any_size(spark, group_limit, limit):
-    ledger = parse_flows(", ".join(f"S{n}>H {n % 9 + 1}, H>R{n} {n % 9 + 1}" for n in range(200)) + ", X>Y 0.5, X>Z 0.25")
+    through_hub = ", ".join(f"S{n}>H {n % 9 + 1}, H>R{n} {n % 9 + 1}" for n in range(200))
+    ledger = parse_flows(f"{through_hub}, X>Y 0.5, X>Z 0.25")
     with group_limit(limit):
         settled = rows_of(fewest_transfers(book_balances(flows(spark, ledger))))
     laws.assert_settles_directly(ledger, settled)
     assert len(settled) == 202
 
 
+@pytest.mark.parametrize("limit", [36, 10_000])
+def test_hidden_groups_are_found_in_a_large_book(spark, group_limit, limit):
+    draw = random.Random(5)
+    ledger = [
+        ("P", f"G{group:02d}", f"G{group:02d}-{member}", draw.randrange(10**11) / 100)
+        for group, receivers in enumerate([2, 3, 2, 3, 2, 3, 3, 4, 5] * 2)
+        for member in range(receivers)
+    ]
+    with group_limit(limit):
+        assert sorted(rows_of(fewest_transfers(book_balances(flows(spark, ledger))))) == ledger
+
+
 def test_queries(spark, ledger):
     stored = stored_rows(ledger, "paired_flows", schemas.FLOWS)
-    direct, fewest = rows_of(graph.multilateral_settlement(spark, ledger)), rows_of(graph.fewest_transfers(spark, ledger))
+    direct = rows_of(graph.multilateral_settlement(spark, ledger))
+    fewest = rows_of(graph.fewest_transfers(spark, ledger))
     laws.assert_settles_directly(stored, direct)
     laws.assert_settles_directly(stored, fewest)
     assert len(fewest) < len(direct)

@@ -93,19 +93,20 @@ def test_reading_in_parts_gives_what_reading_whole_does(spark, configured, tmp_p
         assert_same_rows(one_row_per_file(in_parts).collect(), expected[1])
         assert by_name(leg_file_faults(in_parts))["faulty.xml"] == ("bad_side", 150, "Side")
         if split_bytes == 4096:
-            assert in_parts.where("first_index > 0 AND leg_count = 300").select("file_id").distinct().count() == len(cuttable)
+            later_parts = in_parts.where("first_index > 0 AND leg_count = 300")
+            assert by_name(later_parts.select("file_id")).keys() == cuttable.keys()
         in_parts.unpersist()
 
 
 def test_text_and_numbers_survive_xml(spark, tmp_path):
-    texts = [" ", " padded ", "007", "a\r\nb\tc\r", "\n", "<&>]]>\"'", "&amp;", "null", "NaN", "口座\U0001f600", "\x85\x7f "]
-    texts += ["</Transfer>", "<!-- x", "x" * 100_000]
+    texts = [" ", " padded ", "007", "a\r\nb\tc\r", "\n", "<&>]]>\"'", "&amp;", "null", "NaN"]
+    texts += ["口座\U0001f600", "\x85\x7f ", "</Transfer>", "<!-- x", "x" * 100_000]
     draw = random.Random(3)
     numbers = [struct.unpack("d", draw.randbytes(8))[0] for _ in range(2000)] + [5e-324, 1e15, 0.1, 2e23, 0.0]
     kept = [(text, text, text, 1.0) for text in texts] + [("P", "A", "B", q) for q in numbers if q == q]
-    changed = [("", None, "a\x00b\x1f￾", float("nan")), (None, None, None, float("-inf"))]
+    changed = [("", None, "a\x00b\x1f\ufffe", float("nan")), (None, None, None, float("-inf"))]
     write_transfers_xml(stamp_batch_id(flows(spark, kept + changed), "batch"), str(tmp_path))
-    expected = kept + [(None, None, "a�b��", None), (None, None, None, None)]
+    expected = kept + [(None, None, "a\ufffdb\ufffd\ufffd", None), (None, None, None, None)]
     read_back = rows_of(read_transfers_xml(spark, str(tmp_path)))
     assert sorted(read_back, key=repr) == sorted(((*row, "batch") for row in expected), key=repr)
 
@@ -133,4 +134,4 @@ def test_a_whole_ledger_reads_back(spark, ledger):
 
 
 def test_half_a_surrogate_pair_does_not_break_a_map():
-    assert parse_map(r'{"\ud800": "😀", "F": "\udc00"}') == ("ok", [("�", "\U0001f600"), ("F", "�")])
+    assert parse_map(r'{"\ud800": "😀", "F": "\udc00"}') == ("ok", [("\ufffd", "\U0001f600"), ("F", "\ufffd")])

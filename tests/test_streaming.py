@@ -72,7 +72,8 @@ def test_obligations_are_inserted_reversed_and_deleted(spark, tmp_path, accounts
     first = feed.send_legs("t1 SELL F1 5 0, t1 BUY F2 5 0, t2 SELL F2 8 0, t3 SELL F1 -2 0, t3 BUY F3 -2 0")
     assert_same_rows(first, parse_flows("A>B 5"))
     assert_same_rows(feed.send_legs("t2 BUY F1 8 0, t1 BUY F2 5 0", stop_at="stored"), parse_flows("B>A 3"))
-    assert_same_rows(feed.send_legs("t4 SELL F1 3 0, t4 BUY F2 3 0, t5 SELL F1 6 0, t5 BUY F3 6 0"), parse_flows("A>C 4"))
+    last = feed.send_legs("t4 SELL F1 3 0, t4 BUY F2 3 0, t5 SELL F1 6 0, t5 BUY F3 6 0")
+    assert_same_rows(last, parse_flows("A>C 4"))
 
 
 def test_alerts_are_raised_marked_and_withdrawn(spark, tmp_path):
