@@ -4,10 +4,10 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.exact import exact_sum, from_attos, to_attos
+from ledgerfold.functions.exact import from_attos, merge_tallies, tally, tally_value, to_attos
 from ledgerfold.graph.books import EDGE, VERTEX, at_both_ends, ends, packed, propagate
 from ledgerfold.graph.traversal import adjacency, flood, group_names
 from ledgerfold.plans.groups import by_size, map_groups, split_by_size
@@ -15,6 +15,8 @@ from ledgerfold.plans.joins import join_on, union_all
 from ledgerfold.plans.workspace import materialize
 from ledgerfold.schemas import BY_PRODUCT, ROUTE
 
+GROUP = ["book", "label"]
+
 _SET_VALUES = "account string, set_id string, set_size bigint"
 _GROUP_VALUES = "account string, group_id string, group_size bigint, group_volume double"
 
@@ -51,9 +53,9 @@ def _groups_in_task(edges: list[tuple]) -> Iterator[tuple]:
             yield account, name, sizes[name], from_attos(volumes[name])
 
 
-def _named(labels: DataFrame, kind: str) -> DataFrame:
-    """Per label, its smallest account and its number of accounts."""
-    return labels.groupBy("book", "label").agg(F.min("account").alias(f"{kind}_id"), F.count("*").alias(f"{kind}_size"))
+def _named(labels: DataFrame, kind: str, *more: Column) -> DataFrame:
+    """Per label, its smallest account, its number of accounts and any further aggregates."""
+    return labels.groupBy(*GROUP).agg(F.min("account").alias(f"{kind}_id"), F.count("*").alias(f"{kind}_size"), *more)
 
 
 def _sets_by_joins(edges: DataFrame, level: int = 0) -> DataFrame:
@@ -73,23 +75,31 @@ def _sets_by_joins(edges: DataFrame, level: int = 0) -> DataFrame:
     above = by_size(merged, ["book"], _sets_in_task, _SET_VALUES, lambda rest: _sets_by_joins(rest, level + 1))
     labels = leaders.join(above.selectExpr("book", "account AS leader", "set_id"), ["book", "leader"], "left")
     labels = materialize(labels.selectExpr(*VERTEX, "coalesce(set_id, leader) AS label"))
-    return join_on(labels, _named(labels, "set"), ["book", "label"]).drop("label")
+    return join_on(labels, _named(labels, "set"), GROUP).drop("label")
 
 
 def _groups_by_joins(edges: DataFrame) -> DataFrame:
-    labels = strong_labels(edges)
-    inner = at_both_ends(edges, labels, "label").where("from_label = to_label")
-    volumes = inner.groupBy("book", F.col("from_label").alias("label")).agg(exact_sum("quantity").alias("group_volume"))
-    groups = _named(labels, "group").join(volumes, ["book", "label"])
-    return join_on(labels, groups, ["book", "label"]).drop("label")
+    _, inner = split_at_groups(edges)
+    senders = inner.groupBy(*GROUP, F.col("acc_from").alias("account"))
+    members = materialize(senders.agg(tally("quantity").alias("sent")))
+    groups = _named(members, "group", merge_tallies("sent").alias("volume"))
+    labelled = join_on(members, groups, GROUP)
+    return labelled.select(*VERTEX, "group_id", "group_size", tally_value("volume").alias("group_volume"))
+
+
+def split_at_groups(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of packed books, the edges that lie on no cycle, and the others with the ``label`` of their cycle group."""
+    labelled = at_both_ends(edges, strong_labels(edges), "label")
+    between = labelled.where("from_label != to_label").select(*EDGE, "quantity")
+    return between, labelled.where("from_label = to_label").selectExpr(*EDGE, "quantity", "from_label AS label")
 
 
 def strong_labels(edges: DataFrame) -> DataFrame:
     """For packed books of any size, every account with a ``label`` that only accounts reaching each other share.
 
-    Each account learns the lowest-hashed account upstream and downstream of it. If they are the
-    same, that names its group. Accounts that disagree on either cannot share a group, so the rest
-    falls into parts, which are finished in a task or split again with another hash.
+    Each account learns the account with the lowest draw upstream and downstream of it. If they
+    are the same, that names its group. Accounts that disagree on either cannot share a group, so the
+    rest falls into parts, which are finished in a task or split again after a new draw.
     """
     found = [ends(edges).selectExpr(*VERTEX, "string(NULL) AS label")]
     open_edges, part = edges.select(*EDGE), ["book", "from_marks"]
@@ -111,9 +121,9 @@ def _lowest_upstream_and_downstream(edges: DataFrame, seed: int) -> DataFrame:
     links = edges.selectExpr("*", "explode(array(true, false)) AS forward").selectExpr(
         "book", "forward", "if(forward, acc_from, acc_to) AS account", "if(forward, acc_to, acc_from) AS next"
     )
-    own = ends(edges).distinct().selectExpr(
-        "*", "explode(array(true, false)) AS forward", f"struct(xxhash64(account, {seed}) AS draw, account) AS label"
-    )
+    # Busy accounts draw lowest, so a book's largest group, which holds its hubs, is usually found at the first attempt.
+    draw = f"struct(-floor(log(4, count + 2)) AS quietness, xxhash64(account, {seed}) AS draw, account) AS label"
+    own = ends(edges).groupBy(*VERTEX).count().selectExpr(*VERTEX, "explode(array(true, false)) AS forward", draw)
 
     def offers(current: DataFrame) -> Iterator[DataFrame]:
         yield current.where("changed").join(links, key).selectExpr("book", "forward", "next AS account", "label")

@@ -72,7 +72,7 @@ def _drain_listed(cycles: DataFrame, by: Sequence[str], epsilon: float) -> DataF
     """The drains of the listed cycles. A cycle that got its amount over several passes has several rows."""
     drains = []
     while True:
-        fitting, oversized = split_by_size(cycles, by)
+        fitting, oversized = split_by_size(cycles, by, weight="hops")
         drains.append(map_groups(fitting, by, partial(_sweep_listed, epsilon=epsilon), _DRAIN_VALUES))
         if oversized is None:
             return union_all(drains)

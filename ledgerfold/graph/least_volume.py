@@ -1,7 +1,7 @@
-"""Removing circular flow of any length without opening a route or raising an edge.
+"""The netting that moves the least quantity without opening a route or raising an edge.
 
-The plan that moves the least quantity is a minimum-cost flow in which every edge costs one per
-unit and carries at most its own quantity. It has no cycle, since that could be lowered.
+This is a minimum-cost flow in which every edge costs one per unit and carries at most its own
+quantity. It has no cycle, since that could be lowered.
 
 Both solvers start from nothing planned, so that accounts hold a *surplus* still to be delivered
 or a shortfall, and move surplus along cheapest paths only. A path may go back over an edge that
@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.exact import EXACT_DECIMAL, exact_sum, from_attos, to_attos
 from ledgerfold.graph.books import EDGE, VERTEX, at_both_ends, packed, propagate
-from ledgerfold.graph.components import strong_labels
+from ledgerfold.graph.components import GROUP, split_at_groups
 from ledgerfold.graph.traversal import group_names
 from ledgerfold.operators.flows import drop_dust
-from ledgerfold.plans.groups import GroupFunction, by_size
+from ledgerfold.plans.groups import by_size
 from ledgerfold.plans.joins import join_on, union_tagged
 from ledgerfold.plans.ordering import running_sums
 from ledgerfold.plans.workspace import iterate, materialize
@@ -28,13 +28,12 @@ from ledgerfold.schemas import BY_PRODUCT, EDGE_VALUES, ROUTE
 
 
 def least_volume_plan(edges: DataFrame, by: Sequence[str] = BY_PRODUCT) -> DataFrame:
-    """Transfers on the given edges that keep every balance and move the least total quantity."""
-    return _solve(edges, by, _least_volume_in_task)
+    """Transfers on the given edges that keep every balance and move the least total quantity.
 
-
-def drain_all_cycles(edges: DataFrame, by: Sequence[str] = BY_PRODUCT) -> DataFrame:
-    """The edges left once no cycle of any length remains. Quicker than ``least_volume_plan``, but may leave more."""
-    return _solve(edges, by, _cancel_cycles_in_task)
+    Small books are solved whole, large ones group by group, and a cycle group too large for a task by joins.
+    """
+    edges = edges.select(*by, *ROUTE, "quantity")
+    return drop_dust(by_size(edges, by, _least_volume_in_task, EDGE_VALUES, packed(_group_by_group, by)))
 
 
 def compare_volumes(edges: DataFrame, plan: DataFrame, by: Sequence[str] = BY_PRODUCT) -> DataFrame:
@@ -43,48 +42,11 @@ def compare_volumes(edges: DataFrame, plan: DataFrame, by: Sequence[str] = BY_PR
     return union_tagged(edge=edges, least=plan).groupBy(*by).agg(*volumes)
 
 
-def _solve(edges: DataFrame, by: Sequence[str], in_task: GroupFunction) -> DataFrame:
-    """Solve small books whole, large ones group by group, and a cycle group too large for a task by joins."""
-
-    def group_by_group(books: DataFrame) -> DataFrame:
-        labelled = at_both_ends(books, strong_labels(books), "label")
-        inner = labelled.where("from_label = to_label").select("from_label", *EDGE, "quantity")
-        groups = inner.selectExpr("struct(book, from_label) AS book", *ROUTE, "quantity")
-        solved = by_size(groups, ["book"], in_task, EDGE_VALUES, _least_volume_by_joins)
-        fixed = labelled.where("from_label != to_label").select(*EDGE, "quantity")
-        return fixed.unionByName(solved.select("book.book", *ROUTE, "quantity"))
-
-    edges = edges.select(*by, *ROUTE, "quantity")
-    return drop_dust(by_size(edges, by, in_task, EDGE_VALUES, packed(group_by_group, by)))
-
-
-def _cancel_cycles_in_task(edges: list[tuple]) -> Iterator[tuple]:
-    """Walk forward along edges that are not empty; on meeting the own path, drain that cycle and back up."""
-    left = {(sender, receiver): to_attos(quantity) for sender, receiver, quantity in edges}
-    untried = defaultdict(list)
-    for sender, receiver in left:
-        untried[sender].append(receiver)
-    for start in list(untried):
-        path, place = [start], {start: 0}
-        while path:
-            here = path[-1]
-            if not untried[here]:
-                del place[path.pop()]
-            elif not left[here, (there := untried[here][-1])] or not untried[there]:
-                untried[here].pop()
-            elif there not in place:
-                place[there] = len(path)
-                path.append(there)
-            else:
-                cycle = path[place[there] :]
-                routes = list(zip(cycle, [*cycle[1:], there]))
-                narrowest = min(routes, key=left.get)
-                amount = left[narrowest]
-                for route in routes:
-                    left[route] -= amount
-                while path[-1] != narrowest[0]:
-                    del place[path.pop()]
-    return ((*route, from_attos(amount)) for route, amount in left.items())
+def _group_by_group(edges: DataFrame) -> DataFrame:
+    between, inner = split_at_groups(edges)
+    as_books = inner.select(F.struct(*GROUP).alias("book"), *ROUTE, "quantity")
+    solved = by_size(as_books, ["book"], _least_volume_in_task, EDGE_VALUES, _least_volume_by_joins)
+    return between.unionByName(solved.select("book.book", *ROUTE, "quantity"))
 
 
 def _least_volume_in_task(edges: list[tuple]) -> Iterator[tuple]:

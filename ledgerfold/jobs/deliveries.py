@@ -11,19 +11,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.labels import first_label
-from ledgerfold.operators.accounts import resolve_accounts
 from ledgerfold.operators.audit import DEFAULT_TOLERANCES, Tolerances, audit
 from ledgerfold.operators.file_checks import SOUND_LEG_FILE, validate_deliveries
+from ledgerfold.operators.flows import route_totals
 from ledgerfold.operators.netting import net_transfers
-from ledgerfold.operators.pairing import cast_quantity, pair_legs
-from ledgerfold.plans.joins import union_tagged
+from ledgerfold.operators.pairing import pair_legs
 from ledgerfold.plans.workspace import materialize, scratch_scope
-from ledgerfold.schemas import DEFAULT_DEPTH, FLOW_COLUMNS
+from ledgerfold.schemas import DEFAULT_DEPTH
 from ledgerfold.sources.account_json import map_entries
 from ledgerfold.sources.leg_xml import raw_legs
 from ledgerfold.sources.store import Table
 from ledgerfold.sources.transfer_xml import write_transfers_xml
 
+_BOOK = ("file_id", "product_id")
+
 
 def net_deliveries(
     parsed: DataFrame,
@@ -46,9 +47,10 @@ def net_deliveries(
     with scratch_scope(spark):
         parsed, parsed_maps = materialize(parsed.drop("first_blocker")), materialize(parsed_maps)
         faults = materialize(validate_deliveries(parsed, parsed_maps))
-        transfers = materialize(_pair_each(parsed, parsed_maps, faults.where("fault IS NULL")))
-        netted = materialize(net_transfers(transfers, depth, ("file_id", "product_id"), tolerances.zero))
-        report = materialize(_report(faults, transfers, netted, tolerances))
+        transfers = _pair_each(parsed, parsed_maps, faults.where("fault IS NULL"))
+        totals = materialize(route_totals(transfers, _BOOK))
+        netted = materialize(net_transfers(totals, depth, _BOOK, tolerances.zero))
+        report = materialize(_report(faults, totals, netted, tolerances))
 
         passed = report.where("status = 'written'").select("file_id", "transfer_id")
         write_transfers_xml(netted.join(passed, "file_id"), output, ["file_id"] if folder_per_delivery else [])
@@ -57,17 +59,14 @@ def net_deliveries(
 
 
 def _pair_each(parsed: DataFrame, parsed_maps: DataFrame, sound: DataFrame) -> DataFrame:
-    files = parsed.where(SOUND_LEG_FILE).join(sound, "file_id", "semi")
-    legs = cast_quantity(raw_legs(files, "account_file_id"))
-    resolved = resolve_accounts(legs, map_entries(parsed_maps), within=["account_file_id"])
-    return pair_legs(resolved, order="leg_index", within=["file_id"]).select("file_id", *FLOW_COLUMNS)
+    legs = raw_legs(parsed.where(SOUND_LEG_FILE).join(sound, "file_id", "semi"), "account_file_id")
+    return pair_legs(legs, map_entries(parsed_maps), order="leg_index", within=["file_id", "account_file_id"])
 
 
-def _report(faults: DataFrame, transfers: DataFrame, netted: DataFrame, tolerances: Tolerances) -> DataFrame:
-    ledgers = {"transfers_in": transfers, "transfers_out": netted}
-    sizes = (F.expr(f"count_if(source = '{name}') AS {name}") for name in ledgers)
-    counts = union_tagged(**ledgers).groupBy("file_id").agg(*sizes)
-    figures = counts.join(audit(transfers, netted, ["file_id"], tolerances), "file_id")
+def _report(faults: DataFrame, totals: DataFrame, netted: DataFrame, tolerances: Tolerances) -> DataFrame:
+    both = totals.unionByName(netted, allowMissingColumns=True).groupBy("file_id")
+    counts = both.agg(F.expr("sum(flows) AS transfers_in"), F.expr("count_if(flows IS NULL) AS transfers_out"))
+    figures = counts.join(audit(totals, netted, ["file_id"], tolerances), "file_id")
     status = first_label({"invalid_input": "fault IS NOT NULL", "written": "verdict = 'passed'"}, "audit_failed")
     return faults.join(figures, "file_id", "left").select(
         "file_id",

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerfold.operators.accounts import current_accounts, resolve_accounts
+from ledgerfold.operators.accounts import current_accounts
 from ledgerfold.operators.audit import DEFAULT_TOLERANCES, Tolerances, require_balanced
 from ledgerfold.operators.file_checks import (
     LOADABLE_LEG_FILE,
@@ -16,11 +16,11 @@ from ledgerfold.operators.file_checks import (
     unloadable_account_files,
     unloadable_leg_files,
 )
-from ledgerfold.operators.flows import stamp_batch_id
+from ledgerfold.operators.flows import route_totals, stamp_batch_id
 from ledgerfold.operators.netting import net_transfers, netting_summary
-from ledgerfold.operators.pairing import cast_quantity, pair_legs
+from ledgerfold.operators.pairing import pair_legs
 from ledgerfold.plans.workspace import materialize, scratch_scope
-from ledgerfold.schemas import DEFAULT_DEPTH, FLOW_COLUMNS
+from ledgerfold.schemas import DEFAULT_DEPTH
 from ledgerfold.sources.account_json import map_entries, read_account_files
 from ledgerfold.sources.leg_files import read_leg_files
 from ledgerfold.sources.leg_xml import raw_legs
@@ -49,8 +49,7 @@ def load_transfers(parsed: DataFrame, parsed_maps: DataFrame) -> DataFrame:
     Where maps disagree on a portfolio, the last file wins.
     """
     accounts = current_accounts(map_entries(parsed_maps), order="account_file_id")
-    legs = cast_quantity(raw_legs(parsed.where(LOADABLE_LEG_FILE)))
-    return pair_legs(resolve_accounts(legs, accounts), order="struct(file_id, leg_index)")
+    return pair_legs(raw_legs(parsed.where(LOADABLE_LEG_FILE)), accounts, order="struct(file_id, leg_index)")
 
 
 def set_aside(refused: DataFrame, output: str) -> int:
@@ -89,15 +88,15 @@ def net_parsed_files(
             require_sound(leg_file_faults(parsed))
             require_sound(account_file_faults(parsed_maps))
 
-        transfers = materialize(load_transfers(parsed, parsed_maps).select(*FLOW_COLUMNS))
-        netted = materialize(net_transfers(transfers, depth, epsilon=tolerances.zero))
+        totals = materialize(route_totals(load_transfers(parsed, parsed_maps)))
+        netted = materialize(net_transfers(totals, depth, epsilon=tolerances.zero))
         if pedantic:
-            require_balanced(transfers, netted, tolerances)
+            require_balanced(totals, netted, tolerances)
 
         refused = set_aside_unloadable(parsed, parsed_maps, output)
         batch_id = str(uuid.uuid4())
         documents = write_transfers_xml(stamp_batch_id(netted, batch_id), output)
-        stored_summary.overwrite(netting_summary(transfers, netted))
+        stored_summary.overwrite(netting_summary(totals, netted, weight="flows"))
     summary = stored_summary.read().first().asDict()
     log.info("Netted %(transfers_in)d transfers to %(transfers_out)d (%(removed_percent)s%% removed)", summary)
     return NettingReport(batch_id, documents, refused, **summary)

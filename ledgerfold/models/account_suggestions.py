@@ -14,8 +14,8 @@ Two kinds of evidence are used, the first winning where both exist:
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.operators.accounts import resolve_accounts, unmapped_portfolios
-from ledgerfold.operators.pairing import first_of_side
+from ledgerfold.operators.accounts import resolve_ends, unmapped_portfolios
+from ledgerfold.operators.pairing import transfer_fields
 from ledgerfold.plans.joins import join_on
 from ledgerfold.plans.workspace import materialize
 from ledgerfold.schemas import BUY, SELL, TRANSFER_KEY
@@ -58,14 +58,11 @@ def _spelling_scores(unmapped: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def _dealings(legs: DataFrame, accounts: DataFrame) -> DataFrame:
     """The distinct ways in which each portfolio has dealt: product, side and the ``counterparty`` account."""
-    party = "struct(portfolio_number, account)"
-    transfers = (
-        resolve_accounts(legs.where("transfer_id IS NOT NULL"), accounts)
-        .groupBy(*TRANSFER_KEY)
-        .agg(first_of_side(party, SELL).alias("seller"), first_of_side(party, BUY).alias("buyer"))
-    )
-    sides = f"stack(2, '{SELL}', seller, buyer.account, '{BUY}', buyer, seller.account) AS (side, own, counterparty)"
-    views = transfers.selectExpr("product_id", sides).select("own.*", "product_id", "side", "counterparty")
+    transfers = legs.where("transfer_id IS NOT NULL").groupBy(*TRANSFER_KEY).agg(*transfer_fields())
+    moves = resolve_ends(transfers.select("product_id", "portfolio_from", "portfolio_to").distinct(), accounts)
+    sides = f"""stack(2, '{SELL}', portfolio_from, acc_from, acc_to, '{BUY}', portfolio_to, acc_to, acc_from)
+        AS (side, portfolio_number, account, counterparty)"""
+    views = moves.selectExpr("product_id", sides)
     return views.where("portfolio_number IS NOT NULL").distinct()
 
 

@@ -24,6 +24,14 @@ def resolve_accounts(legs: DataFrame, accounts: DataFrame, within: Sequence[str]
     return join_on(legs, accounts.select(*keys, "account"), keys, "left")
 
 
+def resolve_ends(transfers: DataFrame, accounts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Like ``resolve_accounts``: add ``acc_from`` and ``acc_to`` for ``portfolio_from`` and ``portfolio_to``."""
+    for end in ("from", "to"):
+        at_end = accounts.selectExpr(*within, f"portfolio_number AS portfolio_{end}", f"account AS acc_{end}")
+        transfers = join_on(transfers, at_end, [*within, f"portfolio_{end}"], "left")
+    return transfers
+
+
 def unmapped_portfolios(legs: DataFrame, accounts: DataFrame) -> DataFrame:
     """Portfolios that have legs but no account, with the reason and how much depends on them."""
     usage = (

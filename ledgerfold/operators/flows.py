@@ -43,7 +43,11 @@ def drop_dust(
 
 
 def route_totals(flows: DataFrame, by: Sequence[str] = BY_PRODUCT) -> DataFrame:
-    """Every directed route, usable or not, with its number of ``flows`` and the sum of their finite quantities."""
+    """Every directed route, usable or not, with its number of ``flows`` and the sum of their finite quantities.
+
+    These net to the same transfers and leave the same balances as the flows, so a job whose flows
+    are costly to compute can store the totals in their place.
+    """
     return flows.groupBy(*by, *ROUTE).agg(F.count("*").alias("flows"), exact_sum("quantity").alias("quantity"))
 
 

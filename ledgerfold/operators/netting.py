@@ -38,9 +38,13 @@ def busiest_product(flows: DataFrame) -> str | None:
     return top.product_id if top else None
 
 
-def netting_summary(before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row: products, transfers in, transfers out and the percentage removed (null for no input)."""
-    sizes = before.groupBy("product_id").count().selectExpr("true AS is_input", "count")
+def netting_summary(before: DataFrame, after: DataFrame, weight: str = "1") -> DataFrame:
+    """One row: products, transfers in, transfers out and the percentage removed (null for no input).
+
+    ``weight`` is SQL for the number of transfers that a row of ``before`` stands for.
+    """
+    products = before.groupBy("product_id").agg(F.expr(f"sum({weight}) AS count"))
+    sizes = products.selectExpr("true AS is_input", "count")
     totals = sizes.unionByName(after.selectExpr("false AS is_input", "1L AS count")).selectExpr(
         "count_if(is_input) AS products",
         "coalesce(sum(if(is_input, count, 0)), 0) AS transfers_in",

@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.times import MICROS_PER_SECOND
-from ledgerfold.operators.pairing import cast_quantity
+from ledgerfold.operators.pairing import cast_quantity, first_of_side
+from ledgerfold.plans.joins import join_on
+from ledgerfold.plans.workspace import materialize
 from ledgerfold.schemas import BUY, SELL, TRANSFER_KEY
 
+_MOMENT = ("product_id", "quantity", "instant")
+
 
 def orphan_legs(legs: DataFrame) -> DataFrame:
     """The legs that are alone in their transfer id and product."""
@@ -19,41 +23,47 @@ def match_orphan_legs(legs: DataFrame, within_seconds: int = 600) -> DataFrame:
     """For each lone SELL leg, the lone BUY leg of equal product and quantity that was booked nearest in time.
 
     ``candidates`` counts all such legs within the time limit; ties go to the lowest ``leg_no``.
-    No pairs are formed. Time is cut into slots as long as the limit, each BUY leg is copied into
-    the two slots next to its own, and one ordered pass over a slot finds counts and neighbours.
     """
-    reach = within_seconds * MICROS_PER_SECOND
-    width = max(reach, 1)
-    orphans = (
+    orphans = materialize(
         cast_quantity(orphan_legs(legs.where("product_id IS NOT NULL")))
         .where(f"side IN ('{SELL}', '{BUY}') AND quantity IS NOT NULL AND booked_at IS NOT NULL")
-        .selectExpr("leg_no", "product_id", "quantity", f"side = '{BUY}' AS buys", "unix_micros(booked_at) AS instant")
-        .withColumn("home", F.expr(f"(instant - pmod(instant, {width})) div {width}"))
-        .withColumn("slot", F.expr("explode(if(buys, array(home - 1, home, home + 1), array(home)))"))
+        .selectExpr("leg_no", "side", "product_id", "quantity", "unix_micros(booked_at) AS instant")
+    )
+    moments = orphans.groupBy(*_MOMENT).agg(
+        F.expr(f"count_if(side = '{BUY}') AS buys"), first_of_side("leg_no", BUY).alias("first_buy")
     )
+    proposals = join_on(orphans.where(f"side = '{SELL}'"), _buys_around(moments, within_seconds), _MOMENT)
+    return proposals.selectExpr("leg_no AS sell_leg_no", "buy_leg_no", "product_id", "candidates")
 
-    slot = Window.partitionBy("product_id", "quantity", "slot")
-    onward, backward = slot.orderBy("instant"), slot.orderBy(F.desc("instant"))
 
-    def buys_until(offset: int):
-        return F.expr("sum(int(buys))").over(onward.rangeBetween(Window.unboundedPreceding, offset))
+def _buys_around(moments: DataFrame, seconds: int) -> DataFrame:
+    """The moments that have BUY legs within reach, with their number and the nearest.
 
-    around = orphans.withColumns(
+    No pairs are formed. Time is cut into slots as long as the reach, a moment with BUY legs is
+    copied into the two slots next to its own, and running aggregates over a slot do the rest.
+    """
+    reach = seconds * MICROS_PER_SECOND
+    width = max(reach, 1)
+    homed = moments.selectExpr("*", f"(instant - pmod(instant, {width})) div {width} AS home")
+    slotted = homed.selectExpr("*", "explode(if(buys > 0, array(home - 1, home, home + 1), array(home))) AS slot")
+
+    slot = Window.partitionBy("product_id", "quantity", "slot")
+    onward, backward = slot.orderBy("instant"), slot.orderBy(F.desc("instant"))
+    around = slotted.withColumns(
         {
-            "until_end": buys_until(reach),
-            "before_start": buys_until(-reach - 1),
-            "earlier": F.expr("min(if(buys, struct(-instant AS gap, leg_no), NULL))").over(onward),
-            "later": F.expr("min(if(buys, struct(instant AS gap, leg_no), NULL))").over(backward),
+            "until_end": F.sum("buys").over(onward.rangeBetween(Window.unboundedPreceding, reach)),
+            "before_start": F.sum("buys").over(onward.rangeBetween(Window.unboundedPreceding, -reach - 1)),
+            "earlier": F.expr("max(if(buys > 0, struct(instant, first_buy), NULL))").over(onward),
+            "later": F.expr("min(if(buys > 0, struct(instant, first_buy), NULL))").over(backward),
         }
     )
-    nearest = """least(
-        if(earlier IS NULL, NULL, struct(instant + earlier.gap AS gap, earlier.leg_no AS leg_no)),
-        if(later IS NULL, NULL, struct(later.gap - instant AS gap, later.leg_no AS leg_no))
-    ).leg_no"""
-    proposals = around.where("NOT buys").selectExpr(
-        "leg_no AS sell_leg_no",
-        f"{nearest} AS buy_leg_no",
-        "product_id",
+    options = (
+        f"if({side} IS NULL, NULL, struct(abs(instant - {side}.instant) AS gap, {side}.first_buy))"
+        for side in ("earlier", "later")
+    )
+    found = around.where("slot = home").selectExpr(
+        *_MOMENT,
+        f"least({', '.join(options)}).first_buy AS buy_leg_no",
         "until_end - coalesce(before_start, 0) AS candidates",
     )
-    return proposals.where("candidates > 0")
+    return found.where("candidates > 0")

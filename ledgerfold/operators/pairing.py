@@ -3,7 +3,9 @@
 Pairing is an aggregation and not a self-join, so an id that millions of legs share, such as a
 placeholder or null, shrinks to one row per task before anything is shuffled.
 
-*Resolved legs* have a numeric ``quantity`` (null unless finite) and an ``account``.
+The functions take raw legs, whose quantity is text, and ``accounts`` with one row per portfolio.
+Accounts are looked up after pairing: the two legs of a transfer usually arrive side by side and
+combine before the shuffle, which they could not once a join had scattered them by portfolio.
 """
 
 from collections.abc import Sequence
@@ -13,8 +15,8 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.labels import all_labels, first_label
 from ledgerfold.functions.quantities import to_finite_number
-from ledgerfold.operators.accounts import current_accounts, resolve_accounts
-from ledgerfold.schemas import BUY, FLOW_COLUMNS, SELL, TRANSFER_KEY
+from ledgerfold.operators.accounts import current_accounts, resolve_accounts, resolve_ends
+from ledgerfold.schemas import BUY, FLOW_COLUMNS, ROUTE, SELL, TRANSFER_KEY
 
 
 def cast_quantity(legs: DataFrame) -> DataFrame:
@@ -23,7 +25,7 @@ def cast_quantity(legs: DataFrame) -> DataFrame:
 
 
 def resolve_legs(legs: DataFrame, entries: DataFrame) -> DataFrame:
-    """Resolved legs from the raw feed and the entries of its account map."""
+    """The legs with a numeric quantity and the ``account`` that the entries of the map give them."""
     return resolve_accounts(cast_quantity(legs), current_accounts(entries))
 
 
@@ -43,21 +45,24 @@ def _distinct_sides() -> Column:
 
 
 def transfer_fields(order: str = "leg_no") -> list[Column]:
-    """Aggregates: the accounts of the first SELL and the first BUY leg, and the quantity of the first leg."""
+    """Aggregates: the portfolios of the first SELL and the first BUY leg, and the quantity of the first leg."""
     return [
-        first_of_side("account", SELL, order).alias("acc_from"),
-        first_of_side("account", BUY, order).alias("acc_to"),
+        first_of_side("portfolio_number", SELL, order).alias("portfolio_from"),
+        first_of_side("portfolio_number", BUY, order).alias("portfolio_to"),
         F.expr(f"min_by(quantity, {order}) AS quantity"),
     ]
 
 
-def pair_legs(resolved: DataFrame, order: str = "leg_no", within: Sequence[str] = ()) -> DataFrame:
+def pair_legs(legs: DataFrame, accounts: DataFrame, order: str = "leg_no", within: Sequence[str] = ()) -> DataFrame:
     """One transfer per id and product, from its first SELL leg's account to its first BUY leg's.
 
-    ``order`` is SQL for the arrival order. Further legs and unequal quantities are ignored, and a
-    missing side or account leaves that end null. ``pair_count`` counts the distinct sides.
+    Further legs and unequal quantities are ignored, and a missing side or account leaves that end
+    null. ``pair_count`` counts the distinct sides. ``order`` is SQL for the arrival order, and legs
+    only meet legs and accounts that agree with them in the columns ``within`` that they have.
     """
-    return resolved.groupBy(*within, *TRANSFER_KEY).agg(_distinct_sides(), *transfer_fields(order))
+    transfers = legs.groupBy(*TRANSFER_KEY, *within).agg(_distinct_sides(), *transfer_fields(order))
+    resolved = resolve_ends(cast_quantity(transfers), accounts, [name for name in within if name in accounts.columns])
+    return resolved.select(*within, *TRANSFER_KEY, "pair_count", *ROUTE, "quantity")
 
 
 def count_sides(legs: DataFrame) -> DataFrame:
@@ -65,14 +70,15 @@ def count_sides(legs: DataFrame) -> DataFrame:
     return legs.groupBy(*TRANSFER_KEY).agg(_distinct_sides())
 
 
-def pair_legs_strict(resolved: DataFrame) -> DataFrame:
+def pair_legs_strict(legs: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per transfer id: a transfer if it has two mapped, opposite legs of equal quantity, else why not."""
-    groups = resolved.groupBy("transfer_id").agg(
+    typed = cast_quantity(legs)
+    groups = typed.groupBy("transfer_id").agg(
         F.count("*").alias("legs"),
         F.count("quantity").alias("quantities"),
         first_of_side("product_id", SELL).alias("product_id"),
-        first_of_side("account", SELL).alias("acc_from"),
-        first_of_side("account", BUY).alias("acc_to"),
+        first_of_side("portfolio_number", SELL).alias("portfolio_from"),
+        first_of_side("portfolio_number", BUY).alias("portfolio_to"),
         first_of_side("quantity", BUY).alias("bought"),
         first_of_side("quantity", SELL).alias("quantity"),
     )
@@ -84,13 +90,14 @@ def pair_legs_strict(resolved: DataFrame) -> DataFrame:
         "unmapped": "acc_from IS NULL OR acc_to IS NULL",
     }
     fields = (f"if(status = 'paired', {name}, NULL) AS {name}" for name in FLOW_COLUMNS)
-    checked = groups.withColumn("status", first_label(rejects, "paired"))
+    checked = resolve_ends(groups, accounts).withColumn("status", first_label(rejects, "paired"))
     return checked.selectExpr("transfer_id", "legs", "status", *fields)
 
 
-def broken_pairs(resolved: DataFrame) -> DataFrame:
+def broken_pairs(legs: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per transfer and problem that ``pair_legs`` passes over in silence."""
-    groups = resolved.groupBy(*TRANSFER_KEY).agg(
+    typed = cast_quantity(legs)
+    groups = typed.groupBy(*TRANSFER_KEY).agg(
         F.count("*").alias("legs"),
         _has_side(SELL).alias("has_sell"),
         _has_side(BUY).alias("has_buy"),
@@ -106,4 +113,5 @@ def broken_pairs(resolved: DataFrame) -> DataFrame:
         "no_quantity": "quantity IS NULL",
         "unequal_quantity": "unequal",
     }
-    return groups.select(*TRANSFER_KEY, F.explode(all_labels(problems)).alias("problem"), "legs")
+    resolved = resolve_ends(groups, accounts)
+    return resolved.select(*TRANSFER_KEY, F.explode(all_labels(problems)).alias("problem"), "legs")

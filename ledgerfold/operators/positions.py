@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.exact import exact_sum, merge_tallies, tally, tally_value
 from ledgerfold.functions.quantities import snap_to_zero
-from ledgerfold.operators.accounts import remapped_portfolios, resolve_accounts
-from ledgerfold.operators.pairing import cast_quantity, first_of_side, transfer_fields
+from ledgerfold.operators.accounts import remapped_portfolios, resolve_accounts, resolve_ends
+from ledgerfold.operators.pairing import cast_quantity, transfer_fields
 from ledgerfold.plans.joins import join_on
 from ledgerfold.schemas import BUY, SELL, TRANSFER_KEY
 
@@ -45,15 +45,14 @@ def remap_impact(legs: DataFrame, entries: DataFrame) -> DataFrame:
     return shifts.withColumn("net_quantity", snap_to_zero(tally_value("net"))).drop("net")
 
 
-def internal_transfers(resolved: DataFrame) -> DataFrame:
+def internal_transfers(legs: DataFrame, accounts: DataFrame) -> DataFrame:
     """Totals of the transfers between two portfolios of one account, which netting drops."""
-    transfers = resolved.groupBy(*TRANSFER_KEY).agg(
-        first_of_side("portfolio_number", SELL).alias("portfolio_from"),
-        first_of_side("portfolio_number", BUY).alias("portfolio_to"),
-        *transfer_fields(),
-    )
-    return (
-        transfers.where("acc_from = acc_to AND portfolio_from != portfolio_to")
-        .groupBy("product_id", "portfolio_from", "portfolio_to", F.col("acc_from").alias("account"))
+    move = ("product_id", "portfolio_from", "portfolio_to")
+    moves = (
+        cast_quantity(legs.groupBy(*TRANSFER_KEY).agg(*transfer_fields()))
+        .where("portfolio_from != portfolio_to")
+        .groupBy(*move)
         .agg(F.count("*").alias("transfers"), snap_to_zero(exact_sum("quantity")).alias("quantity"))
     )
+    internal = resolve_ends(moves, accounts).where("acc_from = acc_to")
+    return internal.selectExpr(*move, "acc_from AS account", "transfers", "quantity")

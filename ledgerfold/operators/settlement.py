@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.exact import EXACT_DECIMAL, from_attos, to_attos
 from ledgerfold.graph.books import VERTEX, ends, packed
 from ledgerfold.operators.flows import drop_dust
-from ledgerfold.plans.groups import by_size, map_groups, max_group_rows
+from ledgerfold.plans.groups import by_size, map_slices
 from ledgerfold.plans.joins import union_all
 from ledgerfold.plans.ordering import number_rows, running_sums
 from ledgerfold.plans.workspace import materialize
@@ -59,11 +59,8 @@ def _fewest_by_joins(balances: DataFrame) -> DataFrame:
 
     paired = materialize(_couples(balances))
     single = without(balances, paired)
-    slice_size = min(max_group_rows(balances.sparkSession), _SEARCH_SLICE)
-    slices = number_rows(single, ["book"], ["account"], "place").selectExpr(
-        "book", f"(place - 1) div {slice_size} AS slice", "account", "balance"
-    )
-    grouped = materialize(map_groups(slices, ["book", "slice"], _settle_small_groups, EDGE_VALUES).drop("slice"))
+    by_name = single.selectExpr("*", "account AS name")
+    grouped = materialize(map_slices(by_name, ["book"], "name", _settle_small_groups, EDGE_VALUES, _SEARCH_SLICE))
     rest = by_size(without(single, grouped), ["book"], _fewest_in_task, EDGE_VALUES, _overlaps_by_joins)
     return union_all([paired, grouped, rest])
 

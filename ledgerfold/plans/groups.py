@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerfold.plans.joins import join_on
+from ledgerfold.plans.ordering import number_rows
 from ledgerfold.plans.workspace import materialize_counting
 
 MAX_GROUP_ROWS = "spark.ledgerfold.maxGroupRows"
@@ -35,13 +36,17 @@ def max_group_rows(spark: SparkSession) -> int:
     return limit
 
 
-def split_by_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Materialize the rows and return those of groups that fit a task, and the others if there are any."""
+def split_by_size(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> tuple[DataFrame, DataFrame | None]:
+    """Materialize the rows and return those of groups that fit a task, and the others if there are any.
+
+    ``weight`` is SQL for the number of rows that a wide row counts as.
+    """
     limit = max_group_rows(rows.sparkSession)
-    rows, total = materialize_counting(rows)
+    rows, total = materialize_counting(rows, weight)
     if total <= limit:
         return rows, None
-    large, found = materialize_counting(rows.groupBy(*keys).count().where(f"count > {limit}").drop("count"))
+    sizes = rows.groupBy(*keys).agg(F.expr(f"sum({weight}) AS _size"))
+    large, found = materialize_counting(sizes.where(f"_size > {limit}").select(*keys))
     if not found:
         return rows, None
     if found <= _MAX_BROADCAST_KEYS:
@@ -74,6 +79,20 @@ def map_groups(fitting: DataFrame, keys: Sequence[str], function: GroupFunction,
     return fitting.select(*keys, *values).repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
+def map_slices(
+    rows: DataFrame, keys: Sequence[str], along: str, function: GroupFunction, returns: str, size: int | None = None
+) -> DataFrame:
+    """``map_groups`` for work that any part of a group allows: groups of any size are cut into slices that fit.
+
+    Rows that are close in the column ``along``, which the function does not receive, share a slice.
+    """
+    limit = max_group_rows(rows.sparkSession)
+    values = [column for column in rows.columns if column not in (*keys, along)]
+    numbered = number_rows(rows, keys, [along, *values], "_place")
+    slices = numbered.selectExpr(*keys, f"(_place - 1) div {min(limit, size or limit)} AS _slice", *values)
+    return map_groups(slices, [*keys, "_slice"], function, returns).drop("_slice")
+
+
 def by_size(
     rows: DataFrame,
     keys: Sequence[str],

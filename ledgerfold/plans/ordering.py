@@ -22,6 +22,7 @@ def running_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], amo
     blocks = materialize(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
     block_key = [*keys, "_block"]
 
+    # This window sees one row per block of a group, never the group's own rows.
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         blocks.groupBy(*block_key)

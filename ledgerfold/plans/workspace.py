@@ -56,11 +56,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_counting(rows: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
-    """``materialize``, counting the rows that meet ``where`` in the same job."""
+def materialize_counting(rows: DataFrame, counted: str = "1") -> tuple[DataFrame, int]:
+    """``materialize``, and in the same job total ``counted`` over the rows: SQL for a condition or a whole number."""
     seen = Observation()
-    stored = materialize(rows.observe(seen, F.expr(f"count_if({where}) AS found")))
-    return stored, seen.get["found"]
+    stored = materialize(rows.observe(seen, F.expr(f"sum(bigint({counted})) AS total")))
+    return stored, seen.get["total"] or 0
 
 
 @contextmanager

@@ -18,6 +18,9 @@ from ledgerfold.streaming.legs import FeedQuality, LegPairing, LiveObligations,
 
 _BOOKING_ORDER = "unix_micros(booked_at)"
 
+# Flows are stored as they arrived, so in this order some come days after they were booked.
+_ARRIVAL_ORDER = "_metadata.row_index"
+
 
 def netting_job_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Net the leg feed in two sittings: the first stops after pairing, the second takes up its work folder."""
@@ -77,10 +80,10 @@ def stream_feed_quality(spark: SparkSession, folder: str) -> DataFrame:
 def stream_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Every position, kept current from the flows."""
     job = LiveBalances(spark, new_folder(spark, "balances"))
-    return backfill(job, LedgerFolder(spark, folder).dated_flows(), _BOOKING_ORDER)
+    return backfill(job, LedgerFolder(spark, folder).dated_flows(), _ARRIVAL_ORDER)
 
 
 def stream_daily_netting(spark: SparkSession, folder: str) -> DataFrame:
-    """The netted transfers of each day. A day that spans two batches is restated by the second."""
+    """The netted transfers of each day, restated as late flows arrive."""
     job = DailyNetting(spark, new_folder(spark, "daily"))
-    return backfill(job, LedgerFolder(spark, folder).dated_flows(), _BOOKING_ORDER)
+    return backfill(job, LedgerFolder(spark, folder).dated_flows(), _ARRIVAL_ORDER)

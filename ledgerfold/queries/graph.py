@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerfold.graph import components, cycles, dependencies, drain, least_volume
+from ledgerfold.graph import acyclic, components, cycles, dependencies, drain, least_volume
 from ledgerfold.operators import settlement
 from ledgerfold.operators.balances import book_balances
 from ledgerfold.plans.workspace import materialize, new_folder
@@ -75,7 +75,7 @@ def cycle_drain_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def drain_all_cycles(spark: SparkSession, folder: str) -> DataFrame:
     """The edges left when cycles of every length are drained."""
-    return least_volume.drain_all_cycles(net_bilateral(spark, folder))
+    return acyclic.drain_all_cycles(net_bilateral(spark, folder))
 
 
 def least_volume_netting(spark: SparkSession, folder: str) -> DataFrame:

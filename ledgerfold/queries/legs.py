@@ -18,10 +18,8 @@ def feed_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.current_accounts(LedgerFolder(spark, folder).map_entries())
 
 
-def resolved_legs(spark: SparkSession, folder: str) -> DataFrame:
-    """The feed with numeric quantities and accounts."""
-    tables = LedgerFolder(spark, folder)
-    return pairing.resolve_legs(tables.legs(), tables.map_entries())
+def _legs_and_accounts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return LedgerFolder(spark, folder).legs(), feed_accounts(spark, folder)
 
 
 def cast_quantity(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +38,7 @@ def resolve_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def pair_legs(spark: SparkSession, folder: str) -> DataFrame:
     """The feed's transfers, each from its SELL account to its BUY account."""
-    return pairing.pair_legs(resolved_legs(spark, folder))
+    return pairing.pair_legs(*_legs_and_accounts(spark, folder))
 
 
 def count_sides(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,17 +48,17 @@ def count_sides(spark: SparkSession, folder: str) -> DataFrame:
 
 def pair_legs_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Only flawless pairs as transfers, and the reason for every reject."""
-    return pairing.pair_legs_strict(resolved_legs(spark, folder))
+    return pairing.pair_legs_strict(*_legs_and_accounts(spark, folder))
 
 
 def broken_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The transfers that ordinary pairing loses or guesses at."""
-    return pairing.broken_pairs(resolved_legs(spark, folder))
+    return pairing.broken_pairs(*_legs_and_accounts(spark, folder))
 
 
 def unmapped_portfolios(spark: SparkSession, folder: str) -> DataFrame:
     """The portfolios that the map must be mended for."""
-    return accounts.unmapped_portfolios(LedgerFolder(spark, folder).legs(), feed_accounts(spark, folder))
+    return accounts.unmapped_portfolios(*_legs_and_accounts(spark, folder))
 
 
 def quarantine_legs(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +78,7 @@ def match_orphan_legs(spark: SparkSession, folder: str) -> DataFrame:
 
 def portfolio_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Bought, sold and net per portfolio and product."""
-    return positions.portfolio_positions(LedgerFolder(spark, folder).legs(), feed_accounts(spark, folder))
+    return positions.portfolio_positions(*_legs_and_accounts(spark, folder))
 
 
 def remap_impact(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,4 +89,4 @@ def remap_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 def internal_transfers(spark: SparkSession, folder: str) -> DataFrame:
     """The moves between portfolios of one account."""
-    return positions.internal_transfers(resolved_legs(spark, folder))
+    return positions.internal_transfers(*_legs_and_accounts(spark, folder))

@@ -8,18 +8,26 @@ from ledgerfold.sources.leg_xml import parse_leg_files, raw_legs
 from ledgerfold.sources.store import Table
 from ledgerfold.streaming.job import StreamingJob
 
-_LEGS = """file_id bigint, leg_index int, product_id string, portfolio_number string, side string,
+_LEGS = """leg_index int, product_id string, portfolio_number string, side string,
     transfer_id string, quantity double"""
-_FAULTS = "file_id bigint, fault string, leg_index int, field string"
+_FAULTS = "fault string, leg_index int, field string"
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def read_arriving_xml(spark: SparkSession, path: str, **options) -> DataFrame:
+    """A stream of the ``.xml`` files that arrive in a folder, by URI. Spark does not pass on zero-byte files."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(pathGlobFilter="*.xml", **options)
+    return reader.load(path).selectExpr("path AS file_id", "content AS xml_text")
 
 
 class LegFileIngestion(StreamingJob):
     """Appends the legs of sound ``(file_id, xml_text)`` rows and quarantines the others with their first fault."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, id_type: str = "bigint"):
+        """``id_type`` is the type of ``file_id``: a string for ``read_arriving_xml``."""
         super().__init__(spark, path)
-        self.legs = Table(spark, f"{path}/legs", _LEGS)
-        self.quarantine = Table(spark, f"{path}/quarantine", _FAULTS)
+        self.legs = Table(spark, f"{path}/legs", f"file_id {id_type}, {_LEGS}")
+        self.quarantine = Table(spark, f"{path}/quarantine", f"file_id {id_type}, {_FAULTS}")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return parse_leg_files(stream.select("file_id", "xml_text")).drop("first_blocker")

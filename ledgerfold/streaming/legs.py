@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.times import MICROS_PER_HOUR
 from ledgerfold.jobs.incremental import IncrementalLedger
+from ledgerfold.operators.accounts import resolve_ends
 from ledgerfold.operators.feed_checks import QUALITY_COUNTS, add_quality_counts, hourly_quality
 from ledgerfold.operators.flows import PAIR, with_pair
 from ledgerfold.operators.pairing import cast_quantity, first_of_side
-from ledgerfold.plans.joins import join_on
 from ledgerfold.schemas import BUY, FLOW_COLUMNS, SELL, TRANSFER_KEY, ddl
 from ledgerfold.sources.store import KeyedTable, Table
 from ledgerfold.streaming.job import StreamingJob
@@ -64,10 +64,7 @@ class _PairingJob(StreamingJob):
 
     def _with_accounts(self, completed: DataFrame) -> DataFrame:
         """The map is joined here and not in the stream, where a hot portfolio could not be split."""
-        for end in ("from", "to"):
-            at_end = self.accounts.selectExpr(f"portfolio_number AS portfolio_{end}", f"account AS acc_{end}")
-            completed = join_on(completed, at_end, [f"portfolio_{end}"], "left")
-        return completed.select(*_PAIRED)
+        return resolve_ends(completed, self.accounts).select(*_PAIRED)
 
 
 class LegPairing(_PairingJob):

@@ -3,7 +3,8 @@
 import pytest
 
 from ledgerfold import schemas
-from ledgerfold.graph.least_volume import drain_all_cycles, least_volume_plan
+from ledgerfold.graph.acyclic import drain_all_cycles
+from ledgerfold.graph.least_volume import least_volume_plan
 from ledgerfold.queries import graph
 from tests import brute_force, laws
 from tests.support import assert_same_rows, flows, parse_flows, rows_of, stored_rows
@@ -50,6 +51,20 @@ def test_cycle_groups_too_large_for_a_task(spark, group_limit):
         assert_least_volume(edges, rows_of(least_volume_plan(flows(spark, edges))))
 
 
+def test_large_books_are_drained_neighbourhood_by_neighbourhood(spark, group_limit):
+    edges = random_edges(books=2, accounts=25, rows=110)
+    with group_limit(40):
+        drained = rows_of(drain_all_cycles(flows(spark, edges)))
+    laws.assert_only_cycles_were_lowered(edges, drained)
+    laws.assert_no_cycle(drained)
+
+
+def test_a_ring_longer_than_any_neighbourhood_is_drained(spark, group_limit):
+    ring = [("P", f"N{step}", f"N{(step + 1) % 30}", 2.5 + step % 2) for step in range(30)]
+    with group_limit(8):
+        assert_same_rows(drain_all_cycles(flows(spark, ring)), [(*edge[:3], 1.0) for edge in ring[1::2]])
+
+
 def test_queries(spark, ledger):
     stored = stored_rows(ledger, "paired_flows", schemas.FLOWS)
     drained = rows_of(graph.drain_all_cycles(spark, ledger))

@@ -97,9 +97,9 @@ def test_both_bilateral_passes_take_one_shuffle_and_read_only_what_they_need(spa
 
 
 def test_pairing_for_netting_takes_one_shuffle(spark, sample_ledger, capsys):
-    resolved = LedgerFolder(spark, sample_ledger).legs().withColumnRenamed("portfolio_number", "account")
-    plan = plan_of(pair_legs(resolved).select(*FLOW_COLUMNS), capsys)
-    assert plan.count("Exchange") == 1
+    accounts = table(spark, "portfolio_number string, account string", [("F1", "A")])
+    plan = plan_of(pair_legs(LedgerFolder(spark, sample_ledger).legs(), accounts).select(*FLOW_COLUMNS), capsys)
+    assert plan.count(" Exchange ") == 1
     assert "partial_min_by" in plan
 
 

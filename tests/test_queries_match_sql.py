@@ -1,5 +1,7 @@
 """Every query with a fixed result agrees with the same result stated in plain SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ledgerfold.queries import (
@@ -89,8 +91,23 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons by test id. They run side by side, since one small query leaves most cores idle."""
+    selected = {item.nodeid: item.callspec.params for item in request.session.items if item.module is request.module}
+
+    def compare(folder, query, sql):
+        assert_matches_sql(query(spark, folder), folder, sql)
+
+    pool = ThreadPoolExecutor(4)
+    yield {
+        test: pool.submit(compare, request.getfixturevalue(case["name"]), case["query"], case["sql"])
+        for test, case in selected.items()
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
 @pytest.mark.parametrize("name", ["sample_ledger", "odd_ledger", "empty_ledger"])
-def test_query_matches_sql(spark, request, name, query, sql):
-    folder = request.getfixturevalue(name)
-    assert_matches_sql(query(spark, folder), folder, sql)
+def test_query_matches_sql(comparisons, request, name, query, sql):
+    comparisons[request.node.nodeid].result()

@@ -4,6 +4,7 @@ import random
 import struct
 import uuid
 from pathlib import Path
+from urllib.parse import unquote
 from xml.etree import ElementTree
 
 import pytest
@@ -23,7 +24,7 @@ from tests.support import assert_same_rows, flows, rows_of, stored_rows
 
 
 def by_name(result) -> dict[str, tuple]:
-    return {uri.rsplit("/", 1)[1]: tuple(rest) for uri, *rest in rows_of(result)}
+    return {unquote(uri.rsplit("/", 1)[1]): tuple(rest) for uri, *rest in rows_of(result)}
 
 
 def long_document(**faults) -> str:

@@ -7,12 +7,14 @@ from pyspark.errors import StreamingQueryException
 
 from ledgerfold import schemas
 from ledgerfold.streaming.backfill import cut_into_batches, read_landing_folder
-from ledgerfold.streaming.files import LegFileIngestion
+from ledgerfold.streaming.files import LegFileIngestion, read_arriving_xml
 from ledgerfold.streaming.flows import DailyNetting, LiveBalances
 from ledgerfold.streaming.legs import FeedQuality, LegPairing, LiveObligations, OverdueAlerts
 from tests.odd_ledger import leg_document
 from tests.support import assert_same_rows, at, parse_flows, rows_of, stop, table
 
+ONE_LEG = leg_document([dict(zip(schemas.LEG_COLUMNS, ["P", "F1", "BUY", "t", "5"]))])
+
 
 class Feed:
     """Delivers batches to a job that is created anew, on the same folder, for each of them."""
@@ -111,10 +113,18 @@ def test_a_late_flow_restates_its_own_day(spark, tmp_path):
 
 
 def test_files_are_ingested_or_quarantined_exactly_once(spark, tmp_path):
-    sound = leg_document([dict(zip(schemas.LEG_COLUMNS, ["P", "F1", "BUY", "t", "5"]))])
     feed = Feed(spark, tmp_path, schemas.LEG_FILES, LegFileIngestion)
-    feed.send([(1, None, sound)])
+    feed.send([(1, None, ONE_LEG)])
     # The cut-off file is made up for the test.
-    legs = feed.send([(2, None, sound[:-5]), (3, None, sound)], stop_at="legs")
+    legs = feed.send([(2, None, ONE_LEG[:-5]), (3, None, ONE_LEG)], stop_at="legs")
     assert_same_rows(legs, [(file, 0, "P", "F1", "BUY", "t", 5.0) for file in (1, 3)])
     assert_same_rows(feed.new_job().quarantine.read(), [(2, "xml_malformed", None, None)])
+
+
+def test_real_files_are_ingested_as_they_arrive(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    job = LegFileIngestion(spark, f"{tmp_path}/job", id_type="string")
+    for name in ("a.xml", "b.xml"):
+        (tmp_path / "in" / name).write_text(ONE_LEG)
+        job.start(read_arriving_xml(spark, f"{tmp_path}/in")).awaitTermination()
+    assert sorted((row[0][-5:], row[-1]) for row in rows_of(job.read())) == [("a.xml", 5.0), ("b.xml", 5.0)]
