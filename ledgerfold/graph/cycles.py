@@ -26,7 +26,7 @@ SHORTEST_CYCLE = 3
 CYCLE_ORDER = ("hops", "path")
 
 # With one edge per pair of accounts, two shorter cycles cannot visit the same accounts.
-_SHORTEST_WITH_TWINS = 5
+SHORTEST_WITH_TWINS = 5
 
 
 def graph_sizes(edges: DataFrame, by: Sequence[str] = BY_PRODUCT) -> DataFrame:
@@ -111,7 +111,7 @@ def dedupe_cycles(cycles: DataFrame, by: Sequence[str] = BY_PRODUCT) -> DataFram
 def distinct_cycles(edges: DataFrame, depth: int = DEFAULT_DEPTH, by: Sequence[str] = BY_PRODUCT) -> DataFrame:
     """The cycles that netting visits: one per set of three to ``depth`` accounts."""
     cycles = find_cycles(edges, depth, by)
-    return dedupe_cycles(cycles, by) if depth >= _SHORTEST_WITH_TWINS else cycles
+    return dedupe_cycles(cycles, by) if depth >= SHORTEST_WITH_TWINS else cycles
 
 
 def rank_cycles(cycles: DataFrame, by: Sequence[str] = BY_PRODUCT, name: str = "cycle_rank") -> DataFrame:

@@ -6,8 +6,8 @@ fixing it makes runs reproducible.
 
 There are three ways to get that one result, chosen per book by size:
 
-* At the default depth, a book whose edges fit a task has its triangles walked there.
-* Otherwise its cycles are listed by joins, and swept in a task if they fit one.
+* A book whose edges fit a task has its triangles walked there.
+* Longer cycles, and those of larger books, are listed by joins and swept in a task if they fit one.
 * While even they do not fit, all are drained side by side, each by the amount that it is sure to
   get whatever the earlier ones take. The first cycle always gets its full amount, and in practice
   most do, so a few passes leave a remainder that fits.
@@ -23,7 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.exact import exact_difference, exact_sum, from_attos, join_parts, split_quantity, to_attos
-from ledgerfold.graph.cycles import CYCLE_ORDER, SHORTEST_CYCLE, cycle_edges, distinct_cycles, rank_cycles
+from ledgerfold.graph.cycles import (
+    CYCLE_ORDER,
+    SHORTEST_CYCLE,
+    SHORTEST_WITH_TWINS,
+    cycle_edges,
+    distinct_cycles,
+    rank_cycles,
+)
 from ledgerfold.plans.groups import by_size, map_groups, split_by_size
 from ledgerfold.plans.joins import join_on, union_all
 from ledgerfold.plans.ordering import running_sums
@@ -47,9 +54,11 @@ def drain_cycles(
         left = books.unionByName(taken).groupBy(*by, *ROUTE).agg(exact_sum("quantity").alias("quantity"))
         return left.where(F.col("quantity") > epsilon)
 
-    if depth > SHORTEST_CYCLE:
-        return by_joins(materialize(edges))
-    return by_size(edges, by, partial(_edges_after_triangles, epsilon=epsilon), EDGE_VALUES, by_joins)
+    # Draining the triangles first breaks most longer cycles before they are listed. It would also hide
+    # which of two cycles over the same accounts is the one to visit, so deeper searches list them all.
+    if depth < SHORTEST_WITH_TWINS:
+        edges = by_size(edges, by, partial(_edges_after_triangles, epsilon=epsilon), EDGE_VALUES, by_joins)
+    return by_joins(materialize(edges)) if depth > SHORTEST_CYCLE else edges
 
 
 def drain_log(

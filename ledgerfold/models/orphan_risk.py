@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.times import utc_date
+from ledgerfold.operators.accounts import resolve_accounts
+from ledgerfold.operators.pairing import cast_quantity
 from ledgerfold.plans.joins import join_on
 from ledgerfold.plans.workspace import materialize
 from ledgerfold.schemas import BUY, SELL, TRANSFER_KEY
@@ -33,16 +35,16 @@ class OrphanRates(NamedTuple):
     defects: DataFrame
 
 
-def label_orphans(resolved: DataFrame) -> DataFrame:
+def label_orphans(legs: DataFrame) -> DataFrame:
     """The dated BUY and SELL legs that have a transfer id, with ``is_orphan`` if none of them is their opposite."""
-    legs = resolved.where(f"transfer_id IS NOT NULL AND booked_at IS NOT NULL AND side IN ('{BUY}', '{SELL}')")
+    legs = legs.where(f"transfer_id IS NOT NULL AND booked_at IS NOT NULL AND side IN ('{BUY}', '{SELL}')")
     one_sided = legs.groupBy(*TRANSFER_KEY).agg(F.expr(f"count_if(side = '{BUY}') IN (0, count(1)) AS is_orphan"))
     orphans = materialize(one_sided.where("is_orphan"))
     return join_on(legs, orphans, TRANSFER_KEY, "left").fillna({"is_orphan": False})
 
 
 def learn_orphan_rates(labelled: DataFrame) -> OrphanRates:
-    """Train on labelled, resolved legs."""
+    """Train on labelled legs that have an ``account`` and a numeric quantity."""
     cells = labelled.groupBy("account", "portfolio_number", F.expr(f"{_DEFECTS} AS defects"))
     counts = materialize(cells.agg(F.count("*").alias("legs"), F.count_if("is_orphan").alias("orphans")))
 
@@ -70,9 +72,10 @@ def score_orphan_risk(resolved: DataFrame, rates: OrphanRates) -> DataFrame:
     return legs.selectExpr(*resolved.columns, f"{alone} / ({alone} + {paired}) AS risk")
 
 
-def predict_orphan_legs(resolved: DataFrame, days: int = 7) -> DataFrame:
+def predict_orphan_legs(legs: DataFrame, accounts: DataFrame, days: int = 7) -> DataFrame:
     """Score the legs of the last ``days`` UTC dates with a model trained on all earlier ones."""
-    labelled = materialize(label_orphans(resolved).drop("transfer_id", "side").withColumn("day", utc_date("booked_at")))
+    resolved = resolve_accounts(cast_quantity(label_orphans(legs).drop("transfer_id", "side")), accounts)
+    labelled = materialize(resolved.withColumn("day", utc_date("booked_at")))
     last_day = labelled.selectExpr("max(day)").first()[0]
     recent = F.date_diff(F.lit(last_day).cast("date"), "day") < days
     scored = score_orphan_risk(labelled.where(recent), learn_orphan_rates(labelled.where(~recent)))

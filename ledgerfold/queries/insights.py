@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfold.models import account_suggestions, orphan_risk, outliers, segments
 from ledgerfold.operators import profiles
-from ledgerfold.operators.pairing import resolve_legs
 from ledgerfold.queries.legs import feed_accounts
 from ledgerfold.sources.parquet import LedgerFolder
 
@@ -31,8 +30,7 @@ def unusual_quantities(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_orphan_legs(spark: SparkSession, folder: str) -> DataFrame:
     """The last week's legs with their risk of staying alone."""
-    tables = LedgerFolder(spark, folder)
-    return orphan_risk.predict_orphan_legs(resolve_legs(tables.legs(), tables.map_entries()))
+    return orphan_risk.predict_orphan_legs(LedgerFolder(spark, folder).legs(), feed_accounts(spark, folder))
 
 
 def account_segments(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,11 +29,11 @@ def cast_quantity(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Every leg with its account and numeric quantity. Quantities that are no number are reported in a table."""
-    tables, report = LedgerFolder(spark, folder), new_folder(spark, "unreadable-quantities")
-    legs = tables.legs()
+    legs, mapped = _legs_and_accounts(spark, folder)
+    report = new_folder(spark, "unreadable-quantities")
     if unreadable := Table(spark, report).overwrite(feed_checks.unreadable_quantities(legs)):
         log.warning("The quantities of %d legs are no numbers; see the table %s", unreadable, report)
-    return pairing.resolve_legs(legs, tables.map_entries()).drop("booked_at")
+    return accounts.resolve_accounts(pairing.cast_quantity(legs), mapped).drop("booked_at")
 
 
 def pair_legs(spark: SparkSession, folder: str) -> DataFrame:

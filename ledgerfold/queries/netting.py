@@ -26,10 +26,10 @@ def stamp_batch_id(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_transfers_xml(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the ledger, unnetted, as XML and return what reads back."""
+    """Export the ledger, unnetted, as XML and return what reads back, with empty text as null."""
     output = new_folder(spark, "export")
     transfer_xml.write_transfers_xml(stamp_batch_id(spark, folder), output)
-    return transfer_xml.read_transfers_xml(spark, output)
+    return transfer_xml.read_transfers_xml(spark, output, empty_as_null=True)
 
 
 def drop_self_transfers(spark: SparkSession, folder: str) -> DataFrame:

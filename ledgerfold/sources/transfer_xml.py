@@ -44,8 +44,12 @@ def write_transfers_xml(transfers: DataFrame, path: str, folder_by: Sequence[str
     return output.current()[0]
 
 
-def read_transfers_xml(spark: SparkSession, path: str) -> DataFrame:
-    """The transfers last published at ``path``. Text is not trimmed; empty text is null."""
+def read_transfers_xml(spark: SparkSession, path: str, *, empty_as_null: bool = False) -> DataFrame:
+    """The transfers last published at ``path``.
+
+    Text is not trimmed. An empty element is empty text, which is a valid account, unless
+    ``empty_as_null`` asks to read it like an absent one, as is done for legs.
+    """
     folders = Commits(spark, path).current()
     if not folders:
         raise FileNotFoundError(f"Nothing has been published at {path}")
@@ -54,5 +58,7 @@ def read_transfers_xml(spark: SparkSession, path: str) -> DataFrame:
         .options(rowTag=ROW_TAG, ignoreSurroundingSpaces=False, mode="FAILFAST", recursiveFileLookup=True)
         .xml(folders)
     )
-    texts = documents.selectExpr(*(f"nullif({element}, '') AS {name}" for element, name in TRANSFER_ELEMENTS.items()))
+    texts = documents.withColumnsRenamed(TRANSFER_ELEMENTS)
+    if empty_as_null:
+        texts = texts.replace("", None)
     return texts.withColumn("quantity", F.col("quantity").cast("double"))

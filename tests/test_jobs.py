@@ -72,6 +72,12 @@ def test_default_mode_sets_bad_files_aside_and_pairs_across_the_others(spark, pa
     assert report.refused_files == 2
 
 
+def test_an_account_with_an_empty_name_is_kept(spark, paths):
+    Path(paths[1]).write_text(ACCOUNTS.replace("A", ""))
+    report = run_netting_job(spark, *paths)
+    assert rows_of(read_transfers_xml(spark, paths[2])) == [("P", "", "B", 34.0, report.batch_id)]
+
+
 @pytest.mark.parametrize(
     ("legs", "error", "message"),
     [

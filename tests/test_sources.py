@@ -100,12 +100,12 @@ def test_reading_in_parts_gives_what_reading_whole_does(spark, configured, tmp_p
 
 
 def test_text_and_numbers_survive_xml(spark, tmp_path):
-    texts = [" ", " padded ", "007", "a\r\nb\tc\r", "\n", "<&>]]>\"'", "&amp;", "null", "NaN"]
+    texts = ["", " ", " padded ", "007", "a\r\nb\tc\r", "\n", "<&>]]>\"'", "&amp;", "null", "NaN"]
     texts += ["口座\U0001f600", "\x85\x7f ", "</Transfer>", "<!-- x", "x" * 100_000]
     draw = random.Random(3)
     numbers = [struct.unpack("d", draw.randbytes(8))[0] for _ in range(2000)] + [5e-324, 1e15, 0.1, 2e23, 0.0]
     kept = [(text, text, text, 1.0) for text in texts] + [("P", "A", "B", q) for q in numbers if q == q]
-    changed = [("", None, "a\x00b\x1f\ufffe", float("nan")), (None, None, None, float("-inf"))]
+    changed = [(None, None, "a\x00b\x1f\ufffe", float("nan")), (None, None, None, float("-inf"))]
     write_transfers_xml(stamp_batch_id(flows(spark, kept + changed), "batch"), str(tmp_path))
     expected = kept + [(None, None, "a\ufffdb\ufffd\ufffd", None), (None, None, None, None)]
     read_back = rows_of(read_transfers_xml(spark, str(tmp_path)))
