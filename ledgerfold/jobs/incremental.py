@@ -3,10 +3,11 @@
 from collections.abc import Mapping
 from types import MappingProxyType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerfold.functions.exact import TALLY_TYPE, merge_tallies, tally, tally_value
-from ledgerfold.operators.flows import drop_self_transfers
+from ledgerfold.operators.flows import PAIR, drop_self_transfers
 from ledgerfold.operators.netting import net_transfers
 from ledgerfold.plans.workspace import materialize, scratch_scope
 from ledgerfold.schemas import DEFAULT_DEPTH, EDGE_VALUES, ROUTE, ddl
@@ -14,6 +15,8 @@ from ledgerfold.sources.store import Batch, KeyedTable
 
 PRODUCT_BOOKS = MappingProxyType({"product_id": "string"})
 
+_MAX_FILTER_VALUES = 200
+
 
 class IncrementalLedger:
     """After any sequence of batches, holds what netting all of them at once would give.
@@ -31,7 +34,9 @@ class IncrementalLedger:
         self.depth = depth
         route_schema = f"{ddl(books)}, acc_from string, acc_to string, total {TALLY_TYPE}"
         self.routes = KeyedTable(spark, f"{path}/routes", route_schema, [*books, *ROUTE])
-        self.transfers = KeyedTable(spark, f"{path}/transfers", f"{ddl(books)}, {EDGE_VALUES}", self.by, unique=False)
+        one_per_book = set(PAIR) <= set(books)
+        transfer_schema = f"{ddl(books)}, {EDGE_VALUES}"
+        self.transfers = KeyedTable(spark, f"{path}/transfers", transfer_schema, self.by, unique=one_per_book)
 
     def apply(self, flows: DataFrame, batch: Batch) -> None:
         """Add a batch of flows. Repeating a batch only finishes what an interrupted attempt left undone."""
@@ -40,13 +45,22 @@ class IncrementalLedger:
         route = self.routes.key
         with scratch_scope(self.spark):
             added = materialize(drop_self_transfers(flows).groupBy(*route).agg(tally("quantity").alias("total")))
-            merged = self.routes.read(added.select(*route)).unionByName(added)
+            nearby = _scan_filter(added, self.by[0])
+            merged = self.routes.read(added.select(*route)).where(nearby).unionByName(added)
             self.routes.upsert(merged.groupBy(*route).agg(merge_tallies("total").alias("total")), batch)
 
             touched = added.select(*self.by).distinct()
-            totals = self.routes.read(touched).select(*route, tally_value("total").alias("quantity"))
+            totals = self.routes.read(touched).where(nearby).select(*route, tally_value("total").alias("quantity"))
             self.transfers.upsert(net_transfers(totals, self.depth, self.by), batch, clear=touched)
 
     def read(self) -> DataFrame:
         """The netted transfers of all batches so far."""
         return self.transfers.read()
+
+
+def _scan_filter(batch: DataFrame, column: str) -> Column:
+    """If the batch has few values in the column, such as a few days, a filter that skips the stored rest unread."""
+    values = [row[0] for row in batch.select(column).distinct().take(_MAX_FILTER_VALUES + 1)]
+    if len(values) > _MAX_FILTER_VALUES:
+        return F.lit(True)
+    return F.col(column).isin([value for value in values if value is not None]) | F.isnull(column)

@@ -43,8 +43,8 @@ def account_segments(flows: DataFrame, segments: int = 5) -> DataFrame:
     placed = activity.selectExpr("*", f"{_POINT} AS point", "sent + received AS flows")
     busiest = placed.selectExpr("max(flows)").first()[0]
     starts = f"array((place - 1) * {segments} div {accounts}, floor({segments} * ln(flows) / ln({busiest} + 1)))"
-    grouped = number_rows(placed, [], ["flows", "account"], "place").selectExpr("point", f"{starts} AS segments")
-    points = materialize(grouped.groupBy("point", "segments").count())
+    grouped = number_rows(placed, [], ["flows", "account"], "place").selectExpr("point", f"{starts} AS starts")
+    points = materialize(grouped.groupBy("point", "starts").count())
 
     centres = sorted(_fit(points), key=sum)
     return placed.select(*activity.columns, F.expr(f"{_nearest(centres)} AS segment"))
@@ -59,24 +59,30 @@ def _nearest(centres: list[list[float]]) -> str:
 
 def _fit(points: DataFrame) -> list[list[float]]:
     """Lloyd's steps for all starts at once, until nearly every account is nearest to the mean of its own segment."""
-    earlier = [fit.means for fit in _summarise(points.selectExpr("*", "segments AS earlier"))]
-    centres = earlier
+
+    def reassigned(fits: list[Row]) -> str:
+        return "array({})".format(", ".join(_nearest(fit.means) for fit in fits))
+
+    previous = _summarise(points, "starts", "starts")
+    current = _summarise(points, reassigned(previous), "starts")
     while True:
-        labels = {"segments": centres, "earlier": earlier}
-        labelled = {name: F.array(*(F.expr(_nearest(c)) for c in starts)) for name, starts in labels.items()}
-        fits = _summarise(points.withColumns(labelled))
-        if centres is not earlier and all(fit.moved <= _SETTLED_SHARE for fit in fits):
-            return earlier[min(fits, key=lambda fit: fit.scatter).start]
-        earlier, centres = centres, [fit.means for fit in fits]
+        following = _summarise(points, reassigned(current), reassigned(previous))
+        if all(fit.moved <= _SETTLED_SHARE for fit in following):
+            # The current segments have settled, and it is the previous means that produce them.
+            return previous[min(current, key=lambda fit: fit.scatter).start].means
+        previous, current = current, following
 
 
-def _summarise(points: DataFrame) -> list[Row]:
-    """Per start: its segments' ``means``, the ``scatter`` around them and the share of accounts that ``moved``."""
+def _summarise(points: DataFrame, segments: str, earlier: str) -> list[Row]:
+    """Per start: its segments' ``means``, the ``scatter`` around them and the share of accounts that ``moved``.
+
+    ``segments`` and ``earlier`` are SQL for a point's present and earlier segment under each start.
+    """
     means = [f"sum(count * point[{axis}]) / sum(count)" for axis in range(len(MEASURES))]
     squares = [f"sum(count * pow(point[{axis}], 2))" for axis in range(len(MEASURES))]
     scatter = " + ".join(f"{square} - sum(count) * pow({mean}, 2)" for square, mean in zip(squares, means))
-    groups = points.selectExpr("*", "posexplode(segments) AS (start, segment)").groupBy("start", "segment")
-    summaries = groups.agg(
+    labelled = points.selectExpr("*", f"{earlier} AS earlier", f"posexplode({segments}) AS (start, segment)")
+    summaries = labelled.groupBy("start", "segment").agg(
         F.expr(f"array({', '.join(means)}) AS mean"),
         F.expr(f"{scatter} AS scatter"),
         F.expr("sum(if(segment = earlier[start], 0, count)) AS moved"),

@@ -2,7 +2,8 @@
 
 Results that are read more than once, and the state of iterative jobs, are written as Parquet
 under ``spark.checkpoint.dir``. That cuts their lineage, survives the loss of any executor and
-gives the optimizer their true size.
+gives the optimizer their true size. They are removed at the end of their ``scratch_scope``, or
+else of the application.
 """
 
 import atexit
@@ -21,6 +22,10 @@ from ledgerfold.sources.filesystem import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Spark reads thousands of rows at a time, but never more than a row group. Where one row holds a whole
+# document's records, only small row groups keep that within a task's memory.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 1 << 20, "parquet.page.size.row.check.min": 4}
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -52,7 +57,10 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     folder = new_folder(spark, "scratch")
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
-    rows.write.parquet(folder)
+    holds_documents = any(kind.startswith("array<struct") for _, kind in rows.dtypes)
+    rows.write.options(**(_SMALL_ROW_GROUPS if holds_documents else {})).parquet(folder)
+    if made is None:
+        Location(spark, folder).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder)
 
 

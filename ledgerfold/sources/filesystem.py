@@ -33,3 +33,7 @@ class Location:
     def remove(self) -> None:
         """Only for scratch folders that this process created."""
         self._files.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """``remove`` when the application ends."""
+        self._files.deleteOnExit(self._path)

@@ -36,6 +36,7 @@ _PIECES_PER_PART = 2000
 # A start that the later parts do not depend on: UTF-8, no document type and no default namespace.
 _PLAIN_START = re.compile(
     rb"""(?:<\?xml(?:\s+(?:version|standalone)=["'][\w.]+["']|\s+encoding=["'](?i:utf-8)["'])*\s*\?>)?"""
+    rb"""(?:\s*<!--(?:[^-]|-[^-])*-->)*"""
     rb"""\s*<([\w.-]+)(?:\s+(?!xmlns=)[\w.:-]+=(?:"[^"]*"|'[^']*'))*\s*>"""
 )
 _ROOT_END = re.compile(rb"[ \t\r\n]*</([\w.-]+)[ \t\r\n]*>[ \t\r\n]*")
@@ -131,7 +132,7 @@ def _layout_of_sound_files(parts: DataFrame) -> DataFrame:
         return F.min(in_file).over(file).alias(fault)
 
     placed = parts.withColumn("first_index", F.zeroifnull(F.sum("leg_count").over(earlier)).cast("int"))
-    judged = placed.select(
+    described = placed.select(
         "file_id",
         "block",
         "part",
@@ -141,4 +142,4 @@ def _layout_of_sound_files(parts: DataFrame) -> DataFrame:
         earliest("first_fault"),
         earliest("first_blocker"),
     )
-    return judged.where("wanted").drop("wanted")
+    return described.where("wanted").drop("wanted")

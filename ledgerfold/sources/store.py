@@ -145,7 +145,8 @@ class KeyedTable:
 
     def _write(self, kind: str, changes: DataFrame, batch: Batch | None) -> bool:
         def write(folder: str, version: int) -> None:
-            changes.selectExpr("*", f"{version}L AS _version").write.parquet(folder)
+            # Sorted files let a filter on the leading key skip most of their row groups.
+            changes.sortWithinPartitions(self.key[0]).selectExpr("*", f"{version}L AS _version").write.parquet(folder)
 
         return self.commits.publish(kind, batch, write)
 

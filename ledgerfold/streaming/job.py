@@ -33,12 +33,14 @@ class StreamingJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume. Keywords go to ``DataStreamWriter.trigger``; without any, stop when the input is used up."""
-        writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self._handle)
+        transformed = self.transform(stream)
+
+        def handle(rows: DataFrame, batch: int) -> None:
+            # A transformed batch is computed exactly once, even if it is already stored, so that its state is
+            # committed. Reading it back in the job's own session restores adaptive execution, which state turns off.
+            with scratch_scope(self.spark):
+                self.store(rows if transformed is stream else materialize(rows, self.spark), batch)
+
+        writer = transformed.writeStream.outputMode("update").foreachBatch(handle)
         checkpointed = writer.option("checkpointLocation", f"{self.path}/checkpoint")
         return checkpointed.trigger(**(trigger or {"availableNow": True})).start()
-
-    def _handle(self, rows: DataFrame, batch: int) -> None:
-        # A batch must be computed exactly once, even if it is already stored, for its state to be committed.
-        # Reading it back in the job's own session restores adaptive execution, which stateful streams turn off.
-        with scratch_scope(self.spark):
-            self.store(materialize(rows, self.spark), batch)

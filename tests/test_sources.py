@@ -67,7 +67,7 @@ def test_reading_in_parts_gives_what_reading_whole_does(spark, configured, tmp_p
     cuttable = {
         "sound [1] %20 é.xml": sound.encode(),
         "faulty.xml": long_document(side=(150, "HOLD"), quantity=(290, None)).encode(),
-        "declared.xml": f'<?xml version="1.0" encoding="UTF-8"?>\n{sound}'.encode("utf-8-sig"),
+        "declared.xml": f'<?xml version="1.0" encoding="UTF-8"?>\n<!-- a-b -->{sound}'.encode("utf-8-sig"),
     }
     others = {
         "latin.xml": f'<?xml version="1.0" encoding="ISO-8859-1"?>{sound}'.encode("latin-1"),
