@@ -24,20 +24,11 @@ def is_number(text: Column | str) -> Column:
     return _column(text).rlike(NUMBER_PATTERN)
 
 
-def to_number(text: Column | str) -> Column:
-    """The text's value, NaN and infinities included; null if it is no number."""
-    # A signed NaN is the only number that the cast does not read.
-    return F.coalesce(_cast(text), F.when(is_number(text), float("nan")))
-
-
 def to_finite_number(text: Column | str) -> Column:
     """The text's value if it is a finite number, else null."""
+    value = F.regexp_extract(text, NUMBER_PATTERN, 1).try_cast("double")
     # The remainder leaves a finite value as it is and makes any other NaN, so the text is parsed only once.
-    return F.nanvl(_cast(text) % float("inf"), F.lit(None))
-
-
-def _cast(text: Column | str) -> Column:
-    return F.regexp_extract(text, NUMBER_PATTERN, 1).try_cast("double")
+    return F.nanvl(value % float("inf"), F.lit(None))
 
 
 def is_finite(quantity: Column | str) -> Column:

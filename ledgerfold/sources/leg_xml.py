@@ -2,7 +2,7 @@
 
 Spark's own XML reader cannot check a delivery: it accepts a file that was cut off between two
 records, reads ``Transfer`` elements at any depth and ignores the case of names. So documents are
-parsed by expat inside the tasks, and everything after that is built-in Spark.
+parsed in Python inside the tasks, and everything after that is built-in Spark.
 
 The result, called *parsed files* throughout the library, has these columns:
 
@@ -17,6 +17,7 @@ A document from a table gives one row. A large file on disk gives several, all o
 verdict on the whole file, so a file is accepted or refused by a filter and without a shuffle.
 """
 
+import re
 from xml.etree import ElementTree
 
 from pyspark.sql import DataFrame
@@ -30,9 +31,36 @@ PARSED = "error string, legs array<struct<{}>>".format(", ".join(f"{name}: strin
 
 _FEED_SIZE = 1 << 16
 
+# The layout that senders' exports have: five children in order, holding text that needs no decoding.
+_SPACE = r"[ \t\r\n]*"
+_PLAIN_TEXT = r"[^<>&\x00-\x08\x0b-\x1f\ufffe\uffff]*"
+_PLAIN_CHILDREN = "".join(f"<{element}>({_PLAIN_TEXT})</{element}>{_SPACE}" for element in LEG_ELEMENTS)
+_PLAIN_LEG = re.compile(f"<{ROW_TAG}>{_SPACE}{_PLAIN_CHILDREN}</{ROW_TAG}>{_SPACE}")
+_PLAIN_HEAD = re.compile(rf'(?:<\?xml version="1\.0" encoding="(?:UTF|utf)-8"\?>)?{_SPACE}<([A-Za-z]+)>{_SPACE}')
+
 
 def parse_legs(document: str | bytes) -> tuple[str | None, list[tuple] | None]:
-    """``(error, legs)`` of one document. The tree is pruned while it is read, so only the legs' text is held."""
+    """``(error, legs)`` of one document."""
+    legs = _match_plain(document)
+    return (None, legs) if legs else _parse_any(document)
+
+
+def _match_plain(document: str | bytes) -> list[tuple] | None:
+    """The legs of a document that consists of nothing but a root and plain legs, at a fraction of a parser's cost."""
+    try:
+        pieces = _PLAIN_LEG.split(document.decode() if isinstance(document, bytes) else document)
+    except UnicodeDecodeError:
+        return None
+    stride = len(LEG_ELEMENTS) + 1
+    gaps, *fields = (pieces[start::stride] for start in range(stride))
+    head = _PLAIN_HEAD.fullmatch(gaps[0])
+    if head and not any(gaps[1:-1]) and gaps[-1].rstrip(" \t\r\n") == f"</{head[1]}>":
+        return list(zip(*fields))
+    return None
+
+
+def _parse_any(document: str | bytes) -> tuple[str | None, list[tuple] | None]:
+    """The tree is pruned while it is read, so only the legs' text is held."""
     builder = ElementTree.TreeBuilder()
     holder = builder.start("document", {})
     parser = ElementTree.XMLParser(target=builder)

@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         # Far from UTC, so that any date or hour taken in the session's zone shows up.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.showConsoleProgress": "false",
+        "spark.python.unix.domain.socket.enabled": "true",
         "spark.driver.memory": "3g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -Xmn600m -XX:MetaspaceSize=512m",
     }

@@ -16,7 +16,7 @@ from ledgerfold.functions.exact import (
     tally_value,
     to_attos,
 )
-from ledgerfold.functions.quantities import is_number, to_finite_number, to_number
+from ledgerfold.functions.quantities import is_number, to_finite_number
 from ledgerfold.functions.times import utc_date, utc_hour
 from tests import brute_force
 from tests.odd_ledger import NOT_NUMBERS, QUANTITY_TEXTS
@@ -28,10 +28,10 @@ def test_numbers_are_read_as_python_reads_them(spark):
     pieces = [*"0159+-.eE \t\n df,", "nan", "INF", "inity"]
     texts = QUANTITY_TEXTS + NOT_NUMBERS + ["".join(draw.choices(pieces, k=draw.randint(1, 5))) for _ in range(20_000)]
     parsed = table(spark, "text string", [(text,) for text in texts]).select(
-        "text", is_number("text"), to_number("text"), to_finite_number("text")
+        "text", is_number("text"), to_finite_number("text")
     )
     expected = [
-        (text, None if text is None else value is not None, value, brute_force.finite_number(text))
+        (text, None if text is None else value is not None, brute_force.finite_number(text))
         for text, value in zip(texts, map(brute_force.number, texts))
     ]
     assert_same_rows(parsed, expected)

@@ -8,6 +8,8 @@ from urllib.parse import unquote
 from xml.etree import ElementTree
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from ledgerfold import schemas
 from ledgerfold.errors import InvalidInput
@@ -16,7 +18,7 @@ from ledgerfold.operators.flows import stamp_batch_id
 from ledgerfold.queries import netting
 from ledgerfold.sources.account_json import map_entries, parse_map, read_account_files
 from ledgerfold.sources.leg_files import read_leg_files
-from ledgerfold.sources.leg_xml import one_row_per_file, raw_legs
+from ledgerfold.sources.leg_xml import one_row_per_file, parse_legs, raw_legs
 from ledgerfold.sources.transfer_xml import read_transfers_xml, write_transfers_xml
 from tests import brute_force
 from tests.odd_ledger import XML_DOCUMENTS, leg_document
@@ -99,6 +101,22 @@ def test_reading_in_parts_gives_what_reading_whole_does(spark, configured, tmp_p
         in_parts.unpersist()
 
 
+DAMAGE = [*"<>&/ \t\r\n\x00\x0b\x85\ufffeé", "", "]]>", "&amp;", "<!--", "-->", "<a/>", "<Transfer>", "</Transfers>"]
+
+
+@settings(database=None, deadline=None, derandomize=True, max_examples=2000)
+@given(st.booleans(), st.lists(st.tuples(st.floats(0, 1), st.integers(0, 2), st.sampled_from(DAMAGE)), max_size=2))
+def test_damaged_documents_are_read_as_another_parser_reads_them(declared, damage):
+    legs = [dict.fromkeys(schemas.LEG_COLUMNS, "some text in a field")] * 2
+    document = '<?xml version="1.0" encoding="UTF-8"?>\n' * declared + leg_document(legs)
+    for share, removed, inserted in damage:
+        place = int(share * len(document))
+        document = document[:place] + inserted + document[place + removed :]
+    found = brute_force.xml_legs(document)
+    expected = found and [tuple(map(leg.get, brute_force.FIELDS)) for leg in found]
+    assert parse_legs(document)[1] == parse_legs(document.encode())[1] == expected
+
+
 def test_text_and_numbers_survive_xml(spark, tmp_path):
     texts = ["", " ", " padded ", "007", "a\r\nb\tc\r", "\n", "<&>]]>\"'", "&amp;", "null", "NaN"]
     texts += ["口座\U0001f600", "\x85\x7f ", "</Transfer>", "<!-- x", "x" * 100_000]
