@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ledgerfold.sources.filesystem import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Spark reads thousands of rows at a time, but never more than a row group. Where one row holds a whole
 # document's records, only small row groups keep that within a task's memory.
@@ -99,6 +100,33 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _remove(spark, made)
 
 
+def _hand_over(spark: SparkSession, made: list[str]) -> None:
+    """Leave the removal of these tables to the enclosing scope, or else to the end of the application."""
+    if (outer := _made_in_scope.get()) is not None:
+        outer.extend(made)
+    else:
+        for folder in made:
+            Location(spark, folder).remove_at_exit()
+
+
+def distill(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and free the tables and shuffle files that it took to get there.
+
+    For small results of large work: disk then holds one step's shuffle at a time, not all of them.
+    """
+    released_before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        with scratch_scope(spark):
+            rows = build()
+            with _recording() as kept:
+                result = materialize(rows)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, released_before)
+    _hand_over(spark, kept)
+    return result
+
+
 def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], unsettled: str) -> DataFrame:
     """Apply ``step`` until no row of its result meets ``unsettled``, keeping only the latest state on disk."""
     superseded: list[str] = []
@@ -108,6 +136,5 @@ def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], unsettled:
         _remove(state.sparkSession, superseded)
         superseded = made
         if not pending:
-            if (outer := _made_in_scope.get()) is not None:
-                outer.extend(made)
+            _hand_over(state.sparkSession, made)
             return state

@@ -10,6 +10,10 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The absolute address, with its scheme, by which tasks can open it."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -23,6 +27,14 @@ class Location:
         """The paths of the zero-byte files that this glob pattern matches."""
         return [entry.getPath().toString() for entry in self._files.globStatus(self._path) if not entry.getLen()]
 
+    def read(self) -> bytes:
+        """The content of this small file."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write(self, content: bytes = b"", overwrite: bool = False) -> None:
         stream = self._files.create(self._path, overwrite)
         try:
