@@ -87,6 +87,8 @@ class MinHash:
         each candidate is looked up in them, and given up once it cannot reach the threshold.
         """
         ids, indexed = tile["doc_id"].to_numpy(), tile["indexed"].to_numpy()
+        if not indexed.any():
+            return
         component = np.unique(tile["known"].to_numpy(), return_inverse=True)[1]
         signatures = pc.list_flatten(tile["signature"]).to_numpy().reshape(len(ids), -1)
         prefixes = tile["prefix"].to_numpy()
