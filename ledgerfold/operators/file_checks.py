@@ -94,7 +94,7 @@ def unloadable_leg_files(parsed: DataFrame) -> DataFrame:
 
 def unloadable_account_files(parsed_maps: DataFrame) -> DataFrame:
     """``(kind, file, reason)`` of the JSON files that are not one object."""
-    refused = parsed_maps.where("status IN ('malformed', 'not_object')")
+    refused = parsed_maps.where("status NOT IN ('ok', 'empty')")
     return refused.selectExpr("'accounts' AS kind", "string(account_file_id) AS file", "status AS reason")
 
 

@@ -52,13 +52,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute the rows once, now, and return a scan of them in their own session or in ``spark``."""
+def materialize(rows: DataFrame, spark: SparkSession | None = None, *, wide: bool = False) -> DataFrame:
+    """Compute the rows once, now, and return a scan of them in their own session or in ``spark``.
+
+    ``wide`` says that single rows can be large, which is assumed of rows with arrays of records.
+    """
     spark = spark or rows.sparkSession
     folder = new_folder(spark, "scratch")
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
-    holds_documents = any(kind.startswith("array<struct") for _, kind in rows.dtypes)
+    holds_documents = wide or any(kind.startswith("array<struct") for _, kind in rows.dtypes)
     rows.write.options(**(_SMALL_ROW_GROUPS if holds_documents else {})).parquet(folder)
     if made is None:
         Location(spark, folder).remove_at_exit()

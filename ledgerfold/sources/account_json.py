@@ -4,8 +4,8 @@ Spark's JSON functions accept text after the closing brace and cannot tell the n
 string "1" in an object with repeated keys, so documents are parsed strictly inside the tasks.
 
 The result, called *parsed maps* throughout the library, has one row per file with a ``status``
-(ok, empty, not_object or malformed) and its ``entries``. A repeated key keeps its last value, and
-a value that is not a string gives a null account.
+(ok, empty, not_object, malformed, or too_deep for thousands of nested levels) and its ``entries``.
+A repeated key keeps its last value, and a value that is not a string gives a null account.
 """
 
 import json
@@ -32,8 +32,10 @@ def parse_map(document: str | bytes) -> tuple[str, list[tuple] | None]:
     try:
         text = document.decode() if isinstance(document, bytes) else document
         value = json.loads(text, parse_int=float, parse_constant=_refuse_constant)
-    except (ValueError, RecursionError):
+    except ValueError:
         return "malformed", None
+    except RecursionError:
+        return "too_deep", None
     if not isinstance(value, dict):
         return "not_object", None
     entries = {key: account if isinstance(account, str) else None for key, account in value.items()}

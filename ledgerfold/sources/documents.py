@@ -1,6 +1,8 @@
 """Delivered files as rows, and parsing them in Arrow batches."""
 
+import re
 from collections.abc import Callable, Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -11,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from ledgerfold.errors import InvalidInput
 
-_DOCUMENTS_PER_BATCH = 256
+_BYTES_AT_ONCE = 2 << 20
 
 
 def parse_documents(files: DataFrame, text: str, parse: Callable[[str | bytes], tuple], returns: str) -> DataFrame:
@@ -22,8 +24,9 @@ def parse_documents(files: DataFrame, text: str, parse: Callable[[str | bytes],
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, _DOCUMENTS_PER_BATCH):
-                *others, documents = batch.slice(start, _DOCUMENTS_PER_BATCH).columns
+            at_once = 1 + batch.num_rows * _BYTES_AT_ONCE // (batch.nbytes + 1)
+            for start in range(0, batch.num_rows, at_once):
+                *others, documents = batch.slice(start, at_once).columns
                 parsed = (parse(document.as_py() or "") for document in documents)
                 yield pa.record_batch([*others, *zip(*parsed)], schema=arrow_schema)
 
@@ -35,15 +38,25 @@ def file_uri(path: str = "_metadata.file_path") -> Column:
     return F.regexp_replace(path, r"^(\w+):///", "$1:/")
 
 
-def read_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
+def literal_path(uri: str) -> str:
+    """A path that Spark's readers take as this one file, even if its name looks like a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
+def suffix_options(suffix: str) -> dict[str, str]:
+    """Reader options for all files of a folder tree that have the suffix, in any case."""
+    any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in suffix)
+    return {"pathGlobFilter": f"*.{any_case}", "recursiveFileLookup": "true"}
+
+
+def read_files(spark: SparkSession, path: str | list[str], suffix: str) -> DataFrame:
     """``(path, length, content)`` of every file with the suffix in a file, folder tree or glob.
 
     Zero-byte files, which Spark's readers skip, are included so that they can be reported.
     """
-    any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in suffix)
     nothing_there = InvalidInput(f"Expected .{suffix} files at {path}")
     try:
-        scan = spark.read.format("binaryFile").load(path, pathGlobFilter=f"*.{any_case}", recursiveFileLookup=True)
+        scan = spark.read.format("binaryFile").load(path, **suffix_options(suffix))
     except AnalysisException as error:
         raise nothing_there from error
     listed = scan.inputFiles()

@@ -7,7 +7,7 @@ class Location:
     """A file or folder."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
@@ -42,6 +42,12 @@ class Location:
         finally:
             stream.close()
 
+    def rename(self, target: "Location") -> None:
+        """Give this file or folder a name that is not yet taken."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"Could not rename {self.uri()} to {target.uri()}")
+
     def remove(self) -> None:
         """Only for scratch folders that this process created."""
         self._files.delete(self._path, True)

@@ -1,17 +1,17 @@
-"""XML leg files on a file system, including single files of many gigabytes.
+"""XML leg files on a file system, of any size.
 
-A small file is parsed whole by one task. A large one is cut after ``</Transfer>`` tags, and many
-tasks parse the parts as documents of their own. If every part is well-formed and the last closes
-the root that the first opened, the file is well-formed and the parts hold exactly its legs.
-Otherwise the file is broken, or a cut fell inside a comment or nested element, and it is read
-whole to find out which.
+A small file is parsed whole by one task. A large one is cut into *parts* after ``</Transfer>`` tags, and many
+tasks parse the parts as documents of their own: behind the file's prolog, with its encoding and document
+type, and before its root's end tag. If all of those are well-formed, so is the file, and they hold exactly its legs.
+
+A cut inside a comment or a nested element makes the part before it fail, which is then parsed together with
+the next. A file that still fails is broken or cannot be cut, and one task streams through it to find out which.
 """
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain, count, pairwise
-from urllib.parse import unquote
+from itertools import groupby, pairwise
+from xml.parsers import expat
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,126 +20,163 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerfold.plans.joins import union_all
-from ledgerfold.plans.workspace import materialize
+from ledgerfold.plans.workspace import materialize, materialize_counting
 from ledgerfold.schemas import ROW_TAG
-from ledgerfold.sources.documents import file_uri, read_files
-from ledgerfold.sources.leg_xml import PARSED, parse_leg_files, parse_legs, with_verdicts
+from ledgerfold.sources.documents import file_uri, literal_path, read_files
+from ledgerfold.sources.leg_xml import PARSED, LegReader, parse_leg_files, with_verdicts
 
 SPLIT_ABOVE_BYTES = 16 << 20
-MAX_WHOLE_BYTES = 1 << 30
 
+_PART_BYTES = 1 << 19
 _CUT = f"</{ROW_TAG}>".encode()
-_BYTE_ORDER_MARK_SIZE = 3
-_PIECES_PER_PART = 2000
-
-# A start that the later parts do not depend on: UTF-8, no document type and no default namespace.
-_PLAIN_START = re.compile(
-    rb"""(?:<\?xml(?:\s+(?:version|standalone)=["'][\w.]+["']|\s+encoding=["'](?i:utf-8)["'])*\s*\?>)?"""
-    rb"""(?:\s*<!--(?:[^-]|-[^-])*-->)*"""
-    rb"""\s*<([\w.-]+)(?:\s+(?!xmlns=)[\w.:-]+=(?:"[^"]*"|'[^']*'))*\s*>"""
-)
-_ROOT_END = re.compile(rb"[ \t\r\n]*</([\w.-]+)[ \t\r\n]*>[ \t\r\n]*")
 
-_PART = f"""file_id string, file_size bigint, block bigint, part int,
-    bytes bigint, opens binary, closes binary, {PARSED}"""
+# Spark hands a file over as the pieces between these. Every element has one, in every encoding.
+_SEPARATOR = b"/"
 
+_START_TAG = re.compile(rb"""<([^\s>/]+)(?:[^"'>]|"[^"]*"|'[^']*')*>""")
 
-def read_leg_files(spark: SparkSession, path: str, split_above: int = SPLIT_ABOVE_BYTES) -> DataFrame:
-    """Parse every ``.xml`` file at the path, once, into parsed files. A file's URI is its ``file_id``."""
-    files = read_files(spark, path, "xml")
-    small = _read_whole(files.where(f"length <= {split_above}"))
-    large = [row.path for row in files.where(f"length > {split_above}").select("path").collect()]
-    if not large:
-        return small
-
-    parts = materialize(_read_parts(spark, large))
-    layout = materialize(_layout_of_sound_files(parts))
-    sound = {row.file_id for row in layout.select("file_id").distinct().collect()}
-    split = parts.select("file_id", "block", "part", "error", "legs").join(layout, ["file_id", "block", "part"])
-    parsed = [small, split.drop("block", "part")]
-    if unsplit := [_literal_path(uri) for uri in large if uri not in sound]:
-        parsed.append(_read_whole(spark.read.format("binaryFile").load(unsplit).withColumn("path", file_uri())))
-    return union_all(parsed)
+# A part is identified by the file, the block that a task read and its number within the block.
+_PART = ["file_id", "block", "part"]
+_RAW = "file_id string, block bigint, part int, opening binary, closing binary, content binary"
+_EARLIER = "OVER (PARTITION BY file_id ORDER BY block, part ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 
-def _literal_path(uri: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+def read_leg_files(spark: SparkSession, path: str | list[str], split_above: int = SPLIT_ABOVE_BYTES) -> DataFrame:
+    """Parse every ``.xml`` file at the path, once, into parsed files. A file's URI is its ``file_id``.
 
+    ``split_above`` only decides how many tasks read a file, never what is read.
+    """
+    files = read_files(spark, path, "xml")
+    small = files.where(f"length <= {split_above}").selectExpr("path AS file_id", "content AS xml_text")
+    parsed = materialize(parse_leg_files(small))
+    if large := [literal_path(row.path) for row in files.where(f"length > {split_above}").select("path").collect()]:
+        parsed = parsed.unionByName(_with_file_verdicts(_parse_parts(_read_parts(files, large))))
+    return parsed
+
+
+def _frame(start: bytes) -> tuple[bytes | None, bytes | None]:
+    """From the start of a file: all up to the end of the root's start tag, and the root's end tag."""
+    parser, tags = expat.ParserCreate(), []
+    parser.StartElementHandler = lambda *_: tags.append(parser.CurrentByteIndex)
+    try:
+        parser.Parse(start)
+    except (expat.ExpatError, LookupError, ValueError):
+        return None, None
+    root = tags and _START_TAG.match(start, tags[0])
+    return (start[: root.end()], b"</%s>" % root[1]) if root and _CUT in start else (None, None)
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, bytes]]:
+    """The pieces joined again, each behind its separator, with the (path, block) that they come from."""
+    for batch in batches:
+        *source, pieces = batch.columns
+        changes = (pc.run_end_encode(column).run_ends.to_pylist() for column in source)
+        for start, end in pairwise(sorted({0}.union(*changes))):
+            joined = pc.binary_join(pa.ListArray.from_arrays([start, end], pieces), _SEPARATOR)
+            yield tuple(column[start].as_py() for column in source), _SEPARATOR + joined[0].as_py()
+
+
+def _cut(stretches: Iterator[bytes], starts_file: bool) -> Iterator[bytes]:
+    """The parts of one block. The first ends as early as it can, since it only completes the block before."""
+    held, size, skip = bytearray(), _PART_BYTES * starts_file, len(_SEPARATOR) * starts_file
+    for stretch in stretches:
+        held, skip = held + stretch[skip:], 0
+        while (found := held.find(_CUT, size)) >= 0 or len(held) > 4 * _PART_BYTES:
+            end, size = found + len(_CUT) if found >= 0 else _PART_BYTES, _PART_BYTES
+            yield bytes(held[:end])
+            del held[:end]
+    whole, cut, rest = held.rpartition(_CUT)
+    yield from map(bytes, [whole + cut, rest] if cut else [rest])
+
+
+def _read_parts(files: DataFrame, paths: list[str]) -> DataFrame:
+    """Each part's ``content``, with the ``opening`` and ``closing`` that make a document of it."""
+    schema = to_arrow_schema(StructType.fromDDL(_RAW))
 
-def _read_whole(files: DataFrame) -> DataFrame:
-    fitting = files.where(f"length <= {MAX_WHOLE_BYTES}").selectExpr("path AS file_id", "content AS xml_text")
-    refused = files.where(f"length > {MAX_WHOLE_BYTES}").selectExpr(
-        "path AS file_id", "'not well-formed in parts, and too large to read whole' AS error", "0 AS first_index"
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (path, block), stretches in groupby(_stretches(batches), lambda stretch: stretch[0]):
+            for part, content in enumerate(_cut((stretch for _, stretch in stretches), block == 0)):
+                values = (path, block, part, *(_frame(content) if block == part == 0 else (None, None)), content)
+                yield pa.record_batch([[value] for value in values], schema=schema)
+
+    pieces = files.sparkSession.read.text(paths, lineSep=_SEPARATOR.decode())
+    raw = pieces.selectExpr("_metadata.file_path", "_metadata.file_block_start", "binary(value)").mapInArrow(run, _RAW)
+    raw = materialize(raw.withColumns({"file_id": file_uri("file_id"), "bytes": F.length("content")}), wide=True)
+    frames = raw.groupBy("file_id").agg(
+        F.expr("struct(max(opening) AS opening, max(closing) AS closing, max(struct(block, part)) AS last) AS file"),
+        F.sum("bytes").alias("bytes"),
+    )
+    # The text reader drops a byte order mark of three bytes, which does no harm, and a separator that ends the file.
+    frames = frames.join(files.selectExpr("path AS file_id", "length"), "file_id").selectExpr(
+        "file_id", "file", f"if((length - bytes) % 3 = 1, X'{_SEPARATOR.hex()}', X'') AS dropped"
+    )
+    return raw.join(materialize(frames), "file_id").selectExpr(
+        *_PART,
+        "if(block = 0 AND part = 0, X'', file.opening) AS opening",
+        "content",
+        "if(struct(block, part) = file.last, dropped, file.closing) AS closing",
     )
-    return materialize(parse_leg_files(fitting).unionByName(refused, allowMissingColumns=True))
-
-
-def _parse_part(pieces: list[bytes], first: bool) -> tuple:
-    """``(bytes, opens, closes, error, legs)`` of consecutive pieces of a file."""
-    ending = _ROOT_END.fullmatch(pieces[-1])
-    body = _CUT.join([*(pieces[:-1] if ending else pieces), b""])
-    start = _PLAIN_START.match(body) if first else None
-    document = b"%s</%s>" % (body, start[1]) if start else b"<part>%s</part>" % body
-    size = len(body) + (len(pieces[-1]) if ending else 0)
-    return size, start and start[1], ending and ending[1], *parse_legs(document)
-
-
-def _cut_into_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Runs of consecutive pieces that come from one block of one file."""
-    changes = (pc.run_end_encode(batch[name]).run_ends.to_pylist() for name in ("file_path", "file_block_start"))
-    cuts = sorted(set(range(0, batch.num_rows, _PIECES_PER_PART)).union(*changes))
-    return (batch[start:end] for start, end in pairwise(cuts))
 
 
-def _read_parts(spark: SparkSession, uris: list[str]) -> DataFrame:
-    schema = StructType.fromDDL(_PART)
-    arrow_schema = to_arrow_schema(schema)
+def _parse_parts(raw: DataFrame) -> DataFrame:
+    """Parse each part alone, then those that failed with their successors, then the files that still fail."""
+    alone = raw.select(*_PART, F.concat("opening", "content", "closing").alias("xml_text"))
+    parts, failed = materialize_counting(parse_leg_files(alone), "error IS NOT NULL")
+    for run in (F.expr(f"count(if(error IS NULL, 1, NULL)) {_EARLIER}"), F.lit(0)):
+        if not failed:
+            break
+        runs = parts.select(*_PART, "error").withColumn("run", run)
+        runs = runs.withColumn("errors", F.count("error").over(Window.partitionBy("file_id", "run")))
+        again = materialize(runs.where("errors > 0").select(*_PART, "run"))
+        mended, failed = materialize_counting(_parse_runs(raw.join(again, _PART)), "error IS NOT NULL")
+        parts = parts.join(again, _PART, "anti").unionByName(mended)
+    return parts
+
+
+def _parse_runs(raw: DataFrame) -> DataFrame:
+    """Parse the parts of each ``run`` as one document, holding one part at a time."""
+    returns = f"file_id string, block bigint, part int, {PARSED}"
+    schema = to_arrow_schema(StructType.fromDDL(returns))
+
+    def parse(parts: Iterator[dict]) -> Iterator[tuple]:
+        reader, part = LegReader(), next(parts)
+        reader.read(part["opening"] or b"")
+        while part:
+            following = next(parts, None)
+            error, legs = reader.read(part["content"] + (b"" if following else part["closing"] or b""), not following)
+            yield *map(part.get, _PART), error, legs
+            part = None if error else following
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = defaultdict(count)
-        for pieces in chain.from_iterable(map(_cut_into_parts, batches)):
-            path, size, block = (column[0].as_py() for column in pieces.columns[:3])
-            part = next(numbers[path, block])
-            values = (path, size, block, part, *_parse_part(pieces["value"].to_pylist(), first=block == part == 0))
-            yield pa.record_batch([[value] for value in values], schema=arrow_schema)
-
-    text = spark.read.text([_literal_path(uri) for uri in uris], lineSep=_CUT.decode())
-    located = text.selectExpr(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start", "binary(value) AS value"
-    )
-    parts = located.mapInArrow(run, schema).withColumns({"file_id": file_uri("file_id"), "first_index": F.lit(0)})
-    return with_verdicts(parts)
+        rows = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(batch.num_rows))
+        for _, parts in groupby(rows, lambda row: (row["file_id"], row["run"])):
+            yield from (pa.record_batch([[value] for value in values], schema=schema) for values in parse(parts))
 
+    return with_verdicts(raw.repartition("file_id", "run").sortWithinPartitions(*_PART).mapInArrow(run, returns))
 
-def _layout_of_sound_files(parts: DataFrame) -> DataFrame:
-    """Where each part starts, and the verdict on its file, for the files whose parts fit together.
 
-    The windows see one short row per two thousand legs of one file.
+def _with_file_verdicts(parts: DataFrame) -> DataFrame:
+    """The parts that hold legs, with the verdict on their file; one row for a file that is broken or has none.
+
+    The windows see one short row per half a megabyte of one file.
     """
     file = Window.partitionBy("file_id")
-    earlier = file.orderBy("block", "part").rowsBetween(Window.unboundedPreceding, -1)
-    unread = F.expr("max(file_size)").over(file) - F.sum("bytes").over(file)
-    fits = (
-        (F.count("error").over(file) == 0)
-        & (F.count("closes").over(file) == 1)
-        & (F.max("opens").over(file) == F.expr("max_by(closes, struct(block, part))").over(file))
-        & unread.isin(0, _BYTE_ORDER_MARK_SIZE)
-    )
+    error = F.max("error").over(file)
 
     def earliest(fault: str) -> Column:
         in_file = F.col(fault).withField("leg_index", F.expr(f"first_index + {fault}.leg_index"))
-        return F.min(in_file).over(file).alias(fault)
+        return F.when(error.isNull(), F.min(in_file).over(file)).alias(fault)
 
-    placed = parts.withColumn("first_index", F.zeroifnull(F.sum("leg_count").over(earlier)).cast("int"))
+    placed = parts.withColumn("first_index", F.expr(f"int(nvl(sum(leg_count) {_EARLIER}, 0))"))
+    leg_count = F.when(error.isNull(), F.sum("leg_count").over(file))
     described = placed.select(
-        "file_id",
-        "block",
-        "part",
+        *_PART,
         "first_index",
-        (fits & (F.col("leg_count") > 0)).alias("wanted"),
-        F.sum("leg_count").over(file).alias("leg_count"),
+        F.when(leg_count > 0, F.col("leg_count") > 0).otherwise(F.expr("block = 0 AND part = 0")).alias("wanted"),
+        error.alias("error"),
+        leg_count.alias("leg_count"),
         earliest("first_fault"),
         earliest("first_blocker"),
     )
-    return described.where("wanted").drop("wanted")
+    kept = parts.select(*_PART, "legs").join(materialize(described.where("wanted")), _PART)
+    return kept.withColumn("legs", F.expr("if(error IS NULL, legs, NULL)")).drop("block", "part", "wanted")

@@ -18,6 +18,7 @@ verdict on the whole file, so a file is accepted or refused by a filter and with
 """
 
 import re
+from collections.abc import Iterable, Iterator
 from xml.etree import ElementTree
 
 from pyspark.sql import DataFrame
@@ -42,7 +43,7 @@ _PLAIN_HEAD = re.compile(rf'(?:<\?xml version="1\.0" encoding="(?:UTF|utf)-8"\?>
 def parse_legs(document: str | bytes) -> tuple[str | None, list[tuple] | None]:
     """``(error, legs)`` of one document."""
     legs = _match_plain(document)
-    return (None, legs) if legs else _parse_any(document)
+    return (None, legs) if legs else LegReader().read(document, last=True)
 
 
 def _match_plain(document: str | bytes) -> list[tuple] | None:
@@ -59,32 +60,51 @@ def _match_plain(document: str | bytes) -> list[tuple] | None:
     return None
 
 
-def _parse_any(document: str | bytes) -> tuple[str | None, list[tuple] | None]:
-    """The tree is pruned while it is read, so only the legs' text is held."""
-    builder = ElementTree.TreeBuilder()
-    holder = builder.start("document", {})
-    parser = ElementTree.XMLParser(target=builder)
-    legs = []
-
-    def take(finished: slice) -> None:
-        for root in holder:
-            legs.extend(tuple(map(child.findtext, LEG_ELEMENTS)) for child in root[finished] if child.tag == ROW_TAG)
+class LegReader:
+    """Parses one document piece by piece. The tree is pruned while it is read, so memory does not grow with it.
+
+    Namespaces are ignored, as long as a leg's fields are in that of the leg.
+    """
+
+    def __init__(self):
+        builder = ElementTree.TreeBuilder()
+        self._holder = builder.start("document", {})
+        self._parser = ElementTree.XMLParser(target=builder)
+
+    def read(self, text: str | bytes, last: bool = False) -> tuple[str | None, list[tuple] | None]:
+        """``(error, legs)`` of the next piece: the legs that are known to be complete since the one before."""
+        legs = []
+        try:
+            for start in range(0, len(text), _FEED_SIZE):
+                self._parser.feed(text[start : start + _FEED_SIZE])
+                legs += self._take(slice(-1))
+            if last:
+                self._parser.close()
+                legs += self._take(slice(None))
+        except (ElementTree.ParseError, LookupError, ValueError) as error:
+            return str(error), None
+        return None, legs
+
+    def _take(self, finished: slice) -> Iterator[tuple]:
+        for root in self._holder:
+            yield from (tuple(map(child.findtext, names)) for child in root[finished] if (names := _fields(child.tag)))
             del root[finished]
+            unfinished = [child for child in root if not _fields(child.tag)]
+            while unfinished:
+                del unfinished[0][:-1]
+                unfinished = unfinished[0][:]
 
-    try:
-        for start in range(0, len(document), _FEED_SIZE):
-            take(slice(-1))
-            parser.feed(document[start : start + _FEED_SIZE])
-        parser.close()
-    except (ElementTree.ParseError, LookupError, ValueError) as error:
-        return str(error), None
-    take(slice(None))
-    return None, legs
+
+def _fields(tag: str) -> Iterable[str]:
+    """The tags of the fields if this is the tag of a leg, else none."""
+    if tag == ROW_TAG:
+        return LEG_ELEMENTS
+    return [tag.removesuffix(ROW_TAG) + name for name in LEG_ELEMENTS] if tag.endswith("}" + ROW_TAG) else ()
 
 
 def with_verdicts(parts: DataFrame) -> DataFrame:
-    """Add what each row's own ``legs`` say about the file."""
-    return parts.withColumns(
+    """Add what each row's own ``legs`` say about the file, as if they were its first."""
+    return parts.withColumn("first_index", F.lit(0)).withColumns(
         {
             "leg_count": F.expr("bigint(array_size(legs))"),
             "first_fault": first_fault(PEDANTIC_RULES),
@@ -95,7 +115,7 @@ def with_verdicts(parts: DataFrame) -> DataFrame:
 
 def parse_leg_files(files: DataFrame) -> DataFrame:
     """Parse the column ``xml_text`` (text or bytes) of a table with a ``file_id``. Other columns are kept."""
-    return with_verdicts(parse_documents(files, "xml_text", parse_legs, PARSED).withColumn("first_index", F.lit(0)))
+    return with_verdicts(parse_documents(files, "xml_text", parse_legs, PARSED))
 
 
 def one_row_per_file(parsed: DataFrame) -> DataFrame:

@@ -1,6 +1,12 @@
-"""Transfers as XML documents: a ``Transfers`` root with one ``Transfer`` element per row."""
+"""Transfers as XML documents: a ``Transfers`` root with one ``Transfer`` element per row.
 
+The documents of an output are always those in ``<output>/current``, where any program can read them. A run
+writes to ``drafts/`` and takes that place only when it is complete. The run before it is kept in ``earlier/``.
+"""
+
+import uuid
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +14,6 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.quantities import is_finite
 from ledgerfold.schemas import ROOT_TAG, ROW_TAG, TRANSFER_ELEMENTS
 from ledgerfold.sources.filesystem import Location
-from ledgerfold.sources.store import Commits
 
 # Spark reads an XML document in one task, so none is allowed to grow without bound.
 TRANSFERS_PER_DOCUMENT = 20_000
@@ -24,7 +29,7 @@ def _element_value(column: str) -> Column:
 
 
 def write_transfers_xml(transfers: DataFrame, path: str, folder_by: Sequence[str] = ()) -> str:
-    """Publish stamped transfers at ``path`` in place of any earlier output, and return their folder.
+    """Publish stamped transfers in ``<path>/current`` in place of any earlier ones, and return that folder.
 
     Null fields and quantities that are not finite are left out. ``folder_by`` names further
     columns whose values each get a subfolder.
@@ -33,15 +38,23 @@ def write_transfers_xml(transfers: DataFrame, path: str, folder_by: Sequence[str
     elements = (_element_value(column).alias(element) for element, column in TRANSFER_ELEMENTS.items())
     writer = transfers.select(*folder_by, *elements).write.partitionBy(*folder_by)
 
-    def write(folder: str, _version: int) -> None:
-        writer.option("maxRecordsPerFile", TRANSFERS_PER_DOCUMENT).xml(folder, rootTag=ROOT_TAG, rowTag=ROW_TAG)
-        # For a first partition without rows Spark leaves a zero-byte file, which is not a document.
-        for part in Location(spark, f"{folder}/part-00000-*.xml").empty_matches():
-            Location(spark, part).write(f"<{ROOT_TAG}/>\n".encode(), overwrite=True)
+    run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex}"
+    draft = f"{path}/drafts/{run}"
+    writer.option("maxRecordsPerFile", TRANSFERS_PER_DOCUMENT).xml(draft, rootTag=ROOT_TAG, rowTag=ROW_TAG)
+    # For a first partition without rows Spark leaves a zero-byte file, which is not a document.
+    for part in Location(spark, f"{draft}/part-00000-*.xml").empty_matches():
+        Location(spark, part).write(f"<{ROOT_TAG}/>\n".encode(), overwrite=True)
 
-    output = Commits(spark, path)
-    output.publish("full", None, write)
-    return output.current()[0]
+    current, earlier = Location(spark, f"{path}/current"), Location(spark, f"{path}/earlier/until-{run}")
+    if replacing := current.exists():
+        current.rename(earlier)
+    try:
+        Location(spark, draft).rename(current)
+    except Exception:
+        if replacing:
+            earlier.rename(current)
+        raise
+    return f"{path}/current"
 
 
 def read_transfers_xml(spark: SparkSession, path: str, *, empty_as_null: bool = False) -> DataFrame:
@@ -50,13 +63,12 @@ def read_transfers_xml(spark: SparkSession, path: str, *, empty_as_null: bool =
     Text is not trimmed. An empty element is empty text, which is a valid account, unless
     ``empty_as_null`` asks to read it like an absent one, as is done for legs.
     """
-    folders = Commits(spark, path).current()
-    if not folders:
+    if not Location(spark, f"{path}/current").exists():
         raise FileNotFoundError(f"Nothing has been published at {path}")
     documents = (
         spark.read.schema(", ".join(f"{element} string" for element in TRANSFER_ELEMENTS))
         .options(rowTag=ROW_TAG, ignoreSurroundingSpaces=False, mode="FAILFAST", recursiveFileLookup=True)
-        .xml(folders)
+        .xml(f"{path}/current")
     )
     texts = documents.withColumnsRenamed(TRANSFER_ELEMENTS)
     if empty_as_null:

@@ -2,6 +2,7 @@
 
 import random
 import struct
+import tracemalloc
 import uuid
 from pathlib import Path
 from urllib.parse import unquote
@@ -16,9 +17,10 @@ from ledgerfold.errors import InvalidInput
 from ledgerfold.operators.file_checks import check_account_files, check_leg_files, leg_file_faults
 from ledgerfold.operators.flows import stamp_batch_id
 from ledgerfold.queries import netting
+from ledgerfold.sources import leg_files
 from ledgerfold.sources.account_json import map_entries, parse_map, read_account_files
 from ledgerfold.sources.leg_files import read_leg_files
-from ledgerfold.sources.leg_xml import one_row_per_file, parse_legs, raw_legs
+from ledgerfold.sources.leg_xml import LegReader, one_row_per_file, parse_legs, raw_legs
 from ledgerfold.sources.transfer_xml import read_transfers_xml, write_transfers_xml
 from tests import brute_force
 from tests.odd_ledger import XML_DOCUMENTS, leg_document
@@ -64,18 +66,23 @@ def test_a_path_without_xml_files_is_refused(spark, tmp_path, name):
 
 
 @pytest.mark.parametrize("split_bytes", [4096, 1 << 27])
-def test_reading_in_parts_gives_what_reading_whole_does(spark, configured, tmp_path, split_bytes):
+def test_reading_in_parts_gives_what_reading_whole_does(spark, configured, monkeypatch, tmp_path, split_bytes):
+    monkeypatch.setattr(leg_files, "_PART_BYTES", 2000)
     sound = long_document()
-    cuttable = {
+    with_legs = {
         "sound [1] %20 é.xml": sound.encode(),
         "faulty.xml": long_document(side=(150, "HOLD"), quantity=(290, None)).encode(),
         "declared.xml": f'<?xml version="1.0" encoding="UTF-8"?>\n<!-- a-b -->{sound}'.encode("utf-8-sig"),
-    }
-    others = {
+        "ending.xml": f"{sound}<!-- end of export </Transfer> -->".encode(),
+        "remarks.xml": sound.replace("</Transfer>", "</Transfer><!-- <Transfer></Transfer> -->").encode(),
+        "spaced.xml": sound.replace("</Transfer>", "</Transfer >").encode(),
         "latin.xml": f'<?xml version="1.0" encoding="ISO-8859-1"?>{sound}'.encode("latin-1"),
         "wide.xml": sound.encode("utf-16"),
         "entities.xml": f'<!DOCTYPE Transfers [<!ENTITY b "BUY">]>{sound.replace("BUY", "&b;")}'.encode(),
         "namespace.xml": sound.replace("<Transfers>", '<Transfers xmlns="urn:x">').encode(),
+    }
+    others = {
+        "slash.xml": f"{sound}/".encode(),
         "commented.xml": f"<Transfers><Transfer></Transfer><!-- {sound} --></Transfers>".encode(),
         "nested.xml": f"<Export>{sound}</Export>".encode(),
         "twice.xml": (sound + sound).encode(),
@@ -85,7 +92,7 @@ def test_reading_in_parts_gives_what_reading_whole_does(spark, configured, tmp_p
         "ampersand.xml": sound.replace("T200", "T&200").encode(),
         **{f"odd{number}.xml": text.encode() for number, text in enumerate(XML_DOCUMENTS)},
     }
-    for name, content in {**cuttable, **others}.items():
+    for name, content in {**with_legs, **others}.items():
         (tmp_path / name).write_bytes(content)
 
     whole = read_leg_files(spark, str(tmp_path))
@@ -95,12 +102,42 @@ def test_reading_in_parts_gives_what_reading_whole_does(spark, configured, tmp_p
         assert_same_rows(raw_legs(in_parts), expected[0])
         assert_same_rows(one_row_per_file(in_parts).collect(), expected[1])
         assert by_name(leg_file_faults(in_parts))["faulty.xml"] == ("bad_side", 150, "Side")
-        if split_bytes == 4096:
-            later_parts = in_parts.where("first_index > 0 AND leg_count = 300")
-            assert by_name(later_parts.select("file_id")).keys() == cuttable.keys()
+        later_parts = in_parts.where("first_index > 0 AND leg_count = 300")
+        assert by_name(later_parts.select("file_id")).keys() == with_legs.keys()
+        assert in_parts.where("size(legs) > 60").isEmpty()
         in_parts.unpersist()
 
 
+def test_cuts_inside_comments_are_mended_without_streaming_the_whole_file(spark, monkeypatch, tmp_path):
+    parse_runs, longest_runs = leg_files._parse_runs, []
+
+    def watched(parts):
+        longest_runs.append(max(size for _, size in rows_of(parts.groupBy("run").count())))
+        return parse_runs(parts)
+
+    monkeypatch.setattr(leg_files, "_PART_BYTES", 2000)
+    monkeypatch.setattr(leg_files, "_parse_runs", watched)
+    pieces = long_document().split("<Transfer>")
+    comments = "<!-- <Transfer>é</Transfer> -->" * 9
+    remarked = "<Transfer>".join(piece + comments * (at % 7 == 0) for at, piece in enumerate(pieces))
+    prolog = '<?xml version="1.0" encoding="ISO-8859-1"?><!DOCTYPE Transfers>'
+    (tmp_path / "bulk.xml").write_bytes((prolog + remarked).encode("latin-1"))
+    legs = raw_legs(read_leg_files(spark, str(tmp_path), split_above=0)).select("leg_index", "product_id", "quantity")
+    assert_same_rows(legs, [(number, "Dépôt", str(number)) for number in range(300)])
+    assert len(longest_runs) == 1 and longest_runs[0] < 10
+
+
+@pytest.mark.parametrize("opening", [b"<Transfers>", b"<Export><Day><Transfers>"])
+def test_streaming_through_a_document_takes_little_memory(opening):
+    reader, legs = LegReader(), long_document().encode()[len("<Transfers>") : -len("</Transfers>\n")]
+    reader.read(opening)
+    tracemalloc.start()
+    assert not any(reader.read(legs)[0] for _ in range(60))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 25 * len(legs)
+
+
 DAMAGE = [*"<>&/ \t\r\n\x00\x0b\x85\ufffeé", "", "]]>", "&amp;", "<!--", "-->", "<a/>", "<Transfer>", "</Transfers>"]
 
 
@@ -134,9 +171,9 @@ def test_text_and_numbers_survive_xml(spark, tmp_path):
 def test_output_is_well_formed_and_replaces_the_earlier(spark, tmp_path, ledger_text):
     write_transfers_xml(stamp_batch_id(flows(spark, "X>Y 1")), str(tmp_path))
     ledger = stamp_batch_id(flows(spark, ledger_text).repartition(5), "batch")
-    folder = write_transfers_xml(ledger, str(tmp_path))
+    assert Path(write_transfers_xml(ledger, str(tmp_path))) == tmp_path / "current"
 
-    roots = [ElementTree.parse(path).getroot() for path in Path(folder).glob("*.xml")]
+    roots = [ElementTree.parse(path).getroot() for path in (tmp_path / "current").rglob("*.xml")]
     assert {root.tag for root in roots} == {"Transfers"}
     written = [(row.tag, [(field.tag, field.text) for field in row]) for root in roots for row in root]
     fields = [("ProductId", "P"), ("AccFrom", "A"), ("AccTo", "B"), ("Quantity", "34.0"), ("TransferId", "batch")]
@@ -152,5 +189,9 @@ def test_a_whole_ledger_reads_back(spark, ledger):
     assert len({uuid.UUID(row[4]) for row in read_back}) == 1
 
 
+def test_a_map_nested_too_deeply_is_not_called_malformed():
+    assert parse_map('{"F": ' + "[" * 200_000 + "]" * 200_000 + "}") == ("too_deep", None)
+
+
 def test_half_a_surrogate_pair_does_not_break_a_map():
     assert parse_map(r'{"\ud800": "😀", "F": "\udc00"}') == ("ok", [("\ufffd", "\U0001f600"), ("F", "\ufffd")])
