@@ -44,7 +44,7 @@ class AccountMap:
         offered = valid.groupBy("portfolio_number").agg(
             F.max_by("account", "account_file_id").alias("account"), F.max("account_file_id").alias("account_file_id")
         )
-        stored = self.accounts.read(offered.select("portfolio_number"))
+        stored = self.accounts.read(valid.select("portfolio_number"))
         held = stored.selectExpr("portfolio_number", "account_file_id AS held")
         compared = offered.join(held, "portfolio_number", "left")
         return compared.where("held IS NULL OR account_file_id > held").drop("held")

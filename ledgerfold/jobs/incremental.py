@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from types import MappingProxyType
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.exact import TALLY_TYPE, merge_tallies, tally, tally_value
@@ -15,14 +15,13 @@ from ledgerfold.sources.store import Batch, KeyedTable
 
 PRODUCT_BOOKS = MappingProxyType({"product_id": "string"})
 
-_MAX_FILTER_VALUES = 200
-
 
 class IncrementalLedger:
     """After any sequence of batches, holds what netting all of them at once would give.
 
     Draining cannot be undone, so the state is the running sum of every directed route, negative
     and tiny ones included. A batch updates the routes it touches, and their books are netted again.
+    It reads the stored routes once, and only in the buckets of those books.
     """
 
     def __init__(
@@ -45,22 +44,17 @@ class IncrementalLedger:
         route = self.routes.key
         with scratch_scope(self.spark):
             added = materialize(drop_self_transfers(flows).groupBy(*route).agg(tally("quantity").alias("total")))
-            nearby = _scan_filter(added, self.by[0])
-            merged = self.routes.read(added.select(*route)).where(nearby).unionByName(added)
-            self.routes.upsert(merged.groupBy(*route).agg(merge_tallies("total").alias("total")), batch)
-
             touched = added.select(*self.by).distinct()
-            totals = self.routes.read(touched).where(nearby).select(*route, tally_value("total").alias("quantity"))
+            routes = self.routes.read(touched)
+            if not self.routes.commits.has(batch):
+                both = routes.unionByName(added.withColumn("changed", F.lit(True)), allowMissingColumns=True)
+                sums = merge_tallies("total").alias("total"), F.max("changed").alias("changed")
+                routes = materialize(both.groupBy(*route).agg(*sums))
+                self.routes.upsert(routes.where("changed").drop("changed"), batch)
+
+            totals = routes.select(*route, tally_value("total").alias("quantity"))
             self.transfers.upsert(net_transfers(totals, self.depth, self.by), batch, clear=touched)
 
     def read(self) -> DataFrame:
         """The netted transfers of all batches so far."""
         return self.transfers.read()
-
-
-def _scan_filter(batch: DataFrame, column: str) -> Column:
-    """If the batch has few values in the column, such as a few days, a filter that skips the stored rest unread."""
-    values = [row[0] for row in batch.select(column).distinct().take(_MAX_FILTER_VALUES + 1)]
-    if len(values) > _MAX_FILTER_VALUES:
-        return F.lit(True)
-    return F.col(column).isin([value for value in values if value is not None]) | F.isnull(column)

@@ -1,69 +1,92 @@
 """Output tables that change atomically and take each batch exactly once.
 
-Spark writes every change to a new folder under ``data/``. An empty marker file under ``commits/``
-then makes it visible, so a job that stops midway leaves the previous contents in place. The marker
-names the batch, which is how a repeated batch is recognised. A table has one writer at a time.
+Spark writes every change to a new folder under ``data/``. A small numbered file under ``commits/`` then makes
+it visible, so a job that stops midway leaves the previous contents in place. Finding the latest commit, or
+whether a batch was taken, costs the same however many came before. A table has one writer at a time.
 
 Nothing is ever deleted here. Folders that ``Commits.current`` no longer lists can be expired by
 the storage system's retention rules.
 """
 
+import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Sequence
 from typing import NamedTuple
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerfold.plans.joins import join_on
 from ledgerfold.sources.filesystem import Location
 
+STATE_BUCKETS = "spark.ledgerfold.stateBuckets"
+DEFAULT_STATE_BUCKETS = 16
+
+_FOLDERS_PER_COMMIT = 256
+
 Batch = int | str
 
 
 class Commit(NamedTuple):
-    version: int
-    kind: str  # "full" replaces everything before it, "delta" builds on it
-    folder: str
-    batch: str
+    """A table's contents: those of the commit ``earlier``, if any, and ``folders`` with their buckets in use."""
+
+    version: int = 0
+    batch: str | None = None
+    folders: tuple[tuple[str, list[int]], ...] = ()
+    earlier: int = 0
+    buckets: int = 0
 
 
 class Commits:
-    """The published folders of one output location, whatever their file format."""
+    """The published folders of one output location."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def history(self) -> list[Commit]:
-        markers = (name.split(".", 3) for name in Location(self.spark, f"{self.path}/commits").names())
-        return [
-            Commit(int(version), kind, f"{self.path}/data/{folder}", unquote(batch))
-            for version, kind, folder, batch in markers
-        ]
+    def latest(self) -> Commit:
+        """The file ``latest`` is only a hint where to start looking; it may lag behind or be empty."""
+        hint = self._at("latest")
+        version = int(hint.read() or 0) if hint.exists() else 0
+        while self._at(version + 1).exists():
+            version += 1
+        return self._read(version)
 
     def current(self) -> list[str]:
-        """The folders that make up the present contents."""
-        history = self.history()
-        start = max((commit.version for commit in history if commit.kind == "full"), default=0)
-        return [commit.folder for commit in history if commit.version >= start]
-
-    def has(self, batch: Batch) -> bool:
-        return any(commit.batch == str(batch) for commit in self.history())
-
-    def publish(self, kind: str, batch: Batch | None, write: Callable[[str, int], None]) -> bool:
-        """Call ``write(folder, version)`` and publish the folder. False if the batch was published before."""
-        history = self.history()
-        if batch is not None and any(commit.batch == str(batch) for commit in history):
-            return False
-        version = history[-1].version + 1 if history else 1
-        folder = uuid.uuid4().hex
-        write(f"{self.path}/data/{folder}", version)
-        label = folder if batch is None else quote(str(batch), safe="")
-        Location(self.spark, f"{self.path}/commits/{version:010d}.{kind}.{folder}.{label}").write()
-        return True
+        """The folders that make up the present contents, oldest first."""
+        chain = [self.latest()]
+        while chain[-1].earlier:
+            chain.append(self._read(chain[-1].earlier))
+        return [self.folder(name) for commit in reversed(chain) for name, _ in commit.folders]
+
+    def has(self, batch: Batch | None) -> bool:
+        return batch is not None and (self._taken(batch).exists() or self.latest().batch == str(batch))
+
+    def folder(self, name: str) -> str:
+        return f"{self.path}/data/_change={name}"
+
+    def publish(self, after: Commit, batch: Batch | None, **contents) -> Commit:
+        """Make the given contents the successor of ``after``, which fails if that already has one."""
+        if after.batch is not None:
+            self._taken(after.batch).write(overwrite=True)
+        commit = Commit(after.version + 1, None if batch is None else str(batch), **contents)
+        draft = self._at(f"draft-{uuid.uuid4().hex}")
+        draft.write(json.dumps(commit).encode())
+        draft.rename(self._at(commit.version))
+        self._at("latest").write(b"%d" % commit.version, overwrite=True)
+        return commit
+
+    def _at(self, name: int | str) -> Location:
+        return Location(self.spark, f"{self.path}/commits/{name}")
+
+    def _taken(self, batch: Batch) -> Location:
+        return self._at(f"batch-{quote(str(batch), safe='')}")
+
+    def _read(self, version: int) -> Commit:
+        return Commit(*json.loads(self._at(version).read())) if version else Commit()
 
 
 class Table:
@@ -77,21 +100,28 @@ class Table:
 
     def append(self, rows: DataFrame, batch: Batch) -> int:
         """Add a batch's rows unless they were added before. Returns the number of rows written."""
-        return self._write("delta", rows, batch)
+        latest = self.commits.latest()
+        kept = latest if len(latest.folders) < _FOLDERS_PER_COMMIT else Commit(earlier=latest.version)
+        return self._write(rows, batch, latest, kept)
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Replace the contents. Returns the number of rows written."""
-        return self._write("full", rows, batch)
+        return self._write(rows, batch, self.commits.latest(), Commit())
 
     def read(self) -> DataFrame:
-        return _scan(self.commits, self.schema or self._written_schema)
-
-    def _write(self, kind: str, rows: DataFrame, batch: Batch | None) -> int:
-        seen = Observation()
-        counted = rows.observe(seen, F.expr("count(1) AS written"))
-        published = self.commits.publish(kind, batch, lambda folder, _: counted.write.parquet(folder))
-        if not published:
+        spark, folders, schema = self.commits.spark, self.commits.current(), self.schema or self._written_schema
+        if folders:
+            return (spark.read.schema(schema) if schema else spark.read).parquet(*folders)
+        if schema is None:
+            raise FileNotFoundError(f"Nothing has been published at {self.commits.path}")
+        return _no_rows(spark, schema)
+
+    def _write(self, rows: DataFrame, batch: Batch | None, latest: Commit, kept: Commit) -> int:
+        if self.commits.has(batch):
             return 0
+        seen, name = Observation(), uuid.uuid4().hex
+        rows.observe(seen, F.expr("count(1) AS written")).write.parquet(self.commits.folder(name))
+        self.commits.publish(latest, batch, folders=(*kept.folders, (name, [])), earlier=kept.earlier)
         self._written_schema = rows.schema
         return seen.get["written"]
 
@@ -99,8 +129,10 @@ class Table:
 class KeyedTable:
     """A Parquet table in which a batch replaces the rows of some keys and leaves the rest unwritten.
 
-    A key's latest version wins on reading. Once ``compact_after`` changes have piled up, they
-    are folded into one full copy.
+    Rows are partitioned into buckets by a hash of the key's first column, and a lookup reads only the buckets
+    that it asks about. A key's latest version wins on reading. A bucket in which more than ``compact_after``
+    changes have piled up is folded into one copy. The number of buckets is fixed by the first write, from
+    the setting ``spark.ledgerfold.stateBuckets``.
     """
 
     def __init__(
@@ -122,18 +154,40 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch: Batch, clear: DataFrame | None = None) -> None:
         """Make ``rows`` the rows of their keys. Keys in ``clear`` that have no such rows are deleted."""
+        if self.commits.has(batch):
+            return
         changes = rows.withColumn("_present", F.lit(True))
         if clear is not None:
             changes = changes.unionByName(clear.selectExpr(*self.key, "false AS _present"), allowMissingColumns=True)
-        if self._write("delta", changes, batch) and len(self.commits.current()) > self.compact_after:
-            self._write("full", self.read().withColumn("_present", F.lit(True)), None)
+        commit = self._write(changes, self.commits.latest(), batch, replaced=set())
+        piles = Counter(bucket for _, buckets in commit.folders for bucket in buckets)
+        if crowded := {bucket for bucket, pile in piles.items() if pile > self.compact_after}:
+            folded = self._newest(self._changes(commit, crowded)).withColumn("_present", F.lit(True))
+            self._write(folded, commit, None, replaced=crowded)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching``, which holds key columns."""
-        changes = _scan(self.commits, f"{self.schema}, _present boolean, _version bigint")
-        columns = changes.columns[:-2]
-        if matching is not None:
-            changes = join_on(changes, matching, matching.columns, "semi")
+        """The current rows, or only those that agree with a row of ``matching``, which holds leading key columns."""
+        commit = self.commits.latest()
+        if matching is None or not commit.folders:
+            return self._newest(self._changes(commit, set(range(commit.buckets))))
+        asked = {row[0] for row in matching.select(self._bucket(commit.buckets)).distinct().collect()}
+        return self._newest(join_on(self._changes(commit, asked), matching, matching.columns, "semi"))
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.expr(f"int(pmod(xxhash64(string({self.key[0]})), {buckets}))")
+
+    def _changes(self, commit: Commit, buckets: set[int]) -> DataFrame:
+        spark, schema = self.commits.spark, f"{self.schema}, _present boolean, _version bigint"
+        wanted = [(name, bucket) for name, held in commit.folders for bucket in buckets.intersection(held)]
+        if not wanted:
+            return _no_rows(spark, schema)
+        reader = spark.read.schema(f"{schema}, _change string, _bucket int")
+        folders = {self.commits.folder(name) for name, _ in wanted}
+        stored = reader.option("basePath", f"{self.commits.path}/data").parquet(*folders)
+        partitions = ", ".join(f"'{name}/{bucket}'" for name, bucket in wanted)
+        return stored.where(f"concat(_change, '/', _bucket) IN ({partitions})").drop("_change", "_bucket")
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
         if self.unique:
             values = ", ".join(column for column in changes.columns if column not in self.key)
             newest = F.expr(f"max_by(struct({values}), struct(_version, _present)) AS _row")
@@ -141,20 +195,34 @@ class KeyedTable:
         else:
             versions = changes.groupBy(*self.key).agg(F.max("_version").alias("_version"))
             latest = join_on(changes, versions, versions.columns, "semi")
-        return latest.where("_present").select(*columns)
+        return latest.where("_present").select(*changes.columns[:-2])
+
+    def _write(self, changes: DataFrame, after: Commit, batch: Batch | None, replaced: set[int]) -> Commit:
+        spark, name = self.commits.spark, uuid.uuid4().hex
+        buckets = after.buckets or int(spark.conf.get(STATE_BUCKETS, str(DEFAULT_STATE_BUCKETS)))
+        placed = changes.withColumns({"_version": F.expr(f"{after.version + 1}L"), "_bucket": self._bucket(buckets)})
+        # Rebalancing gives a small bucket one file, and a hot one as many tasks as it needs.
+        placed.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(self.commits.folder(name))
+        entries = Location(spark, self.commits.folder(name)).names()
+        written = [int(entry.removeprefix("_bucket=")) for entry in entries if entry.startswith("_bucket=")]
+        folders = [*((old, sorted(set(held) - replaced)) for old, held in after.folders), (name, written)]
+        in_use = tuple((folder, held) for folder, held in folders if held)
+        return self.commits.publish(after, batch, folders=in_use, buckets=buckets)
 
-    def _write(self, kind: str, changes: DataFrame, batch: Batch | None) -> bool:
-        def write(folder: str, version: int) -> None:
-            # Sorted files let a filter on the leading key skip most of their row groups.
-            changes.sortWithinPartitions(self.key[0]).selectExpr("*", f"{version}L AS _version").write.parquet(folder)
 
-        return self.commits.publish(kind, batch, write)
+class HighWaterMark:
+    """The greatest whole number that the batches so far have brought."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._marks = Table(spark, path, "previous bigint, latest bigint")
+
+    def advance(self, rows: DataFrame, value: str, batch: Batch) -> tuple[int | None, int | None]:
+        """The greatest SQL ``value`` before this batch and with it. A repeat of the batch gets the same answer."""
+        held = self._marks.read().selectExpr("latest AS previous", "latest")
+        seen = held.unionByName(rows.selectExpr(f"{value} AS latest"), allowMissingColumns=True)
+        self._marks.overwrite(seen.selectExpr("max(previous) AS previous", "max(latest) AS latest"), batch)
+        return tuple(self._marks.read().first())
 
 
-def _scan(commits: Commits, schema: StructType | str | None) -> DataFrame:
-    spark, folders = commits.spark, commits.current()
-    if folders:
-        return (spark.read.schema(schema) if schema else spark.read).parquet(*folders)
-    if schema is None:
-        raise FileNotFoundError(f"Nothing has been published at {commits.path}")
+def _no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)

@@ -3,8 +3,10 @@
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from ledgerfold.sources.store import KeyedTable, Table
-from tests.support import assert_same_rows, table
+from ledgerfold.sources import store
+from ledgerfold.sources.filesystem import Location
+from ledgerfold.sources.store import STATE_BUCKETS, Commits, KeyedTable, Table
+from tests.support import assert_same_rows, rows_of, table
 
 SCHEMA = "name string, amount int"
 
@@ -30,7 +32,7 @@ def test_a_failed_write_leaves_the_earlier_contents(spark, tmp_path):
 
 
 @pytest.mark.parametrize("unique", [True, False])
-def test_keys_are_inserted_updated_and_deleted_across_compaction(spark, tmp_path, unique):
+def test_keys_are_inserted_updated_and_deleted_across_compaction(spark, configured, tmp_path, unique):
     stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], unique=unique, compact_after=2)
     steps = [
         ([("a", 1), ("b", 1), (None, 1)], [], [("a", 1), ("b", 1), (None, 1)]),
@@ -39,7 +41,8 @@ def test_keys_are_inserted_updated_and_deleted_across_compaction(spark, tmp_path
         ([("b", 4)], ["c", "unknown"], [("a", 2), ("b", 4)]),
     ]
     for batch, (rows, cleared, expected) in enumerate(steps):
-        stored.upsert(table(spark, SCHEMA, rows), batch, table(spark, "name string", [(name,) for name in cleared]))
+        with configured({STATE_BUCKETS: 1 + batch}):
+            stored.upsert(table(spark, SCHEMA, rows), batch, table(spark, "name string", [(name,) for name in cleared]))
         assert_same_rows(stored.read(), expected)
     assert len(stored.commits.current()) == 2
 
@@ -47,6 +50,48 @@ def test_keys_are_inserted_updated_and_deleted_across_compaction(spark, tmp_path
     assert_same_rows(stored.read(table(spark, "name string", [("a",), (None,)])), [("a", 2)])
 
 
+def test_a_batch_reads_and_compacts_only_the_buckets_that_it_touches(spark, configured, tmp_path, capsys):
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], compact_after=2)
+    rows = {f"key {number}": 0 for number in range(100)}
+    stored.upsert(table(spark, SCHEMA, rows.items()), 0)
+    for batch in (1, 2):
+        stored.upsert(table(spark, SCHEMA, [("key 7", batch)]), batch)
+    assert_same_rows(stored.read(), (rows | {"key 7": 2}).items())
+
+    first, folded = stored.commits.current()
+    assert spark.read.parquet(folded).count() < spark.read.parquet(first).count() / 2
+    with configured({"spark.sql.maxMetadataStringLength": 1000}):
+        found = stored.read(table(spark, "name string", [("key 7",)]))
+        found.explain()
+    assert "_bucket" in capsys.readouterr().out.split("PartitionFilters: ")[1].split("PushedFilters")[0]
+    assert rows_of(found) == [("key 7", 2)] and len(found.inputFiles()) == 1
+
+
+def test_a_lookup_takes_no_more_file_operations_after_many_batches(spark, tmp_path, monkeypatch):
+    commits, touched = Commits(spark, str(tmp_path)), []
+    monkeypatch.setattr(store, "Location", lambda *place: touched.append(place) or Location(*place))
+    monkeypatch.delattr(Location, "names")
+
+    def operations_after(batches) -> int:
+        for batch in batches:
+            commits.publish(commits.latest(), batch, folders=((f"folder{batch}", []),))
+        touched.clear()
+        assert commits.has(0) and commits.has(batch) and not commits.has("new") and len(commits.current()) == 1
+        return len(touched)
+
+    assert operations_after(range(3)) == operations_after(range(3, 40))
+    Location(spark, f"{tmp_path}/commits/latest").write(overwrite=True)
+    assert commits.latest().batch == "39"
+
+
+def test_appended_folders_are_found_through_earlier_commits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "_FOLDERS_PER_COMMIT", 2)
+    stored = Table(spark, str(tmp_path))
+    for batch in range(5):
+        stored.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+    assert_same_rows(stored.read(), spark.range(5))
+
+
 def test_all_rows_of_a_key_are_replaced_together(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], unique=False)
     stored.upsert(table(spark, SCHEMA, [("a", 1), ("a", 2), ("b", 1), ("b", 2)]), 0)
