@@ -1,9 +1,13 @@
 """Streaming ingestion of delivered XML files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerfold.operators.file_checks import SOUND_LEG_FILE, leg_file_faults
 from ledgerfold.operators.pairing import cast_quantity
+from ledgerfold.plans.workspace import materialize
+from ledgerfold.sources.documents import file_uri, literal_path, read_files, suffix_options
+from ledgerfold.sources.leg_files import SPLIT_ABOVE_BYTES, read_leg_files
 from ledgerfold.sources.leg_xml import parse_leg_files, raw_legs
 from ledgerfold.sources.store import Table
 from ledgerfold.streaming.job import StreamingJob
@@ -14,17 +18,11 @@ _FAULTS = "fault string, leg_index int, field string"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_arriving_xml(spark: SparkSession, path: str, **options) -> DataFrame:
-    """A stream of the ``.xml`` files that arrive in a folder, by URI. Spark does not pass on zero-byte files."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(pathGlobFilter="*.xml", **options)
-    return reader.load(path).selectExpr("path AS file_id", "content AS xml_text")
-
-
 class LegFileIngestion(StreamingJob):
     """Appends the legs of sound ``(file_id, xml_text)`` rows and quarantines the others with their first fault."""
 
     def __init__(self, spark: SparkSession, path: str, id_type: str = "bigint"):
-        """``id_type`` is the type of ``file_id``: a string for ``read_arriving_xml``."""
+        """``id_type`` is the type of ``file_id``."""
         super().__init__(spark, path)
         self.legs = Table(spark, f"{path}/legs", f"file_id {id_type}, {_LEGS}")
         self.quarantine = Table(spark, f"{path}/quarantine", f"file_id {id_type}, {_FAULTS}")
@@ -38,3 +36,33 @@ class LegFileIngestion(StreamingJob):
 
     def read(self) -> DataFrame:
         return self.legs.read()
+
+
+class InboxIngestion(LegFileIngestion):
+    """The same for the ``.xml`` files that arrive in a folder, by URI. They are read as the batch job reads them.
+
+    The stream carries only the files' names, so that a large file is parsed by many tasks.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, inbox: str, split_above: int = SPLIT_ABOVE_BYTES):
+        super().__init__(spark, path, id_type="string")
+        self.inbox = inbox
+        self.split_above = split_above
+
+    def watch(self, files_per_batch: int = 10_000, **trigger) -> StreamingQuery:
+        """``start`` on the inbox."""
+        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+        arriving = reader.load(self.inbox, maxFilesPerTrigger=files_per_batch, **suffix_options("xml"))
+        return self.start(arriving.select(file_uri().alias("file_id")), **trigger)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        # A zero-byte file starts a batch, but gets no row in it.
+        empty = read_files(self.spark, self.inbox, "xml").where("length = 0")
+        empty = empty.selectExpr("path AS file_id", "'' AS xml_text")
+        parsed = materialize(parse_leg_files(empty.join(self.quarantine.read(), "file_id", "anti")))
+        if paths := [literal_path(row.file_id) for row in rows.collect()]:
+            parsed = parsed.unionByName(read_leg_files(self.spark, paths, self.split_above))
+        super().store(parsed, batch)

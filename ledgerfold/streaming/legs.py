@@ -13,8 +13,10 @@ from ledgerfold.operators.accounts import resolve_ends
 from ledgerfold.operators.feed_checks import QUALITY_COUNTS, add_quality_counts, hourly_quality
 from ledgerfold.operators.flows import PAIR, with_pair
 from ledgerfold.operators.pairing import cast_quantity, first_of_side
+from ledgerfold.plans.joins import join_on
+from ledgerfold.plans.workspace import materialize
 from ledgerfold.schemas import BUY, FLOW_COLUMNS, SELL, TRANSFER_KEY, ddl
-from ledgerfold.sources.store import KeyedTable, Table
+from ledgerfold.sources.store import HighWaterMark, KeyedTable, Table
 from ledgerfold.streaming.job import StreamingJob
 
 _PAIRED = {
@@ -42,18 +44,16 @@ class _PairingJob(StreamingJob):
         """``accounts`` is the static map, with one row per portfolio."""
         super().__init__(spark, path)
         self.accounts = accounts
+        self.completed = HighWaterMark(spark, f"{path}/completed")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # In a stream, current_timestamp is the start of the batch. It is checkpointed, so a retry sees the same.
-        stamped = cast_quantity(stream).withColumn("batch_time", F.current_timestamp())
-        transfers = stamped.groupBy(*TRANSFER_KEY).agg(
-            first_of_side("struct(leg_no, portfolio_number, batch_time)", SELL).alias("sell"),
-            first_of_side("struct(leg_no, portfolio_number, batch_time)", BUY).alias("buy"),
+        transfers = cast_quantity(stream).groupBy(*TRANSFER_KEY)
+        sides = transfers.agg(
+            first_of_side("struct(leg_no, portfolio_number)", SELL).alias("sell"),
+            first_of_side("struct(leg_no, portfolio_number)", BUY).alias("buy"),
             F.min_by("quantity", "leg_no").alias("quantity"),
-            F.max("batch_time").alias("touched"),
         )
-        just_completed = "sell IS NOT NULL AND buy IS NOT NULL AND touched IN (sell.batch_time, buy.batch_time)"
-        return transfers.where(just_completed).selectExpr(
+        return sides.where("sell IS NOT NULL AND buy IS NOT NULL").selectExpr(
             *TRANSFER_KEY,
             "sell.leg_no AS sell_leg_no",
             "buy.leg_no AS buy_leg_no",
@@ -62,9 +62,15 @@ class _PairingJob(StreamingJob):
             "quantity",
         )
 
-    def _with_accounts(self, completed: DataFrame) -> DataFrame:
-        """The map is joined here and not in the stream, where a hot portfolio could not be split."""
-        return resolve_ends(completed, self.accounts).select(*_PAIRED)
+    def _new_transfers(self, touched: DataFrame, batch: int) -> DataFrame:
+        """Of the complete transfers that a batch touched, those completed by a later leg than any passed on before.
+
+        The map is joined here and not in the stream, where a hot portfolio could not be split.
+        """
+        completing_leg = "greatest(sell_leg_no, buy_leg_no)"
+        passed_on, _ = self.completed.advance(touched, completing_leg, batch)
+        new = touched if passed_on is None else touched.where(F.expr(completing_leg) > passed_on)
+        return resolve_ends(new, self.accounts).select(*_PAIRED)
 
 
 class LegPairing(_PairingJob):
@@ -75,7 +81,7 @@ class LegPairing(_PairingJob):
         self.transfers = Table(spark, f"{path}/transfers", ddl(_PAIRED))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.transfers.append(self._with_accounts(rows), batch)
+        self.transfers.append(self._new_transfers(rows, batch), batch)
 
     def read(self) -> DataFrame:
         return self.transfers.read()
@@ -89,7 +95,7 @@ class LiveObligations(_PairingJob):
         self.ledger = IncrementalLedger(spark, path, dict.fromkeys(["product_id", *PAIR], "string"), depth=2)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.ledger.apply(with_pair(self._with_accounts(rows)), batch)
+        self.ledger.apply(with_pair(self._new_transfers(rows, batch)), batch)
 
     def read(self) -> DataFrame:
         return self.ledger.read().select(*FLOW_COLUMNS)
@@ -98,16 +104,16 @@ class LiveObligations(_PairingJob):
 class OverdueAlerts(StreamingJob):
     """Keeps an alert for each transfer that has one side booked and the other not within the time allowed.
 
-    Time is the latest booking seen. ``suspects`` holds the transfers that lack a side in time,
-    whether or not their deadline has passed; these few are all that is looked at as time moves on.
+    Time is the latest booking seen. ``waiting`` holds the transfers that lack a side and whose deadline is
+    still to come: no more than the time allowed brings, and all that is looked at as time moves on.
     A late leg marks its alert as completed, or withdraws it if it was booked in time after all.
     """
 
     def __init__(self, spark: SparkSession, path: str, hours_allowed: int = 24):
         super().__init__(spark, path)
         self.allowed = hours_allowed * MICROS_PER_HOUR
-        self.clock = Table(spark, f"{path}/clock", "previous bigint, latest bigint")
-        self.suspects = KeyedTable(spark, f"{path}/suspects", ddl(_ALERT), TRANSFER_KEY)
+        self.clock = HighWaterMark(spark, f"{path}/clock")
+        self.waiting = Table(spark, f"{path}/waiting", ddl(_ALERT))
         self.alerts = KeyedTable(spark, f"{path}/alerts", ddl(_ALERT), TRANSFER_KEY)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -130,19 +136,15 @@ class OverdueAlerts(StreamingJob):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        times = self.clock.read().selectExpr("latest AS previous", "latest")
-        times = times.unionByName(rows.select("latest"), allowMissingColumns=True)
-        self.clock.overwrite(times.selectExpr("max(previous) AS previous", "max(latest) AS latest"), batch)
-        previous, now = self.clock.read().first()
-
-        lacking = rows.where("missing_side IS NOT NULL").select(*_ALERT)
-        in_time = rows.where("missing_side IS NULL").select(*TRANSFER_KEY)
-        self.suspects.upsert(lacking, batch, clear=self.suspects.read(in_time))
-
+        previous, now = self.clock.advance(rows, "latest", batch)
         deadline = F.unix_micros("opened_at") + self.allowed
-        waiting = self.suspects.read().where(F.lit(previous is None) | (deadline >= previous))
-        overdue = waiting.unionByName(lacking).where(deadline < now).distinct()
-        self.alerts.upsert(overdue, batch, clear=self.alerts.read(in_time))
+        untouched = join_on(self.waiting.read(), rows, TRANSFER_KEY, "anti")
+        lacking = materialize(untouched.unionByName(rows.where("missing_side IS NOT NULL").select(*_ALERT)))
+
+        # Only a transfer whose deadline had passed can have an alert to withdraw, so the alerts need not be read.
+        withdrawn = rows.where("missing_side IS NULL").where(deadline < previous)
+        self.alerts.upsert(lacking.where(deadline < now), batch, clear=withdrawn)
+        self.waiting.overwrite(lacking.where(deadline >= now), batch)
 
     def read(self) -> DataFrame:
         return self.alerts.read()

@@ -1,13 +1,15 @@
 """The streaming jobs batch by batch, and across stops in the middle of a batch."""
 
+import re
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerfold import schemas
+from ledgerfold.sources.filesystem import Location
 from ledgerfold.streaming.backfill import cut_into_batches, read_landing_folder
-from ledgerfold.streaming.files import LegFileIngestion, read_arriving_xml
+from ledgerfold.streaming.files import InboxIngestion, LegFileIngestion
 from ledgerfold.streaming.flows import DailyNetting, LiveBalances
 from ledgerfold.streaming.legs import FeedQuality, LegPairing, LiveObligations, OverdueAlerts
 from tests.odd_ledger import leg_document
@@ -69,6 +71,20 @@ def test_a_transfer_is_emitted_once_when_its_second_side_arrives(spark, tmp_path
     assert_same_rows(later, [first, ("t2", "P", 3, 7, None, "B", 1.0)])
 
 
+@pytest.mark.parametrize("job_type", [LegPairing, LiveObligations])
+def test_a_resent_leg_adds_nothing_after_the_clock_went_back(spark, tmp_path, accounts, job_type):
+    feed = Feed(spark, tmp_path, schemas.LEGS, job_type, accounts)
+    feed.send_legs("t1 SELL F1 5 0, t1 BUY F2 5 0, t2 SELL F1 2 0")
+    # The first batch is made to have run a day from now.
+    offsets = Location(spark, f"{tmp_path}/job/checkpoint/offsets/0")
+    batch_time = re.compile(rb'(?<="batchTimestampMs":)\d+')
+    moved, found = batch_time.subn(lambda ms: b"%d" % (int(ms[0]) + 86_400_000), offsets.read())
+    assert found == 1
+    offsets.write(moved, overwrite=True)
+    result = feed.send_legs("t1 BUY F2 5 0, t2 BUY F3 2 0")
+    assert_same_rows(result.select(*schemas.FLOW_COLUMNS), parse_flows("A>B 5, A>C 2"))
+
+
 def test_obligations_are_inserted_reversed_and_deleted(spark, tmp_path, accounts):
     feed = Feed(spark, tmp_path, schemas.LEGS, LiveObligations, accounts)
     first = feed.send_legs("t1 SELL F1 5 0, t1 BUY F2 5 0, t2 SELL F2 8 0, t3 SELL F1 -2 0, t3 BUY F3 -2 0")
@@ -85,6 +101,8 @@ def test_alerts_are_raised_marked_and_withdrawn(spark, tmp_path):
     assert_same_rows(raised, [("a", "P", at(hours=0), "BUY", False), ("b", "P", at(hours=0), "SELL", False)])
     revised = feed.send_legs("a BUY F2 1 25, b SELL F2 1 24, c SELL F1 1 -1", stop_at="alerts")
     assert_same_rows(revised, [("a", "P", at(hours=0), "BUY", True), ("c", "P", at(hours=-1), "BUY", True)])
+    assert len(rows_of(feed.send_legs("e SELL F1 1 60", stop_at="waiting"))) == 3
+    assert_same_rows(feed.new_job().waiting.read().select("transfer_id"), [("e",)])
 
 
 def test_quality_counts_are_not_doubled_by_a_repeated_batch(spark, tmp_path, accounts):
@@ -121,10 +139,15 @@ def test_files_are_ingested_or_quarantined_exactly_once(spark, tmp_path):
     assert_same_rows(feed.new_job().quarantine.read(), [(2, "xml_malformed", None, None)])
 
 
-def test_real_files_are_ingested_as_they_arrive(spark, tmp_path):
+def test_real_files_of_any_size_are_ingested_or_quarantined_as_they_arrive(spark, tmp_path):
     (tmp_path / "in").mkdir()
-    job = LegFileIngestion(spark, f"{tmp_path}/job", id_type="string")
-    for name in ("a.xml", "b.xml"):
-        (tmp_path / "in" / name).write_text(ONE_LEG)
-        job.start(read_arriving_xml(spark, f"{tmp_path}/in")).awaitTermination()
-    assert sorted((row[0][-5:], row[-1]) for row in rows_of(job.read())) == [("a.xml", 5.0), ("b.xml", 5.0)]
+    job = InboxIngestion(spark, f"{tmp_path}/job", f"{tmp_path}/in", split_above=len(ONE_LEG))
+    large = leg_document([dict(zip(schemas.LEG_COLUMNS, ["P", "F1", "BUY", "t", "5"]))] * 10_000)
+    for arriving in ({"a.xml": ONE_LEG, "e.xml": ""}, {"f.xml": ""}, {"[1] b.XML": ONE_LEG, "c.xml": large}):
+        for name, text in arriving.items():
+            (tmp_path / "in" / name).write_text(text)
+        job.watch().awaitTermination()
+    ingested = sorted((file[-5:], index) for file, index, *_ in rows_of(job.read()))
+    assert ingested == [("a.xml", 0), ("b.XML", 0), *(("c.xml", index) for index in range(10_000))]
+    quarantined = sorted((file[-5:], fault) for file, fault, *_ in rows_of(job.quarantine.read()))
+    assert quarantined == [("e.xml", "xml_malformed"), ("f.xml", "xml_malformed")]
