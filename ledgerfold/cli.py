@@ -16,7 +16,7 @@ from ledgerfold.session import build_session
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the job and print its report as JSON. Returns 1 if a check or the audit stops it."""
+    """Run the job and print its report as JSON. Returns 1 if nothing loads, or a check or the audit stops it."""
     parser = argparse.ArgumentParser(prog="ledgerfold", description=__doc__)
     parser.add_argument("--transfers", required=True, help="an .xml file, or a folder or glob of them")
     parser.add_argument("--accounts", required=True, help="a .json file, or a folder or glob of them")

@@ -15,7 +15,7 @@ from ledgerfold.operators.audit import DEFAULT_TOLERANCES, Tolerances, audit
 from ledgerfold.operators.file_checks import SOUND_LEG_FILE, validate_deliveries
 from ledgerfold.operators.flows import route_totals
 from ledgerfold.operators.netting import net_transfers
-from ledgerfold.operators.pairing import pair_legs
+from ledgerfold.operators.pairing import paired_flows
 from ledgerfold.plans.workspace import materialize, scratch_scope
 from ledgerfold.schemas import DEFAULT_DEPTH
 from ledgerfold.sources.account_json import map_entries
@@ -60,7 +60,7 @@ def net_deliveries(
 
 def _pair_each(parsed: DataFrame, parsed_maps: DataFrame, sound: DataFrame) -> DataFrame:
     legs = raw_legs(parsed.where(SOUND_LEG_FILE).join(sound, "file_id", "semi"), "account_file_id")
-    return pair_legs(legs, map_entries(parsed_maps), order="leg_index", within=["file_id", "account_file_id"])
+    return paired_flows(legs, map_entries(parsed_maps), order="leg_index", within=["file_id", "account_file_id"])
 
 
 def _report(faults: DataFrame, totals: DataFrame, netted: DataFrame, tolerances: Tolerances) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerfold.errors import InvalidInput
 from ledgerfold.operators.accounts import current_accounts
 from ledgerfold.operators.audit import DEFAULT_TOLERANCES, Tolerances, require_balanced
 from ledgerfold.operators.file_checks import (
@@ -18,8 +19,8 @@ from ledgerfold.operators.file_checks import (
 )
 from ledgerfold.operators.flows import route_totals, stamp_batch_id
 from ledgerfold.operators.netting import net_transfers, netting_summary
-from ledgerfold.operators.pairing import pair_legs
-from ledgerfold.plans.workspace import materialize, scratch_scope
+from ledgerfold.operators.pairing import pair_legs, paired_flows
+from ledgerfold.plans.workspace import materialize, materialize_counting, scratch_scope
 from ledgerfold.schemas import DEFAULT_DEPTH
 from ledgerfold.sources.account_json import map_entries, read_account_files
 from ledgerfold.sources.leg_files import read_leg_files
@@ -29,6 +30,8 @@ from ledgerfold.sources.transfer_xml import write_transfers_xml
 
 log = logging.getLogger(__name__)
 
+_FILE_ORDER = "struct(file_id, leg_index)"
+
 
 @dataclass(frozen=True)
 class NettingReport:
@@ -48,8 +51,11 @@ def load_transfers(parsed: DataFrame, parsed_maps: DataFrame) -> DataFrame:
 
     Where maps disagree on a portfolio, the last file wins.
     """
-    accounts = current_accounts(map_entries(parsed_maps), order="account_file_id")
-    return pair_legs(raw_legs(parsed.where(LOADABLE_LEG_FILE)), accounts, order="struct(file_id, leg_index)")
+    return pair_legs(*_legs_and_accounts(parsed, parsed_maps), order=_FILE_ORDER)
+
+
+def _legs_and_accounts(parsed: DataFrame, parsed_maps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return raw_legs(parsed.where(LOADABLE_LEG_FILE)), current_accounts(map_entries(parsed_maps), "account_file_id")
 
 
 def set_aside(refused: DataFrame, output: str) -> int:
@@ -73,12 +79,14 @@ def net_parsed_files(
     pedantic: bool = False,
     depth: int = DEFAULT_DEPTH,
     tolerances: Tolerances = DEFAULT_TOLERANCES,
+    allow_empty: bool = False,
 ) -> NettingReport:
     """Net all files as one ledger and publish the result at ``output``, replacing what was there.
 
-    By default, files that cannot be loaded are set aside and the rest is netted. In pedantic mode
-    any fault in the input raises ``InvalidInput``, and a changed balance ``AuditFailed``; no
-    transfers are published then. The run's figures are kept in the table ``<output>/summary``.
+    By default, files that cannot be loaded are set aside and the rest is netted; if that leaves no leg or no
+    map entry, ``InvalidInput`` is raised, unless ``allow_empty``. In pedantic mode any fault in the input raises
+    it, and a changed balance ``AuditFailed``. After an error the earlier transfers stay published. The run's
+    figures are kept in the table ``<output>/summary``.
 
     Both inputs are read several times, so they should be materialized.
     """
@@ -88,12 +96,17 @@ def net_parsed_files(
             require_sound(leg_file_faults(parsed))
             require_sound(account_file_faults(parsed_maps))
 
-        totals = materialize(route_totals(load_transfers(parsed, parsed_maps)))
+        legs, accounts = _legs_and_accounts(parsed, parsed_maps)
+        flows = paired_flows(legs, accounts, order=_FILE_ORDER)
+        totals, mapped = materialize_counting(route_totals(flows), "acc_from IS NOT NULL")
         netted = materialize(net_transfers(totals, depth, epsilon=tolerances.zero))
         if pedantic:
             require_balanced(totals, netted, tolerances)
 
         refused = set_aside_unloadable(parsed, parsed_maps, output)
+        if not (mapped or allow_empty) and (legs.isEmpty() or accounts.isEmpty()):
+            lacking = "leg" if legs.isEmpty() else "map entry"
+            raise InvalidInput(f"No {lacking} could be loaded; {refused} files are listed in {output}/refused")
         batch_id = str(uuid.uuid4())
         documents = write_transfers_xml(stamp_batch_id(netted, batch_id), output)
         stored_summary.overwrite(netting_summary(totals, netted, weight="flows"))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerfold.graph.drain import drain_cycles
 from ledgerfold.operators.accounts import current_accounts
 from ledgerfold.operators.flows import net_bilateral, stamp_batch_id
-from ledgerfold.operators.pairing import pair_legs
+from ledgerfold.operators.pairing import paired_flows
 from ledgerfold.plans.workspace import scratch_scope
-from ledgerfold.schemas import DEFAULT_DEPTH, FLOW_COLUMNS
+from ledgerfold.schemas import DEFAULT_DEPTH
 from ledgerfold.sources.filesystem import Location
 from ledgerfold.sources.store import Table
 
@@ -35,7 +35,7 @@ class ResumableNetting:
     def run(self, legs: DataFrame, entries: DataFrame, stop_after: str = STAGES[-1]) -> list[str]:
         """Run the unfinished stages up to ``stop_after`` and return their names."""
         stages: dict[str, tuple[Table, Callable[[], DataFrame]]] = {
-            "pair": (self.transfers, lambda: pair_legs(legs, current_accounts(entries)).select(*FLOW_COLUMNS)),
+            "pair": (self.transfers, lambda: paired_flows(legs, current_accounts(entries))),
             "offset": (self.edges, lambda: net_bilateral(self.transfers.read())),
             "drain": (self.output, lambda: stamp_batch_id(drain_cycles(self.edges.read(), self.depth), self.run_id)),
         }

@@ -33,10 +33,18 @@ def _has_side(side: str) -> Column:
     return F.expr(f"bool_or(side <=> '{side}')")
 
 
+def _with_odd_sides(legs: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The legs, and one row marked ``odd_side`` for each transfer and unexpected side that it has.
+
+    Only those few rows are made distinct, so ``_distinct_sides`` costs the others no second shuffle.
+    """
+    odd = legs.where(f"side NOT IN ('{SELL}', '{BUY}')").select(*key, "side").distinct()
+    return legs.unionByName(odd.withColumn("odd_side", F.lit(True)), allowMissingColumns=True)
+
+
 def _distinct_sides() -> Column:
-    """Only unexpected sides are counted as distinct values, so a sound pair still combines before the shuffle."""
     usual = " + ".join(f"int(bool_or(side <=> {value}))" for value in (f"'{SELL}'", f"'{BUY}'", "NULL"))
-    return F.expr(f"{usual} + count(DISTINCT if(side IN ('{SELL}', '{BUY}'), NULL, side)) AS pair_count")
+    return F.expr(f"{usual} + count(odd_side) AS pair_count")
 
 
 def transfer_fields(order: str = "leg_no") -> list[Column]:
@@ -55,14 +63,25 @@ def pair_legs(legs: DataFrame, accounts: DataFrame, order: str = "leg_no", withi
     null. ``pair_count`` counts the distinct sides. ``order`` is SQL for the arrival order, and legs
     only meet legs and accounts that agree with them in the columns ``within`` that they have.
     """
-    transfers = legs.groupBy(*TRANSFER_KEY, *within).agg(_distinct_sides(), *transfer_fields(order))
-    resolved = resolve_ends(cast_quantity(transfers), accounts, [name for name in within if name in accounts.columns])
-    return resolved.select(*within, *TRANSFER_KEY, "pair_count", *ROUTE, "quantity")
+    key = [*within, *TRANSFER_KEY]
+    marked = _with_odd_sides(legs.withColumn("arrival", F.expr(order)), key)
+    transfers = marked.groupBy(*key).agg(_distinct_sides(), *transfer_fields("arrival"))
+    return _between_accounts(transfers, accounts, within).select(*key, "pair_count", *ROUTE, "quantity")
+
+
+def paired_flows(legs: DataFrame, accounts: DataFrame, order: str = "leg_no", within: Sequence[str] = ()) -> DataFrame:
+    """The transfers of ``pair_legs`` with only the columns that netting needs, which spares counting their sides."""
+    transfers = legs.groupBy(*TRANSFER_KEY, *within).agg(*transfer_fields(order))
+    return _between_accounts(transfers, accounts, within).select(*within, *FLOW_COLUMNS)
+
+
+def _between_accounts(transfers: DataFrame, accounts: DataFrame, within: Sequence[str]) -> DataFrame:
+    return resolve_ends(cast_quantity(transfers), accounts, [name for name in within if name in accounts.columns])
 
 
 def count_sides(legs: DataFrame) -> DataFrame:
     """The number of distinct sides of each transfer, null and unknown ones included."""
-    return legs.groupBy(*TRANSFER_KEY).agg(_distinct_sides())
+    return _with_odd_sides(legs, TRANSFER_KEY).groupBy(*TRANSFER_KEY).agg(_distinct_sides())
 
 
 def pair_legs_strict(legs: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -30,22 +30,25 @@ def _parsed_once(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
 def _net_all_files(spark: SparkSession, folder: str) -> str:
     output = new_folder(spark, "netted")
     with scratch_scope(spark):
-        file_jobs.net_parsed_files(*_parsed_once(spark, folder), output)
+        file_jobs.net_parsed_files(*_parsed_once(spark, folder), output, allow_empty=True)
     return output
 
 
-def read_legs_xml(spark: SparkSession, folder: str) -> DataFrame:
-    """The legs of every well-formed XML file as text, with their file and position. Other files are reported."""
+def read_legs_xml(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    """The legs of every well-formed XML file as text, with their file and position.
+
+    Other files are listed in the table ``<report>/refused``, by default in a new folder.
+    """
     parsed = materialize(_parsed(spark, folder).drop("first_fault"))
     unreadable = file_checks.unloadable_leg_files(parsed.where("error IS NOT NULL"))
-    file_jobs.set_aside(unreadable, new_folder(spark, "legs"))
+    file_jobs.set_aside(unreadable, report or new_folder(spark, "legs"))
     return raw_legs(parsed)
 
 
-def read_account_map(spark: SparkSession, folder: str) -> DataFrame:
-    """The entries of every account file that is one JSON object. Other files are reported."""
+def read_account_map(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    """The entries of every account file that is one JSON object. Other files are reported like unreadable XML."""
     parsed_maps = materialize(_parsed_maps(spark, folder))
-    file_jobs.set_aside(file_checks.unloadable_account_files(parsed_maps), new_folder(spark, "accounts"))
+    file_jobs.set_aside(file_checks.unloadable_account_files(parsed_maps), report or new_folder(spark, "accounts"))
     return map_entries(parsed_maps)
 
 

@@ -27,15 +27,20 @@ def cast_quantity(spark: SparkSession, folder: str) -> DataFrame:
     return pairing.cast_quantity(LedgerFolder(spark, folder).legs()).drop("booked_at")
 
 
-def resolve_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every leg with its account and numeric quantity. Quantities that are no number are reported in a table."""
+def resolve_accounts(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    """Every leg with its account and numeric quantity. Quantities that are no number go to the table ``report``."""
     legs, mapped = _legs_and_accounts(spark, folder)
-    report = new_folder(spark, "unreadable-quantities")
+    report = report or new_folder(spark, "unreadable-quantities")
     if unreadable := Table(spark, report).overwrite(feed_checks.unreadable_quantities(legs)):
         log.warning("The quantities of %d legs are no numbers; see the table %s", unreadable, report)
     return accounts.resolve_accounts(pairing.cast_quantity(legs), mapped).drop("booked_at")
 
 
+def feed_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed's transfers as flows."""
+    return pairing.paired_flows(*_legs_and_accounts(spark, folder))
+
+
 def pair_legs(spark: SparkSession, folder: str) -> DataFrame:
     """The feed's transfers, each from its SELL account to its BUY account."""
     return pairing.pair_legs(*_legs_and_accounts(spark, folder))

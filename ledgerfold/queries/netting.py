@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerfold.jobs.ledgers import net_ledger
 from ledgerfold.operators import flows, netting
 from ledgerfold.plans.workspace import new_folder
-from ledgerfold.queries.legs import pair_legs
+from ledgerfold.queries.legs import feed_flows, pair_legs
 from ledgerfold.sources import transfer_xml
 from ledgerfold.sources.parquet import LedgerFolder
 
@@ -17,7 +17,7 @@ def read_flows_parquet(spark: SparkSession, folder: str) -> DataFrame:
 
 def concat_flows(spark: SparkSession, folder: str) -> DataFrame:
     """The transfers of the leg feed and the paired flows as one ledger."""
-    return flows.concat_flows(pair_legs(spark, folder), read_flows_parquet(spark, folder))
+    return flows.concat_flows(feed_flows(spark, folder), read_flows_parquet(spark, folder))
 
 
 def stamp_batch_id(spark: SparkSession, folder: str) -> DataFrame:

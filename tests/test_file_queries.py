@@ -7,6 +7,7 @@ import pytest
 
 from ledgerfold import schemas
 from ledgerfold.queries import continuous, files
+from ledgerfold.sources.store import Table
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, stored_rows
 
@@ -111,6 +112,16 @@ def test_resent_deliveries(spark, known):
     assert_same_rows(files.resent_deliveries(spark, known.folder), expected)
 
 
+def test_readers_report_the_files_that_they_skip(spark, known, tmp_path):
+    files.read_legs_xml(spark, known.folder, f"{tmp_path}/legs")
+    reported = Table(spark, f"{tmp_path}/legs/refused").read().selectExpr("bigint(file)", "left(reason, 9)")
+    assert_same_rows(reported, [(file, "malformed") for file, legs in known.legs.items() if legs is None])
+
+    files.read_account_map(spark, known.folder, f"{tmp_path}/maps")
+    reported = Table(spark, f"{tmp_path}/maps/refused").read().selectExpr("bigint(file)", "reason")
+    assert_same_rows(reported, [(file, why) for file, (why, _) in known.maps.items() if why not in ("ok", "empty")])
+
+
 def test_load_transfers(spark, known):
     assert_same_rows(files.load_transfers(spark, known.folder), known.transfers())
 

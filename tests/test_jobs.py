@@ -3,6 +3,7 @@
 import json
 import uuid
 from pathlib import Path
+from xml.etree import ElementTree
 
 import pytest
 
@@ -72,6 +73,40 @@ def test_default_mode_sets_bad_files_aside_and_pairs_across_the_others(spark, pa
     assert report.refused_files == 2
 
 
+def plainly_read(output) -> list[tuple]:
+    """The accounts and quantities in an output, as a program finds them that knows only its path."""
+    roots = (ElementTree.parse(path).getroot() for path in Path(output, "current").rglob("*.xml"))
+    return [tuple(map(row.findtext, ("AccFrom", "AccTo", "Quantity"))) for root in roots for row in root]
+
+
+def test_each_run_replaces_the_documents_at_one_path_even_if_all_cancels(spark, paths):
+    run_netting_job(spark, *paths)
+    later = {"t3 SELL F2 4, t3 BUY F1 4": [("A", "B", "30.0")], "t4 SELL F2 30, t4 BUY F1 30": []}
+    for name, (legs, expected) in enumerate(later.items(), 2):
+        Path(paths[0], f"{name}.xml").write_text(document(legs))
+        run_netting_job(spark, *paths)
+        assert plainly_read(paths[2]) == expected
+
+
+def test_a_second_run_of_deliveries_replaces_the_first(spark, tmp_path):
+    parsed_maps = parse_account_files(table(spark, schemas.ACCOUNT_FILES, [(7, ACCOUNTS)]))
+    for delivered in [(1, 7, TWO_TRANSFERS), (2, 7, document("t SELL F2 1, t BUY F1 1"))]:
+        parsed = parse_leg_files(table(spark, schemas.LEG_FILES, [delivered]))
+        net_deliveries(parsed, parsed_maps, str(tmp_path), folder_per_delivery=True)
+    assert plainly_read(tmp_path) == [("B", "A", "1.0")]
+
+
+def test_a_run_that_loads_nothing_fails_and_keeps_the_earlier_output(spark, paths, capsys):
+    arguments = ["--transfers", paths[0], "--accounts", paths[1], "--output", paths[2]]
+    assert cli.main(arguments) == 0
+    for broken, reason in [(Path(paths[1]), "No map entry"), (Path(paths[0], "1.xml"), "No leg")]:
+        broken.write_text("{<")
+        assert cli.main(arguments) == 1
+        assert reason in capsys.readouterr().err
+        assert plainly_read(paths[2]) == [("A", "B", "34.0")]
+    assert Table(spark, f"{paths[2]}/refused").read().count() == 2
+
+
 def test_an_account_with_an_empty_name_is_kept(spark, paths):
     Path(paths[1]).write_text(ACCOUNTS.replace("A", ""))
     report = run_netting_job(spark, *paths)

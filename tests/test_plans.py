@@ -10,11 +10,10 @@ import pytest
 from ledgerfold.operators.accounts import current_accounts, resolve_accounts
 from ledgerfold.operators.flows import net_bilateral
 from ledgerfold.operators.netting import top_exposures
-from ledgerfold.operators.pairing import pair_legs
+from ledgerfold.operators.pairing import pair_legs, paired_flows
 from ledgerfold.plans.groups import map_groups, split_by_size
 from ledgerfold.plans.ordering import number_rows, running_sums
-from ledgerfold.plans.workspace import iterate, materialize, scratch_scope, shared_folder
-from ledgerfold.schemas import FLOW_COLUMNS
+from ledgerfold.plans.workspace import distill, iterate, materialize, scratch_scope, shared_folder
 from ledgerfold.sources.parquet import LedgerFolder
 from tests.support import assert_same_rows, rows_of, table
 
@@ -71,6 +70,11 @@ def test_scratch_tables_are_removed_once_they_are_not_needed(spark):
         assert len(tables() - before) == 2
     assert tables() == before
 
+    with scratch_scope(spark):
+        assert rows_of(distill(spark, lambda: materialize(materialize(kept)).distinct())) == [(0,)]
+        assert len(tables() - before) == 1
+    assert tables() == before
+
 
 def test_a_hot_portfolio_is_split_when_the_map_is_too_large_to_broadcast(spark, configured, capsys):
     legs = spark.range(0, 90_000, numPartitions=8).selectExpr("id", "string(if(id % 3 = 0, 0, id)) AS portfolio_number")
@@ -98,11 +102,19 @@ def test_both_bilateral_passes_take_one_shuffle_and_read_only_what_they_need(spa
 
 def test_pairing_for_netting_takes_one_shuffle(spark, sample_ledger, capsys):
     accounts = table(spark, "portfolio_number string, account string", [("F1", "A")])
-    plan = plan_of(pair_legs(LedgerFolder(spark, sample_ledger).legs(), accounts).select(*FLOW_COLUMNS), capsys)
+    plan = plan_of(paired_flows(LedgerFolder(spark, sample_ledger).legs(), accounts), capsys)
     assert plan.count(" Exchange ") == 1
     assert "partial_min_by" in plan
 
 
+def test_counting_sides_shuffles_only_the_unexpected_ones_a_second_time(spark, sample_ledger, capsys):
+    accounts = table(spark, "portfolio_number string, account string", [("F1", "A")])
+    plan = plan_of(pair_legs(LedgerFolder(spark, sample_ledger).legs(), accounts), capsys)
+    _, all_legs, odd_sides = plan.split(" Exchange ")
+    assert "partial_min_by" in all_legs and all_legs.count("FileScan") == 1
+    assert "IN (SELL,BUY)" in odd_sides and odd_sides.count("FileScan") == 1
+
+
 def test_top_exposures_are_cut_before_the_shuffle(spark, sample_ledger, capsys):
     plan = plan_of(top_exposures(LedgerFolder(spark, sample_ledger).flows()), capsys)
     assert "row_number(), 3, Partial" in plan
