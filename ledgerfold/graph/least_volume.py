@@ -15,10 +15,11 @@ from heapq import heappop, heappush
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.exact import EXACT_DECIMAL, exact_sum, from_attos, to_attos
+from ledgerfold.functions.exact import EXACT_DECIMAL, exact_difference, exact_sum, from_attos, to_attos
 from ledgerfold.graph.books import EDGE, VERTEX, at_both_ends, packed, propagate
 from ledgerfold.graph.components import GROUP, split_at_groups
 from ledgerfold.graph.traversal import group_names
+from ledgerfold.operators.balances import postings
 from ledgerfold.operators.flows import drop_dust
 from ledgerfold.plans.groups import by_size
 from ledgerfold.plans.joins import join_on, union_tagged
@@ -125,12 +126,31 @@ def _least_volume_by_joins(edges: DataFrame) -> DataFrame:
 
     ``step`` is 1 on an edge whose cheapest move plans more, -1 if it plans less, else 0.
     """
-    nothing_planned = edges.selectExpr(
-        *EDGE, f"cast(quantity AS {EXACT_DECIMAL}) AS spare", f"cast(0 AS {EXACT_DECIMAL}) AS planned"
+    limits = materialize(_movable(edges))
+    nothing_planned = limits.selectExpr(
+        *EDGE, f"cast(movable / unit AS {EXACT_DECIMAL}) AS spare", f"cast(0 AS {EXACT_DECIMAL}) AS planned"
     )
     plan = materialize(_mark_cheapest_moves(nothing_planned))
     plan = iterate(plan, lambda marked: _mark_cheapest_moves(iterate(marked, _push, "moved")), "step != 0")
-    return plan.selectExpr(*EDGE, "double(planned) AS quantity")
+    quantity = exact_difference("quantity", "if(planned = 0 AND spare > 0, movable, double(spare) * unit)")
+    return plan.join(limits, EDGE).select(*EDGE, quantity.alias("quantity"))
+
+
+def _movable(edges: DataFrame) -> DataFrame:
+    """How far each edge could be lowered at most, and a ``unit`` in which the book's total of that fits a decimal.
+
+    An edge loses no more than its sender receives or its receiver sends. So a single vast quantity costs
+    the others no precision, and the unit is 1 unless vast quantities follow each other.
+    """
+    totals = postings(edges).groupBy(*VERTEX).agg(
+        exact_sum("quantity", "receives").alias("inflow"), exact_sum("quantity", "NOT receives").alias("outflow")
+    )
+    through = materialize(totals.selectExpr(*VERTEX, "least(inflow, outflow) AS through"))
+    limited = at_both_ends(edges, through, "through").selectExpr(
+        *EDGE, "quantity", "least(quantity, 2 * from_through, 2 * to_through) AS movable"
+    )
+    unit = F.expr("pow(10, greatest(ceil(log10(sum(movable / 1e21))), 0)) AS unit")
+    return join_on(limited, limited.groupBy("book").agg(unit), ["book"])
 
 
 def _surpluses(plan: DataFrame) -> DataFrame:

@@ -1,34 +1,32 @@
 """Settling balances directly between net deliverers and net receivers, over any route.
 
-The functions take *balances*: the book columns, ``account`` and a ``balance`` that is not zero, as
-``book_balances`` returns them for flows between known accounts.
+*Balances* are the book columns, ``account`` and a ``balance`` that is not zero, as ``book_balances``
+returns them for flows between known accounts.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.exact import EXACT_DECIMAL, from_attos, to_attos
-from ledgerfold.graph.books import VERTEX, ends, packed
-from ledgerfold.operators.flows import drop_dust
-from ledgerfold.plans.groups import by_size, map_slices
-from ledgerfold.plans.joins import union_all
+from ledgerfold.functions.exact import EXACT_DECIMAL, exact_sum, from_attos, to_attos
+from ledgerfold.graph.books import VERTEX, at_both_ends, ends, pack, packed, unpack
+from ledgerfold.graph.components import netting_sets
+from ledgerfold.operators.balances import book_balances
+from ledgerfold.operators.flows import PAIR, drop_dust, drop_self_transfers, orient_net_flows, signed_pairs
+from ledgerfold.plans.groups import by_size, map_groups
+from ledgerfold.plans.joins import join_on, union_all
 from ledgerfold.plans.ordering import number_rows, running_sums
 from ledgerfold.plans.workspace import materialize
 from ledgerfold.schemas import BY_PRODUCT, EDGE_VALUES, ROUTE
 
-# Up to this many open accounts, every way of grouping them is considered: 2 ** n subsets.
-EXHAUSTIVE_ACCOUNTS = 14
+# A place on the line is a number of laps of this length, as a double, and an exact decimal for the rest.
+# So no quantity is too large, and small ones stay exact beside any other.
+_LAP = 10**12
 
-# Size of a zero-sum group -> accounts searched together for it. Each costs a few hundred sums per account.
-SEARCH_POOLS = {3: 600, 4: 300, 5: 40, 6: 36}
-
-# The accounts of a book too large for a task are searched in slices of this many.
-_SEARCH_SLICE = 20_000
+# The accounts whose subsets are all tried together.
+_HAND = 14
 
 
 def multilateral_settlement(balances: DataFrame, by: Sequence[str] = BY_PRODUCT) -> DataFrame:
@@ -41,57 +39,93 @@ def multilateral_settlement(balances: DataFrame, by: Sequence[str] = BY_PRODUCT)
     return drop_dust(by_size(balances, by, _overlaps_in_task, EDGE_VALUES, packed(_overlaps_by_joins, by)))
 
 
-def fewest_transfers(balances: DataFrame, by: Sequence[str] = BY_PRODUCT) -> DataFrame:
-    """Like ``multilateral_settlement``, but a transfer shorter for each extra group of accounts that sums to zero.
+def fewest_transfers(flows: DataFrame, by: Sequence[str] = BY_PRODUCT) -> DataFrame:
+    """Few transfers that leave the same balances as all flows between known accounts, negative ones included.
 
-    Finding the most such groups is NP-hard. Equal and opposite balances are always paired, which
-    never costs a transfer. If no more than ``EXHAUSTIVE_ACCOUNTS`` then remain in a book, its result
-    is the true minimum. In larger books, small groups are searched for and taken out greedily, and
-    the accounts that are left settle as one group.
+    Every group of accounts that sums to zero settles with one transfer less than it has members. Finding the
+    most groups is NP-hard, so three kinds are used, alike in books of every size: the sets that routes connect,
+    couples with equal and opposite balances, and groups within the hands into which the rest of a set is dealt.
+    The result has no more rows than the flows have routes, and their number depends on no name and no setting.
     """
-    balances = balances.select(*by, "account", "balance")
-    return drop_dust(by_size(balances, by, _fewest_in_task, EDGE_VALUES, packed(_fewest_by_joins, by)))
-
-
-def _fewest_by_joins(balances: DataFrame) -> DataFrame:
-    def without(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
-        return accounts.join(ends(transfers), VERTEX, "anti")
-
-    paired = materialize(_couples(balances))
-    single = without(balances, paired)
-    by_name = single.selectExpr("*", "account AS name")
-    grouped = materialize(map_slices(by_name, ["book"], "name", _settle_small_groups, EDGE_VALUES, _SEARCH_SLICE))
-    rest = by_size(without(single, grouped), ["book"], _fewest_in_task, EDGE_VALUES, _overlaps_by_joins)
-    return union_all([paired, grouped, rest])
-
-
-def _couples(balances: DataFrame) -> DataFrame:
+    book = ["book"]
+    pairs = signed_pairs(drop_self_transfers(pack(flows, by)), book).groupBy(*book, *PAIR)
+    surpluses = pairs.agg(exact_sum("quantity").alias("quantity")).where("quantity != 0")
+    edges = materialize(orient_net_flows(surpluses, book))
+    balances = materialize(book_balances(edges, book).join(netting_sets(edges, book).drop("set_size"), VERTEX))
+
+    within_sets = materialize(_couples(balances, ["book", "set_id"], ["account"]))
+    single = balances.join(ends(within_sets), VERTEX, "anti")
+    # Sets take turns by what they hold, so that only sets with the same balances are told apart by name.
+    contents = single.groupBy("book", "set_id").agg(F.expr("sum(cast(xxhash64(balance) AS decimal(20))) AS contents"))
+    queued = join_on(single, contents, ["book", "set_id"])
+    across_sets = materialize(_couples(queued, book, ["contents", "set_id", "account"]))
+
+    # Two sets that a couple spans sum to zero only together.
+    spans = at_both_ends(across_sets, balances, "set_id").selectExpr("book", "from_set_id acc_from", "to_set_id acc_to")
+    merged = netting_sets(spans, book).selectExpr("book", "account AS set_id", "set_id AS merged")
+    rest = single.join(ends(across_sets), VERTEX, "anti").join(merged, ["book", "set_id"], "left")
+    grouped = _with_groups(rest.selectExpr(*VERTEX, "balance", "coalesce(merged, set_id) AS set_id"))
+    settled = multilateral_settlement(grouped, ["book", "set_id", "group"])
+    return unpack(union_all(part.select("book", *ROUTE, "quantity") for part in (within_sets, across_sets, settled)))
+
+
+def _couples(balances: DataFrame, within: list[str], order: list[str]) -> DataFrame:
     """A transfer from the n-th deliverer of each amount to the n-th receiver of it."""
-    numbered = number_rows(balances, ["book", "balance"], ["account"], "turn")
-    couples = numbered.groupBy("book", F.abs("balance").alias("quantity"), "turn").agg(
+    numbered = number_rows(balances, [*within, "balance"], order, "turn")
+    couples = numbered.groupBy(*within, F.abs("balance").alias("quantity"), "turn").agg(
         F.expr("max(if(balance < 0, account, NULL)) AS acc_from"),
         F.expr("max(if(balance > 0, account, NULL)) AS acc_to"),
     )
-    return couples.dropna(subset=ROUTE).drop("turn")
+    return couples.dropna(subset=ROUTE).select("book", *ROUTE, "quantity")
+
+
+def _with_groups(balances: DataFrame) -> DataFrame:
+    """Deal each set into hands by a hash of the balances, and give each zero-sum ``group`` of a hand a number."""
+    members = ["book", "set_id"]
+    turns = number_rows(balances, [*members, "balance"], ["account"], "turn")
+    dealt = number_rows(turns.withColumn("draw", F.xxhash64("balance", "turn")), members, ["draw", "account"], "place")
+    hands = dealt.selectExpr(*members, f"(place - 1) div {_HAND} AS hand", "balance", "account")
+    grouped = map_groups(hands, [*members, "hand"], _most_zero_sum_groups, "balance double, account string, group int")
+    return grouped.withColumn("group", F.expr(f"hand * {_HAND} + group"))
+
+
+def _most_zero_sum_groups(hand: list[tuple]) -> Iterator[tuple]:
+    """Cut the hand along the longest chain of zero-sum subsets, each a bit mask inside the next."""
+    sums = np.zeros(1, dtype=object)
+    for balance, _ in hand:
+        sums = np.concatenate([sums, sums + to_attos(balance)])
+    masks = np.flatnonzero(sums == 0)
+    lengths, chains = np.zeros(len(masks), dtype=int), [[]]
+    for index, mask in enumerate(masks[1:], 1):
+        inside = np.where(masks[:index] & ~mask, -1, lengths[:index]).argmax()
+        lengths[index] = lengths[inside] + 1
+        chains.append([*chains[inside], mask])
+    chain = chains[lengths.argmax()]
+    for bit, row in enumerate(hand):
+        yield *row, next((group for group, mask in enumerate(chain) if mask >> bit & 1), None)
 
 
 def _overlaps_by_joins(balances: DataFrame) -> DataFrame:
     """Each account's stretch ends inside one stretch of the other side, found by counting the ends before it."""
+    rests = (f"try_cast(abs(balance) AS {kind}) % {_LAP}BD" for kind in (EXACT_DECIMAL, "decimal(38, 0)"))
     sides = balances.selectExpr(
-        "book", "account", "balance > 0 AS receives", f"cast(abs(balance) AS {EXACT_DECIMAL}) AS amount"
-    )
-    laid_out = running_sums(sides, ["book", "receives"], ["amount", "account"], {"finish": "amount", "turn": "1L"})
-    stretches = materialize(laid_out.selectExpr("*", f"cast(finish - amount AS {EXACT_DECIMAL}) AS start"))
-    in_line = number_rows(stretches, ["book"], ["finish", "receives"], "place")
-    finishes = in_line.selectExpr("*", "place - turn + 1 AS facing")
-    partners = stretches.selectExpr(
-        "book", "NOT receives AS receives", "turn AS facing", "account AS partner", "start AS partner_start"
+        *VERTEX, "balance > 0 AS receives", "abs(balance) AS amount", f"coalesce({', '.join(rests)}, 0) AS beyond"
     )
-    return finishes.join(partners, ["book", "receives", "facing"]).selectExpr(
+    lengths = {"laps": f"rint((amount - beyond) / {_LAP})", "rest": f"cast(beyond AS {EXACT_DECIMAL})", "turn": "1L"}
+    laid_out = running_sums(sides, ["book", "receives"], ["amount", "account"], lengths)
+    finish = f"struct(laps + rest div {_LAP} AS laps, rest % {_LAP}BD AS rest) AS finish"
+    stretches = materialize(laid_out.selectExpr(*VERTEX, "receives", "turn", finish))
+    in_line = materialize(number_rows(stretches, ["book"], ["finish", "receives", "turn"], "place"))
+    starts = in_line.selectExpr("book", "place + 1 AS place", "finish AS start")
+    overlaps = in_line.join(starts, ["book", "place"], "left").selectExpr("*", "place - turn + 1 AS facing")
+    partners = stretches.selectExpr("book", "NOT receives AS receives", "turn AS facing", "account AS partner")
+    laps, rest = "(finish.laps - nvl(start.laps, 0))", "(finish.rest - nvl(start.rest, 0))"
+    exact = f"try_cast(try_cast({laps} AS bigint) * {_LAP}BD AS decimal(21, 0)) + {rest}"
+    return overlaps.join(partners, ["book", "receives", "facing"]).selectExpr(
         "book",
         "if(receives, partner, account) AS acc_from",
         "if(receives, account, partner) AS acc_to",
-        "double(finish - greatest(start, partner_start)) AS quantity",
+        f"coalesce(double({exact}), {laps} * {_LAP} + {rest}) AS quantity",
     )
 
 
@@ -105,67 +139,3 @@ def _overlaps_in_task(balances: list[tuple]) -> Iterator[tuple]:
             side[-1][0] -= amount
             if not side[-1][0]:
                 side.pop()
-
-
-def _fewest_in_task(balances: list[tuple]) -> Iterator[tuple]:
-    waiting = defaultdict(list)
-    for account, balance in balances:
-        if waiting[-balance]:
-            yield from _overlaps_in_task([(account, balance), (waiting[-balance].pop(), -balance)])
-        else:
-            waiting[balance].append(account)
-    single = [(account, balance) for balance, accounts in waiting.items() for account in accounts]
-    grouped = list(_settle_small_groups(single))
-    yield from grouped
-    settled = {account for transfer in grouped for account in transfer[:2]}
-    rest = [row for row in single if row[0] not in settled]
-    for group in _most_zero_sum_groups(rest) if len(rest) <= EXHAUSTIVE_ACCOUNTS else [rest]:
-        yield from _overlaps_in_task(group)
-
-
-def _settle_small_groups(balances: list[tuple]) -> Iterator[tuple]:
-    """Settle groups that sum to zero, smallest first, until the accounts left could be searched exhaustively."""
-    unsettled = dict(balances)
-    for size, pool_size in SEARCH_POOLS.items():
-        rows = list(unsettled.items()) if len(unsettled) > EXHAUSTIVE_ACCOUNTS else []
-        for start in range(0, len(rows), pool_size):
-            for group in _zero_sum_groups(rows[start : start + pool_size], size):
-                if len(unsettled) <= EXHAUSTIVE_ACCOUNTS:
-                    return
-                yield from _overlaps_in_task([(account, unsettled.pop(account)) for account in group])
-
-
-def _zero_sum_groups(balances: list[tuple], size: int) -> Iterator[tuple[str, ...]]:
-    """Disjoint groups of ``size`` accounts that sum to zero, found by looking one half's sum up for the other."""
-    accounts, amounts = [row[0] for row in balances], [to_attos(row[1]) for row in balances]
-
-    def subsets(count: int) -> Iterator[tuple[tuple[str, ...], int]]:
-        return zip(combinations(accounts, count), map(sum, combinations(amounts, count)))
-
-    offsetting, taken = defaultdict(list), set()
-    for half, total in subsets(size // 2):
-        offsetting[-total].append(half)
-    for half, total in subsets(size - size // 2):
-        if total in offsetting and taken.isdisjoint(half):
-            offsetting[total] = [other for other in offsetting[total] if taken.isdisjoint(other)]
-            if other := next(filter(set(half).isdisjoint, offsetting[total]), None):
-                taken.update(half, other)
-                yield half + other
-
-
-def _most_zero_sum_groups(balances: list[tuple]) -> Iterator[list[tuple]]:
-    """Cut the balances along the longest chain of zero-sum subsets, each a bit mask inside the next."""
-    sums = np.zeros(1, dtype=object)
-    for _, balance in balances:
-        sums = np.concatenate([sums, sums + to_attos(balance)])
-    sums[-1] = 0  # all together sum to zero but for dropped dust
-    masks = np.flatnonzero(sums == 0)
-    groups, previous = np.zeros(len(masks), dtype=int), {}
-    for index, mask in enumerate(masks[1:], 1):
-        previous[index] = np.where(masks[:index] & ~mask, -1, groups[:index]).argmax()
-        groups[index] = groups[previous[index]] + 1
-    index = len(masks) - 1
-    while index:
-        members = masks[index] & ~masks[previous[index]]
-        yield [row for bit, row in enumerate(balances) if members >> bit & 1]
-        index = previous[index]

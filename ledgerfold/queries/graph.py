@@ -8,6 +8,7 @@ from ledgerfold.operators.balances import book_balances
 from ledgerfold.plans.workspace import materialize, new_folder
 from ledgerfold.queries.netting import net_bilateral
 from ledgerfold.schemas import DEFAULT_DEPTH
+from ledgerfold.sources.parquet import LedgerFolder
 from ledgerfold.sources.store import Table
 
 _BOTTLENECK = "array_min(quantities) AS bottleneck"
@@ -111,5 +112,5 @@ def multilateral_settlement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fewest_transfers(spark: SparkSession, folder: str) -> DataFrame:
-    """As few transfers as can be found that leave the same balances as the edges."""
-    return settlement.fewest_transfers(book_balances(net_bilateral(spark, folder)))
+    """As few transfers as can be found that leave the same balances as the ledger."""
+    return settlement.fewest_transfers(LedgerFolder(spark, folder).flows())

@@ -23,7 +23,10 @@ def assert_no_cycle(result) -> None:
 
 
 def assert_settles_directly(flows, result) -> None:
-    edges = brute_force.as_rows(brute_force.edges(flows))
+    assert_settles_balances_of(brute_force.as_rows(brute_force.edges(flows)), result)
+
+
+def assert_settles_balances_of(edges, result) -> None:
     balances = brute_force.balances(edges)
     assert len({row[:3] for row in result}) == len(result)
     assert all(balances[p, sender] < 0 < balances[p, receiver] and q > 1e-10 for p, sender, receiver, q in result)

@@ -51,6 +51,13 @@ def test_cycle_groups_too_large_for_a_task(spark, group_limit):
         assert_least_volume(edges, rows_of(least_volume_plan(flows(spark, edges))))
 
 
+def test_vast_quantities_give_the_same_plan_on_both_sides_of_the_limit(spark, group_limit):
+    edges = flows(spark, parse_flows("A>B 3e22, B>C 0.25, C>A 2") + parse_flows("A>B 3e22, B>C 3e22, C>A 5e22", "ALL"))
+    in_task = rows_of(least_volume_plan(edges))
+    with group_limit(2):
+        assert_same_rows(least_volume_plan(edges), in_task)
+
+
 def test_large_books_are_drained_neighbourhood_by_neighbourhood(spark, group_limit):
     edges = random_edges(books=2, accounts=25, rows=110)
     with group_limit(40):

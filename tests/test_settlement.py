@@ -22,6 +22,8 @@ def test_a_chain_becomes_one_transfer(spark):
 
 def test_joins_settle_exactly_as_a_task_does(spark, group_limit):
     hub = parse_flows(", ".join(f"H>C{n} {n % 7 + 0.01}" for n in range(300)) + ", X>Y 8e14", "HUB")
+    hub += parse_flows("A>B 0.01, B>C 7e11, C>D 6e11, U>V 3e22", "VAST")
+    hub += parse_flows("A>B 0.5, C>D 2, U>V 1e300", "MORE")
     balances = book_balances(flows(spark, LEDGER + hub))
     in_task = rows_of(multilateral_settlement(balances))
     laws.assert_settles_directly(LEDGER + hub, in_task)
@@ -33,17 +35,27 @@ def test_small_books_get_the_true_minimum(spark):
     amounts = defaultdict(list)
     for (product, _), balance in brute_force.balances(LEDGER).items():
         amounts[product].append(balance)
-    settled = rows_of(fewest_transfers(book_balances(flows(spark, LEDGER))))
+    settled = rows_of(fewest_transfers(flows(spark, LEDGER)))
     laws.assert_settles_directly(LEDGER, settled)
     assert Counter(row[0] for row in settled) == {p: brute_force.fewest_transfers(a) for p, a in amounts.items()}
 
 
+def test_the_number_of_transfers_depends_on_neither_names_nor_the_group_limit(spark, group_limit):
+    ledger = brute_force.random_flows(29, books=3, accounts=200, rows=120, decimals=0, largest=30)
+    renamed = [(product, *(str(random.Random(end).random()) for end in ends), q) for product, *ends, q in ledger]
+    counts = Counter(row[0] for row in rows_of(fewest_transfers(flows(spark, ledger))))
+    with group_limit(60):
+        settled = rows_of(fewest_transfers(flows(spark, renamed)))
+    laws.assert_settles_directly(renamed, settled)
+    assert Counter(row[0] for row in settled) == counts
+
+
 @pytest.mark.parametrize("limit", [2, 10, 10_000])
 def test_equal_balances_are_paired_in_books_of_any_size(spark, group_limit, limit):
     through_hub = ", ".join(f"S{n}>H {n % 9 + 1}, H>R{n} {n % 9 + 1}" for n in range(200))
     ledger = parse_flows(f"{through_hub}, X>Y 0.5, X>Z 0.25")
     with group_limit(limit):
-        settled = rows_of(fewest_transfers(book_balances(flows(spark, ledger))))
+        settled = rows_of(fewest_transfers(flows(spark, ledger)))
     laws.assert_settles_directly(ledger, settled)
     assert len(settled) == 202
 
@@ -52,12 +64,12 @@ def test_equal_balances_are_paired_in_books_of_any_size(spark, group_limit, limi
 def test_hidden_groups_are_found_in_a_large_book(spark, group_limit, limit):
     draw = random.Random(5)
     ledger = [
-        ("P", f"G{group:02d}", f"G{group:02d}-{member}", draw.randrange(10**11) / 100)
+        ("P", f"G{group:02d}", f"M{member}-{group:02d}", draw.randrange(10**11) / 100)
         for group, receivers in enumerate([2, 3, 2, 3, 2, 3, 3, 4, 5] * 2)
         for member in range(receivers)
     ]
     with group_limit(limit):
-        assert sorted(rows_of(fewest_transfers(book_balances(flows(spark, ledger))))) == ledger
+        assert sorted(rows_of(fewest_transfers(flows(spark, ledger)))) == ledger
 
 
 def test_queries(spark, ledger):
@@ -65,5 +77,7 @@ def test_queries(spark, ledger):
     direct = rows_of(graph.multilateral_settlement(spark, ledger))
     fewest = rows_of(graph.fewest_transfers(spark, ledger))
     laws.assert_settles_directly(stored, direct)
-    laws.assert_settles_directly(stored, fewest)
+    between_accounts = [flow for flow in stored if None not in flow[1:3] and flow[1] != flow[2]]
+    laws.assert_settles_balances_of(between_accounts, fewest)
+    assert Counter(row[0] for row in fewest) <= Counter(route[0] for route in {flow[:3] for flow in between_accounts})
     assert len(fewest) < len(direct)
