@@ -7,44 +7,47 @@ Two kinds of evidence are used, the first winning where both exist:
 ``trading``
     Its *clues* (products, counterparties, and both together with the side) also occur for the
     mapped portfolios of some account. A clue speaks for an account by the logarithm of the account's
-    share of that clue over a base share; at or below the base it says nothing. That also keeps a
-    clue that everybody has, such as a clearing account, from pairing everybody with everybody.
+    share of that clue over its share of all clues; at or below that base rate it says nothing.
+
+A clue that very many accounts have, such as a clearing account, would pair everybody with everybody. As long as
+such clues together cannot outweigh an account that is known already, they bring no candidates and are only
+looked up for those that other clues bring (Turtle and Flood's MaxScore, 1995). The best account is the same.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.operators.accounts import resolve_ends, unmapped_portfolios
 from ledgerfold.operators.pairing import transfer_fields
 from ledgerfold.plans.joins import join_on
-from ledgerfold.plans.workspace import materialize
+from ledgerfold.plans.workspace import materialize, materialize_counting
 from ledgerfold.schemas import BUY, SELL, TRANSFER_KEY
 
 _LETTERS_AND_DIGITS = r"regexp_replace(upper(portfolio_number), r'[^\p{L}\p{N}]', '')"
 _PLAIN_SPELLING = rf"regexp_replace({_LETTERS_AND_DIGITS}, r'(?<!\d)0+(?=\d)', '')"
 
+# Clues of more accounts than this are worth skipping. This changes the plan, not the result.
+_COMMON_ABOVE = 100
+_ROUNDING = 1e-6
+
 
-def suggest_accounts(legs: DataFrame, accounts: DataFrame, base_share: float = 0.01) -> DataFrame:
+def suggest_accounts(legs: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per unmapped portfolio: its ``legs``, the ``suggested_account``, the ``evidence`` and a ``confidence``.
 
-    The confidence, between 0 and 1, is the suggestion's share of the evidence for all candidates.
+    The confidence, between 0 and 1, is the suggestion's share of the evidence for any account.
     Without any evidence the last three columns are null.
     """
     accounts = materialize(accounts)
     unmapped = materialize(unmapped_portfolios(legs, accounts).select("portfolio_number", "legs"))
-    spelling = _best(_spelling_scores(unmapped, accounts), "spelling")
-    trading = _best(_trading_scores(legs, accounts, base_share), "trading")
+    spelling = _as_evidence(_spelling_scores(unmapped, accounts), "spelling")
+    trading = _as_evidence(_trading_scores(legs, accounts), "trading")
     both = unmapped.join(spelling, "portfolio_number", "left").join(trading, "portfolio_number", "left")
     return both.withColumn("best", F.coalesce("spelling", "trading")).select("portfolio_number", "legs", "best.*")
 
 
-def _best(scores: DataFrame, evidence: str) -> DataFrame:
-    best = f"""struct(
-        min(struct(-round(score, 9), account)).account AS suggested_account,
-        '{evidence}' AS evidence,
-        round(max(score) / sum(score), 6) AS confidence
-    ) AS {evidence}"""
-    return scores.groupBy("portfolio_number").agg(F.expr(best))
+def _as_evidence(best: DataFrame, kind: str) -> DataFrame:
+    fields = f"account AS suggested_account, '{kind}' AS evidence, round(score / mass, 6) AS confidence"
+    return best.selectExpr("portfolio_number", f"struct({fields}) AS {kind}")
 
 
 def _spelling_scores(unmapped: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -53,7 +56,7 @@ def _spelling_scores(unmapped: DataFrame, accounts: DataFrame) -> DataFrame:
     owners = spelled.groupBy("plain").agg(F.min("account").alias("account"), F.max("account").alias("last"))
     certain = owners.where("plain != '' AND account = last")
     found = join_on(unmapped.selectExpr("portfolio_number", f"{_PLAIN_SPELLING} AS plain"), certain, ["plain"])
-    return found.selectExpr("portfolio_number", "account", "1D AS score")
+    return found.selectExpr("portfolio_number", "account", "1D AS score", "1D AS mass")
 
 
 def _dealings(legs: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -66,23 +69,52 @@ def _dealings(legs: DataFrame, accounts: DataFrame) -> DataFrame:
     return views.where("portfolio_number IS NOT NULL").distinct()
 
 
-def _trading_scores(legs: DataFrame, accounts: DataFrame, base_share: float) -> DataFrame:
+def _trading_scores(legs: DataFrame, accounts: DataFrame) -> DataFrame:
     dealings = materialize(_dealings(legs, accounts))
     kinds = """explode(array(
         if(product_id IS NULL, NULL, xxhash64('product', product_id)),
         if(counterparty IS NULL, NULL, xxhash64('counterparty', counterparty)),
         if(counterparty IS NULL, NULL, xxhash64(side, product_id, counterparty))
     )) AS clue"""
-    clues = dealings.selectExpr("portfolio_number", "account", kinds).dropna(subset="clue").distinct()
+    clues = materialize(dealings.selectExpr("portfolio_number", "account", kinds).dropna(subset="clue").distinct())
+
+    # Portfolios with the same clues get the same answer, so only one of them is asked about.
+    unknown = clues.where("account IS NULL").drop("account")
+    profiles = unknown.groupBy("portfolio_number").agg(F.expr("sum(cast(clue AS decimal(20))) AS profile"))
+    typical = materialize(profiles.groupBy("profile").agg(F.min("portfolio_number").alias("portfolio_number")))
+    # An account seldom deals with itself, so a portfolio's counterparties are not candidates.
+    excluded = dealings.join(typical, "portfolio_number").selectExpr("profile", "counterparty AS account")
+    asked = unknown.join(typical, "portfolio_number").select("profile", "clue")
+    best = _best_accounts(asked, materialize(_clue_weights(clues)), materialize(excluded))
+    return join_on(profiles, best, ["profile"])
+
 
-    holders = clues.where("account IS NOT NULL").groupBy("clue", "account").count()
+def _clue_weights(clues: DataFrame) -> DataFrame:
+    holders, held = materialize_counting(clues.where("account IS NOT NULL").groupBy("clue", "account").count(), "count")
     totals = holders.groupBy("clue").agg(F.sum("count").alias("total"))
-    weights = join_on(holders, totals, ["clue"]).selectExpr(
-        "clue", "account", f"ln(count / total / {base_share!r}D) AS weight"
-    )
-    votes = clues.where("account IS NULL").drop("account").join(weights.where("weight > 0"), "clue")
-    scores = votes.groupBy("portfolio_number", "account").agg(F.sum("weight").alias("score"))
+    base_rates = holders.groupBy("account").agg((F.sum("count") / held).alias("base_rate"))
+    shares = join_on(join_on(holders, totals, ["clue"]), base_rates, ["account"])
+    return shares.selectExpr("clue", "account", "ln(count / total / base_rate) AS weight").where("weight > 0")
 
-    # An account seldom deals with itself, so a portfolio's counterparties are not candidates.
-    counterparties = dealings.where("account IS NULL").selectExpr("portfolio_number", "counterparty AS account")
-    return scores.join(counterparties, ["portfolio_number", "account"], "anti")
+
+def _best_accounts(asked: DataFrame, weights: DataFrame, excluded: DataFrame) -> DataFrame:
+    """Per profile, the account with the highest ``score``, and the ``mass`` of the scores of all accounts."""
+    candidate = ["profile", "account"]
+    summaries = weights.groupBy("clue").agg(
+        F.expr("max(struct(weight, account)) AS top"), F.count("*").alias("holders"), F.sum("weight").alias("mass")
+    )
+    asked = materialize(join_on(asked, summaries, ["clue"]))
+    known = asked.select("profile", "top.*").join(excluded, candidate, "anti").groupBy(*candidate).sum("weight")
+    bars = known.groupBy("profile").agg((F.max("sum(weight)") - _ROUNDING).alias("bar"))
+
+    commonest_first = Window.partitionBy("profile").orderBy(F.desc("holders"), "clue")
+    common = asked.where(F.col("holders") > _COMMON_ABOVE).withColumn("most", F.sum("top.weight").over(commonest_first))
+    skipped = materialize(common.join(bars, "profile").where("most < bar").select("profile", "clue"))
+    votes = asked.join(skipped, ["profile", "clue"], "anti").join(weights, "clue").join(excluded, candidate, "anti")
+    found = materialize(votes.groupBy(*candidate).agg(F.sum("weight").alias("weight")))
+    looked_up = found.drop("weight").join(skipped, "profile").join(weights, ["clue", "account"]).drop("clue")
+
+    scores = found.unionByName(looked_up).groupBy(*candidate).agg(F.sum("weight").alias("score"))
+    best = scores.groupBy("profile").agg(F.expr("min(struct(-round(score, 9), account, score)) AS best"))
+    masses = asked.groupBy("profile").agg(F.sum("mass").alias("mass"))
+    return best.join(masses, "profile").select("profile", "best.account", "best.score", "mass")
