@@ -13,7 +13,7 @@ along the edges) and the ``quantities`` of the edges that leave them.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.graph.books import VERTEX, at_both_ends, ends, pack, unpack
@@ -38,9 +38,26 @@ def graph_sizes(edges: DataFrame, by: Sequence[str] = BY_PRODUCT) -> DataFrame:
     return sizes.selectExpr("*", f"edges >= {SHORTEST_CYCLE} AS needs_search")
 
 
-def _ranked_arcs(edges: DataFrame) -> DataFrame:
-    """The edges with a ``rank`` at each end: the degree, then an id that is unique across books."""
-    degrees = ends(edges).groupBy(*VERTEX).count()
+def with_dead_ends(fitting: DataFrame, by: Sequence[str]) -> DataFrame:
+    """In books that fit a task, mark as ``dead_end`` the edges of accounts that only send or only receive.
+
+    A book's senders and receivers are each hashed into one 64-bit mask. That takes no join and no shuffle
+    but the one by book, never marks an edge of a cycle, and misses few dead ends in a small book.
+    """
+    sender, receiver = (F.expr(f"shiftleft(1L, hash({end}))") for end in ROUTE)
+    book = Window.partitionBy(*by)
+    passing_on = F.bit_or(sender).over(book).bitwiseAND(F.bit_or(receiver).over(book))
+    return fitting.withColumn("dead_end", sender.bitwiseOR(receiver).bitwiseAND(F.bitwise_not(passing_on)) != 0)
+
+
+def _ranked_arcs(edges: DataFrame, dead_ends: bool = False) -> DataFrame:
+    """The edges with a ``rank`` at each end: the degree, then an id that is unique across books.
+
+    Accounts that only send or only receive are on no cycle, and left out unless ``dead_ends`` is set.
+    """
+    sides = edges.selectExpr("book", "posexplode(array(acc_from, acc_to)) AS (side, account)")
+    degrees = sides.groupBy(*VERTEX).agg(F.count("*").alias("count"), F.expr("min(side) < max(side) AS passes_on"))
+    degrees = degrees if dead_ends else degrees.where("passes_on")
     ranks = materialize(degrees.selectExpr(*VERTEX, "struct(count, monotonically_increasing_id() AS id) AS rank"))
     arcs = at_both_ends(edges, ranks, "rank")
     return materialize(arcs.selectExpr("book", "from_rank", "to_rank", "struct(acc_from AS account, quantity) AS hop"))
@@ -137,7 +154,7 @@ def count_cycles(edges: DataFrame, by: Sequence[str] = BY_PRODUCT) -> DataFrame:
     The cycles through a root and the account opposite it number the ways there times the ways
     back. That is exact and costs no more than the two-step walks, however many cycles there are.
     """
-    arcs = _ranked_arcs(pack(edges, by))
+    arcs = _ranked_arcs(pack(edges, by), dead_ends=True)
     out = _walks(arcs, depth=3, outward=True)
     back = _walks(arcs, depth=4, outward=False)
     ways = {"one_out": out[1], "one_back": back[1], "two_out": out[2], "two_back": back[2]}

@@ -30,6 +30,7 @@ from ledgerfold.graph.cycles import (
     cycle_edges,
     distinct_cycles,
     rank_cycles,
+    with_dead_ends,
 )
 from ledgerfold.plans.groups import by_size, map_groups, split_by_size
 from ledgerfold.plans.joins import join_on, union_all
@@ -57,10 +58,21 @@ def drain_cycles(
     # Draining the triangles first breaks most longer cycles before they are listed. It would also hide
     # which of two cycles over the same accounts is the one to visit, so deeper searches list them all.
     if depth < SHORTEST_WITH_TWINS:
-        edges = by_size(edges, by, partial(_edges_after_triangles, epsilon=epsilon), EDGE_VALUES, by_joins)
+        fitting, oversized = split_by_size(edges, by)
+        edges = _drain_in_tasks(fitting, by, epsilon)
+        if oversized is not None:
+            edges = edges.unionByName(by_joins(oversized))
     return by_joins(materialize(edges)) if depth > SHORTEST_CYCLE else edges
 
 
+def _drain_in_tasks(fitting: DataFrame, by: Sequence[str], epsilon: float) -> DataFrame:
+    """Edges that are plainly on no cycle do not go through Python."""
+    marked = with_dead_ends(fitting, by)
+    untouched, doubtful = (marked.where(which).drop("dead_end") for which in ("dead_end", "NOT dead_end"))
+    drained = map_groups(doubtful, by, partial(_edges_after_triangles, epsilon=epsilon), EDGE_VALUES)
+    return drained.unionByName(untouched.where(F.col("quantity") > epsilon))
+
+
 def drain_log(
     edges: DataFrame, depth: int = DEFAULT_DEPTH, by: Sequence[str] = BY_PRODUCT, epsilon: float = EPSILON
 ) -> DataFrame:
