@@ -16,7 +16,7 @@ from ledgerfold.functions.labels import first_label
 from ledgerfold.functions.quantities import is_finite, snap_to_zero
 from ledgerfold.operators.balances import POSITION, postings
 from ledgerfold.plans.joins import join_on, union_tagged
-from ledgerfold.schemas import BALANCE_TOLERANCE, EPSILON, FLOW_COLUMNS, MAGNITUDE_TOLERANCE
+from ledgerfold.schemas import BALANCE_TOLERANCE, EPSILON, FLOW_COLUMNS, MAGNITUDE_TOLERANCE, ROUTE
 
 
 class Tolerances(NamedTuple):
@@ -95,3 +95,16 @@ def explain_breaks(before: DataFrame, after: DataFrame, tolerances: Tolerances =
     )
     breaks = balance_diff(before, after, tolerances).select(*POSITION)
     return join_on(postings(uneven), breaks, POSITION, "semi").select(*uneven.columns).distinct()
+
+
+def changed_transfers(before: DataFrame, after: DataFrame, tolerances: Tolerances = DEFAULT_TOLERANCES) -> DataFrame:
+    """Each route of two netted ledgers with its quantity in both, and its ``change`` from one to the other."""
+    ledgers = {"before": before.select(*FLOW_COLUMNS), "after": after.select(*FLOW_COLUMNS)}
+    quantities = (F.expr(f"max(if(source = '{side}', quantity, NULL)) AS quantity_{side}") for side in ledgers)
+    both = union_tagged(**ledgers)
+    changes = {
+        "added": "quantity_before IS NULL",
+        "removed": "quantity_after IS NULL",
+        "changed": f"abs(quantity_after - quantity_before) > {tolerances.balance!r}D",
+    }
+    return both.groupBy("product_id", *ROUTE).agg(*quantities).withColumn("change", first_label(changes, "unchanged"))
