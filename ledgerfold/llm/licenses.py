@@ -107,7 +107,8 @@ def license_spans(
     diagonals = _diagonals(docs, table, max_drift).join(facts, "template")
     diagonals = diagonals.withColumn("verbatim", F.size("hits") == n_grams)
     bands = _merge_neighbours(diagonals.where(f"verbatim OR size >= {verbatim_below}"), max_drift)
-    elected = bands.join(facts, "template").where(F.size(F.array_distinct("hits.template_place")) >= min_votes * n_grams)
+    votes = F.size(F.array_distinct("hits.template_place"))
+    elected = bands.join(facts, "template").where(votes >= min_votes * n_grams)
 
     spans = elected.withColumn("matched", _span_text(F.col("hits"))).selectExpr(
         "doc_id",

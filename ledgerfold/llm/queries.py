@@ -88,7 +88,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archive = WarcArchive(spark, new_folder(spark, "archive"))
     archive.write(spark.read.parquet(f"{folder}/pages.parquet"))
     return archive.read(archive.index()).selectExpr(
-        "page_id", "bigint(length(payload)) AS payload_bytes", "sha1(payload) AS payload_digest", "record_type", "refers_to"
+        "page_id",
+        "bigint(length(payload)) AS payload_bytes",
+        "sha1(payload) AS payload_digest",
+        "record_type",
+        "refers_to",
     )
 
 

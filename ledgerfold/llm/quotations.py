@@ -47,11 +47,10 @@ def _passages(lines: Column) -> Column:
 
     def at_level(level: Column) -> Column:
         text = F.array_join(F.transform(lines, lambda line: F.when(line["level"] == level, line["content"])), "\n", "")
-        bare = F.transform(F.split(F.lower(text), _PASSAGE_END), lambda raw: F.regexp_replace(raw, r"[\s\p{Punct}]+", ""))
-        return F.transform(
-            F.array_remove(bare, ""),
-            lambda words: F.struct(level.alias("level"), F.xxhash64(words).alias("digest"), F.length(words).alias("weight")),
-        )
+        sentences = F.split(F.lower(text), _PASSAGE_END)
+        bare = F.array_remove(F.transform(sentences, lambda raw: F.regexp_replace(raw, r"[\s\p{Punct}]+", "")), "")
+        described = F.transform(bare, lambda words: F.struct(level, F.xxhash64(words), F.length(words)))
+        return described.cast("array<struct<level: int, digest: long, weight: int>>")
 
     return F.array_distinct(F.flatten(F.transform(F.array_distinct(lines["level"]), at_level)))
 
@@ -94,8 +93,8 @@ def _replies(parsed: DataFrame) -> DataFrame:
         by_quotes.where("parent < number").withColumn("row", F.lit(None)),
         numbered.selectExpr("*", "2 AS link", "nullif(number - 1, 0) AS parent"),
     ]
-    best = union_all(claims).groupBy(*_MESSAGE)
-    return best.agg(F.max("row").alias("row"), F.expr("max_by(parent, (-link, parent)) AS parent"), F.expr("min(link) AS link"))
+    strongest = ("max(row) AS row", "max_by(parent, (-link, parent)) AS parent", "min(link) AS link")
+    return union_all(claims).groupBy(*_MESSAGE).agg(*map(F.expr, strongest))
 
 
 def link_messages(messages: DataFrame) -> DataFrame:

@@ -59,8 +59,9 @@ def _chi_squared_z(statistic: str, freedom: str) -> str:
 
 def _encoding(token: Column) -> Column:
     def if_fitting(encoding: Encoding) -> Column:
-        fits = token.rlike(("^(?=.*[0-9])" if encoding.needs_digit else "^") + f"[{encoding.alphabet}]{{3,}}$")
-        return F.when(fits, F.struct(F.lit(encoding.name).alias("encoding"), F.lit(encoding.alphabet).alias("alphabet")))
+        name, alphabet, needs_digit = encoding
+        fits = token.rlike(("^(?=.*[0-9])" if needs_digit else "^") + f"[{alphabet}]{{3,}}$")
+        return F.when(fits, F.struct(F.lit(name).alias("encoding"), F.lit(alphabet).alias("alphabet")))
 
     return F.coalesce(*map(if_fitting, ENCODINGS))
 
@@ -95,6 +96,8 @@ def measure_randomness(tokens: DataFrame) -> DataFrame:
         "*",
         "m / n * aggregate(counts, 0D, (total, seen) -> total + seen * seen) - n AS symbols",
         f"m / n * ({by_class}) - n AS classes",
+        "size(filter(products, product -> product < 0)) AS changes",
+        "aggregate(products, 0D, (total, product) -> total + product) AS covariation",
         "greatest(" + " + ".join(f"sign({within('alphabet', members)})" for members in _CLASSES) + " - 1, 1) AS kinds",
         # A short token has far fewer characters than symbols, and a more skewed statistic than chi-squared with m - 1
         # degrees of freedom. These are the degrees at which the skewness is right.
@@ -107,10 +110,11 @@ def measure_randomness(tokens: DataFrame) -> DataFrame:
         "n * log2(m) AS bits",
         f"{_chi_squared_z(rescaled, 'freedom')} AS z_symbols",
         f"{_chi_squared_z('classes', 'kinds')} AS z_classes",
-        "(abs(2 * size(filter(products, product -> product < 0)) - n + 1) - 1) / nullif(sqrt(n - 1), 0) AS z_runs",
-        "abs(aggregate(products, 0D, (total, product) -> total + product)) * 12 / (m * m - 1) / sqrt(n - 1) AS z_serial",
+        "(abs(2 * changes - n + 1) - 1) / nullif(sqrt(n - 1), 0) AS z_runs",
+        "abs(covariation) * 12 / (m * m - 1) / sqrt(n - 1) AS z_serial",
     )
-    tails = [_normal_tail("z_symbols"), _normal_tail("z_classes"), 2 * _normal_tail("z_runs"), 2 * _normal_tail("z_serial")]
+    tails = [_normal_tail(z) for z in ("z_symbols", "z_classes")]
+    tails += [2 * _normal_tail(z) for z in ("z_runs", "z_serial")]
     p_value = F.when(F.col("encoding").isNotNull(), F.least(F.lit(1.0), len(tails) * F.least(*tails)))
     return scores.select("given.*", "encoding", "bits", p_value.alias("p_value"))
 

@@ -23,8 +23,10 @@ class Kind(NamedTuple):
     min_length: int = 0
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+
 SHAPES = (
-    Kind("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Kind("assign", _ASSIGNMENT, group=2, min_length=6),
     Kind("access", r"AKIA[A-Z0-9]{16,}"),
     Kind("hex", r"[0-9a-f]{24,}"),
 )
@@ -56,9 +58,8 @@ def _candidates(docs: DataFrame) -> DataFrame:
     of_all_kinds = F.concat(*(_with_gaps(F.col("text"), kind) for kind in KINDS))
     found = texts(docs).select("doc_id", F.posexplode(of_all_kinds).alias("number", "match"))
     so_far = Window.partitionBy("doc_id", "kind").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
-    placed = found.select("doc_id", "number", "match.*").withColumns(
-        {"end": F.expr("sum(gap_chars + chars)").over(so_far), "end_byte": F.expr("sum(gap_bytes + chars)").over(so_far)}
-    )
+    ends = {"end": F.expr("sum(gap_chars + chars)"), "end_byte": F.expr("sum(gap_bytes + chars)")}
+    placed = found.select("*", "match.*").withColumns({name: total.over(so_far) for name, total in ends.items()})
     return placed.where("length(secret) >= min_length").selectExpr(
         "doc_id",
         "kind",

@@ -77,7 +77,7 @@ def smallest_connected(nodes, links) -> dict:
 
 
 # Names that the operators use for columns of their own, and names that need quoting.
-CLASHING_COLUMNS = "count row old new edit doc change kept name line words votes length offset start end a.b `c`".split()
+CLASHING_COLUMNS = "count row old new edit doc change kept name line words votes length offset end a.b `c`".split()
 
 
 def untidy_documents(spark, texts: dict):

@@ -31,7 +31,8 @@ def test_key_phrases_are_found_wherever_their_words_stand_in_a_row(spark, corpus
     texts = [*planted, *ODD_TEXTS, *sample_texts]
     labelled = license_labels(spark, corpus_folder(texts))
     rows = by_id(labelled).values()
-    assert_same_rows([list(row.values())[:6] for row in rows], [(at, *key_phrases_by_hand(t)) for at, t in enumerate(texts)])
+    expected = [(doc_id, *key_phrases_by_hand(text)) for doc_id, text in enumerate(texts)]
+    assert_same_rows([list(row.values())[:6] for row in rows], expected)
     for row in rows:
         assert set(row["base_labels"].split(",")) <= {"", *row["labels"].split(",")}
         assert (0.8 <= row["score"] <= 1) if row["labels"] else row["score"] == 0

@@ -59,7 +59,7 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, blocks):
         lines += [*drifting, drifting[0][::-1], sorted(drifting[0])]
     draw.shuffle(lines)
     docs = documents(spark, ["\n".join(map(" ".join, lines[at : at + 3])) for at in range(0, len(lines), 3)])
-    hashes = {(d, n): as_number(*halves) for d, n, *halves in rows_of(line_simhashes(docs).select("line.*", "low", "high"))}
+    hashes = {row[:2]: as_number(*row[2:]) for row in rows_of(line_simhashes(docs).select("line.*", "low", "high"))}
 
     def linked(a, b):
         differing = f"{hashes[a] ^ hashes[b]:0128b}"[::-1]

@@ -16,7 +16,15 @@ from tests.support import assert_same_rows, rows_of
 TEXT = prose("odd") + "\nUnder the MIT License, password=madeup123"
 TEXTS = {1: TEXT, 2: TEXT, 3: None, 4: ""}
 
-OPERATORS = [pack_documents, score_quality, exact_duplicates, license_spans, repeated_lines, near_duplicates, secret_spans]
+OPERATORS = [
+    pack_documents,
+    score_quality,
+    exact_duplicates,
+    license_spans,
+    repeated_lines,
+    near_duplicates,
+    secret_spans,
+]
 
 
 @pytest.mark.parametrize("operator", OPERATORS)

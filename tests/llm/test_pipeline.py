@@ -40,7 +40,7 @@ def test_each_stage_removes_its_own_kind_of_fault_from_untidy_rows(spark):
         docs = materialize(stage(spark, docs, ""))
         assert docs.dtypes == given.dtypes
         lengths = {doc_id: len(text) for doc_id, text in expected.items() if text != (CLEAN | PLANTED)[doc_id]}
-        assert_same_rows(docs, [(*CLASHING_COLUMNS, doc_id, text, lengths.get(doc_id)) for doc_id, text in expected.items()])
+        assert_same_rows(docs, [(*CLASHING_COLUMNS, *pair, lengths.get(pair[0])) for pair in expected.items()])
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, "")
     assert {doc_id for doc_id, *_ in rows_of(packed)} == set(expected)
 

@@ -78,7 +78,8 @@ def test_neighbouring_records_share_a_read(spark):
 
 
 def test_repeated_and_missing_ids_and_clashing_columns(spark, tmp_path):
-    rows = [(1, "u", "a", "x", "x"), (1, "u", "b", "x", "x"), (None, "u", "c", "x", "x"), *[(2, None, None, "x", "x")] * 2]
+    rows = [(1, "u", "a", "x", "x"), (1, "u", "b", "x", "x"), (None, "u", "c", "x", "x")]
+    rows += [(2, None, None, "x", "x")] * 2
     archive = archive_of(spark, tmp_path, rows, f"{PAGES}, payload string, refers_to string")
     expected = [(1, "u", "response", None, b"b"), (2, "about:blank", "response", None, b"")]
     assert_same_rows(archive.read(archive.index()), expected)
