@@ -3,13 +3,17 @@
 This is a minimum-cost flow in which every edge costs one per unit and carries at most its own
 quantity. It has no cycle, since that could be lowered.
 
-Both solvers start from nothing planned, so that accounts hold a *surplus* still to be delivered
-or a shortfall, and move surplus along cheapest paths only. A path may go back over an edge that
-is already planned, which saves one. Edges between cycle groups cannot change and are left out.
+Accounts hold a *surplus* still to be delivered, or a shortfall, and surplus moves along cheapest paths only. A path
+may go back over an edge that is already planned, which saves one. Edges between cycle groups cannot change.
+
+A plan is the least exactly if the accounts have *prices* under which no edge is *unsettled*: the edges along which
+the price rises by more than one are full, and those along which it rises by less are empty.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from decimal import Decimal
+from fractions import Fraction
 from heapq import heappop, heappush
 
 from pyspark.sql import DataFrame
@@ -21,12 +25,19 @@ from ledgerfold.graph.components import GROUP, split_at_groups
 from ledgerfold.graph.traversal import group_names
 from ledgerfold.operators.balances import postings
 from ledgerfold.operators.flows import drop_dust
-from ledgerfold.plans.groups import by_size
+from ledgerfold.plans.groups import by_size, map_slices
 from ledgerfold.plans.joins import join_on, union_tagged
 from ledgerfold.plans.ordering import running_sums
-from ledgerfold.plans.workspace import iterate, materialize
+from ledgerfold.plans.workspace import iterate, materialize, materialize_counting
 from ledgerfold.schemas import BY_PRODUCT, EDGE_VALUES, ROUTE
 
+_PRICED = f"""acc_from string, acc_to string, spare {EXACT_DECIMAL}, planned {EXACT_DECIMAL},
+    from_price bigint, to_price bigint"""
+_UNSETTLED = "(to_price - from_price > 1 AND spare > 0 OR to_price - from_price < 1 AND planned > 0)"
+
+# Slices are given up after so many passes without a new low in the number of unsettled edges.
+_PATIENCE = 3
+
 
 def least_volume_plan(edges: DataFrame, by: Sequence[str] = BY_PRODUCT) -> DataFrame:
     """Transfers on the given edges that keep every balance and move the least total quantity.
@@ -51,23 +62,46 @@ def _group_by_group(edges: DataFrame) -> DataFrame:
 
 
 def _least_volume_in_task(edges: list[tuple]) -> Iterator[tuple]:
-    """Move ``2 * i`` plans more on the i-th inner edge and move ``2 * i + 1`` less; ``room`` is how much each can."""
     group = group_names(edges)
     inner = [edge for edge in edges if group[edge[0]] == group[edge[1]]]
+    room, _ = _replan([(sender, receiver, 0, to_attos(quantity)) for sender, receiver, quantity in inner])
+    yield from (edge for edge in edges if group[edge[0]] != group[edge[1]])
+    yield from ((sender, receiver, from_attos(planned)) for (sender, receiver, _), planned in zip(inner, room[1::2]))
+
+
+def _improve_slice(edges: list[tuple]) -> Iterator[tuple]:
+    """Replan some edges of a book, and lower the prices of their accounts until none of them is unsettled."""
+    room, exits = _replan([(*edge[:2], *(int(Fraction(amount) * 10**18) for amount in edge[2:4])) for edge in edges])
+    price = {account: held for edge in edges for account, held in zip(edge[:2], edge[4:])}
+    lowered = list(price)
+    for here in lowered:
+        for move, there, step in exits[here]:
+            if room[move] and price[here] + step < price[there]:
+                price[there] = price[here] + step
+                lowered.append(there)
+    for (sender, receiver, *_), *amounts in zip(edges, room[::2], room[1::2]):
+        yield sender, receiver, *(Decimal(f"{attos // 1000}e-15") for attos in amounts), price[sender], price[receiver]
+
+
+def _replan(edges: list[tuple]) -> tuple[list[int], dict]:
+    """The least plan with the balances of the given one, of (sender, receiver, spare, planned) in whole numbers.
+
+    Move ``2 * i`` plans more on the i-th edge and move ``2 * i + 1`` less. Returns the ``room`` for each, which is
+    the edge's new spare and planned amount, and the moves out of each account.
+    """
     room, exits, surplus = [], defaultdict(list), Counter()
-    for sender, receiver, quantity in inner:
+    for sender, receiver, spare, planned in edges:
         exits[sender].append((len(room), receiver, 1))
         exits[receiver].append((len(room) + 1, sender, -1))
-        room += [to_attos(quantity), 0]
-        surplus[sender] += room[-2]
-        surplus[receiver] -= room[-2]
+        room += [spare + planned, 0]
+        surplus[sender] += planned
+        surplus[receiver] -= planned
     price = dict.fromkeys(exits, 0)
     while sources := [account for account, amount in surplus.items() if amount > 0]:
         downhill = _cheapest_moves(sources, exits, room, price)
         for source in sources:
             _deliver(source, downhill, room, surplus)
-    yield from (edge for edge in edges if group[edge[0]] != group[edge[1]])
-    yield from ((sender, receiver, from_attos(planned)) for (sender, receiver, _), planned in zip(inner, room[1::2]))
+    return room, exits
 
 
 def _cheapest_moves(sources: list[str], exits: dict, room: list[int], price: dict[str, int]) -> dict[str, list]:
@@ -122,18 +156,43 @@ def _deliver(source: str, downhill: dict[str, list], room: list[int], surplus: C
 
 
 def _least_volume_by_joins(edges: DataFrame) -> DataFrame:
-    """Push-relabel with exact labels: find the cheapest moves, push along them until all is stuck, and repeat.
+    """Improve the plan in slices that fit a task, and finish by push-relabel if that stalls."""
+    limits = materialize(_movable(edges))
+    amounts = f"cast(0 AS {EXACT_DECIMAL}) AS spare", f"cast(movable / unit AS {EXACT_DECIMAL}) AS planned"
+    plan, unsettled = limits.selectExpr(*EDGE, *amounts, "0L AS from_price", "0L AS to_price"), []
+    while 0 not in unsettled:
+        if unsettled and unsettled.index(min(unsettled)) < len(unsettled) - _PATIENCE:
+            plan = _push_relabel(plan)
+            break
+        plan, count = materialize_counting(_improve_in_slices(plan, seed=len(unsettled)), _UNSETTLED)
+        unsettled.append(count)
+    quantity = exact_difference("quantity", "if(planned = 0 AND spare > 0, movable, double(spare) * unit)")
+    return plan.join(limits, EDGE).select(*EDGE, quantity.alias("quantity"))
+
+
+def _improve_in_slices(plan: DataFrame, seed: int) -> DataFrame:
+    """One pass. The edges that could take part in an improvement are put into the same slices."""
+    promising = f"{_UNSETTLED} OR spare > 0 AND planned > 0"
+    order = f"struct(NOT ({promising}), abs(to_price - from_price - 1), xxhash64(acc_from, acc_to, {seed})) AS turn"
+    improved = materialize(map_slices(plan.selectExpr("*", order), ["book"], "turn", _improve_slice, _PRICED))
+    offers = improved.selectExpr("book", "stack(2, acc_from, from_price, acc_to, to_price) AS (account, price)")
+    prices = materialize(offers.groupBy(*VERTEX).agg(F.min("price").alias("price")))
+    return at_both_ends(improved.drop("from_price", "to_price"), prices, "price").select(plan.columns)
+
+
+def _push_relabel(priced: DataFrame) -> DataFrame:
+    """Fill or empty the unsettled edges, then find the cheapest moves, push along them until all is stuck, and repeat.
 
     ``step`` is 1 on an edge whose cheapest move plans more, -1 if it plans less, else 0.
     """
-    limits = materialize(_movable(edges))
-    nothing_planned = limits.selectExpr(
-        *EDGE, f"cast(movable / unit AS {EXACT_DECIMAL}) AS spare", f"cast(0 AS {EXACT_DECIMAL}) AS planned"
+    change = f"if({_UNSETTLED}, if(to_price > from_price, spare, -planned), 0)"
+    settled = priced.selectExpr(
+        *EDGE,
+        f"cast(spare - {change} AS {EXACT_DECIMAL}) AS spare",
+        f"cast(planned + {change} AS {EXACT_DECIMAL}) AS planned",
     )
-    plan = materialize(_mark_cheapest_moves(nothing_planned))
-    plan = iterate(plan, lambda marked: _mark_cheapest_moves(iterate(marked, _push, "moved")), "step != 0")
-    quantity = exact_difference("quantity", "if(planned = 0 AND spare > 0, movable, double(spare) * unit)")
-    return plan.join(limits, EDGE).select(*EDGE, quantity.alias("quantity"))
+    plan = materialize(_mark_cheapest_moves(settled))
+    return iterate(plan, lambda marked: _mark_cheapest_moves(iterate(marked, _push, "moved")), "step != 0")
 
 
 def _movable(edges: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 
 from ledgerfold import schemas
+from ledgerfold.graph import least_volume
 from ledgerfold.graph.acyclic import drain_all_cycles
 from ledgerfold.graph.least_volume import least_volume_plan
 from ledgerfold.queries import graph
@@ -51,6 +52,13 @@ def test_cycle_groups_too_large_for_a_task(spark, group_limit):
         assert_least_volume(edges, rows_of(least_volume_plan(flows(spark, edges))))
 
 
+def test_a_group_of_a_few_times_the_limit_is_solved_in_slices_alone(spark, group_limit, monkeypatch):
+    monkeypatch.delattr(least_volume, "_push_relabel")
+    edges = random_edges(books=1, accounts=40, rows=280)
+    with group_limit(100):
+        assert_least_volume(edges, rows_of(least_volume_plan(flows(spark, edges))))
+
+
 def test_vast_quantities_give_the_same_plan_on_both_sides_of_the_limit(spark, group_limit):
     edges = flows(spark, parse_flows("A>B 3e22, B>C 0.25, C>A 2") + parse_flows("A>B 3e22, B>C 3e22, C>A 5e22", "ALL"))
     in_task = rows_of(least_volume_plan(edges))
