@@ -30,8 +30,10 @@ SPLIT_ABOVE_BYTES = 16 << 20
 _PART_BYTES = 1 << 19
 _CUT = f"</{ROW_TAG}>".encode()
 
-# Spark hands a file over as the pieces between these. Every element has one, in every encoding.
-_SEPARATOR = b"/"
+# Spark hands a file over as the pieces between separators, and can be told to skip those that are too long.
+# The cut gives the fewest pieces. A file that loses some is read again by a byte that every element has.
+_SKIP_LONG_PIECES = {"mapreduce.input.linerecordreader.line.maxlength": 16 << 20}
+_SLASH = b"/"
 
 _START_TAG = re.compile(rb"""<([^\s>/]+)(?:[^"'>]|"[^"]*"|'[^']*')*>""")
 
@@ -49,8 +51,14 @@ def read_leg_files(spark: SparkSession, path: str | list[str], split_above: int
     files = read_files(spark, path, "xml")
     small = files.where(f"length <= {split_above}").selectExpr("path AS file_id", "content AS xml_text")
     parsed = materialize(parse_leg_files(small))
-    if large := [literal_path(row.path) for row in files.where(f"length > {split_above}").select("path").collect()]:
-        parsed = parsed.unionByName(_with_file_verdicts(_parse_parts(_read_parts(files, large))))
+    large = files.where(f"length > {split_above}").selectExpr("path AS file_id", "length")
+    for separator in (_CUT, _SLASH):
+        if not (paths := [literal_path(row.file_id) for row in large.collect()]):
+            break
+        raw = materialize(_read_parts(spark, paths, separator), wide=True)
+        frames = materialize(_frames(raw, large, separator))
+        parsed = parsed.unionByName(_with_file_verdicts(_parse_parts(_framed(raw, frames))))
+        large = large.join(frames, "file_id", "anti")
     return parsed
 
 
@@ -66,19 +74,19 @@ def _frame(start: bytes) -> tuple[bytes | None, bytes | None]:
     return (start[: root.end()], b"</%s>" % root[1]) if root and _CUT in start else (None, None)
 
 
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, bytes]]:
+def _stretches(batches: Iterator[pa.RecordBatch], separator: bytes) -> Iterator[tuple[tuple, bytes]]:
     """The pieces joined again, each behind its separator, with the (path, block) that they come from."""
     for batch in batches:
         *source, pieces = batch.columns
         changes = (pc.run_end_encode(column).run_ends.to_pylist() for column in source)
         for start, end in pairwise(sorted({0}.union(*changes))):
-            joined = pc.binary_join(pa.ListArray.from_arrays([start, end], pieces), _SEPARATOR)
-            yield tuple(column[start].as_py() for column in source), _SEPARATOR + joined[0].as_py()
+            joined = pc.binary_join(pa.ListArray.from_arrays([start, end], pieces), separator)
+            yield tuple(column[start].as_py() for column in source), separator + joined[0].as_py()
 
 
-def _cut(stretches: Iterator[bytes], starts_file: bool) -> Iterator[bytes]:
+def _cut(stretches: Iterator[bytes], separator: bytes, starts_file: bool) -> Iterator[bytes]:
     """The parts of one block. The first ends as early as it can, since it only completes the block before."""
-    held, size, skip = bytearray(), _PART_BYTES * starts_file, len(_SEPARATOR) * starts_file
+    held, size, skip = bytearray(), _PART_BYTES * starts_file, len(separator) * starts_file
     for stretch in stretches:
         held, skip = held + stretch[skip:], 0
         while (found := held.find(_CUT, size)) >= 0 or len(held) > 4 * _PART_BYTES:
@@ -89,28 +97,40 @@ def _cut(stretches: Iterator[bytes], starts_file: bool) -> Iterator[bytes]:
     yield from map(bytes, [whole + cut, rest] if cut else [rest])
 
 
-def _read_parts(files: DataFrame, paths: list[str]) -> DataFrame:
-    """Each part's ``content``, with the ``opening`` and ``closing`` that make a document of it."""
+def _read_parts(spark: SparkSession, paths: list[str], separator: bytes) -> DataFrame:
+    """Each part's ``content`` and size; a file's first part also has the file's ``_frame``."""
     schema = to_arrow_schema(StructType.fromDDL(_RAW))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (path, block), stretches in groupby(_stretches(batches), lambda stretch: stretch[0]):
-            for part, content in enumerate(_cut((stretch for _, stretch in stretches), block == 0)):
+        for (path, block), stretches in groupby(_stretches(batches, separator), lambda stretch: stretch[0]):
+            for part, content in enumerate(_cut((stretch for _, stretch in stretches), separator, block == 0)):
                 values = (path, block, part, *(_frame(content) if block == part == 0 else (None, None)), content)
                 yield pa.record_batch([[value] for value in values], schema=schema)
 
-    pieces = files.sparkSession.read.text(paths, lineSep=_SEPARATOR.decode())
+    reader = spark.read.options(**(_SKIP_LONG_PIECES if separator == _CUT else {}))
+    pieces = reader.text(paths, lineSep=separator.decode())
     raw = pieces.selectExpr("_metadata.file_path", "_metadata.file_block_start", "binary(value)").mapInArrow(run, _RAW)
-    raw = materialize(raw.withColumns({"file_id": file_uri("file_id"), "bytes": F.length("content")}), wide=True)
-    frames = raw.groupBy("file_id").agg(
+    return raw.withColumns({"file_id": file_uri("file_id"), "bytes": F.length("content")})
+
+
+def _frames(raw: DataFrame, files: DataFrame, separator: bytes) -> DataFrame:
+    """The frame and the last part of each file that was read completely.
+
+    The text reader drops a byte order mark of three bytes, which does no harm, and a separator that ends the file.
+    """
+    read = raw.groupBy("file_id").agg(
         F.expr("struct(max(opening) AS opening, max(closing) AS closing, max(struct(block, part)) AS last) AS file"),
         F.sum("bytes").alias("bytes"),
     )
-    # The text reader drops a byte order mark of three bytes, which does no harm, and a separator that ends the file.
-    frames = frames.join(files.selectExpr("path AS file_id", "length"), "file_id").selectExpr(
-        "file_id", "file", f"if((length - bytes) % 3 = 1, X'{_SEPARATOR.hex()}', X'') AS dropped"
-    )
-    return raw.join(materialize(frames), "file_id").selectExpr(
+    dropped = F.when(F.expr("length - bytes IN (0, 3)"), b"")
+    if separator == _SLASH:
+        dropped = dropped.otherwise(_SLASH)
+    return read.join(files, "file_id").select("file_id", "file", dropped.alias("dropped")).dropna(subset="dropped")
+
+
+def _framed(raw: DataFrame, frames: DataFrame) -> DataFrame:
+    """Each part with the ``opening`` and ``closing`` that make a document of it."""
+    return raw.join(frames, "file_id").selectExpr(
         *_PART,
         "if(block = 0 AND part = 0, X'', file.opening) AS opening",
         "content",

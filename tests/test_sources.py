@@ -68,6 +68,9 @@ def test_a_path_without_xml_files_is_refused(spark, tmp_path, name):
 @pytest.mark.parametrize("split_bytes", [4096, 1 << 27])
 def test_reading_in_parts_gives_what_reading_whole_does(spark, configured, monkeypatch, tmp_path, split_bytes):
     monkeypatch.setattr(leg_files, "_PART_BYTES", 2000)
+    monkeypatch.setattr(leg_files, "_SKIP_LONG_PIECES", dict.fromkeys(leg_files._SKIP_LONG_PIECES, 3000))
+    read_parts, read_by = leg_files._read_parts, {}
+    monkeypatch.setattr(leg_files, "_read_parts", lambda *call: read_by.update({call[2]: call[1]}) or read_parts(*call))
     sound = long_document()
     with_legs = {
         "sound [1] %20 é.xml": sound.encode(),
@@ -105,6 +108,7 @@ def test_reading_in_parts_gives_what_reading_whole_does(spark, configured, monke
         later_parts = in_parts.where("first_index > 0 AND leg_count = 300")
         assert by_name(later_parts.select("file_id")).keys() == with_legs.keys()
         assert in_parts.where("size(legs) > 60").isEmpty()
+        assert {Path(path).name for path in read_by[b"/"]} & with_legs.keys() == {"wide.xml", "spaced.xml"}
         in_parts.unpersist()
 
 
