@@ -77,7 +77,7 @@ class WarcArchive:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._index = f"{folder}/index"
-        self._records = Location(spark, f"{folder}/records").uri()
+        self._records = Location(spark, f"{folder}/records").uri().replace("s3a://", "s3://")
 
     def write(self, pages: DataFrame, min_revisit_bytes: int = 1000, max_file_bytes: int = 1 << 30) -> None:
         """Write one record for each page (page_id, url, html), and the index. An existing archive is refused.
