@@ -5,11 +5,16 @@ A line is normalised to its lower-cased words, and lines that are then equal are
 are blocks agree on a whole block; those that differ in more often do. Forms that share a block are linked if
 their edit similarity, counted in words, is high enough. Of each connected group the first line stays.
 
-A bucket is not expanded into its pairs. Its members are first compared with its first member only, and
-after that only where they still belong to different groups, which gives the same groups as all pairs would.
+Every word counts in all bits, but several times as much in one block, which its hash picks. The bits that an
+edit flips then lie mostly in one or two blocks, and far more often leave another whole.
+
+A bucket is not expanded into its pairs. Its members are compared with its first member only, and if many are
+left over, with the first of those. After that they are compared only where they still belong to different groups,
+which gives the same groups as all pairs would.
 """
 
 import operator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.llm.components import smallest_reachable
 from ledgerfold.llm.corpus import bind, matches, rewrite, texts
-from ledgerfold.plans.joins import join_on
+from ledgerfold.plans.joins import join_on, union_all
 from ledgerfold.plans.workspace import distill, materialize, materialize_counting
 
 LINE_WORD = r"[\p{L}\p{N}\p{M}]+"
@@ -28,12 +33,18 @@ _HALVES = ("low", "high")
 _FORM = ["digest_low", "digest_high"]
 
 # One 64-bit sum counts four bits of the hash at once, in lanes of 16 bits. A word weighs its length up to a
-# limit, so that frequent short words do not make all lines alike. So that no lane overflows, a line with
-# more distinct words than a stretch has one SimHash for each stretch.
+# limit, so that frequent short words do not make all lines alike. So that no lane overflows, the emphasis shrinks
+# in very long lines, and one with more distinct words than a stretch has one SimHash for each stretch.
 _LANE_BITS, _LANE_ONES = 16, 0x0001000100010001
-_MAX_WEIGHT = 8
+_SUMS = [(half, by) for half in _HALVES for by in range(_LANE_BITS)]
+_MAX_WEIGHT, _MAX_EMPHASIS = 8, 16
 _STRETCH_WORDS = (1 << _LANE_BITS - 1) // _MAX_WEIGHT - 1
 
+# How often a bucket gets another first member while more than so many are left over. This only saves comparisons.
+_STAR_ROUNDS, _FEW_LEFT = 4, 100
+
+_SECTION_WORDS = 1000
+
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -57,52 +68,62 @@ def _words(line: Column) -> Column:
     return matches(F.lower(line), LINE_WORD)
 
 
-def line_simhashes(docs: DataFrame) -> DataFrame:
+def line_simhashes(docs: DataFrame, blocks: int) -> DataFrame:
     """Every ``line`` (doc_id, line_no) that has a word, with a digest of its form, ``n_words`` and its SimHash."""
     lines = texts(docs).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "content"))
-    worded = lines.select("doc_id", "line_no", _words(F.col("content")).alias("words"))
+    worded = lines.where(F.col("content").rlike(LINE_WORD)).withColumn("words", _words(F.col("content")))
     line = ["doc_id", "line_no", *_FORM, "n_words"]
-    described = worded.selectExpr(
-        "*", "xxhash64(0, words) AS digest_low", "xxhash64(1, words) AS digest_high", "size(words) AS n_words"
+    # In a short line, a word with much emphasis would decide its block alone.
+    for_short_lines, for_long_lines = "size(features) div 3", f"{_STRETCH_WORDS} div (size(features) + 1)"
+    described = worded.withColumn("features", F.array_distinct("words")).selectExpr(
+        "*",
+        "xxhash64(0, words) AS digest_low",
+        "xxhash64(1, words) AS digest_high",
+        "size(words) AS n_words",
+        f"greatest(least({for_short_lines}, {for_long_lines}, {_MAX_EMPHASIS}), 1) AS emphasis",
     )
-    features = described.select(*line, F.posexplode(F.array_distinct("words")).alias("place", "word")).selectExpr(
+    features = described.select(*line, "emphasis", F.expr("posexplode_outer(features) AS (place, word)")).selectExpr(
         *line,
+        "emphasis",
         f"place div {_STRETCH_WORDS} AS stretch",
         f"least(octet_length(word), {_MAX_WEIGHT}) AS weight",
+        f"pmod(hash(word), {blocks}) AS home",
         "xxhash64(word) AS low",
         "xxhash64(xxhash64(word)) AS high",
     )
-    shifts = range(_LANE_BITS)
-    sums = [f"sum(({half} >>> {by} & {_LANE_ONES}) * weight) AS {half}{by}" for half in _HALVES for by in shifts]
-    counted = features.groupBy(*line, "stretch").agg(F.expr("sum(weight) div 2 AS tie"), *map(F.expr, sums))
+    weights = {f"weight{block}": F.expr(f"weight * if(home = {block}, emphasis, 1)") for block in range(blocks)}
+    sums = [
+        f"sum(({half} >>> {by} & {_LANE_ONES}) * weight{number % blocks}) AS {half}{by}"
+        for number, (half, by) in enumerate(_SUMS)
+    ]
+    ties = [f"sum(weight{block}) div 2 AS tie{block}" for block in range(blocks)]
+    counted = features.withColumns(weights).groupBy(*line, "stretch").agg(*map(F.expr, ties + sums))
+
+    # The subtraction sets the top bit of exactly those lanes that count more than a tie.
+    bits, tops = {half: [] for half in _HALVES}, (_LANE_ONES >> _LANE_BITS) << _LANE_BITS - 1
+    for number, (half, by) in enumerate(_SUMS):
+        lifted = f"({half}{by} - ((tie{number % blocks} + 1) * {_LANE_ONES} - {tops})) ^ (1L << 63)"
+        bits[half].append(f"((({lifted}) >>> {_LANE_BITS - 1} & {_LANE_ONES}) << {by})")
+    halves = (f"{' | '.join(bits[half])} AS {half}" for half in _HALVES)
+    return counted.selectExpr("struct(doc_id, line_no) AS line", *_FORM, "n_words", *halves)
 
-    def majority(half: str) -> str:
-        # A lane's top bit is set after this subtraction exactly if the lane counts more than a tie.
-        lift = f"(tie + 1) * {_LANE_ONES} - {(_LANE_ONES >> _LANE_BITS) << _LANE_BITS - 1}"
-        tops = (f"(({half}{by} - ({lift})) ^ (1L << 63)) >>> {_LANE_BITS - 1} & {_LANE_ONES}" for by in shifts)
-        return " | ".join(f"(({top}) << {by})" for by, top in zip(shifts, tops)) + f" AS {half}"
 
-    return counted.selectExpr("struct(doc_id, line_no) AS line", *_FORM, "n_words", *map(majority, _HALVES))
+def _buckets(blocks: int) -> Column:
+    """For each block, a key made of its number and its bits. The sums are dealt to the blocks in turn."""
 
+    def bits(block: int, half: str) -> Column:
+        mask = " | ".join(["0L", *(f"({_LANE_ONES} << {by})" for side, by in _SUMS[block::blocks] if side == half)])
+        return F.expr(f"{half} & ({mask})")
 
-def _buckets(blocks: int) -> Column:
-    """For each block, a key made of its number and its bits."""
-    keys = []
-    for block in range(blocks):
-        mask = (1 << _BITS * (block + 1) // blocks) - (1 << _BITS * block // blocks)
-        as_bytes = mask.to_bytes(_BITS // 8, "little")
-        masks = [int.from_bytes(part, "little", signed=True) for part in (as_bytes[:8], as_bytes[8:])]
-        keys.append(F.xxhash64(F.lit(block), *(F.col(half).bitwiseAND(bits) for half, bits in zip(_HALVES, masks))))
-    return F.array(*keys)
+    return F.array(*(F.xxhash64(F.lit(block), *(bits(block, half) for half in _HALVES)) for block in range(blocks)))
 
 
 def _shared_buckets(forms: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each ``member`` of a ``bucket`` that has several, with the bucket's ``first`` member."""
+    """Each ``member`` of a ``bucket`` that has several."""
     posted = forms.select(F.explode(_buckets(matching.blocks)).alias("bucket"), "line", "n_words", *_HALVES)
     shared = posted.groupBy("bucket").count().where("count > 1").select("bucket")
     members = join_on(posted, shared, ["bucket"], "semi")
-    members = materialize(members.select("bucket", F.struct("line", "n_words", *_HALVES).alias("member")))
-    return materialize(join_on(members, members.groupBy("bucket").agg(F.min("member").alias("first")), ["bucket"]))
+    return materialize(members.select("bucket", F.struct("line", "n_words", *_HALVES).alias("member")))
 
 
 def _spellings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -132,24 +153,42 @@ def _links(pairs: DataFrame, spellings: DataFrame, matching: LineMatching) -> Da
         "least(one.line, other.line) AS a", "greatest(one.line, other.line) AS b", f"{allowed} AS allowed"
     ).distinct()
     spelled = candidates.join(spellings.toDF("b", "b_words"), "b").join(spellings.toDF("a", "a_words"), "a")
-    return spelled.where("levenshtein(a_words, b_words, allowed) >= 0").select("a", "b")
+    # The edits of a long line, counted section by section, are an upper bound that takes only linear time.
+    sections = (f"substr({words}, start, {_SECTION_WORDS})" for words in ("a_words", "b_words"))
+    starts = f"sequence(1, greatest(length(a_words), length(b_words)), {_SECTION_WORDS})"
+    bound = f"aggregate({starts}, 0, (edits, start) -> edits + levenshtein({', '.join(sections)}))"
+    plainly = f"length(a_words) > {_SECTION_WORDS} AND {bound} <= allowed"
+    return spelled.where(f"if({plainly}, 0, levenshtein(a_words, b_words, allowed)) >= 0").select("a", "b")
+
+
+def _star_links(members: DataFrame, spellings: DataFrame, matching: LineMatching) -> Iterator[DataFrame]:
+    """The links between the members of each bucket and its first, and again among many that are left over."""
+    for _ in range(_STAR_ROUNDS):
+        firsts = members.groupBy("bucket").agg(F.min("member").alias("one"), F.count("*").alias("size"))
+        pairs = materialize(join_on(members, firsts, ["bucket"]).where("member.line != one.line"))
+        links = materialize(_links(pairs.withColumnRenamed("member", "other"), spellings, matching))
+        yield links
+        left = pairs.where(F.col("size") > _FEW_LEFT).join(links, F.expr("member.line = b AND one.line = a"), "anti")
+        crowded = left.groupBy("bucket").count().where(F.col("count") > _FEW_LEFT)
+        members, remaining = materialize_counting(join_on(left.drop("one", "size"), crowded, ["bucket"], "semi"))
+        if not remaining:
+            return
 
 
 def _later_forms(docs: DataFrame, forms: DataFrame, matching: LineMatching) -> DataFrame:
     """The first ``line`` of every form that is connected to an earlier form."""
     members = _shared_buckets(forms, matching)
     spellings = materialize(_spellings(docs, members.select("member.line")))
-
-    with_first = members.where("member.line != first.line").selectExpr("first AS one", "member AS other")
-    roots = smallest_reachable(materialize(_links(with_first, spellings, matching)))
+    roots = smallest_reachable(union_all(_star_links(members, spellings, matching)))
 
     def grouped(rows: DataFrame, line: str, name: str) -> DataFrame:
         found = rows.join(roots, F.col(line) == F.col("node"), "left")
         return found.withColumn(name, F.coalesce("root", line)).drop("node", "root")
 
-    members = materialize(grouped(grouped(members, "member.line", "group"), "first.line", "first_group"))
-    apart = members.where("group != first_group").selectExpr("bucket", "member AS one", "group AS own_group")
-    across = apart.join(members, "bucket").where("group = first_group OR group < own_group")
+    members = materialize(grouped(members, "member.line", "group"))
+    asking = members.selectExpr("bucket", "member AS one", "group AS own_group")
+    earlier = join_on(asking, members.select("bucket", "group").distinct(), ["bucket"]).where("group < own_group")
+    across = earlier.join(members, ["bucket", "group"])
     further = _links(across.selectExpr("one", "member AS other"), spellings, matching)
     further, found = materialize_counting(grouped(grouped(further, "a", "a"), "b", "b"))
     later = roots.unionByName(smallest_reachable(further)) if found else roots
@@ -164,7 +203,7 @@ def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
     """
 
     def build() -> DataFrame:
-        lines = materialize(line_simhashes(docs))
+        lines = materialize(line_simhashes(docs, matching.blocks))
         first = F.min("line").alias("line")
         forms = materialize(lines.groupBy(*_FORM, "n_words", *_HALVES).agg(first, F.count("*").alias("copies")))
         copied = forms.where("copies > 1").selectExpr(*_FORM, "line AS first")

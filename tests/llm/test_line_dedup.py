@@ -5,6 +5,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
+from ledgerfold.llm import line_dedup
 from ledgerfold.llm.line_dedup import LineMatching, drop_repeated_lines, line_simhashes, repeated_lines
 from ledgerfold.llm.queries import line_deduplicated_documents
 from tests.llm.support import ODD_TEXTS, by_id, documents, invented_words, smallest_connected
@@ -28,6 +29,10 @@ def as_number(low, high):
     return low % 2**64 + (high % 2**64 << 64)
 
 
+def block_of(bit, blocks):
+    return (bit // 64 * 16 + bit % 16) % blocks
+
+
 def edited(words, draw, edits):
     words = list(words)
     for _ in range(edits):
@@ -37,20 +42,40 @@ def edited(words, draw, edits):
 
 
 def test_simhash_is_the_weighted_majority_of_the_word_hashes(spark):
-    lines = ["alone", "tie one", " ".join(invented_words(1, 60)), " ".join(f"word{at:05}" for at in range(4095))]
+    lines = ["alone", "tie one", " ".join(invented_words(1, 20)), " ".join(invented_words(2, 90))]
+    lines += [" ".join(f"word{at:05}" for at in range(size)) for size in (254, 1000, 4095)]
     vocabulary = table(spark, "word string", [(word,) for word in set(" ".join(lines).split())])
-    hashed = vocabulary.select("word", F.xxhash64("word"), F.xxhash64(F.xxhash64("word")))
-    hashes = {word: as_number(low, high) for word, low, high in rows_of(hashed)}
-    found = rows_of(line_simhashes(documents(spark, lines)).select("line.doc_id", "low", "high"))
+    hashed = vocabulary.select("word", F.hash("word"), F.xxhash64("word"), F.xxhash64(F.xxhash64("word")))
+    hashes = {word: (home % 5, as_number(low, high)) for word, home, low, high in rows_of(hashed)}
+
+    def vote(word, bit, emphasis):
+        home, bits = hashes[word]
+        return min(len(word), 8) * (emphasis if home == block_of(bit, 5) else 1) * (1 if bits >> bit & 1 else -1)
+
+    found = rows_of(line_simhashes(documents(spark, lines), 5).select("line.doc_id", "low", "high"))
     assert len(found) == len(lines)
     for doc_id, low, high in found:
         words = set(lines[doc_id].split())
-        leads = (sum(min(len(word), 8) * (2 * (hashes[word] >> bit & 1) - 1) for word in words) for bit in range(128))
+        emphasis = max(min(len(words) // 3, 4095 // (len(words) + 1), 16), 1)
+        leads = (sum(vote(word, bit, emphasis) for word in words) for bit in range(128))
         assert as_number(low, high) == sum(1 << bit for bit, lead in enumerate(leads) if lead > 0)
 
 
-@pytest.mark.parametrize("blocks", [5, 16])
-def test_groups_equal_those_of_comparing_all_pairs(spark, blocks):
+def test_most_lines_with_one_word_replaced_are_found(spark):
+    least_shares, lines = {20: 0.7, 50: 0.95}, []
+    for size in least_shares:
+        for seed in range(200):
+            words = invented_words(f"{size} {seed}", size)
+            lines += [words, [*words[: seed % size], f"other{seed}", *words[seed % size + 1 :]]]
+    repeats = [doc_id for doc_id, _ in rows_of(repeated_lines(documents(spark, map(" ".join, lines))))]
+    assert all(doc_id % 2 for doc_id in repeats)
+    for size, least_share in least_shares.items():
+        assert sum(len(lines[doc_id]) == size for doc_id in repeats) >= least_share * 200
+
+
+@pytest.mark.parametrize(("blocks", "few_left"), [(5, 100), (16, 100), (16, 2)])
+def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch, blocks, few_left):
+    monkeypatch.setattr(line_dedup, "_FEW_LEFT", few_left)
     draw, lines = random.Random(blocks), []
     for family in range(6):
         drifting = [invented_words(family, 30)]
@@ -59,13 +84,13 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, blocks):
         lines += [*drifting, drifting[0][::-1], sorted(drifting[0])]
     draw.shuffle(lines)
     docs = documents(spark, ["\n".join(map(" ".join, lines[at : at + 3])) for at in range(0, len(lines), 3)])
-    hashes = {row[:2]: as_number(*row[2:]) for row in rows_of(line_simhashes(docs).select("line.*", "low", "high"))}
+    hashed = line_simhashes(docs, blocks).select("line.*", "low", "high")
+    hashes = {row[:2]: as_number(*row[2:]) for row in rows_of(hashed)}
 
     def linked(a, b):
-        differing = f"{hashes[a] ^ hashes[b]:0128b}"[::-1]
-        parts = (differing[128 * at // blocks : 128 * (at + 1) // blocks] for at in range(blocks))
+        differing = [block_of(bit, blocks) for bit in range(128) if (hashes[a] ^ hashes[b]) >> bit & 1]
         one, other = lines[3 * a[0] + a[1]], lines[3 * b[0] + b[1]]
-        near = differing.count("1") <= 32 and any("1" not in part for part in parts)
+        near = len(differing) <= 32 and len(set(differing)) < blocks
         return near and 5 * edit_distance(one, other) <= max(len(one), len(other))
 
     groups = smallest_connected(hashes, (pair for pair in combinations(hashes, 2) if linked(*pair)))
@@ -74,6 +99,16 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, blocks):
     assert_same_rows(repeated_lines(docs, LineMatching(blocks=blocks)), expected)
 
 
+def test_a_large_group_behind_an_unlike_first_line_is_not_compared_in_pairs(spark, monkeypatch):
+    links, compared = line_dedup._links, []
+    monkeypatch.setattr(line_dedup, "_links", lambda pairs, *by: compared.append(pairs.count()) or links(pairs, *by))
+    words = invented_words("crowd", 400)
+    lines = [words[::-1], words, *([*words, f"visitor{number}"] for number in range(600))]
+    repeats = {doc_id for doc_id, _ in rows_of(repeated_lines(documents(spark, map(" ".join, lines))))}
+    assert min(repeats) == 2 and len(repeats) > 590
+    assert sum(compared) < 20 * len(lines)
+
+
 def test_the_first_occurrence_stays_and_lines_without_words_are_left_alone(spark):
     vast = " ".join(invented_words("vast", 20_000))
     texts = {
