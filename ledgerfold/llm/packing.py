@@ -40,7 +40,7 @@ class BestFit:
     documents: int | None = None
     attention: int | None = None
     score: Literal["norm", "dot"] = "norm"
-    weights: tuple[float, float, float] | None = None
+    weights: tuple[float, float, float] = (1.0, 1.0, 1.0)
 
     def __post_init__(self):
         if self.score not in ("norm", "dot"):
@@ -58,8 +58,7 @@ class BestFit:
         if lengths[0] > self.longest_piece:
             raise ValueError(f"a piece of {lengths[0]} tokens fits no sequence")
         capacity = np.array([self.tokens, self.documents or self.tokens, self.attention or self.tokens**2])
-        # By default, a capacity that cannot run out before the tokens do has no say.
-        weights = np.array(self.weights or (1, bool(self.documents), bool(self.attention))) / capacity / capacity
+        weights = np.array(self.weights) / capacity / capacity
         needs = np.stack([lengths, np.ones_like(lengths), lengths**2], axis=1)
         room = np.repeat(capacity[:, None], len(lengths), axis=1)
         bins, offsets, opened = np.empty_like(lengths), np.empty_like(lengths), 0
