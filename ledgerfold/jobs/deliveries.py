@@ -50,11 +50,9 @@ def net_deliveries(
         transfers = _pair_each(parsed, parsed_maps, faults.where("fault IS NULL"))
         totals = materialize(route_totals(transfers, _BOOK))
         netted = materialize(net_transfers(totals, depth, _BOOK, tolerances.zero))
-        report = materialize(_report(faults, totals, netted, tolerances))
-
-        passed = report.where("status = 'written'").select("file_id", "transfer_id")
-        write_transfers_xml(netted.join(passed, "file_id"), output, ["file_id"] if folder_per_delivery else [])
-        stored_report.overwrite(report)
+        with stored_report.replacing(_report(faults, totals, netted, tolerances)) as report:
+            passed = report.where("status = 'written'").select("file_id", "transfer_id")
+            write_transfers_xml(netted.join(passed, "file_id"), output, ["file_id"] if folder_per_delivery else [])
     return stored_report.read()
 
 

@@ -11,7 +11,8 @@ the storage system's retention rules.
 import json
 import uuid
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -108,6 +109,15 @@ class Table:
         """Replace the contents. Returns the number of rows written."""
         return self._write(rows, batch, self.commits.latest(), Commit())
 
+    @contextmanager
+    def replacing(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Write new contents and yield a scan of them. They are published only if the block succeeds."""
+        name = uuid.uuid4().hex
+        rows.write.parquet(self.commits.folder(name))
+        yield self.commits.spark.read.schema(rows.schema).parquet(self.commits.folder(name))
+        self.commits.publish(self.commits.latest(), None, folders=((name, []),))
+        self._written_schema = rows.schema
+
     def read(self) -> DataFrame:
         spark, folders, schema = self.commits.spark, self.commits.current(), self.schema or self._written_schema
         if folders:
