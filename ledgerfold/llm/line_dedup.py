@@ -1,45 +1,30 @@
 """Removing repeated and nearly repeated lines from a corpus, in built-in functions only.
 
-A line is normalised to its lower-cased words, and lines that are then equal are one *form*. Each form has a
-128-bit SimHash, cut into blocks. By the pigeonhole principle, forms that differ in fewer bits than there
-are blocks agree on a whole block; those that differ in more often do. Forms that share a block are linked if
-their edit similarity, counted in words, is high enough. Of each connected group the first line stays.
-
-Every word counts in all bits, but several times as much in one block, which its hash picks. The bits that an
-edit flips then lie mostly in one or two blocks, and far more often leave another whole.
+A line is normalised to its lower-cased words, and lines that are then equal are one *form*. Forms that agree
+on a block of their ``simhash`` share a *bucket*, and are linked if their edit similarity, counted in words,
+is high enough. Of each connected group the first line stays.
 
 A bucket is not expanded into its pairs. Its members are compared with its first member only, and if many are
 left over, with the first of those. After that they are compared only where they still belong to different groups,
 which gives the same groups as all pairs would.
 """
 
-import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.components import smallest_reachable
 from ledgerfold.llm.corpus import bind, matches, rewrite, texts
+from ledgerfold.llm.simhash import HALVES, block_keys, differing_bits, simhashes
 from ledgerfold.plans.joins import join_on, union_all
 from ledgerfold.plans.workspace import distill, materialize, materialize_counting
 
 LINE_WORD = r"[\p{L}\p{N}\p{M}]+"
 
-_BITS = 128
-_HALVES = ("low", "high")
 _FORM = ["digest_low", "digest_high"]
 
-# One 64-bit sum counts four bits of the hash at once, in lanes of 16 bits. A word weighs its length up to a
-# limit, so that frequent short words do not make all lines alike. So that no lane overflows, the emphasis shrinks
-# in very long lines, and one with more distinct words than a stretch has one SimHash for each stretch.
-_LANE_BITS, _LANE_ONES = 16, 0x0001000100010001
-_SUMS = [(half, by) for half in _HALVES for by in range(_LANE_BITS)]
-_MAX_WEIGHT, _MAX_EMPHASIS = 8, 16
-_STRETCH_WORDS = (1 << _LANE_BITS - 1) // _MAX_WEIGHT - 1
-
 # How often a bucket gets another first member while more than so many are left over. This only saves comparisons.
 _STAR_ROUNDS, _FEW_LEFT = 4, 100
 
@@ -72,58 +57,23 @@ def line_simhashes(docs: DataFrame, blocks: int) -> DataFrame:
     """Every ``line`` (doc_id, line_no) that has a word, with a digest of its form, ``n_words`` and its SimHash."""
     lines = texts(docs).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "content"))
     worded = lines.where(F.col("content").rlike(LINE_WORD)).withColumn("words", _words(F.col("content")))
-    line = ["doc_id", "line_no", *_FORM, "n_words"]
-    # In a short line, a word with much emphasis would decide its block alone.
-    for_short_lines, for_long_lines = "size(features) div 3", f"{_STRETCH_WORDS} div (size(features) + 1)"
-    described = worded.withColumn("features", F.array_distinct("words")).selectExpr(
+    described = worded.selectExpr(
         "*",
         "xxhash64(0, words) AS digest_low",
         "xxhash64(1, words) AS digest_high",
         "size(words) AS n_words",
-        f"greatest(least({for_short_lines}, {for_long_lines}, {_MAX_EMPHASIS}), 1) AS emphasis",
+        "array_distinct(words) AS features",
     )
-    features = described.select(*line, "emphasis", F.expr("posexplode_outer(features) AS (place, word)")).selectExpr(
-        *line,
-        "emphasis",
-        f"place div {_STRETCH_WORDS} AS stretch",
-        f"least(octet_length(word), {_MAX_WEIGHT}) AS weight",
-        f"pmod(hash(word), {blocks}) AS home",
-        "xxhash64(word) AS low",
-        "xxhash64(xxhash64(word)) AS high",
-    )
-    weights = {f"weight{block}": F.expr(f"weight * if(home = {block}, emphasis, 1)") for block in range(blocks)}
-    sums = [
-        f"sum(({half} >>> {by} & {_LANE_ONES}) * weight{number % blocks}) AS {half}{by}"
-        for number, (half, by) in enumerate(_SUMS)
-    ]
-    ties = [f"sum(weight{block}) div 2 AS tie{block}" for block in range(blocks)]
-    counted = features.withColumns(weights).groupBy(*line, "stretch").agg(*map(F.expr, ties + sums))
-
-    # The subtraction sets the top bit of exactly those lanes that count more than a tie.
-    bits, tops = {half: [] for half in _HALVES}, (_LANE_ONES >> _LANE_BITS) << _LANE_BITS - 1
-    for number, (half, by) in enumerate(_SUMS):
-        lifted = f"({half}{by} - ((tie{number % blocks} + 1) * {_LANE_ONES} - {tops})) ^ (1L << 63)"
-        bits[half].append(f"((({lifted}) >>> {_LANE_BITS - 1} & {_LANE_ONES}) << {by})")
-    halves = (f"{' | '.join(bits[half])} AS {half}" for half in _HALVES)
-    return counted.selectExpr("struct(doc_id, line_no) AS line", *_FORM, "n_words", *halves)
-
-
-def _buckets(blocks: int) -> Column:
-    """For each block, a key made of its number and its bits. The sums are dealt to the blocks in turn."""
-
-    def bits(block: int, half: str) -> Column:
-        mask = " | ".join(["0L", *(f"({_LANE_ONES} << {by})" for side, by in _SUMS[block::blocks] if side == half)])
-        return F.expr(f"{half} & ({mask})")
-
-    return F.array(*(F.xxhash64(F.lit(block), *(bits(block, half) for half in _HALVES)) for block in range(blocks)))
+    hashed = simhashes(described, ["doc_id", "line_no", *_FORM, "n_words"], blocks)
+    return hashed.selectExpr("struct(doc_id, line_no) AS line", *_FORM, "n_words", *HALVES)
 
 
 def _shared_buckets(forms: DataFrame, matching: LineMatching) -> DataFrame:
     """Each ``member`` of a ``bucket`` that has several."""
-    posted = forms.select(F.explode(_buckets(matching.blocks)).alias("bucket"), "line", "n_words", *_HALVES)
+    posted = forms.select(F.explode(block_keys(matching.blocks)).alias("bucket"), "line", "n_words", *HALVES)
     shared = posted.groupBy("bucket").count().where("count > 1").select("bucket")
     members = join_on(posted, shared, ["bucket"], "semi")
-    return materialize(members.select("bucket", F.struct("line", "n_words", *_HALVES).alias("member")))
+    return materialize(members.select("bucket", F.struct("line", "n_words", *HALVES).alias("member")))
 
 
 def _spellings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -146,9 +96,9 @@ def _spellings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _links(pairs: DataFrame, spellings: DataFrame, matching: LineMatching) -> DataFrame:
     """Of pairs of members (one, other), the lines (a, b) that are the same by ``matching``."""
-    bits = reduce(operator.add, (F.expr(f"bit_count(one.{half} ^ other.{half})") for half in _HALVES))
     allowed = f"int((1 - {matching.min_similarity}) * greatest(one.n_words, other.n_words))"
-    close = pairs.where(bits <= matching.max_bits).where(f"abs(one.n_words - other.n_words) <= {allowed}")
+    close = pairs.where(differing_bits("one", "other") <= matching.max_bits)
+    close = close.where(f"abs(one.n_words - other.n_words) <= {allowed}")
     candidates = close.selectExpr(
         "least(one.line, other.line) AS a", "greatest(one.line, other.line) AS b", f"{allowed} AS allowed"
     ).distinct()
@@ -205,7 +155,7 @@ def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
     def build() -> DataFrame:
         lines = materialize(line_simhashes(docs, matching.blocks))
         first = F.min("line").alias("line")
-        forms = materialize(lines.groupBy(*_FORM, "n_words", *_HALVES).agg(first, F.count("*").alias("copies")))
+        forms = materialize(lines.groupBy(*_FORM, "n_words", *HALVES).agg(first, F.count("*").alias("copies")))
         copied = forms.where("copies > 1").selectExpr(*_FORM, "line AS first")
         copies = lines.join(copied, _FORM).where("line != first").select("line")
         return copies.unionByName(_later_forms(docs, forms, matching)).select("line.*").distinct()
