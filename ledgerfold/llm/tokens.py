@@ -1,5 +1,6 @@
 """Documents as pieces of token ids, ready to be packed."""
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from ledgerfold.llm.batches import WordMemo, bounds, per_worker, read_vocabulary, slices
+from ledgerfold.llm.batches import WordMemo, per_worker, read_vocabulary, slices
 from ledgerfold.llm.corpus import texts
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -16,6 +17,7 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _PIECE_TYPES = {"doc_id": "int64", "piece": "int32", "start": "int64", "length": "int64", "ids": "binary"}
 _WORDS_PER_CALL = 512
+_END_OF_WORD = " \x01 "
 _SPACING_PROBE = " It's  two\twords,\r\nor 12 3 . \x0b\x0c"
 
 
@@ -23,10 +25,13 @@ class _Encoder:
     """Encodes word by word, from a memo, if the tokenizer takes no notice of white space; else text by text."""
 
     def __init__(self, definition: bytes):
+        # Spark runs one task on each core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        by_word = np.frombuffer(b"".join(self._encode_words(_SPACING_PROBE.split())), np.int32).tolist()
+        self._mark = self._encode_text(_END_OF_WORD)
+        by_word = [token for word in _SPACING_PROBE.split() for token in self._encode_text(word)]
         self._memo = WordMemo(self._encode_words) if by_word == self._encode_text(_SPACING_PROBE) else None
 
     def ids(self, column: pa.Array) -> pa.ListArray:
@@ -35,15 +40,19 @@ class _Encoder:
         return pa.array(map(self._encode_text, column.to_pylist()), pa.list_(pa.int32()))
 
     def _encode_text(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """Many words go into one call, each followed by a mark; one by one if the marks do not tell them apart."""
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = words[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, np.int32).tobytes()
-            cuts = (4 * bounds(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))).tolist()
-            yield from [ids[start:end] for start, end in zip(cuts, cuts[1:])]
+            ids = np.array(self._encode_text(_END_OF_WORD.join([*some, ""])), np.int32)
+            ends = (4 * np.flatnonzero(ids == self._mark)).tolist() if len(self._mark) == 1 else []
+            if len(ends) == len(some):
+                packed = ids.tobytes()
+                yield from [packed[before + 4 : end] for before, end in zip([-4, *ends], ends)]
+            else:
+                yield from (np.array(self._encode_text(word), np.int32).tobytes() for word in some)
 
 
 def token_pieces(

@@ -41,7 +41,7 @@ def pieces_table(spark, lengths):
 
 
 def test_pieces_have_the_tokenizers_ids_and_fill_their_sequences(spark, corpus_folder, sample_texts):
-    texts = [*ODD_TEXTS, "a " * 4095, "a " * 4096, *sample_texts]
+    texts = [*ODD_TEXTS, "a " * 4095, "a " * 4096, "a \x01 b\x01", *sample_texts]
     packed = packed_pieces(spark, corpus_folder(texts))
     expected = [(*piece, zlib.crc32(ids)) for *piece, ids in expected_pieces(texts)]
     assert_same_rows(packed.drop("sequence_id", "offset"), expected)
