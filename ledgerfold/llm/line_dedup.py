@@ -69,9 +69,11 @@ def line_simhashes(docs: DataFrame, blocks: int) -> DataFrame:
 
 
 def _shared_buckets(forms: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each ``member`` of a ``bucket`` that has several."""
+    """Each ``member`` of a ``bucket`` that has several, unless they are just two and too far apart."""
     posted = forms.select(F.explode(block_keys(matching.blocks)).alias("bucket"), "line", "n_words", *HALVES)
-    shared = posted.groupBy("bucket").count().where("count > 1").select("bucket")
+    distance_of_two = " + ".join(f"bit_count(bit_xor({half}))" for half in HALVES)
+    wanted = F.expr(f"count(1) > 2 OR count(1) = 2 AND {distance_of_two} <= {matching.max_bits} AS wanted")
+    shared = posted.groupBy("bucket").agg(wanted).where("wanted").select("bucket")
     members = join_on(posted, shared, ["bucket"], "semi")
     return materialize(members.select("bucket", F.struct("line", "n_words", *HALVES).alias("member")))
 
@@ -90,7 +92,8 @@ def _spellings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         return F.transform("numbers", lambda number: F.struct(number.alias("line_no"), lines[number].alias("content")))
 
     numbers = wanted.groupBy("line.doc_id").agg(F.collect_set("line.line_no").alias("numbers"))
-    lines = texts(docs).join(numbers, "doc_id").select("doc_id", F.inline(bind(F.split("text", "\n"), picked)))
+    lines = texts(docs).join(numbers, "doc_id")
+    lines = lines.select("doc_id", F.inline(bind(F.split("text", "\n"), picked)))
     return lines.select(F.struct("doc_id", "line_no").alias("line"), spelled(F.col("content")).alias("spelling"))
 
 
@@ -136,9 +139,10 @@ def _later_forms(docs: DataFrame, forms: DataFrame, matching: LineMatching) -> D
         return found.withColumn(name, F.coalesce("root", line)).drop("node", "root")
 
     members = materialize(grouped(members, "member.line", "group"))
-    asking = members.selectExpr("bucket", "member AS one", "group AS own_group")
-    earlier = join_on(asking, members.select("bucket", "group").distinct(), ["bucket"]).where("group < own_group")
-    across = earlier.join(members, ["bucket", "group"])
+    largest = members.groupBy("bucket", "group").count().groupBy("bucket").agg(F.expr("max((count, group)) AS largest"))
+    apart = join_on(members, largest, ["bucket"]).where("group != largest.group")
+    asking = apart.selectExpr("bucket", "largest", "member AS one", "group AS own_group")
+    across = asking.join(members, "bucket").where("group = largest.group OR group < own_group")
     further = _links(across.selectExpr("one", "member AS other"), spellings, matching)
     further, found = materialize_counting(grouped(grouped(further, "a", "a"), "b", "b"))
     later = roots.unionByName(smallest_reachable(further)) if found else roots
