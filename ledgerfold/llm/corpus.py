@@ -32,9 +32,18 @@ def texts(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text"))
 
 
+def looked_up(narrow: DataFrame) -> DataFrame:
+    """The narrow side of a join with whole texts. It grows with the corpus, so it is never broadcast.
+
+    Each of its partitions is made a hash table, which spares sorting the texts.
+    """
+    return narrow.hint("shuffle_hash")
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose id is not among the rejected ones."""
-    return one_row_per_id(docs).join(rejected.select("doc_id"), "doc_id", "anti").select(*map(_quoted, docs.columns))
+    kept = one_row_per_id(docs).join(looked_up(rejected.select("doc_id")), "doc_id", "anti")
+    return kept.select(*map(_quoted, docs.columns))
 
 
 def rewrite(docs: DataFrame, edits: DataFrame, apply: Callable[[Column, Column], Column]) -> DataFrame:
@@ -42,7 +51,8 @@ def rewrite(docs: DataFrame, edits: DataFrame, apply: Callable[[Column, Column],
 
     A column ``n_chars`` is kept equal to the length of a changed text.
     """
-    joined = one_row_per_id(docs).alias("doc").join(edits.alias("change"), F.expr("doc.doc_id = change.doc_id"), "left")
+    same_id = F.expr("doc.doc_id = change.doc_id")
+    joined = one_row_per_id(docs).alias("doc").join(looked_up(edits.alias("change")), same_id, "left")
     edit = F.col("change.edit")
     edited = joined.select(
         F.struct("doc.*").alias("old"), F.when(edit.isNotNull(), apply(F.col("doc.text"), edit)).alias("new")

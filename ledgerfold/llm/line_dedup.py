@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.components import smallest_reachable
-from ledgerfold.llm.corpus import bind, matches, rewrite, texts
+from ledgerfold.llm.corpus import bind, looked_up, matches, rewrite, texts
 from ledgerfold.llm.simhash import HALVES, block_keys, differing_bits, simhashes
 from ledgerfold.plans.joins import join_on, union_all
 from ledgerfold.plans.workspace import distill, materialize, materialize_counting
@@ -92,7 +92,7 @@ def _spellings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         return F.transform("numbers", lambda number: F.struct(number.alias("line_no"), lines[number].alias("content")))
 
     numbers = wanted.groupBy("line.doc_id").agg(F.collect_set("line.line_no").alias("numbers"))
-    lines = texts(docs).join(numbers, "doc_id")
+    lines = texts(docs).join(looked_up(numbers), "doc_id")
     lines = lines.select("doc_id", F.inline(bind(F.split("text", "\n"), picked)))
     return lines.select(F.struct("doc_id", "line_no").alias("line"), spelled(F.col("content")).alias("spelling"))
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.llm.batches import slices
 from ledgerfold.llm.components import smallest_reachable
-from ledgerfold.llm.corpus import texts, without
+from ledgerfold.llm.corpus import looked_up, texts, without
 from ledgerfold.llm.minhash import MinHash
 from ledgerfold.plans.joins import join_on
 from ledgerfold.plans.workspace import distill, materialize
@@ -128,7 +128,7 @@ def _links(documents: DataFrame, signed: DataFrame, minhash: MinHash, block_shin
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     led = materialize(_leaders(materialize(_prefixes(signed, minhash.min_collisions))))
-    candidates = materialize(_with_sets(documents.join(led, "doc_id"), minhash))
+    candidates = materialize(_with_sets(documents.join(looked_up(led), "doc_id"), minhash))
     families = materialize(_families(candidates, minhash))
     tiles = _tiles(families, block_shingles).join(candidates.drop("leader"), "doc_id")
     following = families.where("follows").selectExpr("doc_id AS a", "leader AS b")

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfold.llm.corpus import looked_up
 from ledgerfold.llm.tokens import token_pieces
 from ledgerfold.plans.joins import union_all
 from ledgerfold.plans.workspace import materialize_counting
@@ -108,7 +109,7 @@ def pack_pieces(pieces: DataFrame, fit: BestFit = BestFit(), pool_pieces: int =
         packed = packed.withColumn("sequence_id", F.expr(f"{first_id} + bin * {pools} + pool"))
         if pools == 1 or not 0 < loose <= waiting // 2:
             places = union_all([*placed, packed]).select(*_PIECE, "sequence_id", "offset")
-            return pieces.join(places, _PIECE)
+            return pieces.join(looked_up(places), _PIECE)
         placed.append(packed.where("NOT loose"))
         unplaced, waiting, first_id = packed.where("loose"), loose, packed.agg(F.max("sequence_id")).first()[0] + 1
 
