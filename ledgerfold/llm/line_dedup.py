@@ -74,7 +74,7 @@ def _shared_buckets(forms: DataFrame, matching: LineMatching) -> DataFrame:
     distance_of_two = " + ".join(f"bit_count(bit_xor({half}))" for half in HALVES)
     wanted = F.expr(f"count(1) > 2 OR count(1) = 2 AND {distance_of_two} <= {matching.max_bits} AS wanted")
     shared = posted.groupBy("bucket").agg(wanted).where("wanted").select("bucket")
-    members = join_on(posted, shared, ["bucket"], "semi")
+    members = join_on(posted, shared.hint("shuffle_hash"), ["bucket"], "semi")
     return materialize(members.select("bucket", F.struct("line", "n_words", *HALVES).alias("member")))
 
 
@@ -161,7 +161,7 @@ def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
         first = F.min("line").alias("line")
         forms = materialize(lines.groupBy(*_FORM, "n_words", *HALVES).agg(first, F.count("*").alias("copies")))
         copied = forms.where("copies > 1").selectExpr(*_FORM, "line AS first")
-        copies = lines.join(copied, _FORM).where("line != first").select("line")
+        copies = lines.join(copied.hint("shuffle_hash"), _FORM).where("line != first").select("line")
         return copies.unionByName(_later_forms(docs, forms, matching)).select("line.*").distinct()
 
     return distill(docs.sparkSession, build)

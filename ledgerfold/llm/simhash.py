@@ -8,13 +8,16 @@ blocks agree on a whole block. Every word counts in all blocks, but several time
 picks. The bits that an edit flips then lie mostly in one or two blocks, so more distant hashes often agree too.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HALVES = ("low", "high")
 
+_ANSI = "spark.sql.ansi.enabled"
+
 # One 64-bit sum counts four bits of the hash at once, in lanes of 16 bits. The sums go to the blocks in turn.
 _LANE_BITS, _LANE_ONES = 16, 0x0001000100010001
 _LANE_LIMIT = 1 << _LANE_BITS - 1
@@ -46,7 +49,8 @@ def simhashes(sets: DataFrame, key: Sequence[str], blocks: int) -> DataFrame:
         f"sum(({half} >>> {shift} & {_LANE_ONES}) * weight{number % blocks}) AS sum{number}"
         for number, (half, shift) in enumerate(_SUMS)
     ]
-    counted = words.withColumns(weights).groupBy(*key, "stretch").agg(*map(F.expr, ties + sums))
+    with _without_overflow_checks(sets.sparkSession):
+        counted = words.withColumns(weights).groupBy(*key, "stretch").agg(*map(F.expr, ties + sums))
 
     bits = {half: [] for half in HALVES}
     for number, (half, shift) in enumerate(_SUMS):
@@ -54,6 +58,17 @@ def simhashes(sets: DataFrame, key: Sequence[str], blocks: int) -> DataFrame:
     return counted.selectExpr(*key, *(f"{' | '.join(bits[half])} AS {half}" for half in HALVES))
 
 
+@contextmanager
+def _without_overflow_checks(spark: SparkSession) -> Iterator[None]:
+    """Expressions keep the mode that they were made in. The lanes cannot overflow, and checking each sum is slow."""
+    before = spark.conf.get(_ANSI)
+    spark.conf.set(_ANSI, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(_ANSI, before)
+
+
 def _lanes_above(lanes: str, tie: str) -> str:
     """SQL for a number with a 1 in each lane that holds more than ``tie``.
 
