@@ -6,13 +6,20 @@ return documents with all the columns they were given, whatever their names.
 
 In every stage a null text counts as empty, rows that share a ``doc_id`` are one document, rows without one
 are left out, and no documents give no rows.
+
+Run as a script, it keeps the result of every stage and resumes after a stop of the whole application.
 """
 
+import argparse
+import json
+import uuid
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerfold.errors import InvalidInput
 from ledgerfold.llm.corpus import WORD
 from ledgerfold.llm.line_dedup import drop_repeated_lines
 from ledgerfold.llm.near_dedup import drop_near_duplicates
@@ -20,7 +27,9 @@ from ledgerfold.llm.packing import pack_documents
 from ledgerfold.llm.quality import drop_low_quality
 from ledgerfold.llm.queries import read_documents
 from ledgerfold.llm.secret_scan import redact_secrets
-from ledgerfold.plans.workspace import distill
+from ledgerfold.plans.workspace import distill, scratch_scope
+from ledgerfold.session import build_session
+from ledgerfold.sources.filesystem import Location
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +72,44 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = distill(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def run_resumably(spark: SparkSession, corpus: str, output: str) -> dict[str, int]:
+    """Keep each stage's result as the Parquet table ``<output>/<stage>``, and return the rows in each table.
+
+    A table gets its name only when it is complete, and a stage whose table is there is skipped. The documents
+    must not change between the runs, and an output that was begun for another corpus folder is refused.
+    """
+    docs = read_documents(spark, corpus)
+    _claim(spark, corpus, output)
+    rows = {"documents": docs.count()}
+    for name, stage in STAGES:
+        table, draft = f"{output}/{name}", f"{output}/drafts/{name}-{uuid.uuid4().hex}"
+        if not Location(spark, table).exists():
+            with scratch_scope(spark):
+                stage(spark, docs, corpus).write.parquet(draft)
+            Location(spark, draft).rename(Location(spark, table))
+        docs = spark.read.parquet(table)
+        rows[name] = docs.count()
+    return rows
+
+
+def _claim(spark: SparkSession, corpus: str, output: str) -> None:
+    note, source = Location(spark, f"{output}/source.txt"), Location(spark, corpus).uri()
+    if not note.exists():
+        note.write(source.encode())
+    if (claimed := note.read().decode()) != source:
+        raise InvalidInput(f"{output} holds the results for {claimed}, not for {source}")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print as JSON how many rows each stage left."""
+    parser = argparse.ArgumentParser(description="Clean and deduplicate documents, and pack them into sequences.")
+    parser.add_argument("--corpus", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="the folder for the stages' tables; give it again to resume")
+    options = parser.parse_args(arguments)
+    print(json.dumps(run_resumably(SparkSession.getActiveSession() or build_session(), **vars(options))))
+
+
+if __name__ == "__main__":
+    main()

@@ -1,8 +1,10 @@
 import hashlib
+import json
 
 import pytest
 
 import corpus_pipeline
+from ledgerfold.errors import InvalidInput
 from ledgerfold.llm.tokens import token_pieces
 from ledgerfold.plans.workspace import materialize
 from tests.llm.support import CLASHING_COLUMNS, documents, prose, untidy_documents
@@ -52,6 +54,30 @@ def test_a_run_packs_what_the_stages_leave(spark, corpus_folder):
     assert_same_rows(packed.select(expected.columns), expected)
 
 
+def test_a_stopped_run_resumes_with_the_stage_that_failed(spark, corpus_folder, tmp_path, monkeypatch, capsys):
+    def failing(spark, docs, folder):
+        return docs.selectExpr("doc_id", "string(raise_error('stopped')) AS text")
+
+    corpus, output = corpus_folder(list((CLEAN | PLANTED).values())), str(tmp_path / "output")
+    stages = corpus_pipeline.STAGES
+    broken = [(name, failing) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + broken[2:])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_resumably(spark, corpus, output)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", broken[:2] + stages[2:])
+    corpus_pipeline.main(["--corpus", corpus, "--output", output])
+    left = list(after_each_stage())
+    expected = token_pieces(documents(spark, left[-1]))
+    assert_same_rows(spark.read.parquet(f"{output}/best_fit_packing").select(expected.columns), expected)
+    printed = json.loads(capsys.readouterr().out)
+    assert list(printed.values()) == [len(CLEAN | PLANTED), *map(len, left), expected.count()]
+
+    documents(spark, ["other"]).write.parquet(str(tmp_path / "other" / "documents.parquet"))
+    with pytest.raises(InvalidInput, match="holds the results for"):
+        corpus_pipeline.run_resumably(spark, str(tmp_path / "other"), output)
+
+
 @pytest.mark.parametrize("texts", [[], [None, "too short"]])
 def test_a_run_with_nothing_to_keep_gives_no_rows(spark, corpus_folder, texts):
     assert rows_of(corpus_pipeline.run(spark, corpus_folder(texts))) == []
