@@ -123,7 +123,8 @@ def encode_documents(
     """Each row's doc_id and the ``ids`` of its text; with ``round_trip`` also the bytes ``decoded`` from those.
 
     This works row by row without a shuffle, so repeated rows and null ids stay. A null or empty text has no
-    ids, other columns are ignored, and no rows give no rows.
+    ids, other columns are ignored, and no rows give no rows. What counts as a letter follows the Unicode version of
+    the ``regex`` package, so an encoder with older tables splits differently at characters added since.
     """
     codec = _codec(docs.sparkSession, ranks_path, pattern)
 
