@@ -35,6 +35,11 @@ def sample_ledger():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_ledger():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_ledger(tmp_path_factory):
     return write_odd_ledger(tmp_path_factory.mktemp("odd-ledger"))

@@ -81,3 +81,11 @@ def test_queries(spark, ledger):
     laws.assert_settles_balances_of(between_accounts, fewest)
     assert Counter(row[0] for row in fewest) <= Counter(route[0] for route in {flow[:3] for flow in between_accounts})
     assert len(fewest) < len(direct)
+
+
+def test_a_large_ledger_keeps_its_balances_with_no_more_transfers_than_routes(spark, large_ledger):
+    stored = stored_rows(large_ledger, "paired_flows", schemas.FLOWS)
+    between_accounts = [flow for flow in stored if None not in flow[1:3] and flow[1] != flow[2]]
+    fewest = rows_of(graph.fewest_transfers(spark, large_ledger))
+    laws.assert_settles_balances_of(between_accounts, fewest)
+    assert Counter(row[0] for row in fewest) <= Counter(route[0] for route in {flow[:3] for flow in between_accounts})
