@@ -1,7 +1,8 @@
 """Documents as pieces of token ids, ready to be packed."""
 
 import os
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,18 @@ _END_OF_WORD = " \x01 "
 _SPACING_PROBE = " It's  two\twords,\r\nor 12 3 . \x0b\x0c"
 
 
+def _least_parts(word: str) -> int:
+    """1 for a run of letters, 2 if a punctuation mark follows it, and 0 for any less plain word."""
+    if word.isalpha():
+        return 1
+    return 2 if word[:-1].isalpha() and word[-1] in string.punctuation else 0
+
+
+def _in_portions(encode: Callable[[list[str]], list[bytes]], words: list[str]) -> Iterator[bytes]:
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        yield from encode(words[first : first + _WORDS_PER_CALL])
+
+
 class _Encoder:
     """Encodes word by word, from a memo, if the tokenizer takes no notice of white space; else text by text."""
 
@@ -31,6 +44,11 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._mark = self._encode_text(_END_OF_WORD)
+        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_part = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            self._ends_part[[token for spelling, token in vocabulary.items() if spelling.endswith(suffix)]] = True
+        self._encode_plain = self._cut_at_suffixes if suffix else self._cut_at_marks
         by_word = [token for word in _SPACING_PROBE.split() for token in self._encode_text(word)]
         self._memo = WordMemo(self._encode_words) if by_word == self._encode_text(_SPACING_PROBE) else None
 
@@ -42,17 +60,30 @@ class _Encoder:
     def _encode_text(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        """Many words go into one call, each followed by a mark; one by one if the marks do not tell them apart."""
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            ids = np.array(self._encode_text(_END_OF_WORD.join([*some, ""])), np.int32)
-            ends = (4 * np.flatnonzero(ids == self._mark)).tolist() if len(self._mark) == 1 else []
-            if len(ends) == len(some):
-                packed = ids.tobytes()
-                yield from [packed[before + 4 : end] for before, end in zip([-4, *ends], ends)]
-            else:
-                yield from (np.array(self._encode_text(word), np.int32).tobytes() for word in some)
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Many words go into one call of the tokenizer, whose ids are then cut apart."""
+        parts = list(map(_least_parts, words))
+        plain = _in_portions(self._encode_plain, [word for word, known in zip(words, parts) if known])
+        others = _in_portions(self._cut_at_marks, [word for word, known in zip(words, parts) if not known])
+        return [next(plain if known else others) for known in parts]
+
+    def _cut_at_suffixes(self, words: list[str]) -> list[bytes]:
+        """The vocabulary tells which tokens end a part. If there are no more than the least, no word has more."""
+        ids = np.array(self._encode_text(" ".join(words)), np.int32)
+        part_ends, parts = np.flatnonzero(self._ends_part[ids]) + 1, np.cumsum(list(map(_least_parts, words)))
+        if len(part_ends) != parts[-1]:
+            return self._cut_at_marks(words)
+        packed, ends = ids.tobytes(), (4 * part_ends[parts - 1]).tolist()
+        return [packed[start:end] for start, end in zip([0, *ends], ends)]
+
+    def _cut_at_marks(self, words: list[str]) -> list[bytes]:
+        """Each word is followed by a mark, which doubles the work. Words that look like one go one by one."""
+        ids = np.array(self._encode_text(_END_OF_WORD.join([*words, ""])), np.int32)
+        ends = (4 * np.flatnonzero(ids == self._mark)).tolist() if len(self._mark) == 1 else []
+        if len(ends) != len(words):
+            return [np.array(self._encode_text(word), np.int32).tobytes() for word in words]
+        packed = ids.tobytes()
+        return [packed[before + 4 : end] for before, end in zip([-4, *ends], ends)]
 
 
 def token_pieces(

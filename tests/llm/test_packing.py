@@ -50,6 +50,15 @@ def test_pieces_have_the_tokenizers_ids_and_fill_their_sequences(spark, corpus_f
     assert len(filled) <= sum(filled) // 4096 + 2
 
 
+def test_words_of_every_letter_get_the_tokenizers_ids(spark):
+    # Some letters, such as İ, turn into a letter and a mark, which the tokenizer then splits.
+    letters = [letter for letter in map(chr, range(0x32400)) if letter.isalpha()]
+    shapes = ("{}", "{},", "a{}", "{}b.", "{}'s")
+    words = [shapes[(at + turn) % len(shapes)].format(letter) for at, letter in enumerate(letters) for turn in (0, 1)]
+    texts = [" ".join(words[at : at + 500]) for at in range(0, len(words), 500)] + ["İ, İa aİ. a, a.. a' ,a a\xa0"]
+    assert_same_rows(token_pieces(documents(spark, texts)), expected_pieces(texts))
+
+
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts(spark):
     texts, name = ODD_TEXTS[:-2], "byte_bpe_50k.json"
     pieces = token_pieces(documents(spark, texts), tokenizer_file(name), max_tokens=8)
