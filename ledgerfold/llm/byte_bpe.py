@@ -9,6 +9,7 @@ twice and the time is linear in the length of the word.
 
 import base64
 import math
+import sys
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -18,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Regex, normalizers
 
 from ledgerfold.llm.batches import WordMemo, bounds, per_worker, read_vocabulary, slices
 
@@ -28,6 +30,16 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _MEMOISED_PAIRS = 1 << 18
 
+# A code point that will never be a character.
+_UNASSIGNED = "\ufdd0"
+
+
+def _too_new() -> str:
+    """A character class of the letters and digits that the ``regex`` package knows and tokenizer libraries do not."""
+    runs = regex.findall(r"[\p{L}\p{N}]+", array("I", range(sys.maxunicode + 1)).tobytes().decode("utf-32", "ignore"))
+    unknown = normalizers.Replace(Regex(r"[\p{L}\p{N}]+"), " ").normalize_str(" ".join(runs)).split()
+    return "[" + "".join(f"{run[0]}-{run[-1]}" for run in unknown) + _UNASSIGNED + "]"
+
 
 class ByteBpe:
     """The vocabulary of a rank file: lines of a token in base64 and its id, in the order of the merges.
@@ -54,7 +66,7 @@ class ByteBpe:
         self._automaton.make_automaton()
 
         self._compatible = lru_cache(_MEMOISED_PAIRS)(self._stay_apart)
-        self._split = regex.compile(pattern).findall
+        self._pattern, self._too_new = regex.compile(pattern), _too_new()
         self._memo = WordMemo(lambda words: (array("i", self.encode_word(word.encode())).tobytes() for word in words))
 
     def _learn_merge(self, token: int, spelling: str) -> None:
@@ -103,7 +115,16 @@ class ByteBpe:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. No text is read as a special token."""
-        return self._memo.ids(pa.array(map(self._split, texts.to_pylist()), pa.list_(pa.string())))
+        return self._memo.ids(pa.array(self._split(texts), pa.list_(pa.string())))
+
+    def _split(self, texts: pa.Array) -> Iterator[list[str]]:
+        """Each text's matches of the pattern, for which letters and digits that are too new count as unassigned."""
+        masked = pc.replace_substring_regex(texts, self._too_new, _UNASSIGNED)
+        for text, seen in zip(texts.to_pylist(), masked.to_pylist()):
+            if text == seen:
+                yield self._pattern.findall(text)
+            else:
+                yield [text[match.start() : match.end()] for match in self._pattern.finditer(seen)]
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes that each list of ids stands for."""
@@ -123,8 +144,8 @@ def encode_documents(
     """Each row's doc_id and the ``ids`` of its text; with ``round_trip`` also the bytes ``decoded`` from those.
 
     This works row by row without a shuffle, so repeated rows and null ids stay. A null or empty text has no
-    ids, other columns are ignored, and no rows give no rows. What counts as a letter follows the Unicode version of
-    the ``regex`` package, so an encoder with older tables splits differently at characters added since.
+    ids, other columns are ignored, and no rows give no rows. Letters and digits are those of the Unicode version
+    that the ``tokenizers`` library has; characters added to Unicode since then split like punctuation.
     """
     codec = _codec(docs.sparkSession, ranks_path, pattern)
 

@@ -1,10 +1,12 @@
 import base64
 import hashlib
 import os
+import sys
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -54,6 +56,15 @@ def test_every_kind_of_space_and_control_character_splits_alike(both):
     assert codec.encode(pa.array(texts)).to_pylist() == list(map(encode, texts))
 
 
+def test_letters_and_digits_of_every_unicode_version_split_alike():
+    codec, encode = ByteBpe(rank_file()), library_encoder(rank_file())
+    characters = regex.findall(r"[\p{L}\p{N}\ufdd0]", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = [f"a{character}'s 1{character}'t" for character in characters]
+    ids = codec.encode(pa.array(texts))
+    assert [text for text, own in zip(texts, ids.to_pylist()) if own != encode(text)] == []
+    assert codec.decode(ids).cast(pa.string()).to_pylist() == texts
+
+
 def test_work_grows_in_proportion_to_the_word():
     codec = ByteBpe(rank_file())
     for unit in (b"a", b"-", b"0", b"ab", b"ther"):
