@@ -6,7 +6,8 @@ is high enough. Of each connected group the first line stays.
 
 A bucket is not expanded into its pairs. Its members are compared with its first member only, and if many are
 left over, with the first of those. After that they are compared only where they still belong to different groups,
-which gives the same groups as all pairs would.
+which gives the same groups as all pairs would. That is done in *tiles* of a bounded size, so that many tasks share a
+crowded bucket.
 """
 
 from collections.abc import Iterator
@@ -30,6 +31,9 @@ _STAR_ROUNDS, _FEW_LEFT = 4, 100
 
 _SECTION_WORDS = 1000
 
+# A tile compares about so many members of a bucket with as many others.
+_TILE_LINES = 2000
+
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -128,6 +132,28 @@ def _star_links(members: DataFrame, spellings: DataFrame, matching: LineMatching
             return
 
 
+def _across_groups(members: DataFrame) -> DataFrame:
+    """The members (one, other) of a bucket that differ in ``group``. Those of its largest group never meet again."""
+    groups = members.groupBy("bucket", "group").count().groupBy("bucket")
+    divided = groups.agg(
+        F.expr("max((count, group)).group AS largest"),
+        F.expr(f"ceil((sum(count) - max(count)) / {_TILE_LINES}) AS rows"),
+        F.expr(f"ceil(sum(count) / {_TILE_LINES}) AS columns"),
+    )
+    members = join_on(members, divided.where("rows > 0"), ["bucket"])
+    tile, tasks = ["bucket", "row", "column"], int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def tiled(rows: DataFrame, own: str, every: str, *kept: str) -> DataFrame:
+        places = f"pmod(xxhash64(member.line), {own}s) AS {own}", f"explode(sequence(0, {every}s - 1)) AS {every}"
+        # A tile is few bytes and much work, so its partitions must not be merged by their size.
+        return rows.selectExpr("bucket", *kept, *places).repartition(tasks, *tile)
+
+    asking = tiled(members.where("group != largest"), "row", "column", "member AS one", "group AS own_group", "largest")
+    asked = tiled(members, "column", "row", "member AS other", "group")
+    met = asked.join(asking.hint("shuffle_hash"), tile)
+    return met.where("group = largest OR group < own_group").select("one", "other")
+
+
 def _later_forms(docs: DataFrame, forms: DataFrame, matching: LineMatching) -> DataFrame:
     """The first ``line`` of every form that is connected to an earlier form."""
     members = _shared_buckets(forms, matching)
@@ -138,12 +164,7 @@ def _later_forms(docs: DataFrame, forms: DataFrame, matching: LineMatching) -> D
         found = rows.join(roots, F.col(line) == F.col("node"), "left")
         return found.withColumn(name, F.coalesce("root", line)).drop("node", "root")
 
-    members = materialize(grouped(members, "member.line", "group"))
-    largest = members.groupBy("bucket", "group").count().groupBy("bucket").agg(F.expr("max((count, group)) AS largest"))
-    apart = join_on(members, largest, ["bucket"]).where("group != largest.group")
-    asking = apart.selectExpr("bucket", "largest", "member AS one", "group AS own_group")
-    across = asking.join(members, "bucket").where("group = largest.group OR group < own_group")
-    further = _links(across.selectExpr("one", "member AS other"), spellings, matching)
+    further = _links(_across_groups(materialize(grouped(members, "member.line", "group"))), spellings, matching)
     further, found = materialize_counting(grouped(grouped(further, "a", "a"), "b", "b"))
     later = roots.unionByName(smallest_reachable(further)) if found else roots
     return later.selectExpr("node AS line")

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerfold.llm import line_dedup
 from ledgerfold.llm.line_dedup import LineMatching, drop_repeated_lines, line_simhashes, repeated_lines
 from ledgerfold.llm.queries import line_deduplicated_documents
+from ledgerfold.plans.workspace import materialize
 from tests.llm.support import ODD_TEXTS, by_id, documents, invented_words, smallest_connected
 from tests.support import assert_same_rows, rows_of, table
 
@@ -73,9 +75,10 @@ def test_most_lines_with_one_word_replaced_are_found(spark):
         assert sum(len(lines[doc_id]) == size for doc_id in repeats) >= least_share * 200
 
 
-@pytest.mark.parametrize(("blocks", "few_left"), [(5, 100), (16, 100), (16, 2)])
-def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch, blocks, few_left):
+@pytest.mark.parametrize(("blocks", "few_left", "tile"), [(5, 100, 2000), (16, 100, 2000), (16, 2, 2000), (16, 100, 3)])
+def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch, blocks, few_left, tile):
     monkeypatch.setattr(line_dedup, "_FEW_LEFT", few_left)
+    monkeypatch.setattr(line_dedup, "_TILE_LINES", tile)
     draw, lines = random.Random(blocks), []
     for family in range(6):
         drifting = [invented_words(family, 30)]
@@ -109,6 +112,15 @@ def test_a_large_group_behind_an_unlike_first_line_is_not_compared_in_pairs(spar
     assert sum(compared) < 20 * len(lines)
 
 
+def test_a_bucket_of_many_groups_is_shared_by_all_tasks_and_no_pair_meets_twice(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_TILE_LINES", 10)
+    members = spark.range(200).selectExpr("0L AS bucket", "struct(id AS line) AS member", "greatest(id, 79) AS group")
+    pairs = line_dedup._across_groups(materialize(members))
+    met = rows_of(pairs.selectExpr("one.line AS a", "other.line AS b", "spark_partition_id() AS task"))
+    assert sorted(tuple(sorted(row[:2])) for row in met) == [(a, b) for a, b in combinations(range(200), 2) if b > 79]
+    assert max(Counter(task for *_, task in met).values()) < 0.4 * len(met)
+
+
 def test_the_first_occurrence_stays_and_lines_without_words_are_left_alone(spark):
     vast = " ".join(invented_words("vast", 20_000))
     texts = {
