@@ -22,7 +22,8 @@ from ledgerfold.operators.netting import net_transfers, netting_summary
 from ledgerfold.operators.pairing import pair_legs, paired_flows
 from ledgerfold.plans.workspace import materialize, materialize_counting, scratch_scope
 from ledgerfold.schemas import DEFAULT_DEPTH
-from ledgerfold.sources.account_json import map_entries, read_account_files
+from ledgerfold.sources.account_files import read_account_files
+from ledgerfold.sources.account_json import map_entries
 from ledgerfold.sources.leg_files import read_leg_files
 from ledgerfold.sources.leg_xml import raw_legs
 from ledgerfold.sources.store import Table

@@ -11,7 +11,7 @@ from ledgerfold.functions.leg_rules import PEDANTIC_RULES, Rule, all_faults, has
 from ledgerfold.plans.joins import join_on
 from ledgerfold.plans.workspace import materialize
 from ledgerfold.schemas import LEG_COLUMNS
-from ledgerfold.sources.account_json import map_entries
+from ledgerfold.sources.account_json import map_entries, one_row_per_map
 from ledgerfold.sources.leg_xml import indexed_legs, one_row_per_file, raw_legs
 
 SOUND_LEG_FILE = "leg_count > 0 AND first_fault IS NULL"
@@ -32,7 +32,7 @@ def check_leg_fields(parsed: DataFrame, rules: Sequence[Rule] = PEDANTIC_RULES)
 
 def check_account_files(parsed_maps: DataFrame) -> DataFrame:
     """Each JSON file's ``status`` and its number of portfolios."""
-    return parsed_maps.selectExpr("account_file_id", "status", "bigint(array_size(entries)) AS portfolios")
+    return one_row_per_map(parsed_maps).select("account_file_id", "status", "portfolios")
 
 
 def check_account_entries(parsed_maps: DataFrame) -> DataFrame:
@@ -59,11 +59,8 @@ def leg_file_faults(parsed: DataFrame, *keep: str) -> DataFrame:
 
 def account_file_faults(parsed_maps: DataFrame) -> DataFrame:
     """Each JSON file's first pedantic ``fault``, null if it is sound."""
-    fault = """CASE
-        WHEN status != 'ok' THEN 'map_' || status
-        WHEN exists(entries, e -> e.portfolio_number = '' OR coalesce(e.account, '') = '') THEN 'map_bad_entry'
-    END"""
-    return parsed_maps.selectExpr("account_file_id", f"{fault} AS fault")
+    fault = "CASE WHEN status != 'ok' THEN 'map_' || status WHEN has_bad_entry THEN 'map_bad_entry' END"
+    return one_row_per_map(parsed_maps).selectExpr("account_file_id", f"{fault} AS fault")
 
 
 def validate_deliveries(parsed: DataFrame, parsed_maps: DataFrame) -> DataFrame:

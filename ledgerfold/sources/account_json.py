@@ -4,17 +4,18 @@ Spark's JSON functions accept text after the closing brace and cannot tell the n
 string "1" in an object with repeated keys, so documents are parsed strictly inside the tasks.
 
 The result, called *parsed maps* throughout the library, has one row per file with a ``status``
-(ok, empty, not_object, malformed, or too_deep for thousands of nested levels) and its ``entries``.
-A repeated key keeps its last value, and a value that is not a string gives a null account.
+(ok, empty, not_object, malformed, or too_deep for thousands of nested levels), its ``entries``, their number
+(``portfolios``) and whether it ``has_bad_entry``. The entries of a file too large for one row stand in further rows,
+which have no status. A repeated key keeps its last value, and a value that is not a string gives a null account.
 """
 
 import json
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ledgerfold.plans.workspace import materialize
-from ledgerfold.sources.documents import parse_documents, read_files
+from ledgerfold.sources.documents import parse_documents
 
 _PARSED = "status string, entries array<struct<portfolio_number: string, account: string>>"
 
@@ -47,15 +48,20 @@ def parse_map(document: str | bytes) -> tuple[str, list[tuple] | None]:
     return "ok" if entries else "empty", list(entries.items())
 
 
+def is_bad_entry(entry: Column) -> Column:
+    """Whether an entry fails to link two non-empty strings."""
+    return (entry["portfolio_number"] == "") | (F.coalesce(entry["account"], F.lit("")) == "")
+
+
 def parse_account_files(files: DataFrame) -> DataFrame:
     """Parse the column ``json_text`` (text or bytes) of a table with an ``account_file_id``."""
-    return parse_documents(files, "json_text", parse_map, _PARSED)
+    verdicts = {"portfolios": F.array_size("entries").cast("long"), "has_bad_entry": F.exists("entries", is_bad_entry)}
+    return parse_documents(files, "json_text", parse_map, _PARSED).withColumns(verdicts)
 
 
-def read_account_files(spark: SparkSession, path: str) -> DataFrame:
-    """Parse every ``.json`` file at the path, once, into parsed maps. A file's URI is its ``account_file_id``."""
-    files = read_files(spark, path, "json")
-    return materialize(parse_account_files(files.selectExpr("path AS account_file_id", "content AS json_text")))
+def one_row_per_map(parsed_maps: DataFrame) -> DataFrame:
+    """The row with the verdict on each file."""
+    return parsed_maps.where("status IS NOT NULL")
 
 
 def map_entries(parsed_maps: DataFrame) -> DataFrame:

@@ -2,9 +2,11 @@
 
 import re
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from urllib.parse import unquote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from ledgerfold.errors import InvalidInput
 _BYTES_AT_ONCE = 2 << 20
 
 
-def parse_documents(files: DataFrame, text: str, parse: Callable[[str | bytes], tuple], returns: str) -> DataFrame:
+def parse_documents(files: DataFrame, text: str, parse: Callable[..., tuple], returns: str) -> DataFrame:
     """Replace the column ``text`` by the columns ``returns`` that ``parse`` makes of each document."""
     kept = files.drop(text)
     schema = StructType([*kept.schema, *StructType.fromDDL(returns)]).toNullable()
@@ -66,3 +68,19 @@ def read_files(spark: SparkSession, path: str | list[str], suffix: str) -> DataF
     listing = spark.createDataFrame(pa.table({"uri": listed})).select(file_uri("uri").alias("path"))
     empty = listing.join(files, "path", "anti").selectExpr("path", "0L AS length", "X'' AS content")
     return files.unionByName(empty)
+
+
+def read_pieces(spark: SparkSession, paths: list[str], separator: bytes, **options) -> DataFrame:
+    """The bytes between separators, each behind its file's path and the start of the block that a task read."""
+    pieces = spark.read.options(**options).text(paths, lineSep=separator.decode())
+    return pieces.selectExpr("_metadata.file_path", "_metadata.file_block_start", "binary(value)")
+
+
+def stretches(batches: Iterator[pa.RecordBatch], separator: bytes) -> Iterator[tuple[tuple, bytes]]:
+    """The ``read_pieces`` joined again, each behind its separator, with the (path, block) that they come from."""
+    for batch in batches:
+        *source, pieces = batch.columns
+        changes = (pc.run_end_encode(column).run_ends.to_pylist() for column in source)
+        for start, end in pairwise(sorted({0}.union(*changes))):
+            joined = pc.binary_join(pa.ListArray.from_arrays([start, end], pieces), separator)
+            yield tuple(column[start].as_py() for column in source), separator + joined[0].as_py()

@@ -10,11 +10,10 @@ the next. A file that still fails is broken or cannot be cut, and one task strea
 
 import re
 from collections.abc import Iterator
-from itertools import groupby, pairwise
+from itertools import groupby
 from xml.parsers import expat
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from ledgerfold.plans.workspace import materialize, materialize_counting
 from ledgerfold.schemas import ROW_TAG
-from ledgerfold.sources.documents import file_uri, literal_path, read_files
+from ledgerfold.sources.documents import file_uri, literal_path, read_files, read_pieces, stretches
 from ledgerfold.sources.leg_xml import PARSED, LegReader, parse_leg_files, with_verdicts
 
 SPLIT_ABOVE_BYTES = 16 << 20
@@ -74,20 +73,10 @@ def _frame(start: bytes) -> tuple[bytes | None, bytes | None]:
     return (start[: root.end()], b"</%s>" % root[1]) if root and _CUT in start else (None, None)
 
 
-def _stretches(batches: Iterator[pa.RecordBatch], separator: bytes) -> Iterator[tuple[tuple, bytes]]:
-    """The pieces joined again, each behind its separator, with the (path, block) that they come from."""
-    for batch in batches:
-        *source, pieces = batch.columns
-        changes = (pc.run_end_encode(column).run_ends.to_pylist() for column in source)
-        for start, end in pairwise(sorted({0}.union(*changes))):
-            joined = pc.binary_join(pa.ListArray.from_arrays([start, end], pieces), separator)
-            yield tuple(column[start].as_py() for column in source), separator + joined[0].as_py()
-
-
-def _cut(stretches: Iterator[bytes], separator: bytes, starts_file: bool) -> Iterator[bytes]:
+def _cut(of_block: Iterator[bytes], separator: bytes, starts_file: bool) -> Iterator[bytes]:
     """The parts of one block. The first ends as early as it can, since it only completes the block before."""
     held, size, skip = bytearray(), _PART_BYTES * starts_file, len(separator) * starts_file
-    for stretch in stretches:
+    for stretch in of_block:
         held, skip = held + stretch[skip:], 0
         while (found := held.find(_CUT, size)) >= 0 or len(held) > 4 * _PART_BYTES:
             end, size = found + len(_CUT) if found >= 0 else _PART_BYTES, _PART_BYTES
@@ -102,14 +91,12 @@ def _read_parts(spark: SparkSession, paths: list[str], separator: bytes) -> Data
     schema = to_arrow_schema(StructType.fromDDL(_RAW))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (path, block), stretches in groupby(_stretches(batches, separator), lambda stretch: stretch[0]):
-            for part, content in enumerate(_cut((stretch for _, stretch in stretches), separator, block == 0)):
+        for (path, block), of_block in groupby(stretches(batches, separator), lambda stretch: stretch[0]):
+            for part, content in enumerate(_cut((stretch for _, stretch in of_block), separator, block == 0)):
                 values = (path, block, part, *(_frame(content) if block == part == 0 else (None, None)), content)
                 yield pa.record_batch([[value] for value in values], schema=schema)
 
-    reader = spark.read.options(**(_SKIP_LONG_PIECES if separator == _CUT else {}))
-    pieces = reader.text(paths, lineSep=separator.decode())
-    raw = pieces.selectExpr("_metadata.file_path", "_metadata.file_block_start", "binary(value)").mapInArrow(run, _RAW)
+    raw = read_pieces(spark, paths, separator, **(_SKIP_LONG_PIECES if separator == _CUT else {})).mapInArrow(run, _RAW)
     return raw.withColumns({"file_id": file_uri("file_id"), "bytes": F.length("content")})
 
 

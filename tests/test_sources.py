@@ -18,7 +18,8 @@ from ledgerfold.operators.file_checks import check_account_files, check_leg_file
 from ledgerfold.operators.flows import stamp_batch_id
 from ledgerfold.queries import netting
 from ledgerfold.sources import leg_files
-from ledgerfold.sources.account_json import map_entries, parse_map, read_account_files
+from ledgerfold.sources.account_files import read_account_files
+from ledgerfold.sources.account_json import map_entries, parse_map
 from ledgerfold.sources.leg_files import read_leg_files
 from ledgerfold.sources.leg_xml import LegReader, one_row_per_file, parse_legs, raw_legs
 from ledgerfold.sources.transfer_xml import read_transfers_xml, write_transfers_xml
