@@ -118,18 +118,25 @@ def _links(pairs: DataFrame, spellings: DataFrame, matching: LineMatching) -> Da
     return spelled.where(f"if({plainly}, 0, levenshtein(a_words, b_words, allowed)) >= 0").select("a", "b")
 
 
-def _star_links(members: DataFrame, spellings: DataFrame, matching: LineMatching) -> Iterator[DataFrame]:
+def _stars(members: DataFrame) -> DataFrame:
+    """Each ``member`` of a bucket but its first, with that ``one`` and the bucket's ``size``."""
+    firsts = members.groupBy("bucket").agg(F.min("member").alias("one"), F.count("*").alias("size"))
+    return materialize(join_on(members, firsts, ["bucket"]).where("member.line != one.line"))
+
+
+def _star_links(stars: DataFrame, spellings: DataFrame, matching: LineMatching) -> Iterator[DataFrame]:
     """The links between the members of each bucket and its first, and again among many that are left over."""
-    for _ in range(_STAR_ROUNDS):
-        firsts = members.groupBy("bucket").agg(F.min("member").alias("one"), F.count("*").alias("size"))
-        pairs = materialize(join_on(members, firsts, ["bucket"]).where("member.line != one.line"))
-        links = materialize(_links(pairs.withColumnRenamed("member", "other"), spellings, matching))
+    for rounds_left in reversed(range(_STAR_ROUNDS)):
+        links = materialize(_links(stars.withColumnRenamed("member", "other"), spellings, matching))
         yield links
-        left = pairs.where(F.col("size") > _FEW_LEFT).join(links, F.expr("member.line = b AND one.line = a"), "anti")
+        if not rounds_left:
+            return
+        left = stars.where(F.col("size") > _FEW_LEFT).join(links, F.expr("member.line = b AND one.line = a"), "anti")
         crowded = left.groupBy("bucket").count().where(F.col("count") > _FEW_LEFT)
         members, remaining = materialize_counting(join_on(left.drop("one", "size"), crowded, ["bucket"], "semi"))
         if not remaining:
             return
+        stars = _stars(members)
 
 
 def _across_groups(members: DataFrame) -> DataFrame:
@@ -140,7 +147,7 @@ def _across_groups(members: DataFrame) -> DataFrame:
         F.expr(f"ceil((sum(count) - max(count)) / {_TILE_LINES}) AS rows"),
         F.expr(f"ceil(sum(count) / {_TILE_LINES}) AS columns"),
     )
-    members = join_on(members, divided.where("rows > 0"), ["bucket"])
+    members = materialize(join_on(members, divided.where("rows > 0"), ["bucket"]))
     tile, tasks = ["bucket", "row", "column"], int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def tiled(rows: DataFrame, own: str, every: str, *kept: str) -> DataFrame:
@@ -158,13 +165,16 @@ def _later_forms(docs: DataFrame, forms: DataFrame, matching: LineMatching) -> D
     """The first ``line`` of every form that is connected to an earlier form."""
     members = _shared_buckets(forms, matching)
     spellings = materialize(_spellings(docs, members.select("member.line")))
-    roots = smallest_reachable(union_all(_star_links(members, spellings, matching)))
+    stars = _stars(members)
+    roots = smallest_reachable(union_all(_star_links(stars, spellings, matching)))
 
     def grouped(rows: DataFrame, line: str, name: str) -> DataFrame:
         found = rows.join(roots, F.col(line) == F.col("node"), "left")
         return found.withColumn(name, F.coalesce("root", line)).drop("node", "root")
 
-    further = _links(_across_groups(materialize(grouped(members, "member.line", "group"))), spellings, matching)
+    # A bucket's first member has met all the others, so a bucket of two is done.
+    unsettled = grouped(stars.where("size > 2").select("bucket", "member"), "member.line", "group")
+    further = _links(_across_groups(materialize(unsettled)), spellings, matching)
     further, found = materialize_counting(grouped(grouped(further, "a", "a"), "b", "b"))
     later = roots.unionByName(smallest_reachable(further)) if found else roots
     return later.selectExpr("node AS line")
