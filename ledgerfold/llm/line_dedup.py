@@ -1,8 +1,11 @@
 """Removing repeated and nearly repeated lines from a corpus, in built-in functions only.
 
-A line is normalised to its lower-cased words, and lines that are then equal are one *form*. Forms that agree
-on a block of their ``simhash`` share a *bucket*, and are linked if their edit similarity, counted in words,
-is high enough. Of each connected group the first line stays.
+A line is normalised to its lower-cased words, and lines that are then equal are one *form*. Forms are linked if their
+edit similarity, counted in words, is high enough. Of each connected group the first line stays.
+
+Lines that ``word_grams`` proves to be like no other are set aside. The other forms meet in *buckets*: first those that
+agree on a block of their ``simhash``, which links close copies cheaply, and then those that share one of their rarest
+grams, which all similar forms do.
 
 A bucket is not expanded into its pairs. Its members are compared with its first member only, and if many are
 left over, with the first of those. After that they are compared only where they still belong to different groups,
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 from ledgerfold.llm.components import smallest_reachable
 from ledgerfold.llm.corpus import bind, looked_up, matches, rewrite, texts
 from ledgerfold.llm.simhash import HALVES, block_keys, differing_bits, simhashes
+from ledgerfold.llm.word_grams import LINE, lone_lines, rarest_grams
 from ledgerfold.plans.joins import join_on, union_all
 from ledgerfold.plans.workspace import distill, materialize, materialize_counting
 
@@ -26,6 +30,9 @@ LINE_WORD = r"[\p{L}\p{N}\p{M}]+"
 
 _FORM = ["digest_low", "digest_high"]
 
+# Each word of a line sets one bit of these columns.
+_MARKS = ["marks_low", "marks_high"]
+
 # How often a bucket gets another first member while more than so many are left over. This only saves comparisons.
 _STAR_ROUNDS, _FEW_LEFT = 4, 100
 
@@ -39,9 +46,9 @@ _TILE_LINES = 2000
 class LineMatching:
     """When two lines count as the same.
 
-    They share one of ``blocks`` parts of their SimHashes, differ in at most ``max_bits`` of all 128, and
-    need at most ``1 - min_similarity`` word edits per word of the longer. More blocks find more distant
-    lines; fewer and thus wider ones bring fewer unrelated lines together in a very large corpus.
+    They need at most ``1 - min_similarity`` word edits per word of the longer. Lines that share one of ``blocks``
+    parts of their SimHashes and differ in at most ``max_bits`` of all 128 are compared first. Those two settings
+    change the work, never the result.
     """
 
     min_similarity: float = 0.8
@@ -49,6 +56,8 @@ class LineMatching:
     max_bits: int = 32
 
     def __post_init__(self):
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError(f"min_similarity must be above 0 and at most 1, not {self.min_similarity}")
         if not 3 <= self.blocks <= 32:
             raise ValueError(f"blocks must be between 3 and 32, not {self.blocks}")
 
@@ -57,10 +66,21 @@ def _words(line: Column) -> Column:
     return matches(F.lower(line), LINE_WORD)
 
 
+def _lines(docs: DataFrame) -> DataFrame:
+    lines = texts(docs).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "content"))
+    return lines.where(F.col("content").rlike(LINE_WORD))
+
+
+def _worded(lines: DataFrame) -> DataFrame:
+    return lines.select(*LINE, _words(F.col("content")).alias("words"))
+
+
 def line_simhashes(docs: DataFrame, blocks: int) -> DataFrame:
     """Every ``line`` (doc_id, line_no) that has a word, with a digest of its form, ``n_words`` and its SimHash."""
-    lines = texts(docs).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "content"))
-    worded = lines.where(F.col("content").rlike(LINE_WORD)).withColumn("words", _words(F.col("content")))
+    return _hashed(_worded(_lines(docs)), blocks)
+
+
+def _hashed(worded: DataFrame, blocks: int) -> DataFrame:
     described = worded.selectExpr(
         "*",
         "xxhash64(0, words) AS digest_low",
@@ -72,40 +92,52 @@ def line_simhashes(docs: DataFrame, blocks: int) -> DataFrame:
     return hashed.selectExpr("struct(doc_id, line_no) AS line", *_FORM, "n_words", *HALVES)
 
 
-def _shared_buckets(forms: DataFrame, matching: LineMatching) -> DataFrame:
+def _simhash_buckets(forms: DataFrame, matching: LineMatching) -> DataFrame:
     """Each ``member`` of a ``bucket`` that has several, unless they are just two and too far apart."""
-    posted = forms.select(F.explode(block_keys(matching.blocks)).alias("bucket"), "line", "n_words", *HALVES)
+    facts = ["line", "n_words", *_MARKS, *HALVES]
+    posted = forms.select(F.explode(block_keys(matching.blocks)).alias("bucket"), *facts)
     distance_of_two = " + ".join(f"bit_count(bit_xor({half}))" for half in HALVES)
     wanted = F.expr(f"count(1) > 2 OR count(1) = 2 AND {distance_of_two} <= {matching.max_bits} AS wanted")
     shared = posted.groupBy("bucket").agg(wanted).where("wanted").select("bucket")
     members = join_on(posted, shared.hint("shuffle_hash"), ["bucket"], "semi")
-    return materialize(members.select("bucket", F.struct("line", "n_words", *HALVES).alias("member")))
-
+    return materialize(members.select("bucket", F.struct(*facts).alias("member")))
 
-def _spellings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Each wanted ``line`` with one character per word, so that ``levenshtein`` counts edits of words.
 
-    A word's hash picks one of the 2 ** 20 supplementary code points.
-    """
+def _gram_buckets(forms: DataFrame, known: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each ``member`` of the ``bucket`` of a rare gram, unless the ``known`` links tie them all to one line."""
+    heads = known.groupBy(F.col("b").alias("line")).agg(F.min("a").alias("head"))
+    headed = forms.join(heads, "line", "left").select(
+        *LINE, F.struct("line", "n_words", *_MARKS).alias("member"), F.coalesce("head", "line").alias("head")
+    )
+    grams = rarest_grams(forms, matching.min_similarity).withColumnRenamed("gram", "bucket")
+    posted = materialize(grams.join(looked_up(headed), LINE).drop(*LINE))
+    divided = " OR ".join(f"min(head.{name}) != max(head.{name})" for name in LINE)
+    shared = posted.groupBy("bucket").agg(F.expr(f"{divided} AS wanted")).where("wanted").select("bucket")
+    return materialize(join_on(posted.drop("head"), shared.hint("shuffle_hash"), ["bucket"], "semi"))
 
-    def spelled(content: Column) -> Column:
-        points = F.transform(_words(content), lambda word: F.xxhash64(word).bitwiseAND(0xFFFFF) + 0x10000)
-        return F.decode(F.unhex(F.array_join(F.transform(points, lambda at: F.lpad(F.hex(at), 8, "0")), "")), "UTF-32")
 
-    def picked(lines: Column) -> Column:
-        return F.transform("numbers", lambda number: F.struct(number.alias("line_no"), lines[number].alias("content")))
+def _spelled(forms: DataFrame) -> DataFrame:
+    """Add the marks of the ``words``, and a ``spelling`` with one character each, so that ``levenshtein`` counts words.
 
-    numbers = wanted.groupBy("line.doc_id").agg(F.collect_set("line.line_no").alias("numbers"))
-    lines = texts(docs).join(looked_up(numbers), "doc_id")
-    lines = lines.select("doc_id", F.inline(bind(F.split("text", "\n"), picked)))
-    return lines.select(F.struct("doc_id", "line_no").alias("line"), spelled(F.col("content")).alias("spelling"))
+    A word's hash picks one of the 2 ** 20 supplementary code points.
+    """
+    coded = forms.selectExpr("*", f"transform(words, word -> (xxhash64(word) & {0xFFFFF}) + {0x10000}) AS points")
+    spelling = "decode(unhex(array_join(transform(points, at -> lpad(hex(at), 8, '0')), '')), 'UTF-32') AS spelling"
+    marks = (
+        f"aggregate(points, 0L, (bits, at) -> bits | shiftleft((at & 1) ^ {half}, int(at >> 1 & 63))) AS {name}"
+        for half, name in enumerate(_MARKS)
+    )
+    return coded.selectExpr(*forms.columns, spelling, *marks)
 
 
 def _links(pairs: DataFrame, spellings: DataFrame, matching: LineMatching) -> DataFrame:
     """Of pairs of members (one, other), the lines (a, b) that are the same by ``matching``."""
     allowed = f"int((1 - {matching.min_similarity}) * greatest(one.n_words, other.n_words))"
-    close = pairs.where(differing_bits("one", "other") <= matching.max_bits)
-    close = close.where(f"abs(one.n_words - other.n_words) <= {allowed}")
+    close = pairs.where(f"abs(one.n_words - other.n_words) <= {allowed}")
+    # A mark that only one line has stands for a word that the other lacks, and so for an edit.
+    for has, lacks in (("one", "other"), ("other", "one")):
+        missing = " + ".join(f"bit_count({has}.{name} & ~{lacks}.{name})" for name in _MARKS)
+        close = close.where(f"{missing} + greatest({lacks}.n_words - {has}.n_words, 0) <= {allowed}")
     candidates = close.selectExpr(
         "least(one.line, other.line) AS a", "greatest(one.line, other.line) AS b", f"{allowed} AS allowed"
     ).distinct()
@@ -127,7 +159,7 @@ def _stars(members: DataFrame) -> DataFrame:
 def _star_links(stars: DataFrame, spellings: DataFrame, matching: LineMatching) -> Iterator[DataFrame]:
     """The links between the members of each bucket and its first, and again among many that are left over."""
     for rounds_left in reversed(range(_STAR_ROUNDS)):
-        links = materialize(_links(stars.withColumnRenamed("member", "other"), spellings, matching))
+        links = materialize(_links(stars.selectExpr("one", "member AS other").distinct(), spellings, matching))
         yield links
         if not rounds_left:
             return
@@ -161,12 +193,13 @@ def _across_groups(members: DataFrame) -> DataFrame:
     return met.where("group = largest OR group < own_group").select("one", "other")
 
 
-def _later_forms(docs: DataFrame, forms: DataFrame, matching: LineMatching) -> DataFrame:
+def _later_forms(forms: DataFrame, matching: LineMatching) -> DataFrame:
     """The first ``line`` of every form that is connected to an earlier form."""
-    members = _shared_buckets(forms, matching)
-    spellings = materialize(_spellings(docs, members.select("member.line")))
-    stars = _stars(members)
-    roots = smallest_reachable(union_all(_star_links(stars, spellings, matching)))
+    spellings = forms.select("line", "spelling")
+    close = _stars(_simhash_buckets(forms, matching)).where(differing_bits("one", "member") <= matching.max_bits)
+    known = materialize(_links(close.withColumnRenamed("member", "other"), spellings, matching))
+    stars = _stars(_gram_buckets(forms, known, matching))
+    roots = smallest_reachable(union_all([known, *_star_links(stars, spellings, matching)]))
 
     def grouped(rows: DataFrame, line: str, name: str) -> DataFrame:
         found = rows.join(roots, F.col(line) == F.col("node"), "left")
@@ -188,12 +221,17 @@ def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
     """
 
     def build() -> DataFrame:
-        lines = materialize(line_simhashes(docs, matching.blocks))
+        every = _lines(docs)
+        lone = materialize(lone_lines(_worded(every), matching.min_similarity))
+        worded = materialize(_worded(every.join(looked_up(lone), LINE, "anti")), wide=True)
+        lines = materialize(_hashed(worded, matching.blocks))
         first = F.min("line").alias("line")
         forms = materialize(lines.groupBy(*_FORM, "n_words", *HALVES).agg(first, F.count("*").alias("copies")))
         copied = forms.where("copies > 1").selectExpr(*_FORM, "line AS first")
         copies = lines.join(copied.hint("shuffle_hash"), _FORM).where("line != first").select("line")
-        return copies.unionByName(_later_forms(docs, forms, matching)).select("line.*").distinct()
+        firsts = worded.withColumn("line", F.struct(*LINE)).join(looked_up(forms.drop(*_FORM, "copies")), "line")
+        later = _later_forms(materialize(_spelled(firsts), wide=True), matching)
+        return copies.unionByName(later).select("line.*").distinct()
 
     return distill(docs.sparkSession, build)
 

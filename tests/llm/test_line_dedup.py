@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 import regex
@@ -87,21 +87,47 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch, blocks, f
         lines += [*drifting, drifting[0][::-1], sorted(drifting[0])]
     draw.shuffle(lines)
     docs = documents(spark, ["\n".join(map(" ".join, lines[at : at + 3])) for at in range(0, len(lines), 3)])
-    hashed = line_simhashes(docs, blocks).select("line.*", "low", "high")
-    hashes = {row[:2]: as_number(*row[2:]) for row in rows_of(hashed)}
+    places = [divmod(at, 3) for at in range(len(lines))]
 
     def linked(a, b):
-        differing = [block_of(bit, blocks) for bit in range(128) if (hashes[a] ^ hashes[b]) >> bit & 1]
         one, other = lines[3 * a[0] + a[1]], lines[3 * b[0] + b[1]]
-        near = len(differing) <= 32 and len(set(differing)) < blocks
-        return near and 5 * edit_distance(one, other) <= max(len(one), len(other))
+        return 5 * edit_distance(one, other) <= max(len(one), len(other))
 
-    groups = smallest_connected(hashes, (pair for pair in combinations(hashes, 2) if linked(*pair)))
+    groups = smallest_connected(places, (pair for pair in combinations(places, 2) if linked(*pair)))
     expected = [line for line, first in groups.items() if line != first]
     assert len(expected) > len(lines) - len(set(map(tuple, lines))) + 20
     assert_same_rows(repeated_lines(docs, LineMatching(blocks=blocks)), expected)
 
 
+def test_every_line_at_the_limit_is_found_and_none_beyond_it(spark):
+    lines, expected = [], []
+    for size, kind, more in product([*range(4, 26), 50, 100], ("replace", "insert", "delete"), (0, 1)):
+        words = invented_words(f"{size} {kind} {more}", size)
+        edits, other = size // (4 if kind == "insert" else 5) + more, list(words)
+        for at in reversed([(2 * edit + 1) * size // (2 * edits) for edit in range(edits)]):
+            other[at : at + 1] = {"replace": ["new"], "insert": ["new", words[at]], "delete": []}[kind]
+        lines += [words, other]
+        if 5 * edit_distance(words, other) <= max(len(words), len(other)):
+            expected.append((len(lines) - 1, 0))
+    assert len(expected) == len(lines) / 4
+    assert_same_rows(repeated_lines(documents(spark, map(" ".join, lines))), expected)
+
+
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_lines_of_few_different_words_are_grouped_by_edit_similarity_alone(spark, percent):
+    draw = random.Random(percent)
+    lines = [draw.choices("abcdefgh", k=draw.randint(4, 20)) for _ in range(50)]
+    lines += [edited(line, draw, draw.randint(1, 3)) for line in lines * 2]
+
+    def linked(a, b):
+        return 100 * edit_distance(lines[a], lines[b]) <= (100 - percent) * max(len(lines[a]), len(lines[b]))
+
+    places = range(len(lines))
+    groups = smallest_connected(places, (pair for pair in combinations(places, 2) if linked(*pair)))
+    found = repeated_lines(documents(spark, map(" ".join, lines)), LineMatching(percent / 100))
+    assert_same_rows(found, [(line, 0) for line, first in groups.items() if line != first])
+
+
 def test_a_large_group_behind_an_unlike_first_line_is_not_compared_in_pairs(spark, monkeypatch):
     links, compared = line_dedup._links, []
     monkeypatch.setattr(line_dedup, "_links", lambda pairs, *by: compared.append(pairs.count()) or links(pairs, *by))
