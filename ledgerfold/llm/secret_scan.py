@@ -2,6 +2,7 @@
 
 Three kinds are known by their shape. The fourth, ``random``, is any long token that the tests of ``randomness``
 cannot tell from a random string, which finds keys of unknown formats and spares long words and identifiers.
+A run that mixes the signs of both base64 alphabets, such as a path with a key in it, is tested piece by piece.
 """
 
 from typing import NamedTuple
@@ -33,6 +34,10 @@ SHAPES = (
 RANDOM = Kind("random", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
 KINDS = (*SHAPES, RANDOM)
 
+# No encoding has signs of both pairs. A cut at either pair, or at both, leaves pieces that fit one.
+_MIXED = f"kind = '{RANDOM.name}' AND secret RLIKE '[+/]' AND secret RLIKE '[_-]'"
+_CUTS = "array('[+/]', '[_-]', '[+/_-]')"
+
 
 def _with_gaps(text: Column, kind: Kind) -> Column:
     """Each match with its distance from the match before it, which ``split`` tells."""
@@ -54,13 +59,44 @@ def _with_gaps(text: Column, kind: Kind) -> Column:
     return bind(matches(text, kind.pattern), located)
 
 
+def _in_pieces(placed: DataFrame) -> DataFrame:
+    """The matches, each run that fits no encoding replaced by its long pieces."""
+    cut = placed.selectExpr("*", f"explode(if({_MIXED}, {_CUTS}, array(NULL))) AS cut")
+    pieces = cut.selectExpr("*", "posexplode(if(cut IS NULL, array(secret), split(secret, cut))) AS (turn, piece)")
+    from_end = Window.partitionBy("doc_id", "kind", "number", "cut").orderBy(F.desc("turn"))
+    after = F.sum(F.length("piece") + 1).over(from_end.rowsBetween(Window.unboundedPreceding, -1))
+    pieces = pieces.withColumn("after", F.coalesce(after, F.lit(0)))
+    long = pieces.where(F.col("cut").isNull() | F.col("piece").rlike(RANDOM.pattern))
+    return long.selectExpr(
+        "doc_id",
+        "kind",
+        "piece AS secret",
+        "if(cut IS NULL, chars, length(piece)) AS chars",
+        "end - after AS end",
+        "end_byte - after AS end_byte",
+    ).distinct()
+
+
+def _merge_overlaps(spans: DataFrame) -> DataFrame:
+    """One span for pieces that overlap, with the encoding and p-value of the longest."""
+    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    continues = F.col("start") < F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = spans.withColumn("opens", F.when(continues, 0).otherwise(1))
+    stretches = opened.withColumn("stretch", F.sum("opens").over(in_order)).groupBy("doc_id", "kind", "stretch")
+    return stretches.agg(
+        *(F.min(name).alias(name) for name in ("start", "secret_byte")),
+        *(F.max(name).alias(name) for name in ("end", "end_byte")),
+        *(F.expr(f"max_by({name}, (end - start, start)) AS {name}") for name in ("encoding", "p_value")),
+    ).drop("stretch")
+
+
 def _candidates(docs: DataFrame) -> DataFrame:
     of_all_kinds = F.concat(*(_with_gaps(F.col("text"), kind) for kind in KINDS))
     found = texts(docs).select("doc_id", F.posexplode(of_all_kinds).alias("number", "match"))
     so_far = Window.partitionBy("doc_id", "kind").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
     ends = {"end": F.expr("sum(gap_chars + chars)"), "end_byte": F.expr("sum(gap_bytes + chars)")}
     placed = found.select("*", "match.*").withColumns({name: total.over(so_far) for name, total in ends.items()})
-    return placed.where("length(secret) >= min_length").selectExpr(
+    return _in_pieces(placed.where("length(secret) >= min_length")).selectExpr(
         "doc_id",
         "kind",
         "end - chars AS start",
@@ -85,7 +121,7 @@ def secret_spans(docs: DataFrame, false_discovery_rate: float = 0.01, min_bits:
     measured = materialize(measure_randomness(_candidates(docs)).drop("token"))
     unshaped = F.col("kind") == RANDOM.name
     random = keep_random(measured.where(unshaped & (F.col("bits") >= min_bits)), false_discovery_rate)
-    return measured.where(~unshaped).unionByName(random).drop("digest", "bits")
+    return measured.where(~unshaped).drop("digest", "bits").unionByName(_merge_overlaps(random))
 
 
 def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]", **options) -> DataFrame:

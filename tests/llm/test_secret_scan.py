@@ -107,3 +107,20 @@ def test_only_the_secrets_are_replaced(spark):
         None: None,
     }
     assert_same_rows(redact_secrets(documents(spark, list(expected)), "§"), enumerate(expected.values()))
+
+
+def test_keys_in_runs_that_fit_no_encoding_are_found_and_replaced(spark):
+    # Made-up keys.
+    plain = drawn("path", ENCODINGS[6].alphabet, 40)
+    standard, url_safe = (f"{plain[:14]}{one}{plain[14:28]}{other}{plain[28:]}" for one, other in ("+/", "_-"))
+    parts = [
+        ("é example.com/api-/", url_safe, "/edit now"),
+        # The prefix and the start of the key are a random piece of their own, so one span covers both.
+        ("use ", f"sk_live_{standard}==", ""),
+        ("😀 com/api-", f"v2/{plain}", " stays"),
+    ]
+    harmless = "usr/share/documents/examples/a_rather_long_snake_case_identifier"
+    docs = documents(spark, [*map("".join, parts), harmless])
+    expected = [(doc_id, "random", len(head), len(head + key)) for doc_id, (head, key, _) in enumerate(parts)]
+    assert_same_rows(secret_spans(docs).select("doc_id", "kind", "start", "end"), expected)
+    assert_same_rows(redact_secrets(docs, "§"), enumerate([*(f"{head}§{tail}" for head, _, tail in parts), harmless]))
