@@ -2,10 +2,9 @@
 
 Every run of three words of every text is hashed and joined to the places where templates have it. A hit votes
 for its diagonal: its place in the text minus its place in the template. A verbatim copy puts all votes on one
-diagonal. Added or dropped words move the later votes to a neighbouring one, so neighbours are merged, and
-the span that they cover is then compared with the template.
-
-Texts are never shuffled. A hit takes along the few words after it, from which its span is put together again.
+diagonal. Added or dropped words move the later votes to a neighbouring one, so the votes of neighbours are pooled,
+and the span that they cover is then compared with the template. How far apart neighbours may lie follows from the
+template's length and the score that is asked for.
 """
 
 import re
@@ -14,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerfold.llm.corpus import lower_ascii, matches, texts
+from ledgerfold.llm.corpus import looked_up, lower_ascii, matches, texts
 from ledgerfold.llm.license_templates import TEMPLATES, Template
 
 # Runs of digits, a-z and anything beyond ASCII.
@@ -41,45 +40,63 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
     return numbered.select("template", "given.label", license_words(F.col("given.text")).alias("words"))
 
 
-def _grams(worded: DataFrame, key: str, reach: int) -> DataFrame:
-    """For each ``place`` of the ``words``, the hash of the ``gram`` there and the next ``reach`` words ``ahead``."""
-    shifted = [F.slice("words", step + 1, F.size("words")).alias(f"w{step}") for step in range(reach)]
-    ahead = [F.col(f"run.w{step}") for step in range(reach)]
+def _grams(worded: DataFrame, key: str) -> DataFrame:
+    """For each ``place`` of the ``words``, the hash of the ``gram`` there and its words ``ahead``."""
+    shifted = [F.slice("words", step + 1, F.size("words")).alias(f"w{step}") for step in range(_GRAM)]
+    ahead = [F.col(f"run.w{step}") for step in range(_GRAM)]
     runs = worded.select(key, F.posexplode(F.arrays_zip(*shifted)).alias("place", "run"))
-    return runs.where(ahead[_GRAM - 1].isNotNull()).select(
-        key, "place", F.xxhash64(*ahead[:_GRAM]).alias("gram"), F.array(*ahead).alias("ahead")
+    return runs.where(ahead[-1].isNotNull()).select(
+        key, "place", F.xxhash64(*ahead).alias("gram"), F.array(*ahead).alias("ahead")
     )
 
 
-def _diagonals(docs: DataFrame, templates: DataFrame, max_drift: int) -> DataFrame:
-    """Per document, template and ``diagonal``, the ``hits`` whose words are indeed the template's."""
-    wanted = _grams(templates, "template", _GRAM).withColumnsRenamed({"place": "template_place", "ahead": "wanted"})
-    worded = texts(docs).select("doc_id", license_words(F.col("text")).alias("words"))
-    hits = _grams(worded, "doc_id", _GRAM + max_drift).join(F.broadcast(wanted), "gram")
-    return (
-        hits.where(F.slice("ahead", 1, _GRAM) == F.col("wanted"))
-        .groupBy("doc_id", "template", F.expr("place - template_place AS diagonal"))
-        .agg(F.collect_list(F.struct("place", "template_place", "ahead")).alias("hits"))
-    )
+def _runs(docs: DataFrame, templates: DataFrame) -> DataFrame:
+    """Per document, template and ``diagonal``, the ``first`` and ``last`` place of each unbroken run of true hits."""
+    wanted = _grams(templates, "template").withColumnsRenamed({"place": "template_place", "ahead": "wanted"})
+    worded = docs.select("doc_id", license_words(F.col("text")).alias("words"))
+    hits = _grams(worded, "doc_id").join(F.broadcast(wanted), "gram").where("ahead = wanted")
+    hits = hits.selectExpr("doc_id", "template", "place", "place - template_place AS diagonal")
+    key = ["doc_id", "template", "diagonal"]
+    numbered = hits.withColumn("run", F.col("place") - F.row_number().over(Window.partitionBy(*key).orderBy("place")))
+    return numbered.groupBy(*key, "run").agg(F.min("place").alias("first"), F.max("place").alias("last")).drop("run")
 
 
-def _merge_neighbours(diagonals: DataFrame, max_drift: int) -> DataFrame:
-    """Pool the hits of partial diagonals at most ``max_drift`` apart. A ``verbatim`` one stays by itself."""
-    key = ["doc_id", "template", "verbatim"]
-    in_order = Window.partitionBy(*key).orderBy("diagonal")
-    continues = ~F.col("verbatim") & (F.col("diagonal") - F.lag("diagonal").over(in_order) <= max_drift)
-    opened = diagonals.withColumn("opens", F.when(continues, 0).otherwise(1))
-    banded = opened.withColumn("band", F.sum("opens").over(in_order))
-    return banded.groupBy(*key, "band").agg(F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits"))
+def _elected(runs: DataFrame, min_votes: float) -> DataFrame:
+    """Every span from one run to another within the ``drift`` that has enough votes. A ``verbatim`` run stays alone.
+
+    Shorter spans stand beside longer ones, so a stray hit or a second copy nearby cannot spoil a match.
+    """
+    nearby = Window.partitionBy("doc_id", "template", "verbatim").orderBy(F.expr("first div (size + drift)"))
+    gathered = runs.withColumn(
+        "near", F.collect_list(F.struct("first", "last", "diagonal")).over(nearby.rangeBetween(0, 1))
+    )
+    follows = f"run.first >= first AND run.last + {_GRAM} - first <= size + if(verbatim, 0, drift)"
+    pooled = gathered.withColumn("near", F.expr(f"filter(near, run -> {follows})"))
+    ends = "filter(near, run -> run.last >= last AND abs(run.diagonal - diagonal) <= drift).last"
+    spans = pooled.selectExpr("*", f"explode(array_distinct({ends})) AS closing")
+    places = "sequence(run.first - run.diagonal, run.last - run.diagonal)"
+    votes = f"size(array_distinct(flatten(transform(filter(near, run -> run.last <= closing), run -> {places}))))"
+    return spans.where(F.expr(votes) >= min_votes * (F.col("size") - _GRAM + 1)).selectExpr(
+        "doc_id", "template", "verbatim", "first AS first_word", f"closing + {_GRAM - 1} AS last_word"
+    )
 
 
-def _span_text(hits: Column) -> Column:
-    """The words from the first hit to the last, as far as the hits took them along."""
+def _with_words(spans: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each distinct span with its ``matched`` words."""
+    listed = spans.groupBy("doc_id").agg(F.expr("collect_set((template, verbatim, first_word, last_word)) AS spans"))
+    worded = docs.join(looked_up(listed), "doc_id").withColumn("words", license_words(F.col("text")))
+    matched = "array_join(slice(words, first_word + 1, last_word - first_word + 1), ' ')"
+    return worded.select("doc_id", "words", F.inline("spans")).withColumn("matched", F.expr(matched)).drop("words")
 
-    def until_next(hit: Column, number: Column) -> Column:
-        return F.slice(hit["ahead"], 1, F.coalesce(F.get(hits, number + 1)["place"] - hit["place"], F.lit(_GRAM)))
 
-    return F.array_join(F.flatten(F.transform(hits, until_next)), " ")
+def _best_of_overlapping(spans: DataFrame) -> DataFrame:
+    """All verbatim spans, and by falling score each other one that no kept one of its template mostly overlaps."""
+    ranked = "sort_array(collect_list((score, first_word, last_word, matched, verbatim)), false) AS ranked"
+    rivals = spans.groupBy("doc_id", "template", "label", F.expr("if(verbatim, first_word, -1)")).agg(F.expr(ranked))
+    shared = "least(span.last_word, other.last_word) - greatest(span.first_word, other.first_word)"
+    beaten = f"exists(kept, other -> 2 * ({shared}) > span.last_word - span.first_word)"
+    best = f"aggregate(ranked, slice(ranked, 1, 0), (kept, span) -> if({beaten}, kept, concat(kept, array(span))))"
+    return rivals.selectExpr("doc_id", "template", "label", f"inline({best})")
 
 
 def license_spans(
@@ -87,7 +104,6 @@ def license_spans(
     templates: Sequence[Template] = TEMPLATES,
     min_score: float = 0.8,
     min_votes: float = 0.3,
-    max_drift: int = 4,
     verbatim_below: int = 10,
 ) -> DataFrame:
     """Every place where a template stands in a text.
@@ -97,27 +113,29 @@ def license_spans(
     ``min_votes`` of its template's grams and a score of ``min_score``. In a template of fewer than
     ``verbatim_below`` words every word matters, so it must stand there verbatim.
 
-    Null and empty texts have no spans; overlapping and repeated wordings are all reported. Rows that share an
-    id are one document, rows without an id are left out, and other columns are ignored.
+    Null and empty texts have no spans; overlapping and repeated wordings are all reported, an edited one by its
+    best span. Rows that share an id are one document, rows without an id are left out, and other columns are ignored.
     """
-    table = _template_table(docs.sparkSession, templates)
-    facts = F.broadcast(table.selectExpr("template", "label", "size(words) AS size", "array_join(words, ' ') AS full"))
-    n_grams = F.col("size") - _GRAM + 1
-
-    diagonals = _diagonals(docs, table, max_drift).join(facts, "template")
-    diagonals = diagonals.withColumn("verbatim", F.size("hits") == n_grams)
-    bands = _merge_neighbours(diagonals.where(f"verbatim OR size >= {verbatim_below}"), max_drift)
-    votes = F.size(F.array_distinct("hits.template_place"))
-    elected = bands.join(facts, "template").where(votes >= min_votes * n_grams)
-
-    spans = elected.withColumn("matched", _span_text(F.col("hits"))).selectExpr(
+    if not 0 < min_score <= 1:
+        raise ValueError(f"min_score must be above 0 and at most 1, not {min_score}")
+    table, docs = _template_table(docs.sparkSession, templates), texts(docs)
+    facts = table.selectExpr("template", "label", "size(words) AS size", "array_join(words, ' ') AS full")
+    # The score allows so many edits of characters, and each adds or drops at most one word.
+    drift = F.ceil(F.length("full") * (1 - min_score) / min_score).alias("drift")
+
+    runs = _runs(docs, table).join(F.broadcast(facts.select("template", "size", drift)), "template")
+    runs = runs.withColumn("verbatim", F.expr(f"last - first + {_GRAM} = size"))
+    elected = _elected(runs.where(f"verbatim OR size >= {verbatim_below}"), min_votes)
+
+    score = "if(verbatim, 1, 1 - levenshtein(matched, full) / greatest(length(matched), length(full)))"
+    spans = _with_words(elected, docs).join(F.broadcast(facts), "template").withColumn("score", F.expr(score))
+    return _best_of_overlapping(spans.where(F.col("score") >= min_score)).selectExpr(
         "doc_id",
         "template",
         "label",
-        "bigint(hits[0].place) AS first_word",
-        f"bigint(element_at(hits, -1).place + {_GRAM - 1}) AS last_word",
+        "bigint(first_word) AS first_word",
+        "bigint(last_word) AS last_word",
         "matched",
         "verbatim",
-        "if(verbatim, 1, 1 - levenshtein(matched, full) / greatest(length(matched), length(full))) AS score",
+        "score",
     )
-    return spans.where(F.col("score") >= min_score)

@@ -74,6 +74,17 @@ def test_a_notice_that_stands_twice_has_two_spans(spark):
     assert sorted(rows_of(spans.select("first_word", "verbatim"))) == [(0, True), (len(NOTICE.split()), False)]
 
 
+def test_a_notice_may_drift_as_far_as_its_score_allows(spark):
+    words = re.findall("[a-z]+", NOTICES[0].text.lower())
+    longer = " ".join([*words[:14], "and also any later form", *words[14:]])
+    longest = " ".join([*words[:14], *"x" * 20, *words[14:]])
+    shorter = " ".join(words[:7] + words[13:])
+    texts = [longer, longest, shorter, f"{longer} {longer}", f"{longer} {'unrelated ' * 8} a copy of this software"]
+    spans = license_spans(documents(spark, texts), NOTICES[:1]).select("doc_id", "first_word", "matched")
+    expected = [(doc_id, 0, text) for doc_id, text in enumerate([longer, longest, shorter, longer, longer])]
+    assert_same_rows(spans, [*expected, (3, len(words) + 5, longer)])
+
+
 def test_templates_that_cannot_be_used_are_refused(spark):
     docs = documents(spark, ["text"])
     with pytest.raises(ValueError, match="at least 3 words"):
