@@ -3,14 +3,14 @@
 A line is normalised to its lower-cased words, and lines that are then equal are one *form*. Forms are linked if their
 edit similarity, counted in words, is high enough. Of each connected group the first line stays.
 
-Lines that ``word_grams`` proves to be like no other are set aside. The other forms meet in *buckets*: first those that
+Forms that ``word_grams`` proves to be like no other are set aside. The other forms meet in *buckets*: first those that
 agree on a block of their ``simhash``, which links close copies cheaply, and then those that share one of their rarest
 grams, which all similar forms do.
 
 A bucket is not expanded into its pairs. Its members are compared with its first member only, and if many are
 left over, with the first of those. After that they are compared only where they still belong to different groups,
-which gives the same groups as all pairs would. That is done in *tiles* of a bounded size, so that many tasks share a
-crowded bucket.
+which gives the same groups as all pairs would. A bucket of many groups is first divided by its members' rarest words,
+which similar forms also share. What is left is compared in *tiles* of a bounded size, so that many tasks share it.
 """
 
 from collections.abc import Iterator
@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from ledgerfold.llm.components import smallest_reachable
 from ledgerfold.llm.corpus import bind, looked_up, matches, rewrite, texts
 from ledgerfold.llm.simhash import HALVES, block_keys, differing_bits, simhashes
-from ledgerfold.llm.word_grams import LINE, lone_lines, rarest_grams
+from ledgerfold.llm.word_grams import rarest_grams
 from ledgerfold.plans.joins import join_on, union_all
 from ledgerfold.plans.workspace import distill, materialize, materialize_counting
 
+LINE = ["doc_id", "line_no"]
 LINE_WORD = r"[\p{L}\p{N}\p{M}]+"
 
 _FORM = ["digest_low", "digest_high"]
@@ -36,6 +37,9 @@ _MARKS = ["marks_low", "marks_high"]
 # How often a bucket gets another first member while more than so many are left over. This only saves comparisons.
 _STAR_ROUNDS, _FEW_LEFT = 4, 100
 
+# A bucket with more members outside its largest group may be divided. This too only saves comparisons.
+_FEW_OTHERS = 16
+
 _SECTION_WORDS = 1000
 
 # A tile compares about so many members of a bucket with as many others.
@@ -71,8 +75,8 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("content").rlike(LINE_WORD))
 
 
-def _worded(lines: DataFrame) -> DataFrame:
-    return lines.select(*LINE, _words(F.col("content")).alias("words"))
+def _worded(lines: DataFrame, *keep: str) -> DataFrame:
+    return lines.select(*LINE, *keep, _words(F.col("content")).alias("words"))
 
 
 def line_simhashes(docs: DataFrame, blocks: int) -> DataFrame:
@@ -80,14 +84,21 @@ def line_simhashes(docs: DataFrame, blocks: int) -> DataFrame:
     return _hashed(_worded(_lines(docs)), blocks)
 
 
+def _described(worded: DataFrame) -> DataFrame:
+    digests = (f"xxhash64({seed}, form) AS {name}" for seed, name in enumerate(_FORM))
+    return worded.withColumn("form", F.concat_ws(" ", "words")).selectExpr("*", *digests, "size(words) AS n_words")
+
+
+def _first_of_forms(worded: DataFrame) -> DataFrame:
+    """The doc_id and line_no of each form's first line, with a short ``line_id``, ``n_words`` and word ``codes``."""
+    coded = _described(worded).selectExpr(*_FORM, *LINE, "n_words", "transform(words, word -> hash(word)) AS codes")
+    firsts = coded.groupBy(*_FORM, "n_words").agg(F.min(F.struct(*LINE)).alias("line"), F.first("codes").alias("codes"))
+    numbered = firsts.selectExpr("monotonically_increasing_id() AS line_id", "line.*", "n_words", "codes")
+    return materialize(numbered, wide=True)
+
+
 def _hashed(worded: DataFrame, blocks: int) -> DataFrame:
-    described = worded.selectExpr(
-        "*",
-        "xxhash64(0, words) AS digest_low",
-        "xxhash64(1, words) AS digest_high",
-        "size(words) AS n_words",
-        "array_distinct(words) AS features",
-    )
+    described = _described(worded).withColumn("features", F.array_distinct("words"))
     hashed = simhashes(described, ["doc_id", "line_no", *_FORM, "n_words"], blocks)
     return hashed.selectExpr("struct(doc_id, line_no) AS line", *_FORM, "n_words", *HALVES)
 
@@ -103,14 +114,13 @@ def _simhash_buckets(forms: DataFrame, matching: LineMatching) -> DataFrame:
     return materialize(members.select("bucket", F.struct(*facts).alias("member")))
 
 
-def _gram_buckets(forms: DataFrame, known: DataFrame, matching: LineMatching) -> DataFrame:
+def _gram_buckets(forms: DataFrame, grams: DataFrame, known: DataFrame) -> DataFrame:
     """Each ``member`` of the ``bucket`` of a rare gram, unless the ``known`` links tie them all to one line."""
     heads = known.groupBy(F.col("b").alias("line")).agg(F.min("a").alias("head"))
     headed = forms.join(heads, "line", "left").select(
-        *LINE, F.struct("line", "n_words", *_MARKS).alias("member"), F.coalesce("head", "line").alias("head")
+        "line_id", F.struct("line", "n_words", *_MARKS).alias("member"), F.coalesce("head", "line").alias("head")
     )
-    grams = rarest_grams(forms, matching.min_similarity).withColumnRenamed("gram", "bucket")
-    posted = materialize(grams.join(looked_up(headed), LINE).drop(*LINE))
+    posted = materialize(grams.withColumnRenamed("gram", "bucket").join(looked_up(headed), "line_id").drop("line_id"))
     divided = " OR ".join(f"min(head.{name}) != max(head.{name})" for name in LINE)
     shared = posted.groupBy("bucket").agg(F.expr(f"{divided} AS wanted")).where("wanted").select("bucket")
     return materialize(join_on(posted.drop("head"), shared.hint("shuffle_hash"), ["bucket"], "semi"))
@@ -171,6 +181,34 @@ def _star_links(stars: DataFrame, spellings: DataFrame, matching: LineMatching)
         stars = _stars(members)
 
 
+def _rarest_words(spellings: DataFrame, matching: LineMatching) -> DataFrame:
+    """Rows of ``line`` and ``word``, such that any two similar lines have a word in common.
+
+    The rarest word that two lines share has only words before it that cost an edit at each of their places.
+    """
+    words = spellings.selectExpr("line", "length(spelling) AS n_words", "explode(split(spelling, '')) AS word")
+    uses = materialize(words.groupBy("line", "n_words", "word").count())
+    ranked = join_on(uses, uses.groupBy("word").agg(F.count("*").alias("lines")), ["word"])
+    placed = ranked.selectExpr("*", "sum(count) OVER (PARTITION BY line ORDER BY lines, word) - count AS rarer")
+    return placed.where(f"rarer <= int((1 - {matching.min_similarity}) * n_words) AND lines > 1").select("line", "word")
+
+
+def _divided(members: DataFrame, spellings: DataFrame, matching: LineMatching) -> DataFrame:
+    """The members, with a bucket of many groups replaced by one for each rare word wherever that makes less work."""
+    groups = members.groupBy("bucket", "group").count().groupBy("bucket")
+    crowds = groups.agg(F.expr("sum(count) - max(count) AS others")).where(F.col("others") > _FEW_OTHERS)
+    crowds, found = materialize_counting(crowds)
+    if not found:
+        return members
+    crowded = materialize(join_on(members, crowds, ["bucket"]).withColumn("line", F.col("member.line")))
+    rare = materialize(_rarest_words(spellings.join(looked_up(crowded.select("line")), "line", "semi"), matching))
+    sized = crowded.join(rare.groupBy("line").count(), "line", "left").fillna(0, "count").groupBy("bucket", "others")
+    worth = materialize(sized.agg(F.avg("count").alias("words")).where("others > 2 * words").select("bucket"))
+    posted = join_on(crowded, worth, ["bucket"], "semi").join(rare, "line")
+    finer = posted.selectExpr("xxhash64(bucket, word) AS bucket", "member", "group")
+    return materialize(join_on(members, worth, ["bucket"], "anti").unionByName(finer))
+
+
 def _across_groups(members: DataFrame) -> DataFrame:
     """The members (one, other) of a bucket that differ in ``group``. Those of its largest group never meet again."""
     groups = members.groupBy("bucket", "group").count().groupBy("bucket")
@@ -193,12 +231,12 @@ def _across_groups(members: DataFrame) -> DataFrame:
     return met.where("group = largest OR group < own_group").select("one", "other")
 
 
-def _later_forms(forms: DataFrame, matching: LineMatching) -> DataFrame:
+def _later_forms(forms: DataFrame, grams: DataFrame, matching: LineMatching) -> DataFrame:
     """The first ``line`` of every form that is connected to an earlier form."""
     spellings = forms.select("line", "spelling")
     close = _stars(_simhash_buckets(forms, matching)).where(differing_bits("one", "member") <= matching.max_bits)
     known = materialize(_links(close.withColumnRenamed("member", "other"), spellings, matching))
-    stars = _stars(_gram_buckets(forms, known, matching))
+    stars = _stars(_gram_buckets(forms, grams, known))
     roots = smallest_reachable(union_all([known, *_star_links(stars, spellings, matching)]))
 
     def grouped(rows: DataFrame, line: str, name: str) -> DataFrame:
@@ -207,7 +245,7 @@ def _later_forms(forms: DataFrame, matching: LineMatching) -> DataFrame:
 
     # A bucket's first member has met all the others, so a bucket of two is done.
     unsettled = grouped(stars.where("size > 2").select("bucket", "member"), "member.line", "group")
-    further = _links(_across_groups(materialize(unsettled)), spellings, matching)
+    further = _links(_across_groups(_divided(materialize(unsettled), spellings, matching)), spellings, matching)
     further, found = materialize_counting(grouped(grouped(further, "a", "a"), "b", "b"))
     later = roots.unionByName(smallest_reachable(further)) if found else roots
     return later.selectExpr("node AS line")
@@ -222,16 +260,18 @@ def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
 
     def build() -> DataFrame:
         every = _lines(docs)
-        lone = materialize(lone_lines(_worded(every), matching.min_similarity))
-        worded = materialize(_worded(every.join(looked_up(lone), LINE, "anti")), wide=True)
-        lines = materialize(_hashed(worded, matching.blocks))
-        first = F.min("line").alias("line")
-        forms = materialize(lines.groupBy(*_FORM, "n_words", *HALVES).agg(first, F.count("*").alias("copies")))
-        copied = forms.where("copies > 1").selectExpr(*_FORM, "line AS first")
-        copies = lines.join(copied.hint("shuffle_hash"), _FORM).where("line != first").select("line")
-        firsts = worded.withColumn("line", F.struct(*LINE)).join(looked_up(forms.drop(*_FORM, "copies")), "line")
-        later = _later_forms(materialize(_spelled(firsts), wide=True), matching)
-        return copies.unionByName(later).select("line.*").distinct()
+        coded = _first_of_forms(_worded(every))
+        editable = coded.where(f"(1 - {matching.min_similarity}) * (n_words + 1) >= 1")
+        grams = distill(docs.sparkSession, lambda: rarest_grams(editable, matching.min_similarity))
+        firsts = coded.select("line_id", *LINE)
+        suspects = firsts.join(looked_up(grams.select("line_id").distinct()), "line_id")
+        found = every.join(looked_up(suspects), LINE)
+        worded = materialize(_worded(found, "line_id"), wide=True)
+        hashed = materialize(_hashed(worded, matching.blocks).drop(*_FORM))
+        spelled = _spelled(worded).withColumn("line", F.struct(*LINE)).drop("words", *LINE)
+        later = _later_forms(materialize(spelled.join(looked_up(hashed), "line"), wide=True), grams, matching)
+        copies = every.select(*LINE).join(looked_up(firsts), LINE, "anti")
+        return copies.unionByName(later.select("line.*").distinct())
 
     return distill(docs.sparkSession, build)
 

@@ -3,22 +3,33 @@
 A *gram* is a run of ``q`` words, and may reach over an end of its line. An edit spoils at most ``q`` grams, so of a
 line of ``n`` words at most ``q * (1 - min_similarity) * n`` grams are missing from any similar line, be that longer
 or shorter. These are its *spare* grams. With all grams in one order, the first that two similar lines share thus has
-at most the spare ones before it in both. Grams whose hashes collide can only bring more lines together.
+at most the spare ones before it in both. That holds for any order; putting rare grams first only keeps unlike lines
+apart. Words or grams whose hashes collide can only bring more lines together.
 
-*Lines* are rows of doc_id, line_no and one or more ``words``.
+*Lines* are rows of a ``line_id``, ``n_words`` and ``codes``, which holds a hash of each of one or more words.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.plans.joins import join_on
+from ledgerfold.plans.joins import join_on, union_all
+from ledgerfold.plans.workspace import materialize, materialize_counting
 
-LINE = ["doc_id", "line_no"]
+# In a large corpus, unlike lines share too many runs of three words by chance.
+_GRAM_WORDS = 4
 
-_GRAM_WORDS = 3
+# A gram that reaches further over an end is little more than the line's first or last word.
+_MAX_OVERHANG = 2
 
-# Shorter hashes make the shuffle of all grams smaller.
-_GRAM_MASK = (1 << 40) - 1
+# Shorter hashes make the shuffle of all grams smaller, and leave room for a count before them.
+_GRAM_BITS = 40
+_RANKED_GRAM = f"shiftleft(least(uses, {(1 << 63 - _GRAM_BITS) - 1}), {_GRAM_BITS}) | gram AS gram"
+
+# Shuffled grams take several times the space of their text, so they are counted one share of the hashes at a time.
+_SHARES = 3
+
+# Grams that stand often in a sample of the lines are ranked by that, which spares one task meeting all their uses.
+_SAMPLE_EVERY, _FREQUENT_IN_SAMPLE, _MAX_FREQUENT = 128, 4, 50_000
 
 
 def _width(min_similarity: float) -> int:
@@ -26,33 +37,58 @@ def _width(min_similarity: float) -> int:
     return max(width for width in range(1, _GRAM_WORDS + 1) if width == 1 or width * (1 - min_similarity) < 1)
 
 
-def _spare(min_similarity: float) -> str:
-    return f"int((1 - {min_similarity}) * ({_width(min_similarity)} * n_words))"
+def _overhang(min_similarity: float) -> int:
+    return min(_width(min_similarity) - 1, _MAX_OVERHANG)
 
 
-def _grams(lines: DataFrame, min_similarity: float) -> DataFrame:
+def _unspoiled(min_similarity: float) -> str:
+    """SQL for the number of a line's grams that are not spare, which is one at least."""
     width = _width(min_similarity)
-    places = lines.selectExpr(*LINE, "words", f"explode_outer(sequence({1 - width}, size(words) - 1)) AS place")
-    run = ", ".join(f"coalesce(get(words, place + {step}), '')" for step in range(width))
-    return places.selectExpr(*LINE, "size(words) AS n_words", f"xxhash64({run}) & {_GRAM_MASK} AS gram")
+    spare = f"int((1 - {min_similarity}) * ({width} * n_words))"
+    return f"(n_words + {2 * _overhang(min_similarity) + 1 - width} - {spare})"
 
 
-def lone_lines(lines: DataFrame, min_similarity: float) -> DataFrame:
-    """The doc_id and line_no of lines that are like no other, as more than their spare grams stand nowhere else."""
-    owner = [F.min(name).alias(name) for name in (*LINE, "n_words")]
-    single = _grams(lines, min_similarity).groupBy("gram").agg(F.count("*").alias("uses"), *owner).where("uses = 1")
-    return single.groupBy(*LINE, "n_words").count().where(f"count > {_spare(min_similarity)}").select(*LINE)
+def _grams(lines: DataFrame, min_similarity: float) -> DataFrame:
+    width, overhang = _width(min_similarity), _overhang(min_similarity)
+    starts = f"sequence({-overhang}, n_words + {overhang - width})"
+    places = lines.selectExpr("line_id", "codes", f"explode_outer({starts}) AS place")
+    run = ", ".join(f"coalesce(get(codes, place + {step}), 0)" for step in range(width))
+    return places.selectExpr("line_id", f"xxhash64({run}) & {(1 << _GRAM_BITS) - 1} AS gram")
+
+
+def _repeated_grams(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """The ``line_id`` of each use of a ``gram`` that has several. The grams are numbered so that rare ones are low."""
+    sample = _grams(lines.where(f"pmod(xxhash64(line_id), {_SAMPLE_EVERY}) = 0"), min_similarity)
+    often = sample.groupBy("gram").count().where(F.col("count") >= _FREQUENT_IN_SAMPLE)
+    top = often.orderBy(F.desc("count"), "gram").limit(_MAX_FREQUENT)
+    frequent, any_frequent = materialize_counting(top.selectExpr("gram", f"count * {_SAMPLE_EVERY} AS uses"))
+
+    grams, found = _grams(lines, min_similarity), []
+    if any_frequent:
+        found.append(grams.join(F.broadcast(frequent), "gram").selectExpr("line_id", _RANKED_GRAM))
+        grams = grams.join(F.broadcast(frequent), "gram", "anti")
+    for share in range(_SHARES):
+        of_share = grams.where(f"gram % {_SHARES} = {share}")
+        counted = of_share.selectExpr("*", "count(1) OVER (PARTITION BY gram) AS uses")
+        found.append(materialize(counted.where("uses > 1").selectExpr("line_id", _RANKED_GRAM)))
+    return union_all(found)
 
 
 def rarest_grams(lines: DataFrame, min_similarity: float) -> DataFrame:
-    """Rows of doc_id, line_no and ``gram``, such that any two similar lines have a gram in common.
+    """Rows of ``line_id`` and ``gram``, such that any two similar lines have a gram in common.
 
-    Each line takes its rarest grams, one more than it has to spare. Those that stand nowhere else are not returned.
+    Each line takes its rarest grams, one more than it has to spare. Those that no other line takes are not returned,
+    so a line without rows is like no other, and of grams that the same lines take, one stands for all.
+    ``lines`` is read several times, so it should be materialized.
     """
-    grams = _grams(lines, min_similarity)
-    repeated = grams.groupBy("gram").count().where("count > 1")
-    counted = join_on(grams, repeated.hint("shuffle_hash"), ["gram"])
-    ranked = counted.groupBy(*LINE, "n_words").agg(F.expr("sort_array(collect_list((count, gram))).gram AS shared"))
-    single = f"(n_words + {_width(min_similarity) - 1} - size(shared))"
-    taken = f"greatest({_spare(min_similarity)} + 1 - {single}, 0)"
-    return ranked.selectExpr(*LINE, f"explode(array_distinct(slice(shared, 1, {taken}))) AS gram")
+    # The uses of one line are scattered, so collecting them before the shuffle would gain nothing.
+    by_line = _repeated_grams(lines, min_similarity).repartition("line_id").groupBy("line_id")
+    sizes = lines.select("line_id", "n_words").hint("shuffle_hash")
+    listed = by_line.agg(F.collect_list("gram").alias("repeated")).join(sizes, "line_id")
+    taking = listed.withColumn("taken", F.expr(f"size(repeated) + 1 - {_unspoiled(min_similarity)}")).where("taken > 0")
+    rarest = "explode_outer(array_distinct(slice(sort_array(repeated), 1, taken))) AS gram"
+    taken = materialize(taking.selectExpr("line_id", rarest))
+    takers = F.expr("(count(1) AS lines, min(line_id), max(line_id), bit_xor(xxhash64(line_id))) AS takers")
+    several = taken.groupBy("gram").agg(takers).where("takers.lines > 1")
+    shared = several.groupBy("takers").agg(F.min("gram").alias("gram")).select("gram")
+    return join_on(taken, shared.hint("shuffle_hash"), ["gram"], "semi")

@@ -6,7 +6,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from ledgerfold.llm import line_dedup
+from ledgerfold.llm import line_dedup, word_grams
 from ledgerfold.llm.line_dedup import LineMatching, drop_repeated_lines, line_simhashes, repeated_lines
 from ledgerfold.llm.queries import line_deduplicated_documents
 from ledgerfold.plans.workspace import materialize
@@ -128,6 +128,45 @@ def test_lines_of_few_different_words_are_grouped_by_edit_similarity_alone(spark
     assert_same_rows(found, [(line, 0) for line, first in groups.items() if line != first])
 
 
+def test_copies_and_lines_that_share_short_runs_by_chance_are_not_hashed_for_comparison(spark, monkeypatch):
+    hashed, seen = line_dedup._hashed, []
+    monkeypatch.setattr(line_dedup, "_hashed", lambda lines, *by: seen.append(lines.count()) or hashed(lines, *by))
+    draw, vocabulary = random.Random(1), [f"word{number}" for number in range(30)]
+    unlike = [draw.choices(vocabulary, k=50) for _ in range(600)]
+    lines = [*unlike, *unlike[:200], edited(unlike[0], draw, 5)]
+    repeats = repeated_lines(documents(spark, map(" ".join, lines)))
+    assert_same_rows(repeats, [(line, 0) for line in range(len(unlike), len(lines))])
+    assert sum(seen) < 30
+
+
+def test_similar_lines_share_a_gram_when_frequent_grams_are_ranked_by_a_sample(spark, monkeypatch):
+    monkeypatch.setattr(word_grams, "_SAMPLE_EVERY", 2)
+    monkeypatch.setattr(word_grams, "_MAX_FREQUENT", 20)
+    draw = random.Random(2)
+    lines = [draw.choices([1, 2, 3], [6, 3, 1], k=draw.randint(1, 16)) for _ in range(200)]
+    rows = [(line, len(codes), codes) for line, codes in enumerate(lines)]
+    coded = materialize(spark.createDataFrame(rows, "line_id bigint, n_words int, codes array<int>"))
+    grams = [set() for _ in lines]
+    for line, gram in rows_of(word_grams.rarest_grams(coded, 0.8)):
+        grams[line].add(gram)
+    pairs = combinations(enumerate(lines), 2)
+    alike = [(a, b) for (a, one), (b, other) in pairs if 5 * edit_distance(one, other) <= max(len(one), len(other))]
+    assert len(alike) > 100
+    assert all(grams[a] & grams[b] for a, b in alike)
+
+
+def test_unlike_lines_with_a_common_passage_are_not_compared_in_pairs(spark, monkeypatch):
+    links, compared = line_dedup._links, []
+    monkeypatch.setattr(line_dedup, "_links", lambda pairs, *by: compared.append(pairs.count()) or links(pairs, *by))
+    unlike = [["the"] * 7 + [f"{part}{number}" for part in "abc"] for number in range(600)]
+    # The two edits leave no run of words that only these two lines have.
+    alike = [[*line[:7], f"d{number}", line[8], f"e{number}"] for number, line in enumerate(unlike[::10])]
+    lines = [*unlike, *alike]
+    repeats = repeated_lines(documents(spark, map(" ".join, lines)), LineMatching(max_bits=0))
+    assert_same_rows(repeats, [(line, 0) for line in range(len(unlike), len(lines))])
+    assert sum(compared) < 20 * len(lines)
+
+
 def test_a_large_group_behind_an_unlike_first_line_is_not_compared_in_pairs(spark, monkeypatch):
     links, compared = line_dedup._links, []
     monkeypatch.setattr(line_dedup, "_links", lambda pairs, *by: compared.append(pairs.count()) or links(pairs, *by))
