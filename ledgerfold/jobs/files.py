@@ -128,7 +128,8 @@ def run_netting_job(
 ) -> NettingReport:
     """``net_parsed_files`` for the ``.xml`` files at ``transfers`` and the ``.json`` files at ``accounts``.
 
-    Each is a file, a folder or a glob. Files count in the order of their paths.
+    Each is a file, a folder, a glob, or a bundle: a table named ``*.xml.parquet`` or ``*.json.parquet`` with each
+    file's ``path`` and ``content``. Files count in the order of their paths.
     """
     with scratch_scope(spark):
         parsed, parsed_maps = read_leg_files(spark, transfers), read_account_files(spark, accounts)

@@ -14,9 +14,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerfold.plans.settings import with_defaults
 from ledgerfold.plans.workspace import materialize
 from ledgerfold.sources.account_json import is_bad_entry, parse_account_files
-from ledgerfold.sources.documents import file_uri, literal_path, parse_documents, read_files, read_pieces, stretches
+from ledgerfold.sources.documents import (
+    SMALL_FILES,
+    file_uri,
+    literal_path,
+    parse_documents,
+    read_files,
+    read_pieces,
+    stretches,
+)
+from ledgerfold.sources.parquet import is_bundle, read_bundle
 
 SPLIT_ABOVE_BYTES = 16 << 20
 
@@ -37,11 +47,14 @@ _ALL = f"OVER (PARTITION BY {_FILE})"
 def read_account_files(spark: SparkSession, path: str, split_above: int = SPLIT_ABOVE_BYTES) -> DataFrame:
     """Parse every ``.json`` file at the path, once, into parsed maps. A file's URI is its ``account_file_id``.
 
-    ``split_above`` only decides how many tasks read a file, never what is read.
+    ``split_above`` only decides how many tasks read a file, never what is read. The files of a bundle are parsed whole.
     """
+    if is_bundle(path, "json"):
+        return materialize(parse_account_files(read_bundle(spark, path).toDF(_FILE, "json_text")))
     files = read_files(spark, path, "json").withColumnsRenamed({"path": _FILE, "content": "json_text"})
-    parsed = materialize(parse_account_files(files.where(f"length <= {split_above}").drop("length")))
-    large = files.where(f"length > {split_above}").drop("json_text")
+    with with_defaults(spark, SMALL_FILES):
+        parsed = materialize(parse_account_files(files.where(f"length <= {split_above}").drop("length")))
+        large = materialize(files.where(f"length > {split_above}").drop("json_text"))
     if not (paths := [literal_path(row[_FILE]) for row in large.collect()]):
         return parsed
     raw = materialize(_read_stretches(spark, paths), wide=True)

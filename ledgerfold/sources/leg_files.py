@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerfold.plans.settings import with_defaults
 from ledgerfold.plans.workspace import materialize, materialize_counting
 from ledgerfold.schemas import ROW_TAG
-from ledgerfold.sources.documents import file_uri, literal_path, read_files, read_pieces, stretches
+from ledgerfold.sources.documents import SMALL_FILES, file_uri, literal_path, read_files, read_pieces, stretches
 from ledgerfold.sources.leg_xml import PARSED, LegReader, parse_leg_files, with_verdicts
+from ledgerfold.sources.parquet import is_bundle, read_bundle
 
 SPLIT_ABOVE_BYTES = 16 << 20
 
@@ -45,12 +47,15 @@ _EARLIER = "OVER (PARTITION BY file_id ORDER BY block, part ROWS BETWEEN UNBOUND
 def read_leg_files(spark: SparkSession, path: str | list[str], split_above: int = SPLIT_ABOVE_BYTES) -> DataFrame:
     """Parse every ``.xml`` file at the path, once, into parsed files. A file's URI is its ``file_id``.
 
-    ``split_above`` only decides how many tasks read a file, never what is read.
+    ``split_above`` only decides how many tasks read a file, never what is read. The files of a bundle are parsed whole.
     """
+    if is_bundle(path, "xml"):
+        return materialize(parse_leg_files(read_bundle(spark, path).toDF("file_id", "xml_text")))
     files = read_files(spark, path, "xml")
     small = files.where(f"length <= {split_above}").selectExpr("path AS file_id", "content AS xml_text")
-    parsed = materialize(parse_leg_files(small))
     large = files.where(f"length > {split_above}").selectExpr("path AS file_id", "length")
+    with with_defaults(spark, SMALL_FILES):
+        parsed, large = materialize(parse_leg_files(small)), materialize(large)
     for separator in (_CUT, _SLASH):
         if not (paths := [literal_path(row.file_id) for row in large.collect()]):
             break

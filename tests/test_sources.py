@@ -59,6 +59,39 @@ def test_files_are_found_by_suffix_and_empty_ones_are_reported(spark, tmp_path):
     assert by_name(map_entries(parsed_maps)) == {"c.json": ("007", "B")}
 
 
+def test_many_small_files_share_a_task(spark, configured, tmp_path):
+    for number in range(200):
+        (tmp_path / f"{number}.xml").write_text("<Transfers/>")
+        (tmp_path / f"{number}.json").write_text("{}")
+    with configured({"spark.sql.files.maxPartitionBytes": "16m"}):
+        for read in (read_leg_files, read_account_files):
+            parsed = read(spark, str(tmp_path))
+            assert parsed.count() == 200
+            assert len(parsed.inputFiles()) <= 10
+
+
+@pytest.mark.parametrize(
+    ("read", "suffix", "contents"),
+    [
+        (read_leg_files, "xml", [long_document().encode(), "<Transfers/>".encode("utf-16"), b"<cut", b""]),
+        (read_account_files, "json", [b'{"007": "A", "007": "B"}', b'{"F": "\xff"}', b""]),
+    ],
+    ids=["legs", "maps"],
+)
+def test_a_bundle_reads_like_its_loose_files(spark, tmp_path, read, suffix, contents):
+    files = [(f"day/{number}.{suffix}", content) for number, content in enumerate(contents)]
+    (tmp_path / "day").mkdir()
+    for name, content in files:
+        (tmp_path / name).write_bytes(content)
+    bundled = spark.createDataFrame(files, "path string, content binary")
+    bundled.write.parquet(f"{tmp_path}/day.{suffix}.parquet")
+    assert by_name(read(spark, f"{tmp_path}/day.{suffix}.parquet")) == by_name(read(spark, f"{tmp_path}/day"))
+    bundled.limit(0).write.parquet(f"{tmp_path}/empty.{suffix}.parquet")
+    for name in ("empty", "absent"):
+        with pytest.raises(InvalidInput, match="bundle"):
+            read(spark, f"{tmp_path}/{name}.{suffix}.parquet")
+
+
 @pytest.mark.parametrize("name", ["legs.csv", "absent.xml"])
 def test_a_path_without_xml_files_is_refused(spark, tmp_path, name):
     (tmp_path / "legs.csv").write_text("1,2")
