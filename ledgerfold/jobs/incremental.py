@@ -44,16 +44,18 @@ class IncrementalLedger:
         route = self.routes.key
         with scratch_scope(self.spark):
             added = materialize(drop_self_transfers(flows).groupBy(*route).agg(tally("quantity").alias("total")))
-            touched = added.select(*self.by).distinct()
+            touched = outdated = added.select(*self.by).distinct()
             routes = self.routes.read(touched)
             if not self.routes.commits.has(batch):
                 both = routes.unionByName(added.withColumn("changed", F.lit(True)), allowMissingColumns=True)
                 sums = merge_tallies("total").alias("total"), F.max("changed").alias("changed")
-                routes = materialize(both.groupBy(*route).agg(*sums))
-                self.routes.upsert(routes.where("changed").drop("changed"), batch)
+                routes = materialize(both.groupBy(*route).agg(*sums, F.expr("bool_or(changed IS NULL) AS stored")))
+                self.routes.upsert(routes.where("changed").drop("changed", "stored"), batch)
+                # A new book has no transfers to delete.
+                outdated = routes.where("stored").select(*self.by).distinct()
 
             totals = routes.select(*route, tally_value("total").alias("quantity"))
-            self.transfers.upsert(net_transfers(totals, self.depth, self.by), batch, clear=touched)
+            self.transfers.upsert(net_transfers(totals, self.depth, self.by), batch, clear=outdated)
 
     def read(self) -> DataFrame:
         """The netted transfers of all batches so far."""
