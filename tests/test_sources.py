@@ -8,6 +8,7 @@ from pathlib import Path
 from urllib.parse import unquote
 from xml.etree import ElementTree
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -20,6 +21,7 @@ from ledgerfold.queries import netting
 from ledgerfold.sources import leg_files
 from ledgerfold.sources.account_files import read_account_files
 from ledgerfold.sources.account_json import map_entries, parse_map
+from ledgerfold.sources.documents import parse_documents
 from ledgerfold.sources.leg_files import read_leg_files
 from ledgerfold.sources.leg_xml import LegReader, one_row_per_file, parse_legs, raw_legs
 from ledgerfold.sources.transfer_xml import read_transfers_xml, write_transfers_xml
@@ -99,6 +101,16 @@ def test_a_path_without_xml_files_is_refused(spark, tmp_path, name):
         read_leg_files(spark, str(tmp_path / name))
 
 
+def test_a_worker_receives_few_documents_at_once_however_many_its_task_has(spark, monkeypatch):
+    def largest_batch(batches):
+        yield pa.record_batch({"bytes": [max(batch.nbytes for batch in batches)]})
+
+    files = spark.newSession().range(4000, numPartitions=1).selectExpr("id", "rpad(string(id), 10000, 'x') AS text")
+    map_in_arrow = type(files).mapInArrow
+    monkeypatch.setattr(type(files), "mapInArrow", lambda rows, *_: map_in_arrow(rows, largest_batch, "bytes bigint"))
+    assert parse_documents(files, "text", lambda text: (len(text),), "size int").first().bytes < 3 << 20
+
+
 @pytest.mark.parametrize("split_bytes", [4096, 1 << 27])
 def test_reading_in_parts_gives_what_reading_whole_does(spark, configured, monkeypatch, tmp_path, split_bytes):
     monkeypatch.setattr(leg_files, "_PART_BYTES", 2000)
