@@ -5,15 +5,14 @@ edit similarity, counted in words, is high enough. Of each connected group the f
 
 Forms that ``word_grams`` proves to be like no other are set aside. The other forms meet in *buckets*: first those that
 agree on a block of their ``simhash``, which links close copies cheaply, and then those that share one of their rarest
-grams, which all similar forms do.
+grams, which all similar forms do. Crowded buckets with members in common are merged into a *family*, which is divided
+by its members' rarest words; similar forms share one of those too.
 
-A bucket is not expanded into its pairs. Its members are compared with its first member only, and if many are
-left over, with the first of those. After that they are compared only where they still belong to different groups,
-which gives the same groups as all pairs would. A bucket of many groups is first divided by its members' rarest words,
-which similar forms also share. What is left is compared in *tiles* of a bounded size, so that many tasks share it.
+A bucket is not expanded into its pairs. Its members are compared with its first member only, and if they are many,
+with a few drawn ones. After that they are compared only where they still belong to different groups, which gives
+the same groups as all pairs would. That is done in *tiles* of a bounded size, so that many tasks share it.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,8 +21,8 @@ from pyspark.sql import functions as F
 from ledgerfold.llm.components import smallest_reachable
 from ledgerfold.llm.corpus import bind, looked_up, matches, rewrite, texts
 from ledgerfold.llm.simhash import HALVES, block_keys, differing_bits, simhashes
-from ledgerfold.llm.word_grams import rarest_grams
-from ledgerfold.plans.joins import join_on, union_all
+from ledgerfold.llm.word_grams import rarest_grams, rarest_words
+from ledgerfold.plans.joins import join_on
 from ledgerfold.plans.workspace import distill, materialize, materialize_counting
 
 LINE = ["doc_id", "line_no"]
@@ -32,13 +31,13 @@ LINE_WORD = r"[\p{L}\p{N}\p{M}]+"
 _FORM = ["digest_low", "digest_high"]
 
 # Each word of a line sets one bit of these columns.
-_MARKS = ["marks_low", "marks_high"]
+_MARKS = [f"marks{part}" for part in range(4)]
 
-# How often a bucket gets another first member while more than so many are left over. This only saves comparisons.
-_STAR_ROUNDS, _FEW_LEFT = 4, 100
+# Where more than so many members are left beside the first, they also meet drawn ones. This only saves comparisons.
+_FEW_LEFT, _DRAWN = 100, 3
 
-# A bucket with more members outside its largest group may be divided. This too only saves comparisons.
-_FEW_OTHERS = 16
+# A bucket with more members is crowded, and may be divided. This too only saves comparisons.
+_FEW_MEMBERS = 16
 
 _SECTION_WORDS = 1000
 
@@ -103,41 +102,64 @@ def _hashed(worded: DataFrame, blocks: int) -> DataFrame:
     return hashed.selectExpr("struct(doc_id, line_no) AS line", *_FORM, "n_words", *HALVES)
 
 
-def _simhash_buckets(forms: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each ``member`` of a ``bucket`` that has several, unless they are just two and too far apart."""
-    facts = ["line", "n_words", *_MARKS, *HALVES]
-    posted = forms.select(F.explode(block_keys(matching.blocks)).alias("bucket"), *facts)
-    distance_of_two = " + ".join(f"bit_count(bit_xor({half}))" for half in HALVES)
-    wanted = F.expr(f"count(1) > 2 OR count(1) = 2 AND {distance_of_two} <= {matching.max_bits} AS wanted")
-    shared = posted.groupBy("bucket").agg(wanted).where("wanted").select("bucket")
-    members = join_on(posted, shared.hint("shuffle_hash"), ["bucket"], "semi")
-    return materialize(members.select("bucket", F.struct(*facts).alias("member")))
+def _close_pairs(forms: DataFrame, matching: LineMatching) -> DataFrame:
+    """The first member (``one``) of each SimHash bucket with every ``other`` whose SimHash is close to its own."""
+    member = F.struct("line", "n_words", *_MARKS, *HALVES).alias("other")
+    posted = forms.select(F.explode(block_keys(matching.blocks)).alias("bucket"), member)
+    firsts = posted.groupBy("bucket").agg(F.min("other").alias("one"), F.count("*").alias("size")).where("size > 1")
+    pairs = join_on(posted, looked_up(firsts), ["bucket"]).select("one", "other")
+    return pairs.where("one.line != other.line").where(differing_bits("one", "other") <= matching.max_bits)
 
 
-def _gram_buckets(forms: DataFrame, grams: DataFrame, known: DataFrame) -> DataFrame:
-    """Each ``member`` of the ``bucket`` of a rare gram, unless the ``known`` links tie them all to one line."""
+def _in_families(crowded: DataFrame) -> DataFrame:
+    """Add to the rows of each bucket its ``family``: the largest bucket of any of its members."""
+    anchors = crowded.groupBy("line_id").agg(F.expr("max((size, bucket)) AS anchor"))
+    families = crowded.join(looked_up(anchors), "line_id").groupBy("bucket").agg(F.expr("max(anchor).bucket AS family"))
+    return materialize(join_on(crowded, looked_up(families), ["bucket"]))
+
+
+def _divided(posted: DataFrame, forms: DataFrame, matching: LineMatching) -> DataFrame:
+    """The rows (bucket, line_id), with each family's buckets replaced by those of rare words if they hold fewer pairs.
+
+    A line takes its words once for a family, however many of that family's buckets it is in.
+    """
+    sizes, is_crowded = posted.groupBy("bucket").agg(F.count("*").alias("size")), f"size > {_FEW_MEMBERS}"
+    sized, found = materialize_counting(join_on(posted, looked_up(sizes), ["bucket"]), is_crowded)
+    if not found:
+        return posted
+    crowded = _in_families(sized.where(is_crowded))
+    families = crowded.groupBy("line_id").agg(F.collect_set("family").alias("families"))
+    kin = forms.join(looked_up(families), "line_id").withColumn("family", F.explode("families"))
+    words = rarest_words(kin, matching.min_similarity)
+    finer = materialize(words.selectExpr("family", "xxhash64(family, gram) AS bucket", "line_id", "true AS by_word"))
+    either = finer.unionByName(crowded.drop("size").withColumn("by_word", F.lit(False)))
+    saves = F.expr("sum(if(by_word, -1D, 1D) * count * (count - 1)) > 0 AS by_word")
+    cheaper = either.groupBy("family", "by_word", "bucket").count().groupBy("family").agg(saves)
+    chosen = join_on(either, looked_up(cheaper), ["family", "by_word"], "semi").select("bucket", "line_id")
+    return sized.where(f"NOT {is_crowded}").drop("size").unionByName(chosen)
+
+
+def _gram_buckets(forms: DataFrame, grams: DataFrame, known: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each ``member`` of the ``bucket`` of a rare gram or word, with the ``head`` that ``known`` links tie it to."""
     heads = known.groupBy(F.col("b").alias("line")).agg(F.min("a").alias("head"))
-    headed = forms.join(heads, "line", "left").select(
-        "line_id", F.struct("line", "n_words", *_MARKS).alias("member"), F.coalesce("head", "line").alias("head")
-    )
-    posted = materialize(grams.withColumnRenamed("gram", "bucket").join(looked_up(headed), "line_id").drop("line_id"))
-    divided = " OR ".join(f"min(head.{name}) != max(head.{name})" for name in LINE)
-    shared = posted.groupBy("bucket").agg(F.expr(f"{divided} AS wanted")).where("wanted").select("bucket")
-    return materialize(join_on(posted.drop("head"), shared.hint("shuffle_hash"), ["bucket"], "semi"))
+    member = F.struct("line", "n_words", *_MARKS, F.coalesce("head", "line").alias("head"))
+    headed = forms.join(looked_up(heads), "line", "left").select("line_id", member.alias("member"))
+    posted = _divided(grams.withColumnRenamed("gram", "bucket"), forms, matching)
+    return posted.join(looked_up(headed), "line_id").drop("line_id")
 
 
 def _spelled(forms: DataFrame) -> DataFrame:
     """Add the marks of the ``words``, and a ``spelling`` with one character each, so that ``levenshtein`` counts words.
 
-    A word's hash picks one of the 2 ** 20 supplementary code points.
+    A word's hash picks one of the 2 ** 20 supplementary code points. These are added too, as ``codes``.
     """
-    coded = forms.selectExpr("*", f"transform(words, word -> (xxhash64(word) & {0xFFFFF}) + {0x10000}) AS points")
-    spelling = "decode(unhex(array_join(transform(points, at -> lpad(hex(at), 8, '0')), '')), 'UTF-32') AS spelling"
+    coded = forms.selectExpr("*", f"transform(words, word -> int(xxhash64(word) & {0xFFFFF}) + {0x10000}) AS codes")
+    spelling = "decode(unhex(array_join(transform(codes, at -> lpad(hex(at), 8, '0')), '')), 'UTF-32') AS spelling"
     marks = (
-        f"aggregate(points, 0L, (bits, at) -> bits | shiftleft((at & 1) ^ {half}, int(at >> 1 & 63))) AS {name}"
-        for half, name in enumerate(_MARKS)
+        f"aggregate(codes, 0L, (bits, at) -> if((at >> 6) % {len(_MARKS)} = {part}, bits | 1L << at, bits)) AS {name}"
+        for part, name in enumerate(_MARKS)
     )
-    return coded.selectExpr(*forms.columns, spelling, *marks)
+    return coded.selectExpr("*", spelling, *marks)
 
 
 def _links(pairs: DataFrame, spellings: DataFrame, matching: LineMatching) -> DataFrame:
@@ -161,52 +183,18 @@ def _links(pairs: DataFrame, spellings: DataFrame, matching: LineMatching) -> Da
 
 
 def _stars(members: DataFrame) -> DataFrame:
-    """Each ``member`` of a bucket but its first, with that ``one`` and the bucket's ``size``."""
-    firsts = members.groupBy("bucket").agg(F.min("member").alias("one"), F.count("*").alias("size"))
-    return materialize(join_on(members, firsts, ["bucket"]).where("member.line != one.line"))
-
-
-def _star_links(stars: DataFrame, spellings: DataFrame, matching: LineMatching) -> Iterator[DataFrame]:
-    """The links between the members of each bucket and its first, and again among many that are left over."""
-    for rounds_left in reversed(range(_STAR_ROUNDS)):
-        links = materialize(_links(stars.selectExpr("one", "member AS other").distinct(), spellings, matching))
-        yield links
-        if not rounds_left:
-            return
-        left = stars.where(F.col("size") > _FEW_LEFT).join(links, F.expr("member.line = b AND one.line = a"), "anti")
-        crowded = left.groupBy("bucket").count().where(F.col("count") > _FEW_LEFT)
-        members, remaining = materialize_counting(join_on(left.drop("one", "size"), crowded, ["bucket"], "semi"))
-        if not remaining:
-            return
-        stars = _stars(members)
-
-
-def _rarest_words(spellings: DataFrame, matching: LineMatching) -> DataFrame:
-    """Rows of ``line`` and ``word``, such that any two similar lines have a word in common.
-
-    The rarest word that two lines share has only words before it that cost an edit at each of their places.
-    """
-    words = spellings.selectExpr("line", "length(spelling) AS n_words", "explode(split(spelling, '')) AS word")
-    uses = materialize(words.groupBy("line", "n_words", "word").count())
-    ranked = join_on(uses, uses.groupBy("word").agg(F.count("*").alias("lines")), ["word"])
-    placed = ranked.selectExpr("*", "sum(count) OVER (PARTITION BY line ORDER BY lines, word) - count AS rarer")
-    return placed.where(f"rarer <= int((1 - {matching.min_similarity}) * n_words) AND lines > 1").select("line", "word")
-
+    """Each ``member`` but the first of a bucket with several heads, the bucket's ``size``, and the ``centres`` to meet.
 
-def _divided(members: DataFrame, spellings: DataFrame, matching: LineMatching) -> DataFrame:
-    """The members, with a bucket of many groups replaced by one for each rare word wherever that makes less work."""
-    groups = members.groupBy("bucket", "group").count().groupBy("bucket")
-    crowds = groups.agg(F.expr("sum(count) - max(count) AS others")).where(F.col("others") > _FEW_OTHERS)
-    crowds, found = materialize_counting(crowds)
-    if not found:
-        return members
-    crowded = materialize(join_on(members, crowds, ["bucket"]).withColumn("line", F.col("member.line")))
-    rare = materialize(_rarest_words(spellings.join(looked_up(crowded.select("line")), "line", "semi"), matching))
-    sized = crowded.join(rare.groupBy("line").count(), "line", "left").fillna(0, "count").groupBy("bucket", "others")
-    worth = materialize(sized.agg(F.avg("count").alias("words")).where("others > 2 * words").select("bucket"))
-    posted = join_on(crowded, worth, ["bucket"], "semi").join(rare, "line")
-    finer = posted.selectExpr("xxhash64(bucket, word) AS bucket", "member", "group")
-    return materialize(join_on(members, worth, ["bucket"], "anti").unionByName(finer))
+    A large group behind an unlike first member most likely holds one of the drawn ones.
+    """
+    drawn = ", ".join(f"min_by(member, xxhash64({draw}, member.line))" for draw in range(_DRAWN))
+    buckets = members.groupBy("bucket").agg(
+        F.expr(f"if(count(1) - 1 > {_FEW_LEFT}, array(min(member), {drawn}), array(min(member))) AS centres"),
+        F.expr("min(member.head) != max(member.head) AS wanted"),
+        F.count("*").alias("size"),
+    )
+    stars = join_on(members, looked_up(buckets.where("wanted").drop("wanted")), ["bucket"])
+    return materialize(stars.where("member.line != centres[0].line"))
 
 
 def _across_groups(members: DataFrame) -> DataFrame:
@@ -234,18 +222,18 @@ def _across_groups(members: DataFrame) -> DataFrame:
 def _later_forms(forms: DataFrame, grams: DataFrame, matching: LineMatching) -> DataFrame:
     """The first ``line`` of every form that is connected to an earlier form."""
     spellings = forms.select("line", "spelling")
-    close = _stars(_simhash_buckets(forms, matching)).where(differing_bits("one", "member") <= matching.max_bits)
-    known = materialize(_links(close.withColumnRenamed("member", "other"), spellings, matching))
-    stars = _stars(_gram_buckets(forms, grams, known))
-    roots = smallest_reachable(union_all([known, *_star_links(stars, spellings, matching)]))
+    known = materialize(_links(_close_pairs(forms, matching), spellings, matching))
+    stars = _stars(distill(forms.sparkSession, lambda: _gram_buckets(forms, grams, known, matching)))
+    rays = stars.selectExpr("explode(filter(centres, centre -> centre.head != member.head)) AS one", "member AS other")
+    roots = smallest_reachable(known.unionByName(materialize(_links(rays, spellings, matching))))
 
     def grouped(rows: DataFrame, line: str, name: str) -> DataFrame:
-        found = rows.join(roots, F.col(line) == F.col("node"), "left")
+        found = rows.join(looked_up(roots), F.col(line) == F.col("node"), "left")
         return found.withColumn(name, F.coalesce("root", line)).drop("node", "root")
 
     # A bucket's first member has met all the others, so a bucket of two is done.
     unsettled = grouped(stars.where("size > 2").select("bucket", "member"), "member.line", "group")
-    further = _links(_across_groups(_divided(materialize(unsettled), spellings, matching)), spellings, matching)
+    further = _links(_across_groups(materialize(unsettled)), spellings, matching)
     further, found = materialize_counting(grouped(grouped(further, "a", "a"), "b", "b"))
     later = roots.unionByName(smallest_reachable(further)) if found else roots
     return later.selectExpr("node AS line")
@@ -267,7 +255,7 @@ def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
         suspects = firsts.join(looked_up(grams.select("line_id").distinct()), "line_id")
         found = every.join(looked_up(suspects), LINE)
         worded = materialize(_worded(found, "line_id"), wide=True)
-        hashed = materialize(_hashed(worded, matching.blocks).drop(*_FORM))
+        hashed = _hashed(worded, matching.blocks).drop(*_FORM)
         spelled = _spelled(worded).withColumn("line", F.struct(*LINE)).drop("words", *LINE)
         later = _later_forms(materialize(spelled.join(looked_up(hashed), "line"), wide=True), grams, matching)
         copies = every.select(*LINE).join(looked_up(firsts), LINE, "anti")

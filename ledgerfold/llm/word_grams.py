@@ -6,14 +6,14 @@ or shorter. These are its *spare* grams. With all grams in one order, the first
 at most the spare ones before it in both. That holds for any order; putting rare grams first only keeps unlike lines
 apart. Words or grams whose hashes collide can only bring more lines together.
 
-*Lines* are rows of a ``line_id``, ``n_words`` and ``codes``, which holds a hash of each of one or more words.
+*Lines* are rows of a ``line_id`` (0 or more), ``n_words`` and ``codes``: a hash of each of one or more words.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.plans.joins import join_on, union_all
-from ledgerfold.plans.workspace import materialize, materialize_counting
+from ledgerfold.plans.workspace import materialize
 
 # In a large corpus, unlike lines share too many runs of three words by chance.
 _GRAM_WORDS = 4
@@ -23,7 +23,7 @@ _MAX_OVERHANG = 2
 
 # Shorter hashes make the shuffle of all grams smaller, and leave room for a count before them.
 _GRAM_BITS = 40
-_RANKED_GRAM = f"shiftleft(least(uses, {(1 << 63 - _GRAM_BITS) - 1}), {_GRAM_BITS}) | gram AS gram"
+_RANKED = f"shiftleft(least(uses, {(1 << 63 - _GRAM_BITS) - 1}), {_GRAM_BITS}) | gram"
 
 # Shuffled grams take several times the space of their text, so they are counted one share of the hashes at a time.
 _SHARES = 3
@@ -37,19 +37,19 @@ def _width(min_similarity: float) -> int:
     return max(width for width in range(1, _GRAM_WORDS + 1) if width == 1 or width * (1 - min_similarity) < 1)
 
 
-def _overhang(min_similarity: float) -> int:
-    return min(_width(min_similarity) - 1, _MAX_OVERHANG)
+def _overhang(width: int) -> int:
+    return min(width - 1, _MAX_OVERHANG)
 
 
-def _unspoiled(min_similarity: float) -> str:
+def _unspoiled(min_similarity: float, width: int) -> str:
     """SQL for the number of a line's grams that are not spare, which is one at least."""
-    width = _width(min_similarity)
     spare = f"int((1 - {min_similarity}) * ({width} * n_words))"
-    return f"(n_words + {2 * _overhang(min_similarity) + 1 - width} - {spare})"
+    return f"(n_words + {2 * _overhang(width) + 1 - width} - {spare})"
 
 
 def _grams(lines: DataFrame, min_similarity: float) -> DataFrame:
-    width, overhang = _width(min_similarity), _overhang(min_similarity)
+    width = _width(min_similarity)
+    overhang = _overhang(width)
     starts = f"sequence({-overhang}, n_words + {overhang - width})"
     places = lines.selectExpr("line_id", "codes", f"explode_outer({starts}) AS place")
     run = ", ".join(f"coalesce(get(codes, place + {step}), 0)" for step in range(width))
@@ -61,19 +61,33 @@ def _repeated_grams(lines: DataFrame, min_similarity: float) -> DataFrame:
     sample = _grams(lines.where(f"pmod(xxhash64(line_id), {_SAMPLE_EVERY}) = 0"), min_similarity)
     often = sample.groupBy("gram").count().where(F.col("count") >= _FREQUENT_IN_SAMPLE)
     top = often.orderBy(F.desc("count"), "gram").limit(_MAX_FREQUENT)
-    frequent, any_frequent = materialize_counting(top.selectExpr("gram", f"count * {_SAMPLE_EVERY} AS uses"))
+    frequent = materialize(top.selectExpr("gram", f"count * {_SAMPLE_EVERY} AS uses"))
 
+    # A frequent gram travels as a negative key that its line's id scatters over all tasks, and is restored afterwards.
+    key = f"if(uses IS NULL, gram, ~(({_RANKED}) ^ line_id)) AS gram"
+    restored = f"if(gram < 0, ~gram ^ line_id, {_RANKED}) AS gram"
     grams, found = _grams(lines, min_similarity), []
-    if any_frequent:
-        found.append(grams.join(F.broadcast(frequent), "gram").selectExpr("line_id", _RANKED_GRAM))
-        grams = grams.join(F.broadcast(frequent), "gram", "anti")
     for share in range(_SHARES):
-        of_share = grams.where(f"gram % {_SHARES} = {share}")
-        counted = of_share.selectExpr("*", "count(1) OVER (PARTITION BY gram) AS uses")
-        found.append(materialize(counted.where("uses > 1").selectExpr("line_id", _RANKED_GRAM)))
+        of_share = grams.where(f"gram % {_SHARES} = {share}").join(F.broadcast(frequent), "gram", "left")
+        counted = of_share.selectExpr("line_id", key).selectExpr("*", "count(1) OVER (PARTITION BY gram) AS uses")
+        found.append(materialize(counted.where("uses > 1 OR gram < 0").selectExpr("line_id", restored)))
     return union_all(found)
 
 
+def _taken_by_several(listed: DataFrame, unspoiled: str, *within: str) -> DataFrame:
+    """Of each line's ``repeated`` grams, the rarest ones that may be the first it shares with a similar line."""
+    taking = listed.withColumn("taken", F.expr(f"size(repeated) + 1 - {unspoiled}")).where("taken > 0")
+    rarest = taking.selectExpr(*within, "line_id", "array_distinct(slice(sort_array(repeated), 1, taken)) AS rarest")
+    placed = rarest.selectExpr("*", "posexplode_outer(rarest) AS (place, gram)")
+    taken = materialize(placed.selectExpr(*within, "line_id", "gram", "get(rarest, place - 1) AS previous"))
+    takers = F.expr("(count(1) AS lines, min(line_id), max(line_id), bit_xor(xxhash64(line_id))) AS takers")
+    # Lines that all take the same gram before this one have met there. So a passage brings its lines together once.
+    met = F.expr("count(previous) = count(1) AND min(previous) = max(previous) AS met")
+    several = taken.groupBy(*within, "gram").agg(takers, met).where("takers.lines > 1 AND NOT met")
+    shared = several.groupBy(*within, "takers").agg(F.min("gram").alias("gram")).select(*within, "gram")
+    return join_on(taken.drop("previous"), shared.hint("shuffle_hash"), [*within, "gram"], "semi")
+
+
 def rarest_grams(lines: DataFrame, min_similarity: float) -> DataFrame:
     """Rows of ``line_id`` and ``gram``, such that any two similar lines have a gram in common.
 
@@ -85,10 +99,18 @@ def rarest_grams(lines: DataFrame, min_similarity: float) -> DataFrame:
     by_line = _repeated_grams(lines, min_similarity).repartition("line_id").groupBy("line_id")
     sizes = lines.select("line_id", "n_words").hint("shuffle_hash")
     listed = by_line.agg(F.collect_list("gram").alias("repeated")).join(sizes, "line_id")
-    taking = listed.withColumn("taken", F.expr(f"size(repeated) + 1 - {_unspoiled(min_similarity)}")).where("taken > 0")
-    rarest = "explode_outer(array_distinct(slice(sort_array(repeated), 1, taken))) AS gram"
-    taken = materialize(taking.selectExpr("line_id", rarest))
-    takers = F.expr("(count(1) AS lines, min(line_id), max(line_id), bit_xor(xxhash64(line_id))) AS takers")
-    several = taken.groupBy("gram").agg(takers).where("takers.lines > 1")
-    shared = several.groupBy("takers").agg(F.min("gram").alias("gram")).select("gram")
-    return join_on(taken, shared.hint("shuffle_hash"), ["gram"], "semi")
+    return _taken_by_several(listed, _unspoiled(min_similarity, _width(min_similarity)))
+
+
+def rarest_words(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """``rarest_grams`` for grams of one word, within each ``family`` of lines. A line may be in several families.
+
+    Words are ranked by their uses in the family, so those of a passage that all its lines hold come last.
+    """
+    line = ["family", "line_id", "n_words"]
+    words = lines.selectExpr(*line, "explode_outer(codes) AS code")
+    words = words.selectExpr(*line, f"xxhash64(family, code) & {(1 << _GRAM_BITS) - 1} AS gram")
+    counts = words.groupBy("gram").agg(F.count("*").alias("uses")).where("uses > 1")
+    repeated = join_on(words, counts.hint("shuffle_hash"), ["gram"]).selectExpr(*line, f"{_RANKED} AS gram")
+    listed = repeated.repartition("line_id").groupBy(*line).agg(F.collect_list("gram").alias("repeated"))
+    return _taken_by_several(listed, _unspoiled(min_similarity, 1), "family")

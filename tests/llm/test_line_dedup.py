@@ -167,6 +167,37 @@ def test_unlike_lines_with_a_common_passage_are_not_compared_in_pairs(spark, mon
     assert sum(compared) < 20 * len(lines)
 
 
+def test_a_passage_brings_its_lines_together_under_one_gram(spark):
+    passage = list(range(1, 101))
+    lines = [[*range(1000 * own, 1001 * own), *passage] for own in range(1, 61)]
+    rows = [(line, len(codes), codes) for line, codes in enumerate(lines)]
+    coded = materialize(spark.createDataFrame(rows, "line_id bigint, n_words int, codes array<int>"))
+    found = rows_of(word_grams.rarest_grams(coded, 0.8))
+    assert sorted(line for line, _ in found) == list(range(len(lines)))
+    assert len({gram for _, gram in found}) == 1
+
+
+def test_a_line_in_many_crowded_buckets_takes_its_rare_words_once(spark, monkeypatch):
+    across, posted = line_dedup._across_groups, []
+    monkeypatch.setattr(line_dedup, "_across_groups", lambda members: posted.append(members.count()) or across(members))
+    draw, form = random.Random(3), [f"fixed{at}" for at in range(60)]
+    lines = []
+    for _ in range(400):
+        at = draw.randrange(45)
+        lines.append([*form[:at], *(f"own{word}" for word in draw.sample(range(1500), 16)), *form[at + 16 :]])
+    lines += [edited(line, draw, 1) for line in lines[::20]]
+
+    def linked(a, b):
+        allowed = max(len(lines[a]), len(lines[b])) // 5
+        return len({*lines[a]} - {*lines[b]}) <= allowed and edit_distance(lines[a], lines[b]) <= allowed
+
+    places = range(len(lines))
+    groups = smallest_connected(places, (pair for pair in combinations(places, 2) if linked(*pair)))
+    repeats = repeated_lines(documents(spark, map(" ".join, lines)), LineMatching(max_bits=0))
+    assert_same_rows(repeats, [(line, 0) for line, first in groups.items() if line != first])
+    assert sum(posted) < 14 * len(lines)
+
+
 def test_a_large_group_behind_an_unlike_first_line_is_not_compared_in_pairs(spark, monkeypatch):
     links, compared = line_dedup._links, []
     monkeypatch.setattr(line_dedup, "_links", lambda pairs, *by: compared.append(pairs.count()) or links(pairs, *by))
