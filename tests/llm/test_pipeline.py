@@ -1,10 +1,12 @@
 import hashlib
 import json
+import random
 
 import pytest
 
 import corpus_pipeline
 from ledgerfold.errors import InvalidInput
+from ledgerfold.llm import line_dedup
 from ledgerfold.llm.tokens import token_pieces
 from ledgerfold.plans.workspace import materialize
 from tests.llm.support import CLASHING_COLUMNS, documents, prose, untidy_documents
@@ -47,6 +49,16 @@ def test_each_stage_removes_its_own_kind_of_fault_from_untidy_rows(spark):
     assert {doc_id for doc_id, *_ in rows_of(packed)} == set(expected)
 
 
+def test_crowded_lines_take_no_more_passes_of_comparison_than_others(spark, monkeypatch):
+    links, passes = line_dedup._links, []
+    monkeypatch.setattr(line_dedup, "_links", lambda pairs, *by: passes.append(pairs) or links(pairs, *by))
+    draw, passage = random.Random(1), [f"fixed{at}" for at in range(30)]
+    unlike = [" ".join([*passage, *draw.choices("abcdefghij", k=30)]) for _ in range(300)]
+    kept = corpus_pipeline.dedup_lines(spark, documents(spark, [*unlike, unlike[150] + " more"]), "")
+    assert_same_rows(kept.select("doc_id", "text"), list(enumerate(unlike)))
+    assert len(passes) == 3
+
+
 def test_a_run_packs_what_the_stages_leave(spark, corpus_folder):
     packed = corpus_pipeline.run(spark, corpus_folder(list((CLEAN | PLANTED).values())))
     *_, left = after_each_stage()
