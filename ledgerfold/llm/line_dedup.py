@@ -23,6 +23,7 @@ from ledgerfold.llm.corpus import bind, looked_up, matches, rewrite, texts
 from ledgerfold.llm.simhash import HALVES, block_keys, differing_bits, simhashes
 from ledgerfold.llm.word_grams import rarest_grams, rarest_words
 from ledgerfold.plans.joins import join_on
+from ledgerfold.plans.settings import with_defaults
 from ledgerfold.plans.workspace import distill, materialize, materialize_counting
 
 LINE = ["doc_id", "line_no"]
@@ -93,7 +94,9 @@ def _first_of_forms(worded: DataFrame) -> DataFrame:
     coded = _described(worded).selectExpr(*_FORM, *LINE, "n_words", "transform(words, word -> hash(word)) AS codes")
     firsts = coded.groupBy(*_FORM, "n_words").agg(F.min(F.struct(*LINE)).alias("line"), F.first("codes").alias("codes"))
     numbered = firsts.selectExpr("monotonically_increasing_id() AS line_id", "line.*", "n_words", "codes")
-    return materialize(numbered, wide=True)
+    # A dictionary of the codes takes long to write and saves little space.
+    with with_defaults(worded.sparkSession, {"parquet.enable.dictionary": "false"}):
+        return materialize(numbered, wide=True)
 
 
 def _hashed(worded: DataFrame, blocks: int) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.plans.joins import join_on, union_all
+from ledgerfold.plans.settings import with_defaults
 from ledgerfold.plans.workspace import materialize
 
 # In a large corpus, unlike lines share too many runs of three words by chance.
@@ -21,12 +22,19 @@ _GRAM_WORDS = 4
 # A gram that reaches further over an end is little more than the line's first or last word.
 _MAX_OVERHANG = 2
 
-# Shorter hashes make the shuffle of all grams smaller, and leave room for a count before them.
+# Shorter hashes leave room for a count before them.
 _GRAM_BITS = 40
-_RANKED = f"shiftleft(least(uses, {(1 << 63 - _GRAM_BITS) - 1}), {_GRAM_BITS}) | gram"
+_MAX_USES = (1 << 63 - _GRAM_BITS) - 1
+_RANKED = f"shiftleft(least(uses, {_MAX_USES}), {_GRAM_BITS}) | gram"
 
-# Shuffled grams take several times the space of their text, so they are counted one share of the hashes at a time.
-_SHARES = 3
+# Shuffled grams take more space than their text, so they are counted one share of the hashes at a time.
+_SHARES = 2
+
+# A task is planned for so many grams at most, and gets so many bins that all tasks have like work.
+_TASK_GRAMS, _TASK_BINS = 2_000_000, 16
+
+# The ids that Spark gives to rows count a partition's rows in so many low bits, of which most stay unused.
+_ROW_BITS = 33
 
 # Grams that stand often in a sample of the lines are ranked by that, which spares one task meeting all their uses.
 _SAMPLE_EVERY, _FREQUENT_IN_SAMPLE, _MAX_FREQUENT = 128, 4, 50_000
@@ -53,25 +61,65 @@ def _grams(lines: DataFrame, min_similarity: float) -> DataFrame:
     starts = f"sequence({-overhang}, n_words + {overhang - width})"
     places = lines.selectExpr("line_id", "codes", f"explode_outer({starts}) AS place")
     run = ", ".join(f"coalesce(get(codes, place + {step}), 0)" for step in range(width))
-    return places.selectExpr("line_id", f"xxhash64({run}) & {(1 << _GRAM_BITS) - 1} AS gram")
+    return places.selectExpr("line_id", f"xxhash64({run}) AS gram")
 
 
-def _repeated_grams(lines: DataFrame, min_similarity: float) -> DataFrame:
-    """The ``line_id`` of each use of a ``gram`` that has several. The grams are numbered so that rare ones are low."""
+def _frequent_grams(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """Each ``gram`` that stands often in a sample of the lines, with its ``rank`` from 0 for the most frequent."""
     sample = _grams(lines.where(f"pmod(xxhash64(line_id), {_SAMPLE_EVERY}) = 0"), min_similarity)
     often = sample.groupBy("gram").count().where(F.col("count") >= _FREQUENT_IN_SAMPLE)
     top = often.orderBy(F.desc("count"), "gram").limit(_MAX_FREQUENT)
-    frequent = materialize(top.selectExpr("gram", f"count * {_SAMPLE_EVERY} AS uses"))
-
-    # A frequent gram travels as a negative key that its line's id scatters over all tasks, and is restored afterwards.
-    key = f"if(uses IS NULL, gram, ~(({_RANKED}) ^ line_id)) AS gram"
-    restored = f"if(gram < 0, ~gram ^ line_id, {_RANKED}) AS gram"
-    grams, found = _grams(lines, min_similarity), []
-    for share in range(_SHARES):
-        of_share = grams.where(f"gram % {_SHARES} = {share}").join(F.broadcast(frequent), "gram", "left")
-        counted = of_share.selectExpr("line_id", key).selectExpr("*", "count(1) OVER (PARTITION BY gram) AS uses")
-        found.append(materialize(counted.where("uses > 1 OR gram < 0").selectExpr("line_id", restored)))
-    return union_all(found)
+    return materialize(top.selectExpr("gram", "monotonically_increasing_id() AS rank"))
+
+
+def _counted_in_bins(grams: DataFrame, bins: int, used_bits: int) -> DataFrame:
+    """``_repeated_grams`` of uses (line_id, gram, rank), whose line ids have no bits but ``used_bits``.
+
+    Shuffling and grouping a row for each use costs far more than its bytes do. So a use becomes one number, its gram
+    above its line, and these travel in one array for each *bin* of grams. Sorting a bin puts the uses of a gram side
+    by side, and only those with such a neighbour become rows again. Frequent grams are known to be repeated. They
+    travel as their rank, in negative bins that their lines scatter over all tasks.
+    """
+    row_bits = (used_bits % (1 << _ROW_BITS)).bit_length()
+    id_bits = row_bits + (used_bits >> _ROW_BITS).bit_length()
+    row_mask, id_mask = (1 << row_bits) - 1, (1 << id_bits) - 1
+    short_id = f"shiftleft(line_id >> {_ROW_BITS}, {row_bits}) | (line_id & {row_mask})"
+    line_id = f"shiftleft((use & {id_mask}) >> {row_bits}, {_ROW_BITS}) | (use & {row_mask}) AS line_id"
+
+    packed = grams.selectExpr(
+        f"if(rank IS NULL, (gram >>> 32) % {bins}, ~pmod(xxhash64(line_id), {bins})) AS bin",
+        f"shiftleft(coalesce(rank, gram), {id_bits}) | {short_id} AS use",
+    )
+    binned = packed.groupBy("bin").agg(F.sort_array(F.collect_list("use")).alias("sorted"))
+    placed = binned.selectExpr("*", "posexplode_outer(sorted) AS (place, use)")
+    twinned = " OR ".join(f"(get(sorted, place {side} 1) ^ use) >>> {id_bits} = 0" for side in "-+")
+    repeated = placed.where(f"bin < 0 OR {twinned}").selectExpr("bin", f"use >>> {id_bits} AS key", line_id)
+    counted = repeated.selectExpr(
+        "line_id",
+        f"if(bin < 0, {_MAX_USES} - key, count(1) OVER (PARTITION BY key, bin)) AS uses",
+        f"xxhash64(greatest(bin, -1), key) & {(1 << _GRAM_BITS) - 1} AS gram",
+    )
+    return counted.selectExpr("line_id", f"{_RANKED} AS gram")
+
+
+def _repeated_grams(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """The ``line_id`` of each use of a ``gram`` that has several. The grams are numbered so that rare ones are low."""
+    spark = lines.sparkSession
+    words, used_bits = (total or 0 for total in lines.agg(F.sum("n_words"), F.bit_or("line_id")).first())
+    grams = _grams(lines, min_similarity).join(F.broadcast(_frequent_grams(lines, min_similarity)), "gram", "left")
+    shares = (grams.where(f"pmod(gram, {_SHARES}) = {share}") for share in range(_SHARES))
+
+    # Bins are filled in memory on both sides of the shuffle, so the number of tasks has to grow with the corpus.
+    fewest_tasks = words // (_SHARES * _TASK_GRAMS) + 1
+    tasks = max(fewest_tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    bins = tasks * _TASK_BINS
+    settings = {
+        "spark.sql.files.minPartitionNum": str(max(fewest_tasks, spark.sparkContext.defaultParallelism)),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(tasks),
+        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(2 * bins + 1),
+    }
+    with with_defaults(spark, settings):
+        return union_all([materialize(_counted_in_bins(share, bins, used_bits)) for share in shares])
 
 
 def _taken_by_several(listed: DataFrame, unspoiled: str, *within: str) -> DataFrame:

@@ -43,6 +43,12 @@ def edited(words, draw, edits):
     return words
 
 
+def shuffled_rows(plan):
+    own, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(at)) for at in range(children.size()))
+    return below + (own.get().value() if own.isDefined() else 0)
+
+
 def test_simhash_is_the_weighted_majority_of_the_word_hashes(spark):
     lines = ["alone", "tie one", " ".join(invented_words(1, 20)), " ".join(invented_words(2, 90))]
     lines += [" ".join(f"word{at:05}" for at in range(size)) for size in (254, 1000, 4095)]
@@ -155,6 +161,45 @@ def test_similar_lines_share_a_gram_when_frequent_grams_are_ranked_by_a_sample(s
     assert all(grams[a] & grams[b] for a, b in alike)
 
 
+def test_grams_are_counted_without_shuffling_a_row_for_each(spark, configured, monkeypatch):
+    shuffled = []
+
+    def measured(rows):
+        rows.collect()
+        shuffled.append(shuffled_rows(rows._jdf.queryExecution().executedPlan()))
+        return materialize(rows)
+
+    monkeypatch.setattr(word_grams, "materialize", measured)
+    # Each line's last four words are the first four of the next.
+    lines = spark.range(2000).selectExpr("id AS line_id", "100 AS n_words", "sequence(96 * id, 96 * id + 99) AS codes")
+    with configured({"spark.sql.adaptive.enabled": "false"}):
+        found = rows_of(word_grams._repeated_grams(materialize(lines), 0.8))
+    assert sorted(line for line, _ in found) == sorted([*range(1999), *range(1, 2000)])
+    assert set(Counter(gram for _, gram in found).values()) == {2}
+    assert 0 < sum(shuffled) < 2000 * 100 / 10
+
+
+@pytest.mark.parametrize("partitions", [1, 7, 5000])
+def test_every_use_of_a_repeated_gram_comes_back_with_its_own_line_id(spark, monkeypatch, partitions):
+    monkeypatch.setattr(word_grams, "_SAMPLE_EVERY", 2)
+    draw = random.Random(partitions)
+    lines = {draw.randrange(partitions) << 33 | row: draw.choices(range(1, 9), k=12) for row in range(300)}
+    users = {}
+    for line, codes in lines.items():
+        padded = [0, 0, *codes, 0, 0]
+        for at in range(len(padded) - 3):
+            users.setdefault(tuple(padded[at : at + 4]), []).append(line)
+    rows = [(line, len(codes), codes) for line, codes in lines.items()]
+    coded = materialize(spark.createDataFrame(rows, "line_id bigint, n_words int, codes array<int>"))
+    found = rows_of(word_grams._repeated_grams(coded, 0.8).groupBy("gram").agg(F.collect_list("line_id")))
+    assert sorted(sorted(ids) for _, ids in found) == sorted(sorted(ids) for ids in users.values() if len(ids) > 1)
+
+
+def test_a_line_whose_first_word_comes_late_is_a_repeat_too(spark):
+    rule = "-" * 40
+    assert_same_rows(repeated_lines(documents(spark, [f"{rule}\nThe end", f"{rule}\n{rule} the end"])), [(1, 1)])
+
+
 def test_unlike_lines_with_a_common_passage_are_not_compared_in_pairs(spark, monkeypatch):
     links, compared = line_dedup._links, []
     monkeypatch.setattr(line_dedup, "_links", lambda pairs, *by: compared.append(pairs.count()) or links(pairs, *by))
