@@ -75,41 +75,59 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("content").rlike(LINE_WORD))
 
 
-def _worded(lines: DataFrame, *keep: str) -> DataFrame:
-    return lines.select(*LINE, *keep, _words(F.col("content")).alias("words"))
-
-
 def line_simhashes(docs: DataFrame, blocks: int) -> DataFrame:
     """Every ``line`` (doc_id, line_no) that has a word, with a digest of its form, ``n_words`` and its SimHash."""
-    return _hashed(_worded(_lines(docs)), blocks)
+    described = _described(_lines(docs)).withColumn("line", F.struct(*LINE))
+    return _hashed(described, blocks, *_FORM, "n_words")
+
 
+def _described(lines: DataFrame) -> DataFrame:
+    """Each line's ``form`` with its digest, ``n_words`` and word ``codes``. The words are never copied into a row."""
 
-def _described(worded: DataFrame) -> DataFrame:
+    def parts(words: Column) -> Column:
+        codes = F.transform(words, lambda word: F.hash(word))
+        return F.struct(F.concat_ws(" ", words).alias("form"), codes.alias("codes"))
+
+    formed = lines.select(*LINE, bind(_words(F.col("content")), parts).alias("parts")).select(*LINE, "parts.*")
     digests = (f"xxhash64({seed}, form) AS {name}" for seed, name in enumerate(_FORM))
-    return worded.withColumn("form", F.concat_ws(" ", "words")).selectExpr("*", *digests, "size(words) AS n_words")
+    return formed.selectExpr("*", *digests, "size(codes) AS n_words")
 
 
-def _first_of_forms(worded: DataFrame) -> DataFrame:
+def _first_of_forms(lines: DataFrame) -> DataFrame:
     """The doc_id and line_no of each form's first line, with a short ``line_id``, ``n_words`` and word ``codes``."""
-    coded = _described(worded).selectExpr(*_FORM, *LINE, "n_words", "transform(words, word -> hash(word)) AS codes")
+    coded = _described(lines)
     firsts = coded.groupBy(*_FORM, "n_words").agg(F.min(F.struct(*LINE)).alias("line"), F.first("codes").alias("codes"))
     numbered = firsts.selectExpr("monotonically_increasing_id() AS line_id", "line.*", "n_words", "codes")
-    # A dictionary of the codes takes long to write and saves little space.
-    with with_defaults(worded.sparkSession, {"parquet.enable.dictionary": "false"}):
-        return materialize(numbered, wide=True)
+    return materialize(numbered, wide=True)
+
 
+def _copies_and_suspects(every: DataFrame, firsts: DataFrame, grams: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines that are not the first of their form, and the first ones that have ``grams``, with their ``form``.
 
-def _hashed(worded: DataFrame, blocks: int) -> DataFrame:
-    described = _described(worded).withColumn("features", F.array_distinct("words"))
-    hashed = simhashes(described, ["doc_id", "line_no", *_FORM, "n_words"], blocks)
-    return hashed.selectExpr("struct(doc_id, line_no) AS line", *_FORM, "n_words", *HALVES)
+    One pass over the texts finds both.
+    """
+    suspects = grams.selectExpr("line_id", "true AS suspect").distinct()
+    flagged = firsts.select("line_id", *LINE).join(looked_up(suspects), "line_id", "left")
+    found = every.join(looked_up(flagged), LINE, "left").where("line_id IS NULL OR suspect")
+    form = F.when(F.col("suspect"), F.concat_ws(" ", _words(F.col("content"))))
+    stored = materialize(found.select(*LINE, "line_id", form.alias("form")), wide=True)
+    return stored.where("line_id IS NULL").select(*LINE), stored.where("line_id IS NOT NULL")
+
+
+def _hashed(forms: DataFrame, blocks: int, *keep: str) -> DataFrame:
+    return simhashes(forms.withColumn("features", F.array_distinct(F.split("form", " "))), ["line", *keep], blocks)
 
 
-def _close_pairs(forms: DataFrame, matching: LineMatching) -> DataFrame:
+def _close_pairs(forms: DataFrame, marked: DataFrame, matching: LineMatching) -> DataFrame:
     """The first member (``one``) of each SimHash bucket with every ``other`` whose SimHash is close to its own."""
-    member = F.struct("line", "n_words", *_MARKS, *HALVES).alias("other")
-    posted = forms.select(F.explode(block_keys(matching.blocks)).alias("bucket"), member)
-    firsts = posted.groupBy("bucket").agg(F.min("other").alias("one"), F.count("*").alias("size")).where("size > 1")
+    fields = ["line", "n_words", *_MARKS, *HALVES]
+    members = materialize(_hashed(forms, matching.blocks).join(looked_up(marked), "line").select(*fields))
+    keys, member = block_keys(matching.blocks), F.struct(*fields)
+    posted = members.select(F.explode(keys).alias("bucket"), member.alias("other"))
+    buckets = posted.groupBy("bucket").agg(F.min("other.line").alias("line"), F.count("*").alias("size"))
+    firsts = buckets.where("size > 1").join(looked_up(members), "line")
+    # A vast line has several SimHashes, and not all of them are in this bucket.
+    firsts = firsts.where(F.array_contains(keys, F.col("bucket"))).select("bucket", member.alias("one"))
     pairs = join_on(posted, looked_up(firsts), ["bucket"]).select("one", "other")
     return pairs.where("one.line != other.line").where(differing_bits("one", "other") <= matching.max_bits)
 
@@ -142,27 +160,34 @@ def _divided(posted: DataFrame, forms: DataFrame, matching: LineMatching) -> Dat
     return sized.where(f"NOT {is_crowded}").drop("size").unionByName(chosen)
 
 
-def _gram_buckets(forms: DataFrame, grams: DataFrame, known: DataFrame, matching: LineMatching) -> DataFrame:
+def _headed(posted: DataFrame, marked: DataFrame, known: DataFrame) -> DataFrame:
     """Each ``member`` of the ``bucket`` of a rare gram or word, with the ``head`` that ``known`` links tie it to."""
     heads = known.groupBy(F.col("b").alias("line")).agg(F.min("a").alias("head"))
-    member = F.struct("line", "n_words", *_MARKS, F.coalesce("head", "line").alias("head"))
-    headed = forms.join(looked_up(heads), "line", "left").select("line_id", member.alias("member"))
-    posted = _divided(grams.withColumnRenamed("gram", "bucket"), forms, matching)
+    member = F.struct("line", *LINE, "n_words", *_MARKS, F.coalesce("head", "line").alias("head"))
+    headed = marked.join(looked_up(heads), "line", "left").select("line_id", member.alias("member"))
     return posted.join(looked_up(headed), "line_id").drop("line_id")
 
 
-def _spelled(forms: DataFrame) -> DataFrame:
-    """Add the marks of the ``words``, and a ``spelling`` with one character each, so that ``levenshtein`` counts words.
+def _spelled(suspects: DataFrame) -> DataFrame:
+    """Add a ``spelling`` of the ``form`` with one character a word, so that ``levenshtein`` counts words.
 
-    A word's hash picks one of the 2 ** 20 supplementary code points. These are added too, as ``codes``.
+    A word's hash picks one of the 2 ** 20 supplementary code points. These are added too, as ``codes``. So is
+    ``line``, a number that grows with doc_id and line_no: unlike that pair, it is grouped without sorting.
     """
-    coded = forms.selectExpr("*", f"transform(words, word -> int(xxhash64(word) & {0xFFFFF}) + {0x10000}) AS codes")
+    numbered = suspects.orderBy(*LINE).withColumn("line", F.monotonically_increasing_id())
+    codes = f"transform(split(form, ' '), word -> int(xxhash64(word) & {0xFFFFF}) + {0x10000}) AS codes"
     spelling = "decode(unhex(array_join(transform(codes, at -> lpad(hex(at), 8, '0')), '')), 'UTF-32') AS spelling"
+    return materialize(numbered.selectExpr("*", codes).selectExpr("*", spelling, "size(codes) AS n_words"), wide=True)
+
+
+def _marked(forms: DataFrame) -> DataFrame:
+    """The ids and ``n_words`` of each form, with the marks of its words."""
+    key = ["line", "line_id", *LINE, "n_words"]
     marks = (
-        f"aggregate(codes, 0L, (bits, at) -> if((at >> 6) % {len(_MARKS)} = {part}, bits | 1L << at, bits)) AS {name}"
+        F.expr(f"bit_or(if((at >> 6) % {len(_MARKS)} = {part}, 1L << at, 0L)) AS {name}")
         for part, name in enumerate(_MARKS)
     )
-    return coded.selectExpr("*", spelling, *marks)
+    return materialize(forms.selectExpr(*key, "explode_outer(codes) AS at").groupBy(*key).agg(*marks))
 
 
 def _links(pairs: DataFrame, spellings: DataFrame, matching: LineMatching) -> DataFrame:
@@ -190,7 +215,7 @@ def _stars(members: DataFrame) -> DataFrame:
 
     A large group behind an unlike first member most likely holds one of the drawn ones.
     """
-    drawn = ", ".join(f"min_by(member, xxhash64({draw}, member.line))" for draw in range(_DRAWN))
+    drawn = ", ".join(f"min_by(member, xxhash64({draw}, member.doc_id, member.line_no))" for draw in range(_DRAWN))
     buckets = members.groupBy("bucket").agg(
         F.expr(f"if(count(1) - 1 > {_FEW_LEFT}, array(min(member), {drawn}), array(min(member))) AS centres"),
         F.expr("min(member.head) != max(member.head) AS wanted"),
@@ -224,9 +249,10 @@ def _across_groups(members: DataFrame) -> DataFrame:
 
 def _later_forms(forms: DataFrame, grams: DataFrame, matching: LineMatching) -> DataFrame:
     """The first ``line`` of every form that is connected to an earlier form."""
-    spellings = forms.select("line", "spelling")
-    known = materialize(_links(_close_pairs(forms, matching), spellings, matching))
-    stars = _stars(distill(forms.sparkSession, lambda: _gram_buckets(forms, grams, known, matching)))
+    spellings, marked = forms.select("line", "spelling"), _marked(forms)
+    known = materialize(_links(_close_pairs(forms, marked, matching), spellings, matching))
+    posted = grams.withColumnRenamed("gram", "bucket")
+    stars = _stars(distill(forms.sparkSession, lambda: _headed(_divided(posted, forms, matching), marked, known)))
     rays = stars.selectExpr("explode(filter(centres, centre -> centre.head != member.head)) AS one", "member AS other")
     roots = smallest_reachable(known.unionByName(materialize(_links(rays, spellings, matching))))
 
@@ -251,20 +277,17 @@ def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
 
     def build() -> DataFrame:
         every = _lines(docs)
-        coded = _first_of_forms(_worded(every))
+        coded = _first_of_forms(every)
         editable = coded.where(f"(1 - {matching.min_similarity}) * (n_words + 1) >= 1")
         grams = distill(docs.sparkSession, lambda: rarest_grams(editable, matching.min_similarity))
-        firsts = coded.select("line_id", *LINE)
-        suspects = firsts.join(looked_up(grams.select("line_id").distinct()), "line_id")
-        found = every.join(looked_up(suspects), LINE)
-        worded = materialize(_worded(found, "line_id"), wide=True)
-        hashed = _hashed(worded, matching.blocks).drop(*_FORM)
-        spelled = _spelled(worded).withColumn("line", F.struct(*LINE)).drop("words", *LINE)
-        later = _later_forms(materialize(spelled.join(looked_up(hashed), "line"), wide=True), grams, matching)
-        copies = every.select(*LINE).join(looked_up(firsts), LINE, "anti")
-        return copies.unionByName(later.select("line.*").distinct())
-
-    return distill(docs.sparkSession, build)
+        copies, suspects = _copies_and_suspects(every, coded, grams)
+        forms = _spelled(suspects)
+        later = forms.join(looked_up(_later_forms(forms, grams, matching)), "line", "semi")
+        return copies.unionByName(later.select(*LINE))
+
+    # A dictionary of hashes takes long to write and saves little space.
+    with with_defaults(docs.sparkSession, {"parquet.enable.dictionary": "false"}):
+        return distill(docs.sparkSession, build)
 
 
 def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:

@@ -195,6 +195,28 @@ def test_every_use_of_a_repeated_gram_comes_back_with_its_own_line_id(spark, mon
     assert sorted(sorted(ids) for _, ids in found) == sorted(sorted(ids) for ids in users.values() if len(ids) > 1)
 
 
+def test_texts_are_split_into_lines_only_twice(spark, monkeypatch):
+    lines, seen = line_dedup._lines, spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda line_no: seen.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(line_dedup, "_lines", lambda docs: lines(docs).where(counted("line_no")))
+    line = " ".join(invented_words("twice", 20))
+    texts = [line, line.upper(), f"{line} more", "another line"]
+    assert_same_rows(repeated_lines(documents(spark, texts)), [(1, 0), (2, 0)])
+    assert seen.value == 2 * len(texts)
+
+
+def test_the_earliest_near_copy_stays_when_its_group_spans_partitions(spark, configured):
+    draw = random.Random(4)
+    ids = [draw.randrange(-(2**63), 2**63) for _ in range(40)]
+    groups = {(doc_id, line_no): draw.randrange(25) for doc_id in ids for line_no in range(3)}
+    lines = {place: [*invented_words(group, 20), f"own{at}"] for at, (place, group) in enumerate(groups.items())}
+    texts = {doc_id: "\n".join(" ".join(lines[doc_id, line_no]) for line_no in range(3)) for doc_id in ids}
+    earliest = {groups[place]: place for place in sorted(groups, reverse=True)}
+    with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = repeated_lines(documents(spark, texts))
+    assert_same_rows(found, [place for place, group in groups.items() if place != earliest[group]])
+
+
 def test_a_line_whose_first_word_comes_late_is_a_repeat_too(spark):
     rule = "-" * 40
     assert_same_rows(repeated_lines(documents(spark, [f"{rule}\nThe end", f"{rule}\n{rule} the end"])), [(1, 1)])
